@@ -82,6 +82,14 @@ def _close(a, b, rel=1e-7, abs_=1e-9) -> bool:
     return a == b
 
 
+def _key(v) -> str:
+    if hasattr(v, "isoformat"):
+        return str(pd.Timestamp(v))
+    if isinstance(v, float) and v == int(v):
+        return str(int(v))
+    return str(v)
+
+
 def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[list]:
     return [[_norm(v) for v in row] for row in pdf[cols].itertuples(index=False, name=None)]
 
@@ -92,8 +100,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str], rel: floa
     cols = [c for c in spark_df.columns if c in expected.columns]
     assert set(key) <= set(cols), (key, cols)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
-    g = {tuple(map(str, r[: len(key)])): r for r in rows_of(got, key + [c for c in cols if c not in key])}
-    e = {tuple(map(str, r[: len(key)])): r for r in rows_of(expected, key + [c for c in cols if c not in key])}
+    g = {tuple(map(_key, r[: len(key)])): r for r in rows_of(got, key + [c for c in cols if c not in key])}
+    e = {tuple(map(_key, r[: len(key)])): r for r in rows_of(expected, key + [c for c in cols if c not in key])}
     assert len(g) == len(got), "duplicate keys in result"
     assert g.keys() == e.keys(), f"keys differ: {sorted(set(g) ^ set(e))[:5]}"
     names = key + [c for c in cols if c not in key]
