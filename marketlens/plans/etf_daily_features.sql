@@ -1,5 +1,5 @@
 -- The daily study's 17 features per fund and day; windows run over the as-of rows only.
-WITH a AS (SELECT * FROM (${asof_sentiment}) WHERE symbol IN (SELECT symbol FROM listings WHERE asset_class = 'etf')),
+WITH a AS (SELECT * FROM (${asof_rows}) WHERE symbol IN (SELECT symbol FROM listings WHERE asset_class = 'etf')),
 w AS (
   SELECT *,
     CASE WHEN open <> 0 THEN (high - low) / open END AS pr,

@@ -349,8 +349,8 @@ def write_sector_panel(panel: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- minute panel
 
-def minute_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every timed scrape matched to each minute symbol's bar of its minute (J12)."""
+def minute_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every timed scrape against each minute symbol's bar of its minute (J12), with text."""
     arts = timed_articles(spark, tables_dir).select(
         "scrape_id", "sentiment", "text", floor_minute("ts").alias("minute_ts"),
         floor_hours("ts").alias("block_start"),
@@ -360,10 +360,16 @@ def minute_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = current.select("symbol").distinct()
     calendar = block_calendar(dedupe_articles(read_table(spark, tables_dir, "scraped_articles"), numbered=False))
     arts = arts.join(calendar.select("block_start", "time_block_count"), "block_start", "left")
+    # articles x minute symbols: the symbol side is a small dimension
     pairs = arts.crossJoin(F.broadcast(symbols))
     prices = current.select("symbol", F.col("ts").alias("minute_ts"), "open", "close")
     out = pairs.join(prices, ["symbol", "minute_ts"], "left")
     return out.select(
         "scrape_id", "symbol", "minute_ts", "time_block_count", "sentiment", "open", "close",
-        bar_return("open", "close").alias("ret"),
+        bar_return("open", "close").alias("ret"), "text",
     )
+
+
+def minute_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every timed scrape matched to each minute symbol's bar of its minute."""
+    return minute_frame(spark, tables_dir).drop("text")

@@ -132,3 +132,18 @@ def high_to_high_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the percent change of the block high from the previous panel row."""
     frame = high_to_high_frame(panel_parts(spark, tables_dir))
     return frame.select("symbol", "block_start", "article_number", "high", "high_ret", "up")
+
+
+def dedupe_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One numbered article per exact text, with merged sources and mean sentiment."""
+    return dedupe_articles(read_table(spark, tables_dir, "scraped_articles"))
+
+
+def article_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gap-filled 4-hour article grid."""
+    return panel_parts(spark, tables_dir).grid.drop("grid_pos")
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a stage table, overwriting (articles, grid, lag table)."""
+    df.write.mode("overwrite").parquet(path)
