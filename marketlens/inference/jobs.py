@@ -1,4 +1,4 @@
-"""Embedding and sentiment-scoring jobs (N2, N3, X1).
+"""Embedding and sentiment-scoring jobs.
 
 Inference runs once per distinct text (copies of an article are scored once) in
 ``mapInPandas``; each Python worker builds its model once from a factory and
@@ -54,7 +54,7 @@ def embed_texts(df: DataFrame, text_col: str = "text", factory: Callable = Hashi
 
 
 def softmax_scores(logits: Column) -> list[Column]:
-    """probabilities (positive, negative, neutral) by a stable softmax, and the
+    """Probabilities (positive, negative, neutral) by a stable softmax, and the
     score positive - negative; all four are 0 when there are no logits."""
     x = logits.cast("array<double>")
     m = F.array_max(x)
@@ -66,7 +66,7 @@ def softmax_scores(logits: Column) -> list[Column]:
 
 
 def prepare_articles(spark: SparkSession, tables_dir: str, factory: Callable = HashingEncoder) -> DataFrame:
-    """Deduplicated, numbered articles with a text vector per article (X1).
+    """Deduplicated, numbered articles with a text vector per article.
 
     Default vectors come from the stand-in encoder; pass the factory of a real
     encoder (for example ``OnnxEncoder``) for the study's pretrained vectors.
@@ -76,7 +76,7 @@ def prepare_articles(spark: SparkSession, tables_dir: str, factory: Callable = H
 
 
 def score_sentiment(spark: SparkSession, tables_dir: str, factory: Callable = LexiconClassifier) -> DataFrame:
-    """Three-class probabilities and a signed score for every landed article (N3).
+    """Three-class probabilities and a signed score for every landed article.
 
     Each distinct text is scored once and joined back to its scrapes by a digest.
     """

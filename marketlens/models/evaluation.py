@@ -19,7 +19,7 @@ def score_counts(df: DataFrame, by: list[str], label: str, score: str) -> DataFr
 
 
 def roc_auc(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
-    """E6: share of (positive, negative) pairs ranked correctly, ties counting half;
+    """Share of (positive, negative) pairs ranked correctly, ties counting half;
     null when a class is empty.  Higher scores mean positive; never flipped."""
     c = score_counts(df, by, label, score)
     w = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +33,7 @@ def roc_auc(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
 
 
 def roc_points(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
-    """E5: (fpr, tpr) at +infinity and at every distinct score, all points kept;
+    """(fpr, tpr) at +infinity and at every distinct score, all points kept;
     only keys with both classes."""
     c = score_counts(df, by, label, score)
     tot = Window.partitionBy(*by)
@@ -51,7 +51,7 @@ def roc_points(df: DataFrame, by: list[str], label: str, score: str) -> DataFram
 
 
 def confusion_metrics(df: DataFrame, by: list[str], prediction: str, label: str) -> DataFrame:
-    """E3, E4, E7: confusion counts, accuracy, precision, recall, F1 (zero
+    """Confusion counts, accuracy, precision, recall, F1 (zero
     denominators give 0) and the one-sided coin-flip p-value of the hits."""
     p, y = F.col(prediction), F.col(label)
     out = df.groupBy(*by).agg(

@@ -24,7 +24,7 @@ def latest_bars(bars: DataFrame, keys: tuple[str, ...] = ("symbol", "bar_interva
 
 
 def ohlcv(bucket_cols: list, order_col: str = "ts") -> list:
-    """Aggregates of one OHLCV bucket (A2): first non-null open, last non-null close."""
+    """Aggregates of one OHLCV bucket: first non-null open, last non-null close."""
     o, c = F.col("open"), F.col("close")
     return [
         F.min_by(o, F.when(o.isNotNull(), F.col(order_col))).alias("open"),
@@ -44,5 +44,5 @@ def resample_4h(bars: DataFrame, by: tuple[str, ...] = ("symbol", "bar_interval"
 
 
 def daily_rollup(bars: DataFrame) -> DataFrame:
-    """Daily OHLCV per symbol (A3 before returns)."""
+    """Daily OHLCV per symbol."""
     return bars.withColumn("date", F.to_date("ts")).groupBy("symbol", "date").agg(*ohlcv([]))

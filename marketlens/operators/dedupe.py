@@ -20,13 +20,14 @@ def first_non_null(value: str, order: Column) -> Column:
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
 
 
-def dedupe_articles(raw: DataFrame, numbered: bool = True) -> DataFrame:
-    """One row per exact article text (A1), numbered by time then text (W1).
+def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None = None) -> DataFrame:
+    """One row per exact article text, numbered by time then text.
 
     Copies are ordered by ``scraped_at`` then ``scrape_id``; date, time and title
     are each the first non-null value in that order; ``sentiment`` is the mean of
     the non-null, non-NaN scores; ``sources`` are the distinct outlet names in
-    code-point order joined by ``"; "``.
+    code-point order joined by ``"; "``.  ``extra`` maps names to expressions over
+    these columns (such as a text vector) computed once, before numbering.
     """
     rows = distinct_scrapes(raw).select(
         "scrape_id", "scraped_at", "publish_date", "publish_time",
@@ -44,6 +45,9 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True) -> DataFrame:
     )
     out = grouped.withColumn("ts", combine_timestamp("publish_date", "publish_time"))
     cols = ["ts", "publish_date", "publish_time", "title", "text", "sources", "sentiment"]
+    for name, expr in (extra or {}).items():
+        out = out.withColumn(name, expr)
+        cols.append(name)
     if not numbered:
         return out.select(*cols)
     out = number_rows(out, [F.col("ts").asc_nulls_last(), F.col("text").asc()], "article_number")

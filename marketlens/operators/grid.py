@@ -16,7 +16,7 @@ BLOCKS_PER_DAY = 24 // BLOCK_HOURS
 
 
 def block_calendar(articles: DataFrame) -> DataFrame:
-    """Calendar of the article days (J2, A5, J3, W2).
+    """Calendar of the article days.
 
     Columns: ``block_start, date, interval_4h, time_block, time_block_count,
     article_count, rows_before`` where ``rows_before`` is the number of grid rows
@@ -48,13 +48,16 @@ def block_calendar(articles: DataFrame) -> DataFrame:
     )
 
 
-def article_grid(articles: DataFrame, calendar: DataFrame | None = None, with_position: bool = False) -> DataFrame:
-    """Every timed article in its block plus one placeholder row per empty block (X2, J4).
+def article_grid(articles: DataFrame, calendar: DataFrame | None = None, with_position: bool = False,
+                 extra: dict | None = None) -> DataFrame:
+    """Every timed article in its block plus one placeholder row per empty block.
 
     ``articles`` is the numbered, deduplicated table.  With ``with_position`` the
     grid row's 1-based place in (block_start, article_number) order is kept as
     ``grid_pos``; it is computed from the calendar, without another global sort.
+    ``extra`` maps article columns to carry along to their value on placeholder rows.
     """
+    extra = extra or {}
     cal = calendar if calendar is not None else block_calendar(articles)
     timed = articles.where(F.col("ts").isNotNull()).withColumn("block_start", floor_hours("ts"))
     cal_cols = cal.select("block_start", "date", "interval_4h", "time_block", "time_block_count",
@@ -63,6 +66,7 @@ def article_grid(articles: DataFrame, calendar: DataFrame | None = None, with_po
         "block_start", "date", "interval_4h", "time_block", "time_block_count", "article_count",
         "article_number", "ts", "title", "text", "sources", "sentiment",
         (F.col("rows_before") + F.col("article_number") - F.col("articles_before")).alias("grid_pos"),
+        *extra.keys(),
     )
     empty = cal_cols.where(F.col("article_count") == 0).select(
         "block_start", "date", "interval_4h", "time_block", "time_block_count", "article_count",
@@ -73,6 +77,7 @@ def article_grid(articles: DataFrame, calendar: DataFrame | None = None, with_po
         F.lit(None).cast("string").alias("sources"),
         F.lit(None).cast("double").alias("sentiment"),
         (F.col("rows_before") + 1).alias("grid_pos"),
+        *[default.alias(name) for name, default in extra.items()],
     )
     grid = filled.unionByName(empty)
     return grid if with_position else grid.drop("grid_pos")

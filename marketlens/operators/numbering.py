@@ -10,6 +10,7 @@ That tagged frame is checkpointed so the tags are fixed; the per-partition count
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # the input feeds both the range-boundary sample and the checkpoint: keep it
+    # in memory (spilling to disk) for those two passes only
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -28,6 +32,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
         .withColumn("_mono", F.monotonically_increasing_id())
     )
     tagged = cut_lineage(tagged)
+    df.unpersist()
     # in-partition position: the low 33 bits of the monotonic id
     tagged = tagged.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

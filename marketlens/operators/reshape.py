@@ -13,7 +13,7 @@ FIELDS = ["open", "high", "low", "close", "volume"]
 def bars_to_wide(long: DataFrame, key: str, name_col: str, names: list[str],
                  fields: list[str] | None = None, suffixes: list[str] | None = None) -> DataFrame:
     """Pivot long bars to one row per ``key`` with a ``{name}_{suffix}`` column per
-    name and field (R1).  ``names`` is the explicit pivot list, so Spark skips the
+    name and field.  ``names`` is the explicit pivot list, so Spark skips the
     discovery pass and the column set does not depend on the data."""
     fields = fields or FIELDS
     suffixes = suffixes or fields
@@ -23,7 +23,7 @@ def bars_to_wide(long: DataFrame, key: str, name_col: str, names: list[str],
 
 def wide_symbols(columns: list[str], fields: list[str] | None = None, skip: tuple[str, ...] = ("ts",)) -> dict:
     """``{symbol: {field: column}}`` for symbols that have all fields; suffixes match
-    case-insensitively and symbols missing any field are skipped (P2)."""
+    case-insensitively and symbols missing any field are skipped."""
     fields = fields or FIELDS
     found: dict[str, dict[str, str]] = {}
     pat = re.compile(r"^(.*)_(" + "|".join(fields) + r")$", re.IGNORECASE)
@@ -37,7 +37,7 @@ def wide_symbols(columns: list[str], fields: list[str] | None = None, skip: tupl
 
 
 def bars_to_long(wide: DataFrame, key: str = "ts", fields: list[str] | None = None) -> DataFrame:
-    """One row per key and symbol from ``{symbol}_{field}`` columns (R2), nulls kept."""
+    """One row per key and symbol from ``{symbol}_{field}`` columns, nulls kept."""
     fields = fields or FIELDS
     groups = wide_symbols(wide.columns, fields, (key,))
     structs = [

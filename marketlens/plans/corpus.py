@@ -22,7 +22,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_scraped_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows of the scraper export, one per kept scrape (S1, P4, F1)."""
+    """Clean rows of the scraper export, one per kept scrape."""
     return src.ingest_scraped_articles(_raw(spark, tables_dir))
 
 
@@ -32,7 +32,7 @@ def timed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sentiment_frame(raw: DataFrame) -> DataFrame:
-    """A4: per publication date, mean, sample deviation and count of scores; null
+    """Per publication date, mean, sample deviation and count of scores; null
     statistics become 0 and dates without any score still appear."""
     rows = src.distinct_scrapes(raw).where(F.col("publish_date").isNotNull()).select(
         F.col("publish_date").alias("date"), nan_to_null("sentiment").alias("s")
@@ -79,7 +79,7 @@ def _profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row profile: rows, distinct minutes, mean words, share per category (A11)."""
+    """One-row profile: rows, distinct minutes, mean words, share per category."""
     rows = _profile_rows(spark, tables_dir)
     n = F.count(F.lit(1))
 
@@ -97,13 +97,13 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def article_minute_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles per minute and sentiment category (A7, A9)."""
+    """Articles per minute and sentiment category."""
     rows = _profile_rows(spark, tables_dir)
     return rows.groupBy(floor_minute("ts").alias("minute"), "category").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count_histogram(spark: SparkSession, tables_dir: str, width: int = 10) -> DataFrame:
-    """Word counts in bins of ``width`` centred on its multiples, closed on the right (A10)."""
+    """Word counts in bins of ``width`` centred on its multiples, closed on the right."""
     rows = _profile_rows(spark, tables_dir).where(F.col("words").isNotNull())
     k = centred_bin("words", width)
     return rows.groupBy((k * float(width)).cast("double").alias("centre")).agg(F.count(F.lit(1)).alias("n"))
@@ -117,7 +117,7 @@ def sentiment_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles per sentiment category over the ingested rows (P8, A8)."""
+    """Articles per sentiment category over the ingested rows."""
     rows = ingest_scraped_articles(spark, tables_dir).select(sentiment_category("sentiment").alias("category"))
     counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     # one row per category: an unpartitioned window over at most three rows

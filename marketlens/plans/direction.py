@@ -86,7 +86,7 @@ def feature_column(name: str) -> Column:
 
 def high_study_rows(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
     """Panel rows with high-to-high return, ``up`` and the chosen features (nulls kept)."""
-    parts = panel.panel_parts(spark, tables_dir)
+    parts = panel.panel_parts(spark, tables_dir, with_vectors=True)
     vec = with_lag(grid_vectors(parts).select("block_start", "article_number", "grid_pos", "vec"),
                    "grid_pos", "vec", 1, "vec_lag1", zeros=False)
     frame = panel.high_to_high_frame(parts).join(vec.drop("grid_pos"), ["block_start", "article_number"])
@@ -96,7 +96,8 @@ def high_study_rows(spark: SparkSession, tables_dir: str, features: list[str]) -
 
 # ---------------------------------------------------------------- least squares
 
-_OLS_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("coef", T.ArrayType(T.DoubleType()))])
+_OLS_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("coef", T.ArrayType(T.DoubleType())),
+                            T.StructField("r_squared", T.DoubleType())])
 
 
 def _ols_solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -104,11 +105,23 @@ def _ols_solve(pdf: pd.DataFrame) -> pd.DataFrame:
     A = np.block([[np.array([[m.n]]), m.sx[None, :]], [m.sx[:, None], m.sxx]])
     rhs = np.concatenate([[m.sy], m.sxy])
     coef, *_ = np.linalg.lstsq(A, rhs, rcond=None)
-    return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "coef": [coef.tolist()]})
+    # squared correlation of actual and fitted values, from the same moments:
+    # cov(y, yhat) = beta' cov(x, y), var(yhat) = beta' cov(x) beta
+    n = m.n
+    beta = coef[1:]
+    mean = m.sx / n
+    cov_x = m.sxx / n - np.outer(mean, mean)
+    cov_xy = m.sxy / n - mean * (m.sy / n)
+    var_y = m.syy / n - (m.sy / n) ** 2
+    var_f = float(beta @ cov_x @ beta)
+    cov_f = float(beta @ cov_xy)
+    scale = max(abs(m.syy / n), 1e-300)
+    r2 = cov_f ** 2 / (var_y * var_f) if var_y > 1e-12 * scale and var_f > 1e-12 * scale else None
+    return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "coef": [coef.tolist()], "r_squared": [r2]})
 
 
 def ols_fit(rows: DataFrame) -> DataFrame:
-    """M8: least squares with intercept per symbol from summed moments; the minimum-norm
+    """Least squares with intercept per symbol from summed moments; the minimum-norm
     solution of the normal equations keeps fitted values unique under collinearity."""
     m = moment_sums(rows, ["symbol"], F.col("x"), F.col("y"))
     return cut_lineage(m.groupBy("symbol").applyInPandas(_ols_solve, _OLS_SCHEMA))
@@ -125,11 +138,7 @@ def ols_study(spark: SparkSession, tables_dir: str, features: list[str] | None =
         "symbol", "block_start", "article_number", F.col("y").alias("actual"),
         (F.element_at("coef", 1) + F.aggregate(F.zip_with("x", F.slice("coef", 2, len(features)), lambda a, b: a * b),
                                                 F.lit(0.0), lambda s, v: s + v)).alias("predicted"))
-    r2 = fitted.groupBy("symbol").agg(
-        F.try_divide(F.covar_pop("actual", "predicted") ** 2,
-                     F.var_pop("actual") * F.var_pop("predicted")).alias("r_squared"))
-    # a constant side has zero variance: treat float dust below 1e-300 as constant
-    out = fitted.join(r2, "symbol")
+    out = fitted.join(F.broadcast(coefs.select("symbol", "r_squared")), "symbol")
     label = F.concat(F.col("symbol"), F.lit(" (R²="),
                      F.coalesce(F.bround("r_squared", 2).cast("string"), F.lit("NA")), F.lit(")"))
     return out.select("symbol", "block_start", "article_number", "actual", "predicted", "r_squared", label.alias("label"))
@@ -198,7 +207,7 @@ def _classify_group(params: dict):
 
 
 def classify_per_symbol(rows: DataFrame, params: dict) -> DataFrame:
-    """Fit one boosted-tree classifier per symbol (M9, M10) and evaluate it (E3-E8).
+    """Fit one boosted-tree classifier per symbol and evaluate it.
 
     Rows carry ``symbol, x, label, _order`` (and ``split`` for a given split).
     The split for random shares is the first ``ceil(0.7 n)`` rows in the order of
@@ -248,7 +257,7 @@ class DirectionStudy:
                          F.col("r")[1].alias("fpr"), F.col("r")[2].alias("tpr"))
 
     def metrics_long(self) -> DataFrame:
-        """R4: accuracy and AUC as (symbol, Metric, Value) rows."""
+        """Accuracy and AUC as (symbol, Metric, Value) rows."""
         return self.metrics().select("symbol", F.expr("stack(2, 'Accuracy', accuracy, 'AUC', auc) AS (Metric, Value)"))
 
     def write(self, base: str) -> None:
@@ -263,7 +272,7 @@ def direction_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def importance_summary(gains: DataFrame, k: int = 5) -> DataFrame:
-    """K6 + A17: each symbol's top ``k`` features by gain (ties kept) with the
+    """Each symbol's top ``k`` features by gain (ties kept) with the
     feature's mean gain over the symbols whose model uses it."""
     from pyspark.sql import Window
 
@@ -277,7 +286,7 @@ def feature_importance_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def pooled(confusion: DataFrame) -> DataFrame:
-    """A18: confusion counts summed over symbols, all four cells present."""
+    """Confusion counts summed over symbols, all four cells present."""
     grid = confusion.sparkSession.createDataFrame([(p, r) for p in (0, 1) for r in (0, 1)], "prediction int, reference int")
     sums = confusion.groupBy("prediction", "reference").agg(F.sum("freq").alias("freq"))
     return grid.join(sums, ["prediction", "reference"], "left").select(

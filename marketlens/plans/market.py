@@ -43,7 +43,7 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_price_bars(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None,
                     start: dt.date | None = None, end: dt.date | None = None,
                     intervals: list[str] | None = None) -> DataFrame:
-    """Current version of every bar of ``symbols`` with ``start <= ts < end`` (S3).
+    """Current version of every bar of ``symbols`` with ``start <= ts < end``.
 
     Symbol, interval and time filters reach the Parquet scan; by default the
     symbols are those in ``listings`` (a semi join against the small dimension).
@@ -158,7 +158,7 @@ def study_bars(bars: DataFrame) -> DataFrame:
 
 
 def daily_bars_frame(bars: DataFrame) -> DataFrame:
-    """A3 + W5 + P9: daily OHLCV with the forward-filled close-to-close return."""
+    """Daily OHLCV with the forward-filled close-to-close return."""
     daily = daily_rollup(study_bars(bars)).drop("n_bars")
     w = Window.partitionBy("symbol").orderBy("date")
     filled = F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -183,7 +183,7 @@ def asof_frame(bars: DataFrame, raw_articles: DataFrame, tolerance_days: int = 1
 
 
 def asof_sentiment(spark: SparkSession, tables_dir: str, tolerance_days: int = 1) -> DataFrame:
-    """Each daily price row with the latest daily sentiment at most ``tolerance`` days old (J6)."""
+    """Each daily price row with the latest daily sentiment at most ``tolerance`` days old."""
     out = asof_frame(_bars(spark, tables_dir), read_table(spark, tables_dir, "scraped_articles"), tolerance_days)
     return out.select("symbol", "date", "close", "ret", "direction", "sentiment_date",
                       "sentiment_mean", "sentiment_std", "sentiment_count")
@@ -195,7 +195,7 @@ def _rolling(col: str, w: int, fn) -> Column:
 
 
 def etf_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """X8: 17 daily features per fund from prices and as-of sentiment; nulls become 0."""
+    """17 daily features per fund from prices and as-of sentiment; nulls become 0."""
     joined = asof_frame(_bars(spark, tables_dir), read_table(spark, tables_dir, "scraped_articles"))
     etfs = _listings(spark, tables_dir).where(F.col("asset_class") == "etf").select("symbol")
     rows = joined.join(F.broadcast(etfs), "symbol", "left_semi")
@@ -224,7 +224,7 @@ def etf_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_split(df: DataFrame, train_share: float = TRAIN_SHARE, min_rows: int = MIN_SPLIT_ROWS) -> DataFrame:
-    """M1: the first ``floor(n * share)`` rows of each symbol in date order train,
+    """The first ``floor(n * share)`` rows of each symbol in date order train,
     the rest test; symbols with fewer than ``min_rows`` rows are skipped."""
     w = Window.partitionBy("symbol")
     ordered = Window.partitionBy("symbol").orderBy("date")
@@ -236,7 +236,7 @@ def time_split(df: DataFrame, train_share: float = TRAIN_SHARE, min_rows: int =
 
 
 def robust_scale(df: DataFrame, features: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """M3: ``(x - median) / IQR`` per symbol with statistics from training rows only;
+    """``(x - median) / IQR`` per symbol with statistics from training rows only;
     an IQR of 0 becomes 1.  ``exact`` uses interpolated percentiles, otherwise the
     sketch-based ``percentile_approx`` for tables too large to sort per group."""
     probs = [0.25, 0.5, 0.75]
@@ -268,7 +268,7 @@ def approx_robust_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- aligned frames
 
 def company_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly bars of all equities on one shared timestamp axis, gaps kept (J1).
+    """Hourly bars of all equities on one shared timestamp axis, gaps kept.
 
     The axis (distinct bar hours) and the equity list are both dimensions; their
     product is the result's row count, and bars attach by an equi-join.
@@ -329,7 +329,7 @@ def world_index_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_return_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily close-to-close returns of the sector funds, named by sector (W6, J13)."""
+    """Daily close-to-close returns of the sector funds, named by sector."""
     sectors = read_table(spark, tables_dir, "sectors").select(
         F.col("fund_symbol").alias("symbol"), F.col("sector_name").alias("sector"))
     bars = _bars(spark, tables_dir).where(F.col("bar_interval") == "1day").join(
@@ -350,7 +350,7 @@ def write_sector_panel(panel: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- minute panel
 
 def minute_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every timed scrape against each minute symbol's bar of its minute (J12), with text."""
+    """Every timed scrape against each minute symbol's bar of its minute, with text."""
     arts = timed_articles(spark, tables_dir).select(
         "scrape_id", "sentiment", "text", floor_minute("ts").alias("minute_ts"),
         floor_hours("ts").alias("block_start"),

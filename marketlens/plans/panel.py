@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from marketlens.operators.bars import latest_bars, resample_4h
 from marketlens.operators.dedupe import dedupe_articles
 from marketlens.operators.grid import article_grid, block_calendar
+from marketlens.functions.text import length_share_vector
 from marketlens.tables import read_table
 
 PANEL_INTERVAL = "60min"
+VEC_WIDTH = 16
 
 
 @dataclass
@@ -46,17 +48,22 @@ def symbol_block_prices(calendar: DataFrame, bars: DataFrame, interval: str = PA
     )
 
 
-def panel_parts(spark: SparkSession, tables_dir: str) -> PanelParts:
+def panel_parts(spark: SparkSession, tables_dir: str, with_vectors: bool = False) -> PanelParts:
+    """Articles, calendar, grid and block prices.  With ``with_vectors`` every grid
+    row also carries ``vec``, the stand-in text vector, computed once per text
+    inside the materialised article table (placeholder rows get zeros)."""
     raw = read_table(spark, tables_dir, "scraped_articles")
-    articles = dedupe_articles(raw)
+    extra = {"vec": length_share_vector("text", VEC_WIDTH)} if with_vectors else None
+    articles = dedupe_articles(raw, extra=extra)
     calendar = block_calendar(articles)
-    grid = article_grid(articles, calendar, with_position=True)
+    zeros = {"vec": F.array_repeat(F.lit(0.0), VEC_WIDTH)} if with_vectors else None
+    grid = article_grid(articles, calendar, with_position=True, extra=zeros)
     bars = read_table(spark, tables_dir, "price_bars")
     return PanelParts(articles, calendar, grid, symbol_block_prices(calendar, bars))
 
 
 def build_panel(parts: PanelParts) -> DataFrame:
-    """Grid rows times symbols with each block's prices (X3, J5)."""
+    """Grid rows times symbols with each block's prices."""
     grid = parts.grid.select(
         "block_start", "article_number", "time_block", "time_block_count", "article_count", "sentiment",
     )
@@ -114,7 +121,7 @@ def block_high_changes(parts: PanelParts) -> DataFrame:
 
 
 def high_to_high_frame(parts: PanelParts) -> DataFrame:
-    """W4 over panel rows: the first row of a block changes from the previous block,
+    """Panel rows: the first row of a block changes from the previous block,
     later rows of the same block see the same high and change by 0."""
     changes = block_high_changes(parts)
     first_pos = parts.grid.groupBy("block_start").agg(F.min("article_number").alias("_first"))

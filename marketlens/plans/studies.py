@@ -37,6 +37,8 @@ TOP_ROWS = 5
 
 def grid_vectors(parts: PanelParts) -> DataFrame:
     """Grid rows with their stand-in text vector ``vec`` and position ``grid_pos``."""
+    if "vec" in parts.grid.columns:
+        return parts.grid
     return parts.grid.withColumn("vec", length_share_vector("text", VEC_WIDTH))
 
 
@@ -54,7 +56,7 @@ def with_lag(df: DataFrame, pos: str, col: str, lag: int, name: str, zeros: bool
 
 def store_lag_features(spark: SparkSession, tables_dir: str, lag: int = LAG_STORED) -> DataFrame:
     """Each grid row's stand-in vector next to the vector ``lag`` rows earlier."""
-    g = grid_vectors(panel_parts(spark, tables_dir))
+    g = grid_vectors(panel_parts(spark, tables_dir, with_vectors=True))
     out = with_lag(g, "grid_pos", "vec", lag, "vec_lag", zeros=False)
     return out.select("block_start", "article_number", "vec", "vec_lag")
 
@@ -135,8 +137,10 @@ class LassoStudy:
     """The 4-hour LASSO study, shared by its summary, curve, path and trace jobs."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.parts = panel_parts(spark, tables_dir)
-        self.rows = lasso_grid_rows(self.parts)
+        self.parts = panel_parts(spark, tables_dir, with_vectors=True)
+        # grid-level rows (one per grid row, not per symbol): materialised once and
+        # shared by the moments, the predictions and the trigger trace
+        self.rows = cut_lineage(lasso_grid_rows(self.parts))
         # one small row per symbol; materialised once so the summary, curve, path and
         # predictions never repeat the solve
         self.fits = cut_lineage(solve_lasso(block_fold_moments(self.rows, self.parts.block_prices)))
@@ -156,6 +160,13 @@ class LassoStudy:
         return ex.select("symbol", F.element_at(names, F.col("i") + 1).alias("feature"),
                          (F.col("i") + 1).cast("int").alias("position"), "coefficient")
 
+    def top_features(self) -> DataFrame:
+        """``symbol, top_feature``: the largest absolute coefficient, first feature on ties."""
+        coefs = self.coefficients()
+        top = coefs.groupBy("symbol").agg(
+            F.max_by(F.col("feature"), F.struct(F.abs("coefficient"), -F.col("position"))).alias("top_feature"))
+        return self.fits.select("symbol").join(top, "symbol", "left")
+
     def summary(self) -> DataFrame:
         coefs = self.coefficients()
         top = coefs.groupBy("symbol").agg(
@@ -191,7 +202,7 @@ class LassoStudy:
 
 
 def lasso_study(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per symbol: cross-validated LASSO of the block return on text vectors (X4)."""
+    """Per symbol: cross-validated LASSO of the block return on text vectors."""
     return LassoStudy(spark, tables_dir).summary()
 
 
@@ -216,7 +227,7 @@ def write_lasso_summary(summary: DataFrame, path: str) -> None:
 
 
 def leaderboard(summary: DataFrame) -> DataFrame:
-    """K8: ranks by fit, by top-coefficient strength and by penalty; ties share a rank.
+    """Ranks by fit, by top-coefficient strength and by penalty; ties share a rank.
 
     One row per symbol: the unpartitioned windows run over the symbol list only.
     """
@@ -234,7 +245,7 @@ def lasso_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_features(summary: DataFrame, k: int = 10) -> DataFrame:
-    """K5: features that are most often a symbol's top feature, ties kept."""
+    """Features that are most often a symbol's top feature, ties kept."""
     counts = summary.where(F.col("top_feature").isNotNull()).groupBy("top_feature").agg(
         F.count(F.lit(1)).alias("n_symbols"))
     ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("n_symbols").desc())).cast("int"))
@@ -248,7 +259,7 @@ def frequent_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- explanation
 
 def trigger_rows(parts: PanelParts, rows: DataFrame, top: DataFrame, k: int = TOP_ROWS) -> DataFrame:
-    """K3 + J7: per symbol, the articles of the blocks of the ``k`` grid rows scoring
+    """Per symbol, the articles of the blocks of the ``k`` grid rows scoring
     highest on the symbol's own top feature.
 
     The panel's rows for a symbol are the grid rows, so the top rows of each
@@ -270,10 +281,10 @@ def trigger_rows(parts: PanelParts, rows: DataFrame, top: DataFrame, k: int = TO
 
 
 def explain_triggers(spark: SparkSession, tables_dir: str, top_features: DataFrame | None = None) -> DataFrame:
-    """Trigger articles of each symbol's top feature (X5).  ``top_features`` is an
+    """Trigger articles of each symbol's top feature.  ``top_features`` is an
     optional (symbol, top_feature) table; by default the LASSO study's choice."""
     study = LassoStudy(spark, tables_dir)
-    top = top_features if top_features is not None else study.summary().select("symbol", "top_feature")
+    top = top_features if top_features is not None else study.top_features()
     return trigger_rows(study.parts, study.rows, top)
 
 
@@ -281,7 +292,7 @@ _STOP_ALTERNATION = "|".join(SNOWBALL_ENGLISH_STOPWORDS)
 
 
 def clean_corpus(text: Column) -> Column:
-    """lower-case; delete ASCII punctuation and symbols, then digits, then whole
+    """Lower-case; delete ASCII punctuation and symbols, then digits, then whole
     stop words; collapse white space."""
     t = F.lower(text)
     t = F.regexp_replace(t, r"\p{Punct}", "")
@@ -291,7 +302,7 @@ def clean_corpus(text: Column) -> Column:
 
 
 def top_words(triggers: DataFrame, min_n: int = 2, k: int = 100) -> DataFrame:
-    """A15 + K7: the most frequent cleaned words of each symbol's trigger articles."""
+    """The most frequent cleaned words of each symbol's trigger articles."""
     docs = triggers.select("symbol", "article_number", "text").dropDuplicates(["symbol", "article_number"])
     words = docs.select("symbol", F.explode(F.split(clean_corpus(F.coalesce("text", F.lit(""))), " ")).alias("word"))
     counts = words.where(F.length("word") >= 3).groupBy("symbol", "word").agg(F.count(F.lit(1)).alias("n"))
@@ -305,7 +316,7 @@ def trigger_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_mix(triggers: DataFrame) -> DataFrame:
-    """A8 + A10 over trigger articles: per category, and per 0.1-wide centred bin."""
+    """Trigger articles counted per sentiment category and per 0.1-wide centred bin."""
     cats = triggers.groupBy("symbol", F.col("sentiment_category").alias("bucket")).agg(
         F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("category"))
     k = F.ceil(F.col("sentiment") * 10.0 - 0.5).cast("long")

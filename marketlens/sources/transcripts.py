@@ -101,7 +101,7 @@ def file_text(path: str, data: bytes, pdf_decoder: PdfDecoder | None) -> str | N
 
 
 def ingest_transcripts(files: DataFrame, pdf_decoder: PdfDecoder | None = simple_pdf_pages) -> DataFrame:
-    """``(path, content)`` per landed file by the per-extension rules (S6, S7)."""
+    """``(path, content)`` per landed file by the per-extension rules."""
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.StringType())])
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -82,7 +82,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed Parquet table with its explicit schema (S2)."""
+    """Read one landed Parquet table with its explicit schema."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
