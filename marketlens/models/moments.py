@@ -1,58 +1,97 @@
-"""Cross-product moments ``sum(z z^T)`` of ``z = [1, x, y]``, accumulated in the JVM.
+"""Cross-product moments ``sum(z z^T)`` of ``z = [1, x, y]``, accumulated per key.
 
 Every linear model here (LASSO path, cross-validation, least squares) needs only
-these moments, so rows never leave Spark: each row contributes its flattened
-outer product and MLlib's ``Summarizer`` adds them per key with map-side
-partial aggregation.  A key's state is ``(p + 2)^2`` doubles, whatever its row count.
+these moments.  Each task reduces its rows to one ``(p + 2)^2`` matrix per key,
+and MLlib's ``Summarizer`` adds those partials; a key's state is ``(p + 2)^2``
+doubles whatever its row count, and no design matrix is ever assembled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-
-def outer_flat(z: Column) -> Column:
-    """Row-major flattening of ``z z^T``."""
-    return F.flatten(F.transform(z, lambda a: F.transform(z, lambda b: a * b)))
+from pyspark.sql import types as T
 
 
 def augmented(x: Column, y: Column) -> Column:
     return F.concat(F.array(F.lit(1.0)), x.cast("array<double>"), F.array(y.cast("double")))
 
 
+def _partial_schema(df: DataFrame, keys: list[str]) -> T.StructType:
+    fields = [df.schema[k] for k in keys]
+    return T.StructType(fields + [T.StructField("m", T.ArrayType(T.DoubleType()))])
+
+
+def _emit(acc: dict, keys: list[str]) -> pd.DataFrame:
+    rows = [list(k) + [m.ravel().tolist()] for k, m in acc.items()]
+    return pd.DataFrame(rows, columns=keys + ["m"])
+
+
+def cross_moments(df: DataFrame, keys: list[str], z: Column) -> DataFrame:
+    """Per key: ``m`` = flattened ``sum(z z^T)``.
+
+    Each task multiplies its rows' vectors as one matrix per key (NumPy) and emits a
+    single partial per key; Spark then adds the partials, at most one per task and
+    key, with ``Summarizer``.
+    """
+    sel = df.select(*keys, z.alias("_z"))
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for b in batches:
+            if b.empty:
+                continue
+            Z = np.vstack(b["_z"].to_numpy()).astype(float)
+            for key, idx in b.groupby(keys, sort=False).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                Zi = Z[idx]
+                acc[key] = acc.get(key, 0.0) + Zi.T @ Zi
+        yield _emit(acc, keys)
+
+    return sum_moment_arrays(sel.mapInPandas(partial, _partial_schema(df, keys)), keys)
+
+
 def moment_sums(df: DataFrame, keys: list[str], x: Column, y: Column) -> DataFrame:
     """Per key: ``m`` = flattened ``sum(z z^T)`` with ``z = [1, x, y]``, as ``array<double>``."""
-    v = array_to_vector(outer_flat(augmented(x, y)))
-    summed = df.select(*keys, v.alias("_v")).groupBy(*keys).agg(Summarizer.sum(F.col("_v")).alias("_s"))
-    return summed.select(*keys, vector_to_array("_s").alias("m"))
-
-
-def block_to_row_moments(block_m: Column, y: Column, size: int) -> Column:
-    """Lift ``sum([1,x][1,x]^T)`` of a group sharing one target ``y`` to the moments
-    of ``[1, x, y]``: the y row and column are ``y`` times the first row, and the
-    corner is ``y^2`` times the count.  ``size`` is ``len([1, x])``."""
-    full = size + 1
-    yy = y.cast("double")
-
-    def cell(k):
-        i = F.floor(k / full).cast("int")
-        j = (k % full).cast("int")
-        return (
-            F.when((i < size) & (j < size), F.element_at(block_m, i * size + j + 1))
-            .when(i < size, yy * F.element_at(block_m, i * size + 1))
-            .when(j < size, yy * F.element_at(block_m, j + 1))
-            .otherwise(yy * yy * F.element_at(block_m, 1))
-        )
+    return cross_moments(df, keys, augmented(x, y))
+
+
+def lift_block_moments(df: DataFrame, keys: list[str], block_m: str, y: str) -> DataFrame:
+    """Moments of ``[1, x, y]`` per key from groups that share one target ``y``.
+
+    A group's ``sum([1,x][1,x]^T)`` lifts exactly: the y row and column are ``y``
+    times its first row, and the corner is ``y^2`` times its count.
+    """
+    sel = df.select(*keys, block_m, y)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for b in batches:
+            for row in b.itertuples(index=False):
+                key = tuple(getattr(row, k) for k in keys)
+                B = np.asarray(getattr(row, block_m), dtype=float)
+                size = int(round(np.sqrt(len(B))))
+                B = B.reshape(size, size)
+                t = float(getattr(row, y))
+                full = np.empty((size + 1, size + 1))
+                full[:size, :size] = B
+                full[:size, size] = t * B[:, 0]
+                full[size, :size] = t * B[0, :]
+                full[size, size] = t * t * B[0, 0]
+                acc[key] = acc.get(key, 0.0) + full
+        yield _emit(acc, keys)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(full * full - 1)), cell)
+    return sum_moment_arrays(sel.mapInPandas(partial, _partial_schema(df, keys)), keys)
 
 
 def sum_moment_arrays(df: DataFrame, keys: list[str], col: str = "m") -> DataFrame:
-    """Add up flattened moment arrays per key (same partial-aggregate path)."""
+    """Add up flattened moment arrays per key (a JVM partial aggregate)."""
     summed = df.select(*keys, array_to_vector(col).alias("_v")).groupBy(*keys).agg(
         Summarizer.sum(F.col("_v")).alias("_s"))
     return summed.select(*keys, vector_to_array("_s").alias(col))

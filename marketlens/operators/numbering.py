@@ -40,6 +40,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
-    # one row per partition: bounded by the partition count, safe to broadcast
+    # one row per partition: bounded by the partition count we chose, so it is
+    # broadcast without a check
     out = tagged.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, F.col("_off") + F.col("_pos") + 1).drop("_part", "_mono", "_pos", "_off")

@@ -19,10 +19,11 @@ from marketlens.functions.finance import sentiment_category
 from marketlens.functions.snowball import SNOWBALL_ENGLISH_STOPWORDS
 from marketlens.functions.text import length_share_vector
 from marketlens.models.lasso import cross_validated_path
-from marketlens.models.moments import Moments, block_to_row_moments, moment_sums, sum_moment_arrays
+from marketlens.models.moments import Moments, cross_moments, lift_block_moments, moment_sums
 from marketlens.operators.numbering import number_rows
 from marketlens.plans.panel import PanelParts, high_to_high_frame, panel_parts
 from marketlens.session import cut_lineage
+from marketlens.operators.joins import broadcast_if_small
 
 VEC_WIDTH = 16
 N_FOLDS = 5
@@ -118,19 +119,13 @@ def solve_lasso(fold_moments: DataFrame) -> DataFrame:
 
 
 def block_fold_moments(rows: DataFrame, block_prices: DataFrame) -> DataFrame:
-    """Moments per (symbol, fold) for targets constant within a block."""
-    dummy_y = F.lit(0.0)
-    per_block = moment_sums(rows, ["block_start", "fold"], F.col("x"), dummy_y)
-    size = len(LASSO_FEATURES) + 1
-    # drop the dummy y row and column: keep the [1, x] block of the (p+2)^2 moments
-    full = size + 1
-    keep = F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)),
-                       lambda k: F.element_at(F.col("m"), F.floor(k / size).cast("int") * full + (k % size).cast("int") + 1))
-    per_block = per_block.select("block_start", "fold", keep.alias("bm"))
+    """Moments per (symbol, fold) for targets constant within a block: grid rows are
+    reduced per (block, fold) once, then lifted to each symbol with its block return."""
+    z = F.concat(F.array(F.lit(1.0)), F.col("x"))
+    per_block = cross_moments(rows, ["block_start", "fold"], z).withColumnRenamed("m", "bm")
     targets = block_prices.where(F.col("ret").isNotNull()).select("symbol", "block_start", "ret")
-    lifted = per_block.join(targets, "block_start").select(
-        "symbol", "fold", block_to_row_moments(F.col("bm"), F.col("ret"), size).alias("m"))
-    return sum_moment_arrays(lifted, ["symbol", "fold"])
+    lifted = per_block.join(targets, "block_start")
+    return lift_block_moments(lifted, ["symbol", "fold"], "bm", "ret")
 
 
 class LassoStudy:
@@ -148,7 +143,7 @@ class LassoStudy:
     def predictions(self) -> DataFrame:
         coef = self.fits.select("symbol", F.element_at("coefs", F.col("best") + 1).alias("c"))
         rows = self.rows.join(self.parts.block_prices.where(F.col("ret").isNotNull()), "block_start")
-        rows = rows.join(F.broadcast(coef), "symbol")
+        rows = rows.join(broadcast_if_small(coef), "symbol")
         pred = F.element_at("c", 1) + F.aggregate(
             F.zip_with("x", F.slice("c", 2, len(LASSO_FEATURES)), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
         return rows.select("symbol", "block_start", "article_number", F.col("ret").alias("actual"), pred.alias("predicted"))

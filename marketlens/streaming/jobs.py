@@ -23,6 +23,7 @@ from marketlens.session import cut_lineage, path_exists
 from marketlens.sources import articles as art_src
 from marketlens.sources import news as news_src
 from marketlens.tables import NEWS_RESPONSES, PRICE_BARS, SCRAPED_ARTICLES
+from marketlens.operators.joins import broadcast_if_small
 
 TEXT_BUCKETS = 64
 
@@ -48,7 +49,7 @@ def merge_into_store(batch: DataFrame, store: str, partition_cols: list[str],
     touched = cut_lineage(batch.select(*partition_cols).distinct())
     merged = batch
     if path_exists(spark, store):
-        old = spark.read.parquet(store).join(F.broadcast(touched), partition_cols, "left_semi")
+        old = spark.read.parquet(store).join(broadcast_if_small(touched), partition_cols, "left_semi")
         merged = old.unionByName(batch.select(*old.columns))
     merged = cut_lineage(reduce(merged))
     _overwrite_partitions(merged, store, partition_cols)
@@ -56,7 +57,7 @@ def merge_into_store(batch: DataFrame, store: str, partition_cols: list[str],
 
 
 def _store_rows(spark: SparkSession, store: str, touched: DataFrame, partition_cols: list[str]) -> DataFrame:
-    return spark.read.parquet(store).join(F.broadcast(touched), partition_cols, "left_semi")
+    return spark.read.parquet(store).join(broadcast_if_small(touched), partition_cols, "left_semi")
 
 
 def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
