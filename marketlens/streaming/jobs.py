@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,27 +38,46 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
      .partitionBy(*partition_cols).parquet(path))
 
 
+def touched_filter(batch: DataFrame, partition_cols: list[str]) -> Column:
+    """Predicate selecting the store partitions a batch touches.
+
+    Only the batch's distinct partition values (a few dates per batch) reach the
+    driver; as a filter on partition columns they prune whole folders at listing.
+    """
+    values = batch.select(*partition_cols).distinct().collect()
+    cond = F.lit(False)
+    for row in values:
+        one = F.lit(True)
+        for c in partition_cols:
+            v = row[c]
+            one = one & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
+        cond = cond | one
+    return cond
+
+
 def merge_into_store(batch: DataFrame, store: str, partition_cols: list[str],
-                     reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``batch`` into the row store at ``store``; returns the touched partition keys.
+                     reduce: Callable[[DataFrame], DataFrame]) -> Column:
+    """Merge ``batch`` into the row store at ``store``; returns the touched-partition filter.
 
     Only the partitions the batch touches are read, reduced with the batch to one
     current row per key, materialised (so the overwrite never reads its own
     output), and overwritten.
     """
     spark = batch.sparkSession
-    touched = cut_lineage(batch.select(*partition_cols).distinct())
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = touched_filter(batch, partition_cols)
     merged = batch
     if path_exists(spark, store):
-        old = spark.read.parquet(store).join(broadcast_if_small(touched), partition_cols, "left_semi")
+        old = spark.read.parquet(store).where(touched)
         merged = old.unionByName(batch.select(*old.columns))
     merged = cut_lineage(reduce(merged))
     _overwrite_partitions(merged, store, partition_cols)
+    batch.unpersist()
     return touched
 
 
-def _store_rows(spark: SparkSession, store: str, touched: DataFrame, partition_cols: list[str]) -> DataFrame:
-    return spark.read.parquet(store).join(broadcast_if_small(touched), partition_cols, "left_semi")
+def _store_rows(spark: SparkSession, store: str, touched: Column, partition_cols: list[str]) -> DataFrame:
+    return spark.read.parquet(store).where(touched)
 
 
 def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -69,7 +89,7 @@ def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> S
 # ---------------------------------------------------------------- block counts
 
 def run_block_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Per 4-hour block: distinct scrapes, distinct texts and mean sentiment."""
     store, result = f"{out_dir}/rows", f"{out_dir}/result"
 
@@ -84,7 +104,7 @@ def run_block_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpo
             F.avg("sentiment").alias("mean_sentiment"))
         _overwrite_partitions(agg, result, ["date"])
 
-    return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES), batch_fn, checkpoint_dir, available_now)
+    return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_block_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -94,7 +114,7 @@ def read_block_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- bar blocks
 
 def run_bar_blocks(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """4-hour OHLCV per symbol and interval; a correction replaces its bar's earlier version."""
     store, result = f"{out_dir}/bars", f"{out_dir}/result"
 
@@ -109,7 +129,7 @@ def run_bar_blocks(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
         blocks = resample_4h(current).withColumn("date", F.to_date("block_start"))
         _overwrite_partitions(blocks, result, ["bar_interval", "date"])
 
-    return _start(landing_stream(spark, source_dir, PRICE_BARS), batch_fn, checkpoint_dir, available_now)
+    return _start(landing_stream(spark, source_dir, PRICE_BARS, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_bar_blocks(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -120,7 +140,7 @@ def read_bar_blocks(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily sentiment
 
 def run_daily_sentiment(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Daily mean, sample deviation and count of sentiment, re-delivered rows once."""
     store, result = f"{out_dir}/rows", f"{out_dir}/result"
 
@@ -130,7 +150,7 @@ def run_daily_sentiment(spark: SparkSession, source_dir: str, out_dir: str, chec
         current = _store_rows(spark, store, touched, ["publish_date"])
         _overwrite_partitions(daily_sentiment_frame(current), result, ["date"])
 
-    return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES), batch_fn, checkpoint_dir, available_now)
+    return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_daily_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -140,7 +160,8 @@ def read_daily_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- deduplicated articles
 
 def run_dedupe_articles(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, buckets: int = TEXT_BUCKETS) -> StreamingQuery:
+                        available_now: bool = True, buckets: int = TEXT_BUCKETS,
+                        files_per_trigger: int = 1) -> StreamingQuery:
     """One row per exact text, upserted by text as copies keep arriving.
 
     Texts are hashed into ``buckets`` partitions; a batch rewrites only the
@@ -158,7 +179,7 @@ def run_dedupe_articles(spark: SparkSession, source_dir: str, out_dir: str, chec
         arts = arts.withColumn("bucket", F.pmod(F.xxhash64("text"), F.lit(buckets)).cast("int"))
         _overwrite_partitions(arts, result, ["bucket"])
 
-    return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES), batch_fn, checkpoint_dir, available_now)
+    return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_dedupe_articles(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -169,7 +190,7 @@ def read_dedupe_articles(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- parsed news
 
 def run_parse_news(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Flatten responses into article rows as they land; unparseable bodies go to a
     quarantine.  Output is addressed by batch id, so a replayed batch replaces its
     own files instead of adding duplicates."""
@@ -183,7 +204,7 @@ def run_parse_news(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
             F.lit("unparseable payload").alias("reason"))
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
-    return _start(landing_stream(spark, source_dir, NEWS_RESPONSES), batch_fn, checkpoint_dir, available_now)
+    return _start(landing_stream(spark, source_dir, NEWS_RESPONSES, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_parsed_news(spark: SparkSession, out_dir: str) -> DataFrame:
