@@ -23,7 +23,6 @@ from marketlens.plans.studies import (
 )
 from marketlens.session import cut_lineage
 from marketlens.functions.text import length_share_vector
-from marketlens.plans.studies import LassoStudy  # noqa: F401  (re-exported for callers)
 from marketlens.operators.joins import broadcast_if_small
 
 SPLIT_SEED = 123
@@ -191,7 +190,10 @@ def _classify_group(params: dict):
         tp = int(((pred == 1) & (yte == 1)).sum()); fp = int(((pred == 1) & (yte == 0)).sum())
         tn = int(((pred == 0) & (yte == 0)).sum()); fn = int(((pred == 0) & (yte == 1)).sum())
         n = len(yte)
-        div = lambda a, b: a / b if b else 0.0
+
+        def div(a, b):
+            return a / b if b else 0.0
+
         sst = float(((yte - yte.mean()) ** 2).sum()) if n else 0.0
         sse = float(((yte - pred) ** 2).sum())
         return pd.DataFrame([{
@@ -339,20 +341,38 @@ def minute_lasso_study(spark: SparkSession, tables_dir: str) -> DataFrame:
         "total_rows", "mse", F.sqrt("mse").alias("rmse"), "mae", "r2")
 
 
-def minute_direction_study(spark: SparkSession, tables_dir: str, features: list[str] | None = None) -> DataFrame:
+class MinuteDirectionStudy(DirectionStudy):
     """The minute study's classifier: did the minute bar rise, from text dimensions."""
-    features = features or MINUTE_FEATURES
 
-    def col_for(name: str) -> Column:
-        parts = name.split("_")
-        return F.element_at(F.col("vec_lag5" if len(parts) == 3 else "vec"), int(parts[1]))
-
-    rows = minute_rows(spark, tables_dir).select(
-        "symbol", F.array(*[col_for(f) for f in features]).alias("x"),
-        (F.col("ret") > 0).cast("int").alias("label"), _hash_order("symbol", "scrape_id").alias("_order"))
-    rows = _enough_rows(rows, MIN_CLASSIFIER_ROWS)
-    fits = classify_per_symbol(rows, {"rounds": 100, "depth": 4, "eta": 0.1, "patience": 10, "random_split": True})
-    return fits.select("symbol", "n_train", "n_test", "accuracy", "auc", "best_round")
+    def __init__(self, spark: SparkSession, tables_dir: str, features: list[str] | None = None):
+        self.features = features or MINUTE_FEATURES
+
+        def col_for(name: str) -> Column:
+            parts = name.split("_")
+            return F.element_at(F.col("vec_lag5" if len(parts) == 3 else "vec"), int(parts[1]))
+
+        rows = minute_rows(spark, tables_dir).select(
+            "symbol", F.array(*[col_for(f) for f in self.features]).alias("x"),
+            (F.col("ret") > 0).cast("int").alias("label"), _hash_order("symbol", "scrape_id").alias("_order"))
+        rows = _enough_rows(rows, MIN_CLASSIFIER_ROWS)
+        self.fits = classify_per_symbol(rows, {"rounds": 100, "depth": 4, "eta": 0.1, "patience": 10,
+                                               "random_split": True})
+
+    def write(self, base: str, run_id: str | None = None) -> None:
+        """ROC points and gains per symbol (overwritten), and this run's confusion
+        counts appended under its own ``run_id``, so reruns never add up."""
+        import uuid
+
+        run_id = run_id or uuid.uuid4().hex
+        self.roc().write.mode("overwrite").parquet(f"{base}/roc")
+        self.gains().write.mode("overwrite").parquet(f"{base}/gains")
+        (self.confusion().withColumn("run_id", F.lit(run_id)).write.mode("append")
+         .partitionBy("run_id").parquet(f"{base}/confusion"))
+
+
+def minute_direction_study(spark: SparkSession, tables_dir: str, features: list[str] | None = None) -> DataFrame:
+    """The minute study's classifier metrics per symbol."""
+    return MinuteDirectionStudy(spark, tables_dir, features).metrics()
 
 
 # ---------------------------------------------------------------- daily fund study

@@ -299,6 +299,11 @@ def company_hourly_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_to_wide(long, "ts", "symbol", _names(equities, "symbol"))
 
 
+def write_wide(wide: DataFrame, path: str) -> None:
+    """Store a wide price frame (hourly equities or daily indices), overwriting."""
+    wide.write.mode("overwrite").parquet(path)
+
+
 def bars_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company_hourly_wide(spark, tables_dir)
 

@@ -4,18 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-from marketlens.session import local_session  # noqa: E402
+from marketlens.session import local_session
 
 TABLES = ["scraped_articles", "price_bars", "listings", "sectors", "news_responses", "transcript_files"]
 

@@ -87,7 +87,10 @@ def brute_transcripts(tables_dir):
         if ext == "csv":
             rows = list(csv.reader(io.StringIO(data.decode("utf-8"))))
             header, body = rows[0], rows[1:]
-            fix = lambda v: v if v != "" else "NA"
+
+            def fix(v):
+                return v if v != "" else "NA"
+
             if "rollcall" in r.path.lower():
                 out[r.path] = "\n".join(fix(b[header.index("flex-auto")]) for b in body) if "flex-auto" in header else None
             else:
