@@ -34,7 +34,9 @@ def timed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sentiment_frame(raw: DataFrame) -> DataFrame:
     """Per publication date, mean, sample deviation and count of scores; null
     statistics become 0 and dates without any score still appear."""
-    rows = src.distinct_scrapes(raw).where(F.col("publish_date").isNotNull()).select(
+    # copies of a scrape are identical, so filtering first is exact and lets the
+    # predicate reach the scan
+    rows = src.distinct_scrapes(raw.where(F.col("publish_date").isNotNull())).select(
         F.col("publish_date").alias("date"), nan_to_null("sentiment").alias("s")
     )
     return rows.groupBy("date").agg(

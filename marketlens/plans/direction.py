@@ -132,7 +132,8 @@ def ols_study(spark: SparkSession, tables_dir: str, features: list[str] | None =
     features = features or OLS_FEATURES
     rows = high_study_rows(spark, tables_dir, features).withColumnRenamed("high_ret", "y")
     complete = F.col("y").isNotNull() & F.forall("x", lambda v: v.isNotNull())
-    rows = rows.where(complete)
+    # read twice (moments, then fitted values): materialise the complete rows once
+    rows = cut_lineage(rows.where(complete))
     coefs = ols_fit(rows)
     fitted = rows.join(broadcast_if_small(coefs), "symbol").select(
         "symbol", "block_start", "article_number", F.col("y").alias("actual"),
