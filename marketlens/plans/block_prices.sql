@@ -1,9 +1,6 @@
 -- 4-hour OHLCV of every 60min symbol at every calendar block of the grid.
 WITH v AS (
-  SELECT symbol, ts, arg_max(open, ingested_at) AS open, arg_max(high, ingested_at) AS high,
-         arg_max(low, ingested_at) AS low, arg_max(close, ingested_at) AS close,
-         arg_max(volume, ingested_at) AS volume
-  FROM price_bars WHERE bar_interval = '60min' GROUP BY symbol, ts
+  SELECT symbol, ts, open, high, low, close, volume FROM (${current_bars}) WHERE bar_interval = '60min'
 ), b AS (
   SELECT symbol, date_trunc('day', ts) + INTERVAL 4 HOUR * (hour(ts) // 4) AS block_start,
     first(open ORDER BY ts) FILTER (WHERE open IS NOT NULL) AS open,
