@@ -31,6 +31,11 @@ MIN_SPLIT_ROWS = 5
 UPSERT_CUTOFF = dt.datetime(2025, 4, 1)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_bars")
 
@@ -51,9 +56,9 @@ def load_price_bars(spark: SparkSession, tables_dir: str, symbols: list[str] | N
     """
     bars = _bars(spark, tables_dir)
     if start is not None:
-        bars = bars.where(F.col("ts") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        bars = bars.where(F.col("ts") >= wall_clock(dt.datetime.combine(start, dt.time())))
     if end is not None:
-        bars = bars.where(F.col("ts") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+        bars = bars.where(F.col("ts") < wall_clock(dt.datetime.combine(end, dt.time())))
     if intervals is not None:
         bars = bars.where(F.col("bar_interval").isin(list(intervals)))
     if symbols is not None:
@@ -83,7 +88,7 @@ def merge_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def upsert_price_bars(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Stored table (versions before ``cutoff``) merged with the later batch."""
     bars = _bars(spark, tables_dir)
-    stamp = F.lit(cutoff).cast("timestamp_ntz")
+    stamp = wall_clock(cutoff)
     stored = latest_bars(bars.where(F.col("ingested_at") < stamp))
     batch = bars.where(F.col("ingested_at") >= stamp)
     return merge_bars(stored, batch)

@@ -27,3 +27,15 @@ EXACT = [
 def test_matches_sql(spark, sf_dir, duck, name, key):
     got = getattr(market, name)(spark, sf_dir)
     assert_same_rows(got, duck.sql(reference_sql(name)).df(), key)
+
+
+def test_load_price_bars_with_parameters(spark, sf_dir, duck):
+    import datetime as dt
+
+    got = market.load_price_bars(spark, sf_dir, symbols=["IVE", "NOPE"], start=dt.date(2025, 3, 10),
+                                 end=dt.date(2025, 3, 20), intervals=["60min"])
+    exp = duck.sql(f"""SELECT * FROM ({reference_sql('current_bars')})
+                      WHERE symbol IN ('IVE', 'NOPE') AND bar_interval = '60min'
+                        AND ts >= TIMESTAMP '2025-03-10' AND ts < TIMESTAMP '2025-03-20'""").df()
+    assert len(exp) > 0
+    assert_same_rows(got, exp, ["symbol", "bar_interval", "ts"])
