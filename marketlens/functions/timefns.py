@@ -60,3 +60,19 @@ def block_key(block_start: Column | str, hours: int = BLOCK_HOURS) -> Column:
     """``YYYY-MM-DD HH:00–HH:00``: the block's date, a space and its label."""
     c = F.col(block_start) if isinstance(block_start, str) else block_start
     return F.concat(F.date_format(c, "yyyy-MM-dd"), F.lit(" "), block_label(c, hours))
+
+
+def split_block_key(key: Column | str) -> tuple[Column, Column]:
+    """``'2025-03-03 08:00–12:00'`` -> (date, label), split at the first space."""
+    c = F.col(key) if isinstance(key, str) else key
+    parts = F.split(c, " ", 2)
+    return F.to_date(parts[0]).alias("date"), parts[1].alias("interval_4h")
+
+
+def to_wall_clock(ts: Column | str, zone: str | None = None) -> Column:
+    """Zone-less wall-clock time: an instant shown in ``zone``, or a zoned text's
+    local reading with its offset dropped when ``zone`` is None."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    if zone is None:
+        return F.to_timestamp_ntz(F.regexp_replace(c.cast("string"), r"([+-]\d{2}:?\d{2}|Z)$", ""))
+    return F.convert_timezone(F.lit(zone), c.cast("timestamp")).cast("timestamp_ntz")

@@ -48,3 +48,26 @@ def bars_to_long(wide: DataFrame, key: str = "ts", fields: list[str] | None = No
         return wide.select(key).where(F.lit(False)).select(key, F.lit(None).cast("string").alias("symbol"),
                                                           *[F.lit(None).alias(f) for f in fields])
     return wide.select(key, F.inline(F.array(*structs)))
+
+
+def expand_vector(df: DataFrame, col: str, prefix: str, width: int) -> DataFrame:
+    """Array column to ``{prefix}_1 .. {prefix}_{width}`` columns in one projection."""
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, *[F.element_at(col, i).alias(f"{prefix}_{i}") for i in range(1, width + 1)])
+
+
+def collect_vector(df: DataFrame, prefix: str, width: int, col: str) -> DataFrame:
+    """``{prefix}_1 .. {prefix}_{width}`` columns back into one array column."""
+    parts = [f"{prefix}_{i}" for i in range(1, width + 1)]
+    others = [c for c in df.columns if c not in parts]
+    return df.select(*others, F.array(*parts).alias(col))
+
+
+def stack(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """UNION ALL by column name, tagging each row with its frame's name; columns a
+    frame lacks are null."""
+    out = None
+    for name, frame in frames.items():
+        tagged = frame.withColumn(tag, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

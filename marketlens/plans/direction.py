@@ -210,17 +210,87 @@ def _classify_group(params: dict):
     return run
 
 
-def classify_per_symbol(rows: DataFrame, params: dict) -> DataFrame:
+# A symbol with more rows than this is fitted by MLlib's distributed trees rather
+# than in one task.
+LOCAL_FIT_MAX_ROWS = 2_000_000
+
+
+def classify_per_symbol(rows: DataFrame, params: dict, local_max_rows: int = LOCAL_FIT_MAX_ROWS) -> DataFrame:
     """Fit one boosted-tree classifier per symbol and evaluate it.
 
     Rows carry ``symbol, x, label, _order`` (and ``split`` for a given split).
     The split for random shares is the first ``ceil(0.7 n)`` rows in the order of
-    a seeded hash, so it is reproducible on any partitioning.
+    a seeded hash, so it is reproducible on any partitioning.  Symbols up to
+    ``local_max_rows`` rows are fitted in one task each (``applyInPandas``);
+    larger ones are fitted by MLlib across the cluster, so no task ever holds an
+    unbounded symbol.
     """
-    fits = rows.groupBy("symbol").applyInPandas(_classify_group(params), _CLS_SCHEMA)
+    sizes = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    big = [r.symbol for r in sizes.where(F.col("_n") > local_max_rows).select("symbol").collect()]
+    small_rows = rows.join(sizes.where(F.col("_n") <= local_max_rows).select("symbol"), "symbol", "left_semi")
+    fits = small_rows.groupBy("symbol").applyInPandas(_classify_group(params), _CLS_SCHEMA)
+    for symbol in big:
+        fits = fits.unionByName(_classify_distributed(rows.where(F.col("symbol") == symbol), symbol, params))
     return cut_lineage(fits)
 
 
+def _classify_distributed(rows: DataFrame, symbol: str, params: dict) -> DataFrame:
+    """MLlib boosted trees for one large symbol, evaluated like the in-task fits.
+
+    MLlib trees reject missing values, so each feature is zero-filled and paired
+    with a missing-value flag.  With ``patience`` the test share serves as MLlib's
+    validation set for early stopping, as the in-task learner uses it.
+    """
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points
+
+    spark = rows.sparkSession
+    if params["random_split"]:
+        n = rows.count()
+        n_train = int(math.ceil(TRAIN_SHARE * n))
+        ranked = number_rows(rows, [F.col("_order")], "_r")
+        data = ranked.withColumn("_train", F.col("_r") <= n_train)
+    else:
+        data = rows.withColumn("_train", F.col("split") == "train")
+    filled = F.transform("x", lambda v: F.coalesce(v, F.lit(0.0)))
+    flags = F.transform("x", lambda v: F.when(v.isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
+    data = data.withColumn("features", array_to_vector(F.concat(filled, flags))).withColumn(
+        "label_d", F.col("label").cast("double")).withColumn("_valid", ~F.col("_train"))
+    gbt = GBTClassifier(featuresCol="features", labelCol="label_d", maxIter=params["rounds"],
+                        maxDepth=params["depth"], stepSize=params["eta"], seed=42)
+    fit_rows = data if params.get("patience") else data.where("_train")
+    if params.get("patience"):
+        gbt = gbt.setValidationIndicatorCol("_valid")
+    model = gbt.fit(fit_rows)
+    test = model.transform(data.where(~F.col("_train"))).select(
+        "label", vector_to_array("probability")[1].alias("p"))
+    test = test.withColumn("prediction", (F.col("p") > 0.5).cast("int")).withColumn("symbol", F.lit(symbol))
+    m = confusion_metrics(test, ["symbol"], "prediction", "label")
+    a = roc_auc(test, ["symbol"], "label", "p").select("symbol", "auc")
+    pts = roc_points(test, ["symbol"], "label", "p").groupBy("symbol").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("point", "threshold", "fpr", "tpr"))),
+                    lambda s: F.array(s["threshold"], s["fpr"], s["tpr"])).alias("roc"))
+    width = len(model.featureImportances.toArray()) // 2
+    imp = model.featureImportances.toArray()
+    shares = [(i, float(imp[i] + imp[i + width])) for i in range(width) if imp[i] + imp[i + width] > 0]
+    gains = spark.createDataFrame([(symbol, [{"feature": i, "gain": g} for i, g in shares])], "symbol string, gains array<struct<feature:int,gain:double>>")
+    n_train_rows = data.where("_train").count()
+    sse = test.groupBy("symbol").agg(F.sum((F.col("label") - F.col("prediction")) ** 2).alias("sse"),
+                                     F.var_pop("label").alias("v"), F.count(F.lit(1)).alias("n"))
+    out = m.drop("n").join(a, "symbol").join(pts, "symbol", "left").join(gains, "symbol").join(sse, "symbol")
+    return out.select(
+        "symbol", F.lit(n_train_rows).cast("long").alias("n_train"), F.col("n").cast("long").alias("n_test"),
+        "accuracy", "auc", F.lit(model.getNumTrees).cast("int").alias("best_round"), "precision", "recall", "f1",
+        F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
+        F.when(F.col("v") > 0, 1 - F.col("sse") / (F.col("v") * F.col("n"))).alias("r2"), "p_value",
+        F.array(F.array(F.lit(0), F.lit(0), F.col("tn")), F.array(F.lit(0), F.lit(1), F.col("fn")),
+                F.array(F.lit(1), F.lit(0), F.col("fp")), F.array(F.lit(1), F.lit(1), F.col("tp"))).alias("confusion"),
+        "gains", "roc",
+    )
+
+
 def _hash_order(*cols: str) -> Column:
     return F.xxhash64(F.lit(SPLIT_SEED), *[F.col(c) for c in cols])
 

@@ -78,3 +78,26 @@ def test_approx_robust_scale_within_rank_bound(spark, sf_dir):
     assert set(exact.index) == set(approx.index)
     assert (exact.loc[approx.index, "split"] == approx.split).all()
     assert (exact.loc[approx.index, "direction"] == approx.direction).all()
+
+
+def test_large_symbols_train_across_the_cluster(spark):
+    """A symbol above the in-task bound is fitted by MLlib; both paths report alike."""
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for sym, n in (("SMALL", 40), ("LARGE", 90)):
+        for i in range(n):
+            a, b = float(rng.random()), (None if i % 9 == 0 else float(rng.random()))
+            rows.append((sym, [a, b], int(a > 0.5), i))
+    df = spark.createDataFrame(rows, "symbol string, x array<double>, label int, _order long")
+    df = df.withColumn("_order", F.xxhash64(F.lit(1), "_order"))
+    params = {"rounds": 20, "depth": 2, "eta": 0.3, "patience": 5, "random_split": True}
+    out = {r.symbol: r for r in direction.classify_per_symbol(df, params, local_max_rows=50).collect()}
+    for sym, n in (("SMALL", 40), ("LARGE", 90)):
+        r = out[sym]
+        assert r.n_train == math.ceil(0.7 * n) and r.n_train + r.n_test == n
+        assert r.accuracy > 0.8
+        assert sum(c[2] for c in r.confusion) == r.n_test
+        assert r.roc[0][1:] == [0.0, 0.0] and r.roc[-1][1:] == [1.0, 1.0]
+        assert 0 < sum(g.gain for g in r.gains) <= 1 + 1e-9
