@@ -17,6 +17,7 @@ from marketlens.operators.bars import latest_bars, resample_4h
 from marketlens.operators.dedupe import dedupe_articles
 from marketlens.operators.grid import article_grid, block_calendar
 from marketlens.functions.text import length_share_vector
+from marketlens.session import cut_lineage
 from marketlens.tables import read_table
 from marketlens.operators.joins import broadcast_if_small
 
@@ -56,7 +57,8 @@ def panel_parts(spark: SparkSession, tables_dir: str, with_vectors: bool = False
     raw = read_table(spark, tables_dir, "scraped_articles")
     extra = {"vec": length_share_vector("text", VEC_WIDTH)} if with_vectors else None
     articles = dedupe_articles(raw, extra=extra)
-    calendar = block_calendar(articles)
+    # days x 6 rows, read by the grid (twice) and the price frame: materialise once
+    calendar = cut_lineage(block_calendar(articles))
     zeros = {"vec": F.array_repeat(F.lit(0.0), VEC_WIDTH)} if with_vectors else None
     grid = article_grid(articles, calendar, with_position=True, extra=zeros)
     bars = read_table(spark, tables_dir, "price_bars")
