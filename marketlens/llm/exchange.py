@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 MESSAGE = "bucket int, slice int, keys binary"
 MESSAGE_SCHEMA = pa.schema([("bucket", pa.int32()), ("slice", pa.int32()), ("keys", pa.binary())])
 LAST_ID = (1 << 63) - 1
+_INDEXED, _TWICE = np.uint32(1), np.uint32(2)
 
 
 def n_buckets(spark) -> int:
@@ -78,6 +79,51 @@ def unpack(table: pa.Table, dtype) -> tuple[np.ndarray, np.ndarray]:
     return values, np.repeat(np.arange(len(parts)), sizes)
 
 
+def short_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of a key followed by the 30 bits of it that travel."""
+    return bucket_of(keys, buckets) << np.uint64(30) | (keys & np.uint64(0xFFFFFFFF)) >> np.uint64(2)
+
+
+def send_anchors(slice_id: int, short: np.ndarray, indexed: np.ndarray) -> pa.Table:
+    """Messages with every short key once, marked if ``indexed`` and if it came twice."""
+    order = np.argsort(short)
+    found, at, count = np.unique(short[order], return_index=True, return_counts=True)
+    marks = np.where(count > 1, _TWICE, np.uint32(0))
+    if len(found):
+        marks |= np.logical_or.reduceat(indexed[order], at).astype(np.uint32) * _INDEXED
+    payload = (found & np.uint64((1 << 30) - 1)).astype(np.uint32) << np.uint32(2) | marks
+    bucket, cut = np.unique(found >> np.uint64(30), return_index=True)
+    parts = np.split(payload, cut[1:]) if len(bucket) else []
+    return messages(bucket.astype(np.int32), np.full(len(bucket), slice_id, np.int32), parts)
+
+
+def match_anchors(sent: DataFrame) -> DataFrame:
+    """Answer each slice with its short keys that occur twice, at least once indexed.
+
+    Short keys can match by chance; whoever asks must compare what they stand for.
+    """
+
+    def answer(table: pa.Table) -> pa.Table:
+        marked, message = unpack(table, np.uint32)
+        keys = marked >> np.uint32(2)
+        order = np.argsort(keys, kind="stable")
+        _, at, count = np.unique(keys[order], return_index=True, return_counts=True)
+        marks = np.bitwise_or.reduceat(marked[order] & np.uint32(3), at)
+        hit = np.zeros(len(keys), bool)
+        hit[order] = np.repeat(((count > 1) | (marks & _TWICE > 0)) & (marks & _INDEXED > 0), count)
+        to, start = np.unique(message[hit], return_index=True)
+        parts = np.split(keys[hit], start[1:]) if len(to) else []
+        return messages(table["bucket"].to_numpy()[to], table["slice"].to_numpy()[to], parts)
+
+    return sent.groupBy("bucket").applyInArrow(answer, MESSAGE)
+
+
+def anchor_hits(answers: pa.Table) -> np.ndarray:
+    """Short keys in the answers of :func:`match_anchors`."""
+    keys, message = unpack(answers, np.uint32)
+    return answers["bucket"].to_numpy().astype(np.uint64)[message] << np.uint64(30) | keys
+
+
 def seen_earlier(sent: DataFrame) -> DataFrame:
     """Answer each slice with those of its (64-bit) keys that an earlier slice sent too."""
 

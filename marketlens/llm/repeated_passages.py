@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from marketlens.llm import exchange
 from marketlens.llm.arrays import SPACES, covered, find_words, letters, row_windows, span_keys, text_bytes
 
-_INDEXED, _TWICE = np.uint32(1), np.uint32(2)
-
 
 def _words(table: pa.Table):
     table, rank = exchange.in_id_order(table)
@@ -30,43 +28,16 @@ def _words(table: pa.Table):
 
 
 def _anchor_keys(words, block: int, buckets: int):
-    """Start, hash and short key of every rolling window; a short key is the bucket
-    followed by the 30 bits that travel."""
+    """Start and short key of every rolling window."""
     start = row_windows(words.row, block)
-    keys = span_keys(words.key, start, start + block)
-    short = exchange.bucket_of(keys, buckets) << np.uint64(30) | (keys & np.uint64(0xFFFFFFFF)) >> np.uint64(2)
-    return start, short
+    return start, exchange.short_keys(span_keys(words.key, start, start + block), buckets)
 
 
 def _send_anchors(table: pa.Table, block: int, buckets: int) -> pa.Table:
     _, _, words = _words(table)
     start, short = _anchor_keys(words, block, buckets)
     first_word = np.searchsorted(words.row, words.row[start])
-    order = np.argsort(short)
-    short, indexed = short[order], ((start - first_word) % block == 0)[order]
-    found, at, count = np.unique(short, return_index=True, return_counts=True)
-    marks = np.where(count > 1, _TWICE, np.uint32(0))
-    if len(found):
-        marks |= np.logical_or.reduceat(indexed, at).astype(np.uint32) * _INDEXED
-    payload = (found & np.uint64((1 << 30) - 1)).astype(np.uint32) << np.uint32(2) | marks
-    bucket, cut = np.unique(found >> np.uint64(30), return_index=True)
-    parts = np.split(payload, cut[1:]) if len(bucket) else []
-    return exchange.messages(bucket.astype(np.int32), np.full(len(bucket), table["slice"][0].as_py(), np.int32), parts)
-
-
-def _match_anchors(table: pa.Table) -> pa.Table:
-    """Answer each slice with its windows that occur twice, once as a reference block."""
-    sent, message = exchange.unpack(table, np.uint32)
-    order = np.argsort(sent >> np.uint32(2), kind="stable")
-    keys = (sent >> np.uint32(2))[order]
-    found, at, count = np.unique(keys, return_index=True, return_counts=True)
-    marks = np.bitwise_or.reduceat(sent[order] & np.uint32(3), at)
-    hits = ((count > 1) | (marks & _TWICE > 0)) & (marks & _INDEXED > 0)
-    hit = np.zeros(len(sent), bool)
-    hit[order] = np.repeat(hits, count)
-    to, start = np.unique(message[hit], return_index=True)
-    answers = np.split((sent >> np.uint32(2))[hit], start[1:]) if len(to) else []
-    return exchange.messages(table["bucket"].to_numpy()[to], table["slice"].to_numpy()[to], answers)
+    return exchange.send_anchors(table["slice"][0].as_py(), short, (start - first_word) % block == 0)
 
 
 def _extend(table: pa.Table, hits: pa.Table, window: int, block: int, buckets: int) -> pa.Table:
@@ -75,10 +46,8 @@ def _extend(table: pa.Table, hits: pa.Table, window: int, block: int, buckets: i
         return exchange.MESSAGE_SCHEMA.empty_table()
     _, _, words = _words(table)
     anchor, short = _anchor_keys(words, block, buckets)
-    sent, message = exchange.unpack(hits, np.uint32)
-    answers = hits["bucket"].to_numpy().astype(np.uint64)[message] << np.uint64(30) | sent
     before = np.zeros(len(words.key) + 1, np.int64)
-    before[anchor[exchange.is_in(short, answers)] + 1] = 1
+    before[anchor[exchange.is_in(short, exchange.anchor_hits(hits))] + 1] = 1
     before = np.cumsum(before)
     start = row_windows(words.row, window)
     start = start[before[start + window - block + 1] > before[start]]
@@ -124,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block: int = 10,
     slices = exchange.slice_by_id(docs, id_col, text_col)
     by_slice = slices.groupBy("slice")
     anchors = by_slice.applyInArrow(lambda t: _send_anchors(t, block, buckets), exchange.MESSAGE)
-    hits = anchors.groupBy("bucket").applyInArrow(_match_anchors, exchange.MESSAGE)
+    hits = exchange.match_anchors(anchors)
     sent = by_slice.cogroup(hits.groupBy("slice")).applyInArrow(
         lambda t, h: _extend(t, h, window, block, buckets), exchange.MESSAGE)
     seen = exchange.seen_earlier(sent)
