@@ -26,10 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import exchange
-from marketlens.llm.arrays import byte_symbols, chunks, covered, span_keys, text_bytes
+from marketlens.llm.arrays import byte_symbols, chunks, covered, mix, span_keys, text_bytes
 from marketlens.llm.suffixes import first_owners
 
 
+#: Parts of a shard by seed, so that a shard can be sorted a few parts at a time.
+PARTS = 32
+PART_BYTES = 2 << 20
+
+
 class Segments(NamedTuple):
     """Runs of windows with one seed: row, first byte, number of windows, seed's hash."""
 
@@ -65,7 +70,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, width: int) -> Segments:
         opens[1:] = (where[1:] != where[:-1]) | (row[1:] != row[:-1])
         opens = np.flatnonzero(opens)
         windows = np.diff(np.append(opens, len(whole)))
-        found.append(np.stack([row[opens], whole[opens] + low, windows, best[whole[opens]].view(np.int64)]))
+        seed = mix(best[whole[opens]] + np.uint64(1))  # smallest hashes are alike; shards need even ones
+        found.append(np.stack([row[opens], whole[opens] + low, windows, seed.view(np.int64)]))
     row, start, windows, seed = np.concatenate(found, axis=1)
     return Segments(row, start, windows, seed.view(np.uint64))
 
@@ -83,8 +89,8 @@ def _read(table: pa.Table, width: int):
 
 
 def _distinct(data: np.ndarray, segments: Segments, chosen: np.ndarray, width: int, buckets: int):
-    """One of each distinct chosen segment in sending order (by bucket, then content),
-    and for every chosen segment its place in that order."""
+    """One of each distinct chosen segment in sending order (by part of the shard, then
+    content), the parts, and for every chosen segment its place in that order."""
     content = np.zeros(len(chosen), np.uint64)
     start = segments.start[chosen]
     stop = start + segments.windows[chosen] + width - 1
@@ -94,13 +100,13 @@ def _distinct(data: np.ndarray, segments: Segments, chosen: np.ndarray, width: i
             base = start[low]
             symbols = byte_symbols(data[base : stop[low:high].max()])
             content[low:high] = span_keys(symbols, start[low:high] - base, stop[low:high] - base)
-    bucket = exchange.bucket_of(segments.seed[chosen], buckets)
-    order = np.lexsort((content, bucket))
+    part = exchange.bucket_of(segments.seed[chosen], buckets * PARTS)
+    order = np.lexsort((content, part))
     opens = np.ones(len(order), bool)
-    opens[1:] = (content[order][1:] != content[order][:-1]) | (bucket[order][1:] != bucket[order][:-1])
+    opens[1:] = (content[order][1:] != content[order][:-1]) | (part[order][1:] != part[order][:-1])
     place = np.empty(len(order), np.int64)
     place[order] = np.cumsum(opens) - 1
-    return chosen[order[opens]], bucket[order[opens]], place
+    return chosen[order[opens]], part[order[opens]].astype(np.int64), place
 
 
 def _send_seeds(table: pa.Table, width: int, buckets: int) -> pa.Table:
@@ -115,43 +121,56 @@ def _repeated_seeds(segments: Segments, hits: pa.Table, buckets: int) -> np.ndar
 
 
 def _send_segments(table: pa.Table, hits: pa.Table, width: int, buckets: int) -> pa.Table:
-    """Messages of segments: their number, their window counts, then their bytes."""
+    """Messages of segments: how many each part has, their window counts, their bytes."""
     if not len(table) or not len(hits):
         return exchange.MESSAGE_SCHEMA.empty_table()
     _, _, data, _, segments = _read(table, width)
-    sent, bucket, _ = _distinct(data, segments, _repeated_seeds(segments, hits, buckets), width, buckets)
-    to, cut = np.unique(bucket, return_index=True)
-    parts = []
-    for chosen in np.split(sent, cut[1:]) if len(to) else []:
-        windows = segments.windows[chosen]
-        text = data[_ranges(segments.start[chosen], windows + width - 1)]
-        head = np.array([len(chosen)], np.uint32).view(np.uint8)
-        parts.append(np.concatenate([head, windows.astype(np.uint32).view(np.uint8), text]))
-    return exchange.messages(to.astype(np.int32), np.full(len(to), table["slice"][0].as_py(), np.int32), parts)
+    sent, part, _ = _distinct(data, segments, _repeated_seeds(segments, hits, buckets), width, buckets)
+    to, cut = np.unique(part // PARTS, return_index=True)
+    packed = []
+    for low, high in zip(cut, np.append(cut[1:], len(sent))):
+        windows = segments.windows[sent[low:high]]
+        text = data[_ranges(segments.start[sent[low:high]], windows + width - 1)]
+        head = np.concatenate([np.bincount(part[low:high] % PARTS, minlength=PARTS), windows]).astype(np.uint32)
+        packed.append(np.concatenate([head.view(np.uint8), text]))
+    return exchange.messages(to.astype(np.int32), np.full(len(to), table["slice"][0].as_py(), np.int32), packed)
 
 
 def _answer_segments(table: pa.Table, width: int) -> pa.Table:
     """Per window of each message, in order: does an earlier slice hold the same bytes?"""
-    counts, texts = [], []
-    for message in table["keys"].to_pylist():
-        n = int(np.frombuffer(message, np.uint32, 1)[0])
-        counts.append(np.frombuffer(message, np.uint32, n, 4).astype(np.int64))
-        texts.append(np.frombuffer(message, np.uint8, offset=4 + 4 * n))
-    windows = np.concatenate(counts)
-    length = windows + width - 1
-    start = _ranges(np.cumsum(length) - length, windows)
-    per_message = [int(c.sum()) for c in counts]
-    owner = np.repeat(table["slice"].to_numpy(), per_message)
-    earlier = first_owners(np.concatenate(texts), start, owner, width) < owner
-    parts = [np.packbits(x) for x in np.split(earlier, np.cumsum(per_message)[:-1])]
-    return exchange.messages(table["bucket"].to_numpy(), table["slice"].to_numpy(), parts)
+    slices = table["slice"].to_numpy()
+    windows, texts, segment_cuts = [], [], []
+    for message in table["keys"]:
+        message = message.as_buffer()
+        counts = np.frombuffer(message, np.uint32, PARTS)
+        n = int(counts.sum())
+        windows.append(np.frombuffer(message, np.uint32, n, 4 * PARTS).astype(np.int64))
+        texts.append(np.frombuffer(message, np.uint8, offset=4 * (PARTS + n)))
+        segment_cuts.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
+    window_cuts = [np.concatenate([[0], np.cumsum(w)])[c] for w, c in zip(windows, segment_cuts)]
+    text_cuts = [w + c * (width - 1) for w, c in zip(window_cuts, segment_cuts)]
+    earlier = [np.zeros(w[-1], bool) for w in window_cuts]
+    total = np.sum(text_cuts, axis=0)
+    low = 0
+    while low < PARTS:  # as many parts at a time as have about PART_BYTES, but at least one
+        high = max(low + 1, int(np.searchsorted(total, total[low] + PART_BYTES, "right")) - 1)
+        text = np.concatenate([t[c[low] : c[high]] for t, c in zip(texts, text_cuts)])
+        size = np.concatenate([w[c[low] : c[high]] for w, c in zip(windows, segment_cuts)])
+        owned = [int(c[high] - c[low]) for c in window_cuts]
+        owner = np.repeat(slices, owned)
+        length = size + width - 1
+        later = first_owners(text, _ranges(np.cumsum(length) - length, size), owner, width) < owner
+        for own, cut, found in zip(earlier, window_cuts, np.split(later, np.cumsum(owned)[:-1])):
+            own[cut[low] : cut[high]] = found
+        low = high
+    return exchange.messages(table["bucket"].to_numpy(), slices, [np.packbits(e) for e in earlier])
 
 
 def _repeated_windows(table: pa.Table, answers: pa.Table, hits: pa.Table, width: int, buckets: int):
     """Starts of the windows that an earlier document holds too."""
     table, rank, data, offsets, segments = _read(table, width)
     chosen = _repeated_seeds(segments, hits, buckets)
-    sent, bucket, place = _distinct(data, segments, chosen, width, buckets)
+    sent, part, place = _distinct(data, segments, chosen, width, buckets)
     counts = segments.windows[sent]
     windows = segments.windows[chosen]
     start = _ranges(segments.start[chosen], windows)
@@ -159,7 +178,7 @@ def _repeated_windows(table: pa.Table, answers: pa.Table, hits: pa.Table, width:
     first_window = np.concatenate([[0], np.cumsum(counts)])
     answers = answers.sort_by("bucket")
     for of, packed in zip(answers["bucket"].to_pylist(), answers["keys"].to_pylist()):
-        low, high = first_window[np.searchsorted(bucket, [of, of + 1])]
+        low, high = first_window[np.searchsorted(part, [of * PARTS, (of + 1) * PARTS])]
         bits[low:high] = np.unpackbits(np.frombuffer(packed, np.uint8), count=high - low)
     repeated = bits[_ranges(first_window[place], windows)]
 
@@ -170,14 +189,19 @@ def _repeated_windows(table: pa.Table, answers: pa.Table, hits: pa.Table, width:
     np.minimum.at(lowest, inverse, owner)
     np.maximum.at(highest, inverse, owner)
     local = np.flatnonzero((lowest < highest)[inverse])
-    if len(local):
-        length = windows[local] + width - 1
-        text = data[_ranges(segments.start[chosen[local]], length)]
-        inner = _ranges(np.cumsum(length) - length, windows[local])
-        owners = np.repeat(owner[local], windows[local])
+    local = local[np.argsort(segments.seed[chosen[local]], kind="stable")]
+    length = windows[local] + width - 1
+    offset = np.cumsum(windows) - windows
+    group = np.cumsum(length) // PART_BYTES  # all copies of a seed belong to its first group
+    seed = segments.seed[chosen[local]]
+    opens = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
+    group = group[np.maximum.accumulate(np.where(opens, np.arange(len(seed)), 0))]
+    for part in np.split(np.arange(len(local)), np.flatnonzero(np.diff(group)) + 1) if len(local) else []:
+        text = data[_ranges(segments.start[chosen[local[part]]], length[part])]
+        inner = _ranges(np.cumsum(length[part]) - length[part], windows[local[part]])
+        owners = np.repeat(owner[local[part]], windows[local[part]])
         later = first_owners(text, inner, owners, width) < owners
-        offset = np.cumsum(windows) - windows
-        repeated[_ranges(offset[local], windows[local])] |= later
+        repeated[_ranges(offset[local[part]], windows[local[part]])] |= later
     return table, data, offsets, start[repeated]
 
 
