@@ -55,22 +55,22 @@ def _segments(data: np.ndarray, offsets: np.ndarray, width: int) -> Segments:
             continue
         at = np.arange(n)
         keys = span_keys(byte_symbols(data[low:high]), at, at + gram)
-        best, where, reach = keys, at.astype(np.int32), 1
-        while reach < span:  # smallest of `reach` grams, then of twice as many, leftmost if tied
+        # Half a hash and the position in one number: the least is the leftmost smallest.
+        best, reach = keys & np.uint64(0xFFFFFFFF00000000) | at.astype(np.uint64), 1
+        while reach < span:  # least of `reach` grams, then of up to twice as many
             step = min(reach, span - reach)
-            ahead = best[step:] < best[:-step]
-            where = np.where(ahead, where[step:], where[:-step])
-            best = np.where(ahead, best[step:], best[:-step])
+            best = np.minimum(best[:-step], best[step:])
             reach += step
+        where = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
         edges = offsets[first : stop + 1] - low
         row = np.repeat(np.arange(first, stop), np.diff(edges))
-        whole = np.flatnonzero(row[: len(best)] == row[width - 1 :])
+        whole = np.flatnonzero(row[: len(where)] == row[width - 1 :])
         where, row = where[whole], row[whole]
         opens = np.ones(len(whole), bool)
         opens[1:] = (where[1:] != where[:-1]) | (row[1:] != row[:-1])
         opens = np.flatnonzero(opens)
         windows = np.diff(np.append(opens, len(whole)))
-        seed = mix(best[whole[opens]] + np.uint64(1))  # smallest hashes are alike; shards need even ones
+        seed = mix(keys[where[opens]] + np.uint64(1))  # smallest hashes are alike; shards need even ones
         found.append(np.stack([row[opens], whole[opens] + low, windows, seed.view(np.int64)]))
     row, start, windows, seed = np.concatenate(found, axis=1)
     return Segments(row, start, windows, seed.view(np.uint64))
@@ -115,37 +115,42 @@ def _send_seeds(table: pa.Table, width: int, buckets: int) -> pa.Table:
     return exchange.send_anchors(table["slice"][0].as_py(), short, np.ones(len(short), bool))
 
 
-def _repeated_seeds(segments: Segments, hits: pa.Table, buckets: int) -> np.ndarray:
-    short = exchange.short_keys(segments.seed, buckets)
-    return np.flatnonzero(exchange.is_in(short, exchange.anchor_hits(hits)))
+def _repeated_seeds(segments: Segments, hits: np.ndarray, buckets: int) -> np.ndarray:
+    """Segments whose short seed is among the hits."""
+    return np.flatnonzero(exchange.is_in(exchange.short_keys(segments.seed, buckets), hits))
 
 
 def _send_segments(table: pa.Table, hits: pa.Table, width: int, buckets: int) -> pa.Table:
-    """Messages of segments: how many each part has, their window counts, their bytes."""
+    """Messages of segments: how many each part has, their window counts, the travelling
+    bits of their seeds, their bytes."""
     if not len(table) or not len(hits):
         return exchange.MESSAGE_SCHEMA.empty_table()
     _, _, data, _, segments = _read(table, width)
-    sent, part, _ = _distinct(data, segments, _repeated_seeds(segments, hits, buckets), width, buckets)
+    chosen = _repeated_seeds(segments, exchange.anchor_hits(hits), buckets)
+    sent, part, _ = _distinct(data, segments, chosen, width, buckets)
+    seeds = exchange.short_keys(segments.seed[sent], buckets) & np.uint64((1 << 30) - 1)
     to, cut = np.unique(part // PARTS, return_index=True)
     packed = []
     for low, high in zip(cut, np.append(cut[1:], len(sent))):
         windows = segments.windows[sent[low:high]]
         text = data[_ranges(segments.start[sent[low:high]], windows + width - 1)]
-        head = np.concatenate([np.bincount(part[low:high] % PARTS, minlength=PARTS), windows]).astype(np.uint32)
+        head = np.concatenate([np.bincount(part[low:high] % PARTS, minlength=PARTS), windows, seeds[low:high]]).astype(np.uint32)
         packed.append(np.concatenate([head.view(np.uint8), text]))
     return exchange.messages(to.astype(np.int32), np.full(len(to), table["slice"][0].as_py(), np.int32), packed)
 
 
 def _answer_segments(table: pa.Table, width: int) -> pa.Table:
-    """Per window of each message, in order: does an earlier slice hold the same bytes?"""
+    """Per window of each message, in order: does an earlier slice hold the same bytes?
+    The answer repeats the number of segments and their seeds before those bits."""
     slices = table["slice"].to_numpy()
-    windows, texts, segment_cuts = [], [], []
+    windows, seeds, texts, segment_cuts = [], [], [], []
     for message in table["keys"]:
         message = message.as_buffer()
         counts = np.frombuffer(message, np.uint32, PARTS)
         n = int(counts.sum())
         windows.append(np.frombuffer(message, np.uint32, n, 4 * PARTS).astype(np.int64))
-        texts.append(np.frombuffer(message, np.uint8, offset=4 * (PARTS + n)))
+        seeds.append(np.append(np.uint32(n), np.frombuffer(message, np.uint32, n, 4 * (PARTS + n))))
+        texts.append(np.frombuffer(message, np.uint8, offset=4 * (PARTS + 2 * n)))
         segment_cuts.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
     window_cuts = [np.concatenate([[0], np.cumsum(w)])[c] for w, c in zip(windows, segment_cuts)]
     text_cuts = [w + c * (width - 1) for w, c in zip(window_cuts, segment_cuts)]
@@ -163,23 +168,28 @@ def _answer_segments(table: pa.Table, width: int) -> pa.Table:
         for own, cut, found in zip(earlier, window_cuts, np.split(later, np.cumsum(owned)[:-1])):
             own[cut[low] : cut[high]] = found
         low = high
-    return exchange.messages(table["bucket"].to_numpy(), slices, [np.packbits(e) for e in earlier])
+    packed = [np.concatenate([head.view(np.uint8), np.packbits(bits)]) for head, bits in zip(seeds, earlier)]
+    return exchange.messages(table["bucket"].to_numpy(), slices, packed)
 
 
-def _repeated_windows(table: pa.Table, answers: pa.Table, hits: pa.Table, width: int, buckets: int):
+def _repeated_windows(table: pa.Table, answers: pa.Table, width: int, buckets: int):
     """Starts of the windows that an earlier document holds too."""
     table, rank, data, offsets, segments = _read(table, width)
-    chosen = _repeated_seeds(segments, hits, buckets)
+    hits, bits_of = [np.zeros(0, np.uint64)], {}
+    for of, packed in zip(answers["bucket"].to_pylist(), answers["keys"].to_pylist()):
+        n = int(np.frombuffer(packed, np.uint32, 1)[0])
+        hits.append(np.uint64(of << 30) | np.frombuffer(packed, np.uint32, n, 4))
+        bits_of[of] = np.frombuffer(packed, np.uint8, offset=4 + 4 * n)
+    chosen = _repeated_seeds(segments, np.concatenate(hits), buckets)
     sent, part, place = _distinct(data, segments, chosen, width, buckets)
     counts = segments.windows[sent]
     windows = segments.windows[chosen]
     start = _ranges(segments.start[chosen], windows)
     bits = np.zeros(counts.sum(), bool)
     first_window = np.concatenate([[0], np.cumsum(counts)])
-    answers = answers.sort_by("bucket")
-    for of, packed in zip(answers["bucket"].to_pylist(), answers["keys"].to_pylist()):
+    for of, packed in bits_of.items():
         low, high = first_window[np.searchsorted(part, [of * PARTS, (of + 1) * PARTS])]
-        bits[low:high] = np.unpackbits(np.frombuffer(packed, np.uint8), count=high - low)
+        bits[low:high] = np.unpackbits(packed, count=high - low)
     repeated = bits[_ranges(first_window[place], windows)]
 
     # Seeds in several rows of this slice: the same sort, with the rows as owners.
@@ -206,9 +216,7 @@ def _repeated_windows(table: pa.Table, answers: pa.Table, hits: pa.Table, width:
 
 
 def _remove(table: pa.Table, answers: pa.Table, width: int, buckets: int) -> pa.Table:
-    kinds = answers["kind"].to_numpy()
-    hits, answers = answers.filter(pa.array(kinds == 0)), answers.filter(pa.array(kinds == 1))
-    table, data, offsets, start = _repeated_windows(table, answers, hits, width, buckets)
+    table, data, offsets, start = _repeated_windows(table, answers, width, buckets)
     gone = covered(start, width, len(data))
     total = np.concatenate([[0], np.cumsum(gone)])
     opens = gone.copy()
@@ -248,8 +256,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, id_col: str = "doc_i
     sent = slices.cogroup(hits.groupBy("slice")).applyInArrow(
         lambda t, h: _send_segments(t, h, width, buckets), exchange.MESSAGE)
     answers = sent.groupBy("bucket").applyInArrow(lambda t: _answer_segments(t, width), exchange.MESSAGE)
-    told = hits.withColumn("kind", F.lit(0)).unionByName(answers.withColumn("kind", F.lit(1)))
-    kept = slices.cogroup(told.groupBy("slice")).applyInArrow(
+    kept = slices.cogroup(answers.groupBy("slice")).applyInArrow(
         lambda t, a: _remove(t, a, width, buckets),
         "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return kept.withColumnRenamed("id", id_col)

@@ -72,10 +72,14 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     large: list[list[np.ndarray]] = [[] for _ in range(256)]
     up[text[-1]].append(np.array([n - 1], np.int32))
 
+    # First byte and kind in one value; the last entry stands for "nothing to the left".
+    code = np.append(text.astype(np.int16) + np.where(small, 256, 0).astype(np.int16), np.int16(512))
+
     def left(at: np.ndarray, want_small: bool) -> tuple[np.ndarray, np.ndarray]:
-        before = at[at > 0] - np.int32(1)
-        before = before[small[before] == want_small]
-        return before, text[before]
+        before = at - np.int32(1)
+        first = code[before]
+        chosen = np.flatnonzero(first >> 8 == want_small)
+        return before[chosen], first[chosen].astype(np.uint8)
 
     for byte in range(256):
         queue, up[byte] = up[byte], []
