@@ -17,19 +17,22 @@ from marketlens.session import cut_lineage
 
 def recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, constant: float = 0.8) -> DataFrame:
     """``row, line`` of the lines of ``row, id, text`` that repeat an earlier document's."""
-    lines = docs.select("row", "id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.withColumn("tokens", F.split(F.trim(F.regexp_replace("content", r"\s+", " ")), " ")).where("trim(content) != ''")
-    leading = F.transform(F.slice("tokens", 1, depth), lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))
-    lines = lines.select("row", "id", "line", "tokens", F.xxhash64(F.size("tokens"), leading).alias("leaf"))
+    words = F.split(F.trim(F.regexp_replace("content", r"\s+", " ")), " ")
+    leading = F.transform(F.slice(words, 1, depth), lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))
+    lines = docs.select("row", "id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where("trim(content) != ''")
+    lines = lines.withColumn("leaf", F.xxhash64(F.size(words), leading))
 
     leaves = lines.select("leaf", "row").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
-    lines = cut_lineage(lines.join(leaves, "leaf", "left_semi"))
-    tokens = lines.select("row", "id", "line", "leaf", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
-    tokens = tokens.withColumn("token", F.xxhash64("place", "token", "leaf")).drop("place")
-    common = tokens.groupBy("token").count().where(F.col("count") >= min_docs).select("token")
-    constants = tokens.join(common, "token").groupBy("row", "id", "line", "leaf", "size").agg(
+    lines = lines.join(leaves, "leaf", "left_semi").withColumn("key", F.xxhash64("leaf", words))
+    # Equal lines are parsed once, and count as often as they occur.
+    distinct = lines.groupBy("key").agg(F.first("leaf").alias("leaf"), F.first("content").alias("content"), F.count("*").alias("copies"))
+    tokens = distinct.select("key", "leaf", "copies", F.size(words).alias("size"), F.posexplode(words).alias("place", "token"))
+    tokens = tokens.select("key", "copies", "size", F.xxhash64("leaf", "place", "token").alias("token"))
+    common = tokens.groupBy("token").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_docs).select("token")
+    constants = tokens.join(common, "token").groupBy("key", "size").agg(
         F.count("*").alias("n"), F.sum(F.col("token").cast("decimal(38,0)")).alias("template"))
-    parsed = constants.where(F.col("n") >= constant * F.col("size")).select("row", "id", "line", "leaf", "template")
+    constants = constants.where(F.col("n") >= constant * F.col("size")).select("key", "template")
+    parsed = cut_lineage(lines.select("row", "id", "line", "leaf", "key").join(constants, "key").drop("key"))
     holders = parsed.groupBy("leaf", "template", "row").agg(F.min("id").alias("id"))
     templates = holders.groupBy("leaf", "template").agg(F.count("*").alias("n_docs"), F.min("id").alias("first"))
     templates = templates.where(F.col("n_docs") >= min_docs)
