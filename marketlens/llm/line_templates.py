@@ -9,30 +9,110 @@ third of all documents share costs one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrays import SPACES, find_words, letters, mix, span_keys, text_bytes
 from marketlens.session import cut_lineage
 
+#: Size of the bitmap of recurring leaves, in bits.
+LEAF_BITS = 1 << 22
+
+
+class Lines(NamedTuple):
+    """Lines with tokens: row, number in the text, first token, tokens, leaf, content."""
+
+    row: np.ndarray
+    number: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+    leaf: np.ndarray
+    key: np.ndarray
+
+
+def parse_lines(column: pa.Array, depth: int) -> tuple[Lines, np.ndarray]:
+    """The lines of a batch of texts, and the hashes of their tokens."""
+    data, offsets = text_bytes(column)
+    words = find_words(data, offsets, letters(SPACES))
+    if not len(words.row):
+        return Lines(*np.zeros((4, 0), np.int64), *np.zeros((2, 0), np.uint64)), words.key
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    number = breaks[words.start] - breaks[offsets[words.row]]
+    opens = np.append(True, (words.row[1:] != words.row[:-1]) | (number[1:] != number[:-1]))
+    first = np.flatnonzero(opens)
+    size = np.diff(np.append(first, len(opens)))
+    digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
+    fixed = np.where(digits[words.end] > digits[words.start], np.uint64(0), words.key)
+    leaf = size.astype(np.uint64)
+    for k in range(depth):
+        leaf = mix(leaf + np.where(k < size, fixed[np.minimum(first + k, len(fixed) - 1)], np.uint64(0)))
+    key = leaf ^ span_keys(words.key, first, first + size)
+    return Lines(words.row[first], number[first], first, size, leaf, key), words.key
+
+
+def _recurring_leaves(docs: DataFrame, min_docs: int, depth: int) -> np.ndarray:
+    """A bitmap of fixed size that has the bit of every leaf met in ``min_docs`` documents.
+    Others can share a bit; their lines are parsed further in vain."""
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, _ = parse_lines(batch.column("text"), depth)
+            rows = batch.column("row").to_numpy()[lines.row]
+            yield pa.record_batch({"row": rows, "leaf": lines.leaf.view(np.int64)})
+
+    found = docs.select("row", "text").mapInArrow(leaves, "row long, leaf long").distinct().groupBy("leaf").count()
+    bit = F.pmod("leaf", F.lit(LEAF_BITS))
+    packed = found.where(F.col("count") >= min_docs).groupBy(F.floor(bit / 32).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(leaf, {LEAF_BITS}) % 32 as int))")).alias("bits"))
+    bitmap = np.zeros(LEAF_BITS // 32, np.uint32)
+    for at, bits in packed.collect():  # at most one row per word of the bitmap
+        bitmap[at] = bits
+    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
+
 
 def recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, constant: float = 0.8) -> DataFrame:
     """``row, line`` of the lines of ``row, id, text`` that repeat an earlier document's."""
-    words = F.split(F.trim(F.regexp_replace("content", r"\s+", " ")), " ")
-    leading = F.transform(F.slice(words, 1, depth), lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))
-    lines = docs.select("row", "id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where("trim(content) != ''")
-    lines = lines.withColumn("leaf", F.xxhash64(F.size(words), leading))
+    recurring = docs.sparkSession.sparkContext.broadcast(_recurring_leaves(docs, min_docs, depth))
+
+    def candidates(column: pa.Array) -> tuple[Lines, np.ndarray]:
+        lines, tokens = parse_lines(column, depth)
+        chosen = recurring.value[lines.leaf.view(np.int64) % LEAF_BITS]
+        return Lines(*(values[chosen] for values in lines)), tokens
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, tokens = candidates(batch.column("text"))
+            key, one, copies = np.unique(lines.key, return_index=True, return_counts=True)
+            size = lines.size[one]
+            ends = np.cumsum(size)
+            place = np.arange(size.sum()) - np.repeat(ends - size, size)
+            placed = mix(tokens[np.repeat(lines.first[one], size) + place] + place.astype(np.uint64)) ^ np.repeat(lines.leaf[one], size)
+            bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
+            yield pa.record_batch({"key": key.view(np.int64), "copies": copies,
+                                   "tokens": pa.ListArray.from_arrays(bounds, pa.array(placed.view(np.int64)))})
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, _ = candidates(batch.column("text"))
+            row, id_ = (batch.column(c).to_numpy()[lines.row] for c in ("row", "id"))
+            yield pa.record_batch({"row": row, "id": id_, "line": lines.number.astype(np.int32),
+                                   "leaf": lines.leaf.view(np.int64), "key": lines.key.view(np.int64)})
 
-    leaves = lines.select("leaf", "row").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
-    lines = lines.join(leaves, "leaf", "left_semi").withColumn("key", F.xxhash64("leaf", words))
     # Equal lines are parsed once, and count as often as they occur.
-    distinct = lines.groupBy("key").agg(F.first("leaf").alias("leaf"), F.first("content").alias("content"), F.count("*").alias("copies"))
-    tokens = distinct.select("key", "leaf", "copies", F.size(words).alias("size"), F.posexplode(words).alias("place", "token"))
-    tokens = tokens.select("key", "copies", "size", F.xxhash64("leaf", "place", "token").alias("token"))
+    distinct = docs.select("text").mapInArrow(contents, "key long, copies long, tokens array<bigint>")
+    distinct = distinct.groupBy("key").agg(F.sum("copies").alias("copies"), F.first("tokens").alias("tokens"))
+    tokens = distinct.select("key", "copies", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_docs).select("token")
     constants = tokens.join(common, "token").groupBy("key", "size").agg(
         F.count("*").alias("n"), F.sum(F.col("token").cast("decimal(38,0)")).alias("template"))
     constants = constants.where(F.col("n") >= constant * F.col("size")).select("key", "template")
-    parsed = cut_lineage(lines.select("row", "id", "line", "leaf", "key").join(constants, "key").drop("key"))
+    lines = docs.mapInArrow(places, "row long, id long, line int, leaf long, key long")
+    parsed = cut_lineage(lines.join(constants, "key").drop("key"))
     holders = parsed.groupBy("leaf", "template", "row").agg(F.min("id").alias("id"))
     templates = holders.groupBy("leaf", "template").agg(F.count("*").alias("n_docs"), F.min("id").alias("first"))
     templates = templates.where(F.col("n_docs") >= min_docs)
