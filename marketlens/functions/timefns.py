@@ -23,7 +23,7 @@ def combine_timestamp(date_col: Column | str, time_col: Column | str) -> Column:
     t = F.trim(F.col(time_col) if isinstance(time_col, str) else time_col)
     secs = F.when(F.regexp_extract(t, _TIME_RE, 3) == "", F.lit(0)).otherwise(_int_part(t, 3))
     return F.when(
-        d.isNotNull() & t.rlike(_TIME_RE),
+        d.isNotNull() & t.rlike(_TIME_RE) & (secs < 60),
         F.try_make_timestamp_ntz(
             F.year(d), F.month(d), F.dayofmonth(d), _int_part(t, 1), _int_part(t, 2), secs
         ),

@@ -1,8 +1,8 @@
 """Backward as-of join on dates with a bounded tolerance, as an equi-join.
 
 Each right row is copied to every left date it may serve (its own date plus each
-day up to the tolerance), so the join is a plain equi-join on that date and the
-latest match is picked with ``max_by``.  The copy factor is ``tolerance + 1``,
+day up to the tolerance), where ``max_by`` picks the latest. The join is then a plain
+equi-join on that date, and equal left rows stay apart.  The copy factor is ``tolerance + 1``,
 fixed by the parameter and independent of the data.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def asof_join_days(left: DataFrame, right: DataFrame, left_keys: list[str], left_date: str,
+def asof_join_days(left: DataFrame, right: DataFrame, left_date: str,
                    right_date: str, tolerance_days: int = 1) -> DataFrame:
     """For each left row, the right row with the greatest ``right_date`` d such that
     ``left_date - tolerance <= d <= left_date``; left rows without one are dropped.
@@ -24,8 +24,6 @@ def asof_join_days(left: DataFrame, right: DataFrame, left_keys: list[str], left
     expanded = right.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(int(tolerance_days)))).alias("_lag")
     ).withColumn("_serve", F.date_add(F.col(right_date), F.col("_lag")))
-    joined = left.join(expanded, left[left_date] == expanded["_serve"], "inner")
-    best = F.max_by(F.struct(right_date, *value_cols), F.col(right_date))
-    keep = [c for c in left.columns]
-    out = joined.groupBy(*[left[c] for c in keep]).agg(best.alias("_m"))
-    return out.select(*keep, *[F.col(f"_m.{c}").alias(c) for c in [right_date] + value_cols])
+    served = expanded.groupBy("_serve").agg(F.max_by(F.struct(right_date, *value_cols), F.col(right_date)).alias("_m"))
+    joined = left.join(served, left[left_date] == served["_serve"])
+    return joined.select(*[left[c] for c in left.columns], *[F.col(f"_m.{c}").alias(c) for c in [right_date] + value_cols])

@@ -86,7 +86,7 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = F.count(F.lit(1))
 
     def pct(cat: str):
-        return F.bround(F.count_if(F.col("category") == cat) * 100.0 / n, 1)
+        return F.bround(F.try_divide(F.count_if(F.col("category") == cat) * 100.0, n), 1)
 
     return rows.agg(
         n.alias("n_rows"),

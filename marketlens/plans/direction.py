@@ -23,7 +23,6 @@ from marketlens.plans.studies import (
 )
 from marketlens.session import cut_lineage
 from marketlens.functions.text import length_share_vector
-from marketlens.operators.joins import broadcast_if_small
 
 SPLIT_SEED = 123
 TRAIN_SHARE = 0.7
@@ -135,11 +134,11 @@ def ols_study(spark: SparkSession, tables_dir: str, features: list[str] | None =
     # read twice (moments, then fitted values): materialise the complete rows once
     rows = cut_lineage(rows.where(complete))
     coefs = ols_fit(rows)
-    fitted = rows.join(broadcast_if_small(coefs), "symbol").select(
+    fitted = rows.join(coefs, "symbol").select(
         "symbol", "block_start", "article_number", F.col("y").alias("actual"),
         (F.element_at("coef", 1) + F.aggregate(F.zip_with("x", F.slice("coef", 2, len(features)), lambda a, b: a * b),
                                                 F.lit(0.0), lambda s, v: s + v)).alias("predicted"))
-    out = fitted.join(broadcast_if_small(coefs.select("symbol", "r_squared")), "symbol")
+    out = fitted.join(coefs.select("symbol", "r_squared"), "symbol")
     label = F.concat(F.col("symbol"), F.lit(" (R²="),
                      F.coalesce(F.bround("r_squared", 2).cast("string"), F.lit("NA")), F.lit(")"))
     return out.select("symbol", "block_start", "article_number", "actual", "predicted", "r_squared", label.alias("label"))
@@ -399,7 +398,7 @@ def minute_lasso_study(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "feature"))), lambda s: s["feature"]),
                      ", ").alias("nonzero_features"))
     best = fits.select("symbol", F.element_at("coefs", F.col("best") + 1).alias("c"))
-    pred = rows.join(broadcast_if_small(best), "symbol").select(
+    pred = rows.join(best, "symbol").select(
         "symbol", F.abs(F.col("ret") - (F.element_at("c", 1) + F.aggregate(
             F.zip_with("x", F.slice("c", 2, len(LASSO_FEATURES)), lambda a, b: a * b), F.lit(0.0),
             lambda s, v: s + v))).alias("_ae"))

@@ -18,7 +18,6 @@ from marketlens.operators.reshape import bars_to_long as wide_to_long
 from marketlens.operators.reshape import bars_to_wide as long_to_wide
 from marketlens.plans.corpus import daily_sentiment_frame, timed_articles
 from marketlens.tables import read_table
-from marketlens.operators.joins import broadcast_if_small
 
 ETF_FEATURES = [
     "sentiment_mean", "sentiment_std", "sentiment_count", "price_range", "price_change",
@@ -65,7 +64,7 @@ def load_price_bars(spark: SparkSession, tables_dir: str, symbols: list[str] | N
         bars = bars.where(F.col("symbol").isin(list(symbols)))
     else:
         listed = _listings(spark, tables_dir).select("symbol")
-        bars = bars.join(broadcast_if_small(listed), "symbol", "left_semi")
+        bars = bars.join(listed, "symbol", "left_semi")
     return latest_bars(bars)
 
 
@@ -106,7 +105,7 @@ def upsert_into(stored_path: str, batch: DataFrame) -> None:
     spark = batch.sparkSession
     batch = batch.withColumn("date", F.to_date("ts"))
     touched = batch.select("bar_interval", "date").distinct()
-    stored = spark.read.parquet(stored_path).join(broadcast_if_small(touched), ["bar_interval", "date"], "left_semi")
+    stored = spark.read.parquet(stored_path).join(touched, ["bar_interval", "date"], "left_semi")
     merged = merge_bars(stored, batch).withColumn("date", F.to_date("ts"))
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -185,7 +184,7 @@ def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def asof_frame(bars: DataFrame, raw_articles: DataFrame, tolerance_days: int = 1) -> DataFrame:
     left = daily_bars_frame(bars)
     right = daily_sentiment_frame(raw_articles).withColumnRenamed("date", "sentiment_date")
-    return asof_join_days(left, right, [], "date", "sentiment_date", tolerance_days)
+    return asof_join_days(left, right, "date", "sentiment_date", tolerance_days)
 
 
 def asof_sentiment(spark: SparkSession, tables_dir: str, tolerance_days: int = 1) -> DataFrame:
@@ -204,7 +203,7 @@ def etf_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """17 daily features per fund from prices and as-of sentiment; nulls become 0."""
     joined = asof_frame(_bars(spark, tables_dir), read_table(spark, tables_dir, "scraped_articles"))
     etfs = _listings(spark, tables_dir).where(F.col("asset_class") == "etf").select("symbol")
-    rows = joined.join(broadcast_if_small(etfs), "symbol", "left_semi")
+    rows = joined.join(etfs, "symbol", "left_semi")
     w = Window.partitionBy("symbol").orderBy("date")
     price_range = safe_ratio(F.col("high") - F.col("low"), F.col("open"))
     feats = {
@@ -281,11 +280,11 @@ def company_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     equities = _listings(spark, tables_dir).where(F.col("asset_class") == "equity").select("symbol")
     bars = _bars(spark, tables_dir).where(F.col("bar_interval") == "60min").join(
-        broadcast_if_small(equities), "symbol", "left_semi")
+        equities, "symbol", "left_semi")
     current = latest_bars(bars, ("symbol", "ts"))
     axis = current.select("ts").distinct()
     symbols = current.select("symbol").distinct()
-    frame = axis.crossJoin(broadcast_if_small(symbols))
+    frame = axis.crossJoin(symbols)
     return frame.join(current.withColumn("present", F.lit(True)), ["ts", "symbol"], "left").select(
         "ts", "symbol", "open", "high", "low", "close", "volume",
         F.coalesce("present", F.lit(False)).alias("present"),
@@ -322,10 +321,10 @@ def world_index_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily index bars under display names on the union of their trading days."""
     indices = _listings(spark, tables_dir).where(F.col("asset_class") == "index").select("symbol", "index_name")
     bars = _bars(spark, tables_dir).where(F.col("bar_interval") == "1day").join(
-        broadcast_if_small(indices.select("symbol")), "symbol", "left_semi")
+        indices.select("symbol"), "symbol", "left_semi")
     current = latest_bars(bars, ("symbol", "ts")).withColumn("date", F.to_date("ts"))
     axis = current.select("date").distinct()
-    frame = axis.crossJoin(broadcast_if_small(indices))
+    frame = axis.crossJoin(indices)
     return frame.join(current.withColumn("present", F.lit(True)), ["date", "symbol"], "left").select(
         "date", "index_name", "open", "high", "low", "close", "volume",
         F.coalesce("present", F.lit(False)).alias("present"),
@@ -344,14 +343,14 @@ def sector_return_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     sectors = read_table(spark, tables_dir, "sectors").select(
         F.col("fund_symbol").alias("symbol"), F.col("sector_name").alias("sector"))
     bars = _bars(spark, tables_dir).where(F.col("bar_interval") == "1day").join(
-        broadcast_if_small(sectors.select("symbol")), "symbol", "left_semi")
+        sectors.select("symbol"), "symbol", "left_semi")
     current = latest_bars(bars, ("symbol", "ts")).where(F.col("close").isNotNull())
     w = Window.partitionBy("symbol").orderBy("ts")
     prev = F.lag("close").over(w)
     rets = current.select("symbol", F.to_date("ts").alias("date"), safe_ratio(F.col("close"), prev).alias("_g"),
                           prev.isNull().alias("_first"))
     rets = rets.where(~F.col("_first")).select("symbol", "date", (F.col("_g") - 1).alias("return"))
-    return rets.join(broadcast_if_small(sectors), "symbol").select("date", "sector", "return")
+    return rets.join(sectors, "symbol").select("date", "sector", "return")
 
 
 def write_sector_panel(panel: DataFrame, path: str) -> None:
@@ -372,7 +371,7 @@ def minute_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     calendar = block_calendar(dedupe_articles(read_table(spark, tables_dir, "scraped_articles"), numbered=False))
     arts = arts.join(calendar.select("block_start", "time_block_count"), "block_start", "left")
     # articles x minute symbols: the symbol side is a small dimension
-    pairs = arts.crossJoin(broadcast_if_small(symbols))
+    pairs = arts.crossJoin(symbols)
     prices = current.select("symbol", F.col("ts").alias("minute_ts"), "open", "close")
     out = pairs.join(prices, ["symbol", "minute_ts"], "left")
     return out.select(

@@ -19,7 +19,6 @@ from marketlens.operators.grid import article_grid, block_calendar
 from marketlens.functions.text import length_share_vector
 from marketlens.session import cut_lineage
 from marketlens.tables import read_table
-from marketlens.operators.joins import broadcast_if_small
 
 PANEL_INTERVAL = "60min"
 VEC_WIDTH = 16
@@ -44,7 +43,7 @@ def symbol_block_prices(calendar: DataFrame, bars: DataFrame, interval: str = PA
     current = latest_bars(bars.where(F.col("bar_interval") == interval), ("symbol", "ts"))
     blocks4h = resample_4h(current, by=("symbol",))
     symbols = current.select("symbol").distinct()
-    frame = calendar.select("block_start").crossJoin(broadcast_if_small(symbols))
+    frame = calendar.select("block_start").crossJoin(symbols)
     return frame.join(blocks4h, ["symbol", "block_start"], "left").select(
         "symbol", "block_start", "open", "high", "low", "close", "volume", "ret",
     )

@@ -23,7 +23,6 @@ from marketlens.models.moments import Moments, cross_moments, lift_block_moments
 from marketlens.operators.numbering import number_rows
 from marketlens.plans.panel import PanelParts, high_to_high_frame, panel_parts
 from marketlens.session import cut_lineage
-from marketlens.operators.joins import broadcast_if_small
 
 VEC_WIDTH = 16
 N_FOLDS = 5
@@ -143,7 +142,7 @@ class LassoStudy:
     def predictions(self) -> DataFrame:
         coef = self.fits.select("symbol", F.element_at("coefs", F.col("best") + 1).alias("c"))
         rows = self.rows.join(self.parts.block_prices.where(F.col("ret").isNotNull()), "block_start")
-        rows = rows.join(broadcast_if_small(coef), "symbol")
+        rows = rows.join(coef, "symbol")
         pred = F.element_at("c", 1) + F.aggregate(
             F.zip_with("x", F.slice("c", 2, len(LASSO_FEATURES)), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
         return rows.select("symbol", "block_start", "article_number", F.col("ret").alias("actual"), pred.alias("predicted"))
@@ -268,6 +267,7 @@ def trigger_rows(parts: PanelParts, rows: DataFrame, top: DataFrame, k: int = TO
     w = Window.partitionBy("feature").orderBy(F.col("value").desc(), "block_start", "article_number")
     best = long.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     chosen = top.select("symbol", F.col("top_feature").alias("feature")).where(F.col("feature").isNotNull())
+    chosen = chosen.join(parts.block_prices.select("symbol").distinct(), "symbol", "left_semi")
     blocks = best.join(chosen, "feature").select("symbol", "block_start").distinct()
     arts = parts.grid.where(F.col("article_number") > 0)
     out = blocks.join(arts, "block_start")
@@ -292,7 +292,7 @@ def clean_corpus(text: Column) -> Column:
     t = F.lower(text)
     t = F.regexp_replace(t, r"\p{Punct}", "")
     t = F.regexp_replace(t, r"\p{Nd}", "")
-    t = F.regexp_replace(t, r"\b(?:" + _STOP_ALTERNATION + r")\b", "")
+    t = F.regexp_replace(t, r"(?U)\b(?:" + _STOP_ALTERNATION + r")\b", "")
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 

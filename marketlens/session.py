@@ -35,12 +35,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marke
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a fresh folder under the
-    system temp area is made and recorded in the session, so later calls agree.
+    When the setting is absent in a local session, a fresh folder under the system
+    temp area is made and recorded in the session, so later calls agree. On a cluster
+    no machine's own folder would do, so there the setting is required.
     """
     sc = spark.sparkContext
     value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         value = tempfile.mkdtemp(prefix="marketlens-ckpt-")

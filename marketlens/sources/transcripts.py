@@ -88,7 +88,7 @@ def csv_text(data: bytes, path: str) -> str | None:
             return None
         i = header.index(SPEECH_COLUMN)
         return "\n".join(cell(r, i) for r in body)
-    return "\n".join(" ".join(cell(r, i) for i in range(len(header))) for r in body)
+    return "\n".join(" ".join(cell(r, i) for i in range(max(len(header), len(r)))) for r in body)
 
 
 def file_text(path: str, data: bytes, pdf_decoder: PdfDecoder | None) -> str | None:

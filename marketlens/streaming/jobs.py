@@ -24,7 +24,6 @@ from marketlens.session import cut_lineage, path_exists
 from marketlens.sources import articles as art_src
 from marketlens.sources import news as news_src
 from marketlens.tables import NEWS_RESPONSES, PRICE_BARS, SCRAPED_ARTICLES
-from marketlens.operators.joins import broadcast_if_small
 
 TEXT_BUCKETS = 64
 

@@ -11,7 +11,7 @@ def run(spark, right_days, tolerance=1):
     left = spark.createDataFrame([("S", D)], "symbol string, date date")
     right = spark.createDataFrame([(D + dt.timedelta(days=k), float(k)) for k in right_days],
                                   "sentiment_date date, v double")
-    return [(r.sentiment_date, r.v) for r in asof_join_days(left, right, [], "date", "sentiment_date", tolerance).collect()]
+    return [(r.sentiment_date, r.v) for r in asof_join_days(left, right, "date", "sentiment_date", tolerance).collect()]
 
 
 def test_same_day_wins_over_yesterday(spark):
