@@ -1,8 +1,8 @@
 """Second-order gradient-boosted trees for binary labels (logistic loss).
 
-Used per symbol inside ``applyInPandas``: each group is one symbol's training and
-test rows.  Splits are exact greedy on pre-sorted features; a missing value goes
-to the side that gains more (the learnt default direction).
+Used per symbol inside ``applyInPandas`` on a bounded number of rows.  Splits are
+exact greedy on pre-sorted features; a missing value goes to the side that gains
+more (the learnt default direction).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ class Node:
 class Booster:
     trees: list = field(default_factory=list)
     eta: float = 0.1
-    gains: list = field(default_factory=list)  # per tree: {feature: gain}
+    uses: list = field(default_factory=list)  # per tree: {feature: [gain, cover, splits]}
 
     def margin(self, X: np.ndarray, n_trees: int | None = None) -> np.ndarray:
         out = np.zeros(len(X))
@@ -41,13 +41,18 @@ class Booster:
     def proba(self, X: np.ndarray, n_trees: int | None = None) -> np.ndarray:
         return 1.0 / (1.0 + np.exp(-self.margin(X, n_trees)))
 
+    def importances(self, n_trees: int) -> dict:
+        """Per feature used, its shares of all gain, of all cover (summed second
+        derivatives of the rows it splits) and of all splits."""
+        total: dict[int, np.ndarray] = {}
+        for tree in self.uses[:n_trees]:
+            for f, v in tree.items():
+                total[f] = total.get(f, 0.0) + v
+        whole = sum(total.values())
+        return {f: tuple((v / whole).tolist()) for f, v in total.items()}
+
     def gain_shares(self, n_trees: int) -> dict:
-        tot: dict[int, float] = {}
-        for g in self.gains[:n_trees]:
-            for f, v in g.items():
-                tot[f] = tot.get(f, 0.0) + v
-        s = sum(tot.values())
-        return {f: v / s for f, v in tot.items()} if s > 0 else {}
+        return {f: shares[0] for f, shares in self.importances(n_trees).items()}
 
 
 def _predict(node: Node, X: np.ndarray) -> np.ndarray:
@@ -105,7 +110,7 @@ def _best_split(X: np.ndarray, g: np.ndarray, h: np.ndarray, idx: np.ndarray):
     return best
 
 
-def _grow(X, g, h, idx, depth, max_depth, gains) -> Node:
+def _grow(X, g, h, idx, depth, max_depth, uses) -> Node:
     G, H = g[idx].sum(), h[idx].sum()
     leaf = Node(value=-G / (H + REG_LAMBDA))
     if depth >= max_depth or len(idx) < 2:
@@ -116,10 +121,10 @@ def _grow(X, g, h, idx, depth, max_depth, gains) -> Node:
     f, thr, miss_left = split
     x = X[idx, f]
     go_left = np.where(np.isnan(x), miss_left, x < thr)
-    gains[f] = gains.get(f, 0.0) + 0.5 * gain
+    uses[f] = uses.get(f, 0.0) + np.array([0.5 * gain, H, 1.0])
     return Node(f, thr, miss_left,
-                _grow(X, g, h, idx[go_left], depth + 1, max_depth, gains),
-                _grow(X, g, h, idx[~go_left], depth + 1, max_depth, gains))
+                _grow(X, g, h, idx[go_left], depth + 1, max_depth, uses),
+                _grow(X, g, h, idx[~go_left], depth + 1, max_depth, uses))
 
 
 def fit(X: np.ndarray, y: np.ndarray, rounds: int, depth: int, eta: float,
@@ -134,10 +139,10 @@ def fit(X: np.ndarray, y: np.ndarray, rounds: int, depth: int, eta: float,
     for r in range(1, rounds + 1):
         p = 1.0 / (1.0 + np.exp(-margin))
         g, h = p - y, p * (1 - p)
-        gains: dict[int, float] = {}
-        tree = _grow(X, g, h, np.arange(len(y)), 0, depth, gains)
+        uses: dict[int, np.ndarray] = {}
+        tree = _grow(X, g, h, np.arange(len(y)), 0, depth, uses)
         booster.trees.append(tree)
-        booster.gains.append(gains)
+        booster.uses.append(uses)
         margin += eta * _predict(tree, X)
         if eval_margin is not None:
             eval_margin += eta * _predict(tree, X_eval)
@@ -171,18 +176,6 @@ def auc(y: np.ndarray, p: np.ndarray) -> float | None:
     return float((ranks[: len(pos)].sum() - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg)))
 
 
-def roc(y: np.ndarray, p: np.ndarray) -> list[tuple[float, float, float]]:
-    """(threshold, fpr, tpr) from +infinity down through every distinct score."""
-    npos, nneg = int((y == 1).sum()), int((y == 0).sum())
-    out = [(math.inf, 0.0, 0.0)]
-    if npos == 0 or nneg == 0:
-        return out
-    for t in np.unique(p)[::-1]:
-        sel = p >= t
-        out.append((float(t), float((sel & (y == 0)).sum() / nneg), float((sel & (y == 1)).sum() / npos)))
-    return out
-
-
 def binomial_tail(k: int, n: int) -> float:
     if k <= 0:
         return 1.0

@@ -20,7 +20,11 @@ def first_non_null(value: str, order: Column) -> Column:
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
 
 
-def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None = None) -> DataFrame:
+ARTICLE_COLUMNS = ["ts", "publish_date", "publish_time", "title", "text", "sources", "sentiment"]
+
+
+def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
     """One row per exact article text, numbered by time then text.
 
     Copies are ordered by ``scraped_at`` then ``scrape_id``; date, time and title
@@ -28,13 +32,20 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
     the non-null, non-NaN scores; ``sources`` are the distinct outlet names in
     code-point order joined by ``"; "``.  ``extra`` maps names to expressions over
     these columns (such as a text vector) computed once, before numbering.
+    ``columns`` keeps only some columns; when neither the text nor anything made from it
+    is asked for, copies meet by a SHA-256 digest and no text is shuffled.
     """
-    rows = distinct_scrapes(raw).select(
+    columns = list(columns or ARTICLE_COLUMNS)
+    text = F.coalesce("article_text", "body_partial")
+    if not numbered and not extra and "text" not in columns:
+        text = F.sha2(text, 256)
+    # copies of a scrape are identical: project first, so that only used columns move
+    rows = distinct_scrapes(raw.select(
         "scrape_id", "scraped_at", "publish_date", "publish_time",
         F.col("article_title").alias("title"), "source_title",
         nan_to_null("sentiment").alias("sentiment"),
-        F.coalesce("article_text", "body_partial").alias("text"),
-    ).where(F.col("text").isNotNull())
+        text.alias("text"),
+    ).where(F.col("text").isNotNull()))
     order = F.struct("scraped_at", "scrape_id")
     grouped = rows.groupBy("text").agg(
         first_non_null("publish_date", order).alias("publish_date"),
@@ -44,11 +55,12 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
         F.array_join(F.array_sort(F.collect_set("source_title")), "; ").alias("sources"),
     )
     out = grouped.withColumn("ts", combine_timestamp("publish_date", "publish_time"))
-    cols = ["ts", "publish_date", "publish_time", "title", "text", "sources", "sentiment"]
     for name, expr in (extra or {}).items():
         out = out.withColumn(name, expr)
-        cols.append(name)
+        columns.append(name)
     if not numbered:
-        return out.select(*cols)
-    out = number_rows(out, [F.col("ts").asc_nulls_last(), F.col("text").asc()], "article_number")
-    return out.select("article_number", *cols)
+        return out.select(*columns)
+    # the text only breaks ties of the order; it is dropped before the checkpoint if unused
+    out = out.select(*dict.fromkeys([*columns, "ts", "text"]))
+    out = number_rows(out, [F.col("ts").asc_nulls_last(), F.col("text").asc()], "article_number", keep=columns)
+    return out.select("article_number", *columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.timefns import BLOCK_HOURS, block_key, block_label, floor_hours
 
 BLOCKS_PER_DAY = 24 // BLOCK_HOURS
+ARTICLE_TYPES = {"title": "string", "text": "string", "sources": "string", "sentiment": "double"}
 
 
 def block_calendar(articles: DataFrame) -> DataFrame:
@@ -52,19 +53,21 @@ def article_grid(articles: DataFrame, calendar: DataFrame | None = None, with_po
                  extra: dict | None = None) -> DataFrame:
     """Every timed article in its block plus one placeholder row per empty block.
 
-    ``articles`` is the numbered, deduplicated table.  With ``with_position`` the
+    ``articles`` is the numbered, deduplicated table; the grid has those of title, text,
+    sources and sentiment that it holds.  With ``with_position`` the
     grid row's 1-based place in (block_start, article_number) order is kept as
     ``grid_pos``; it is computed from the calendar, without another global sort.
     ``extra`` maps article columns to carry along to their value on placeholder rows.
     """
     extra = extra or {}
+    carried = {c: t for c, t in ARTICLE_TYPES.items() if c in articles.columns}
     cal = calendar if calendar is not None else block_calendar(articles)
     timed = articles.where(F.col("ts").isNotNull()).withColumn("block_start", floor_hours("ts"))
     cal_cols = cal.select("block_start", "date", "interval_4h", "time_block", "time_block_count",
                           "article_count", "rows_before", "articles_before")
     filled = timed.join(cal_cols, "block_start").select(
         "block_start", "date", "interval_4h", "time_block", "time_block_count", "article_count",
-        "article_number", "ts", "title", "text", "sources", "sentiment",
+        "article_number", "ts", *carried,
         (F.col("rows_before") + F.col("article_number") - F.col("articles_before")).alias("grid_pos"),
         *extra.keys(),
     )
@@ -72,10 +75,7 @@ def article_grid(articles: DataFrame, calendar: DataFrame | None = None, with_po
         "block_start", "date", "interval_4h", "time_block", "time_block_count", "article_count",
         F.lit(0).cast("long").alias("article_number"),
         F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("text"),
-        F.lit(None).cast("string").alias("sources"),
-        F.lit(None).cast("double").alias("sentiment"),
+        *[F.lit(None).cast(kind).alias(name) for name, kind in carried.items()],
         (F.col("rows_before") + 1).alias("grid_pos"),
         *[default.alias(name) for name, default in extra.items()],
     )

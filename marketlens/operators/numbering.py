@@ -18,8 +18,12 @@ from marketlens.session import cut_lineage
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order``, which must be a total order."""
+                partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... following ``order``, which must be a total order.
+
+    ``keep`` names the columns to return; others may take part in the order but are
+    dropped before anything is written to the checkpoint folder.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # the input feeds both the range-boundary sample and the checkpoint: keep it
@@ -28,6 +32,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
+        .select(*(keep or df.columns))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )

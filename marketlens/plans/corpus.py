@@ -130,11 +130,11 @@ def sentiment_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 def _texts_with_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per scrape with an outlet and a text, keyed by a SHA-256 digest of the
     text so shuffles move 32 bytes instead of bodies of up to tens of kilobytes."""
-    rows = src.distinct_scrapes(_raw(spark, tables_dir)).where(F.col("source_title").isNotNull())
     text = F.coalesce("article_text", "body_partial")
-    return rows.where(text.isNotNull()).select(
-        "scrape_id", "source_title", "publish_date", F.sha2(text, 256).alias("text_key")
-    )
+    # copies of a scrape are identical, so digests are taken before copies are removed
+    rows = _raw(spark, tables_dir).where(F.col("source_title").isNotNull() & text.isNotNull())
+    return src.distinct_scrapes(rows.select(
+        "scrape_id", "source_title", "publish_date", F.sha2(text, 256).alias("text_key")))
 
 
 def source_syndication(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ daily fund studies)."""
 
 from __future__ import annotations
 
-import math
+import pickle
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.finance import sentiment_category
+from marketlens.functions.timefns import floor_hours
 from marketlens.models import boosting
 from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points
 from marketlens.models.moments import Moments, moment_sums
 from marketlens.operators.numbering import number_rows
 from marketlens.plans import market, panel
 from marketlens.plans.studies import (
-    LASSO_FEATURES, OLS_FEATURES, VEC_WIDTH, fold_of, grid_vectors, solve_lasso, with_lag,
+    LASSO_FEATURES, OLS_FEATURES, VEC_WIDTH, fold_of, solve_lasso, with_lag,
 )
 from marketlens.session import cut_lineage
 from marketlens.functions.text import length_share_vector
@@ -57,14 +59,12 @@ def sentiment_direction_hit_rate(spark: SparkSession, tables_dir: str) -> DataFr
 
 def block_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar block, deduplicated articles per sentiment category."""
-    grid = panel.panel_parts(spark, tables_dir).grid
-    cat = F.when(F.col("article_number") > 0, sentiment_category("sentiment"))
-    return grid.groupBy("block_start", "time_block").agg(
-        F.count_if(F.col("article_number") > 0).alias("n_articles"),
-        F.count_if(cat == "Positive").alias("n_positive"),
-        F.count_if(cat == "Negative").alias("n_negative"),
-        F.count_if(cat == "Neutral").alias("n_neutral"),
-    )
+    parts = panel.BlockParts(spark, tables_dir)
+    cat = sentiment_category("sentiment")
+    counts = parts.articles.groupBy(floor_hours("ts").alias("block_start")).agg(
+        *[F.count_if(cat == name).alias(f"n_{name.lower()}") for name in ("Positive", "Negative", "Neutral")])
+    out = parts.calendar.select("block_start", "time_block", F.col("article_count").alias("n_articles"))
+    return out.join(counts, "block_start", "left").fillna(0)
 
 
 # ---------------------------------------------------------------- 4-hour study frame
@@ -84,13 +84,18 @@ def feature_column(name: str) -> Column:
 
 
 def high_study_rows(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
-    """Panel rows with high-to-high return, ``up`` and the chosen features (nulls kept)."""
-    parts = panel.panel_parts(spark, tables_dir, with_vectors=True)
-    vec = with_lag(grid_vectors(parts).select("block_start", "article_number", "grid_pos", "vec"),
-                   "grid_pos", "vec", 1, "vec_lag1", zeros=False)
-    frame = panel.high_to_high_frame(parts).join(vec.drop("grid_pos"), ["block_start", "article_number"])
-    return frame.select("symbol", "block_start", "article_number", "high_ret", "up",
-                        F.array(*[feature_column(f) for f in features]).alias("x"))
+    """Panel rows with high-to-high return, ``up`` and the chosen features (nulls kept).
+
+    The features belong to grid rows, so they are computed and materialised there, once
+    for all symbols; callers may read the result several times.
+    """
+    parts = panel.PanelParts(spark, tables_dir, columns=(), vectors=True)
+    grid = with_lag(parts.grid, "grid_pos", "vec", 1, "vec_lag1", zeros=False)
+    grid = cut_lineage(grid.select("block_start", "article_number", "grid_pos", "time_block_count",
+                                   F.array(*[feature_column(f) for f in features]).alias("x")))
+    changes = cut_lineage(panel.block_high_changes(parts))
+    return panel.high_to_high_frame(grid, changes, ["x"]).select(
+        "symbol", "block_start", "article_number", "high_ret", "up", "x")
 
 
 # ---------------------------------------------------------------- least squares
@@ -131,8 +136,7 @@ def ols_study(spark: SparkSession, tables_dir: str, features: list[str] | None =
     features = features or OLS_FEATURES
     rows = high_study_rows(spark, tables_dir, features).withColumnRenamed("high_ret", "y")
     complete = F.col("y").isNotNull() & F.forall("x", lambda v: v.isNotNull())
-    # read twice (moments, then fitted values): materialise the complete rows once
-    rows = cut_lineage(rows.where(complete))
+    rows = rows.where(complete)
     coefs = ols_fit(rows)
     fitted = rows.join(coefs, "symbol").select(
         "symbol", "block_start", "article_number", F.col("y").alias("actual"),
@@ -151,183 +155,135 @@ def write_ols(result: DataFrame, predictions_path: str, r2_path: str) -> None:
 
 # ---------------------------------------------------------------- boosted trees
 
-_CLS_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("n_train", T.LongType()),
-    T.StructField("n_test", T.LongType()),
-    T.StructField("accuracy", T.DoubleType()),
-    T.StructField("auc", T.DoubleType()),
-    T.StructField("best_round", T.IntegerType()),
-    T.StructField("precision", T.DoubleType()),
-    T.StructField("recall", T.DoubleType()),
-    T.StructField("f1", T.DoubleType()),
-    T.StructField("rmse", T.DoubleType()),
-    T.StructField("r2", T.DoubleType()),
-    T.StructField("p_value", T.DoubleType()),
-    T.StructField("confusion", T.ArrayType(T.ArrayType(T.LongType()))),
-    T.StructField("gains", T.ArrayType(T.StructType([T.StructField("feature", T.IntegerType()),
-                                                     T.StructField("gain", T.DoubleType())]))),
-    T.StructField("roc", T.ArrayType(T.ArrayType(T.DoubleType()))),
-])
-
-
-def _classify_group(params: dict):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order", kind="mergesort")
-        X = np.array([[np.nan if v is None else v for v in row] for row in pdf["x"]], dtype=float)
-        y = pdf["label"].to_numpy(dtype=float)
-        if params["random_split"]:
-            n_train = int(math.ceil(TRAIN_SHARE * len(y)))
-            train = np.zeros(len(y), dtype=bool)
-            train[:n_train] = True
-        else:
-            train = (pdf["split"] == "train").to_numpy()
-        Xtr, ytr, Xte, yte = X[train], y[train], X[~train], y[~train]
-        model, best = boosting.fit(Xtr, ytr, params["rounds"], params["depth"], params["eta"],
-                                   Xte, yte, params.get("patience"))
-        prob = model.proba(Xte, best) if len(yte) else np.zeros(0)
-        pred = (prob > 0.5).astype(int)
-        tp = int(((pred == 1) & (yte == 1)).sum()); fp = int(((pred == 1) & (yte == 0)).sum())
-        tn = int(((pred == 0) & (yte == 0)).sum()); fn = int(((pred == 0) & (yte == 1)).sum())
-        n = len(yte)
-
-        def div(a, b):
-            return a / b if b else 0.0
-
-        sst = float(((yte - yte.mean()) ** 2).sum()) if n else 0.0
-        sse = float(((yte - pred) ** 2).sum())
-        return pd.DataFrame([{
-            "symbol": pdf["symbol"].iloc[0], "n_train": int(train.sum()), "n_test": n,
-            "accuracy": div(tp + tn, n), "auc": boosting.auc(yte, prob), "best_round": int(best),
-            "precision": div(tp, tp + fp), "recall": div(tp, tp + fn), "f1": div(2 * tp, 2 * tp + fp + fn),
-            "rmse": math.sqrt(sse / n) if n else None, "r2": (1 - sse / sst) if sst > 0 else None,
-            "p_value": boosting.binomial_tail(tp + tn, n),
-            "confusion": [[0, 0, tn], [0, 1, fn], [1, 0, fp], [1, 1, tp]],
-            "gains": [{"feature": int(f), "gain": float(g)} for f, g in sorted(model.gain_shares(best).items())],
-            "roc": [list(t) for t in boosting.roc(yte, prob)],
-        }])
-    return run
+# A symbol's trees are fitted on at most this many training rows and stopped early on
+# at most as many test rows, both taken in the order of a seeded hash.  Every test row
+# is scored and evaluated, however many there are.
+FIT_ROWS = 200_000
+# Test rows scored in one Python group; a symbol with more is scored in several.
+SCORE_ROWS = 200_000
 
+_MODEL_SCHEMA = ("symbol string, model binary, best_round int, "
+                 "importances array<struct<feature:int,gain:double,cover:double,frequency:double>>")
+_SCORE_SCHEMA = "symbol string, label int, prob double"
 
-# A symbol with more rows than this is fitted by MLlib's distributed trees rather
-# than in one task.
-LOCAL_FIT_MAX_ROWS = 2_000_000
 
+def _matrix(x: pd.Series) -> np.ndarray:
+    return np.array([list(row) for row in x], dtype=float)
 
-def classify_per_symbol(rows: DataFrame, params: dict, local_max_rows: int = LOCAL_FIT_MAX_ROWS) -> DataFrame:
-    """Fit one boosted-tree classifier per symbol and evaluate it.
 
-    Rows carry ``symbol, x, label, _order`` (and ``split`` for a given split).
-    The split for random shares is the first ``ceil(0.7 n)`` rows in the order of
-    a seeded hash, so it is reproducible on any partitioning.  Symbols up to
-    ``local_max_rows`` rows are fitted in one task each (``applyInPandas``);
-    larger ones are fitted by MLlib across the cluster, so no task ever holds an
-    unbounded symbol.
-    """
-    sizes = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    big = [r.symbol for r in sizes.where(F.col("_n") > local_max_rows).select("symbol").collect()]
-    small_rows = rows.join(sizes.where(F.col("_n") <= local_max_rows).select("symbol"), "symbol", "left_semi")
-    fits = small_rows.groupBy("symbol").applyInPandas(_classify_group(params), _CLS_SCHEMA)
-    for symbol in big:
-        fits = fits.unionByName(_classify_distributed(rows.where(F.col("symbol") == symbol), symbol, params))
-    return cut_lineage(fits)
+def _fit_symbol(rounds: int, depth: int, eta: float, patience: int | None):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_place")
+        train = pdf["_train"].to_numpy(dtype=bool)
+        X, y = _matrix(pdf["x"]), pdf["label"].to_numpy(dtype=float)
+        model, best = boosting.fit(X[train], y[train], rounds, depth, eta, X[~train], y[~train], patience)
+        model.trees = model.trees[:best]
+        shares = [{"feature": int(f), "gain": g, "cover": c, "frequency": n}
+                  for f, (g, c, n) in sorted(model.importances(best).items())]
+        return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "model": pickle.dumps(model),
+                              "best_round": int(best), "importances": shares}])
+    return run
+
 
+def _score_rows(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+    if rows.empty:
+        return pd.DataFrame({"symbol": [], "label": [], "prob": []})
+    model = pickle.loads(models["model"].iloc[0])
+    return pd.DataFrame({"symbol": rows["symbol"], "label": rows["label"], "prob": model.proba(_matrix(rows["x"]))})
 
-def _classify_distributed(rows: DataFrame, symbol: str, params: dict) -> DataFrame:
-    """MLlib boosted trees for one large symbol, evaluated like the in-task fits.
 
-    MLlib trees reject missing values, so each feature is zero-filled and paired
-    with a missing-value flag.  With ``patience`` the test share serves as MLlib's
-    validation set for early stopping, as the in-task learner uses it.
+@dataclass
+class Classifiers:
+    """One fitted model per symbol and every test row with its predicted probability."""
+
+    models: DataFrame    # symbol, n_train, n_test, best_round, importances
+    scored: DataFrame    # symbol, label, prob, prediction
+
+    def metrics(self) -> DataFrame:
+        """Test-row metrics per symbol; AUC is null when a class is absent."""
+        by = ["symbol"]
+        hits = confusion_metrics(self.scored, by, "prediction", "label").drop("n")
+        auc = roc_auc(self.scored, by, "label", "prob").select("symbol", "auc")
+        miss = F.col("label") - F.col("prediction")
+        errors = self.scored.groupBy("symbol").agg(F.avg(miss * miss).alias("_mse"), F.var_pop("label").alias("_var"))
+        out = self.models.join(hits, "symbol", "left").join(auc, "symbol", "left").join(errors, "symbol", "left")
+        return out.withColumn("rmse", F.sqrt("_mse")).withColumn(
+            "r2", F.when(F.col("_var") > 0, 1 - F.col("_mse") / F.col("_var")))
+
+
+def classify_per_symbol(rows: DataFrame, rounds: int, depth: int, eta: float, patience: int | None = None,
+                        min_rows: int = 1, fit_rows: int = FIT_ROWS, score_rows: int = SCORE_ROWS) -> Classifiers:
+    """Fit one boosted-tree classifier per symbol and score all of its test rows.
+
+    Rows carry ``symbol, x, label, _order`` and may carry ``split`` (``train`` or
+    ``test``).  Without it, the first ``ceil(0.7 n)`` rows of a symbol by ``_order``, a
+    seeded hash, train, so the split is the same on any partitioning.  Symbols with fewer
+    than ``min_rows`` rows are skipped.  No group holds more than ``2 * fit_rows`` or
+    ``score_rows`` rows, so one symbol may carry most of the data.
     """
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points
-
-    spark = rows.sparkSession
-    if params["random_split"]:
-        n = rows.count()
-        n_train = int(math.ceil(TRAIN_SHARE * n))
-        ranked = number_rows(rows, [F.col("_order")], "_r")
-        data = ranked.withColumn("_train", F.col("_r") <= n_train)
-    else:
-        data = rows.withColumn("_train", F.col("split") == "train")
-    filled = F.transform("x", lambda v: F.coalesce(v, F.lit(0.0)))
-    flags = F.transform("x", lambda v: F.when(v.isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-    data = data.withColumn("features", array_to_vector(F.concat(filled, flags))).withColumn(
-        "label_d", F.col("label").cast("double")).withColumn("_valid", ~F.col("_train"))
-    gbt = GBTClassifier(featuresCol="features", labelCol="label_d", maxIter=params["rounds"],
-                        maxDepth=params["depth"], stepSize=params["eta"], seed=42)
-    fit_rows = data if params.get("patience") else data.where("_train")
-    if params.get("patience"):
-        gbt = gbt.setValidationIndicatorCol("_valid")
-    model = gbt.fit(fit_rows)
-    test = model.transform(data.where(~F.col("_train"))).select(
-        "label", vector_to_array("probability")[1].alias("p"))
-    test = test.withColumn("prediction", (F.col("p") > 0.5).cast("int")).withColumn("symbol", F.lit(symbol))
-    m = confusion_metrics(test, ["symbol"], "prediction", "label")
-    a = roc_auc(test, ["symbol"], "label", "p").select("symbol", "auc")
-    pts = roc_points(test, ["symbol"], "label", "p").groupBy("symbol").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("point", "threshold", "fpr", "tpr"))),
-                    lambda s: F.array(s["threshold"], s["fpr"], s["tpr"])).alias("roc"))
-    width = len(model.featureImportances.toArray()) // 2
-    imp = model.featureImportances.toArray()
-    shares = [(i, float(imp[i] + imp[i + width])) for i in range(width) if imp[i] + imp[i + width] > 0]
-    gains = spark.createDataFrame([(symbol, [{"feature": i, "gain": g} for i, g in shares])], "symbol string, gains array<struct<feature:int,gain:double>>")
-    n_train_rows = data.where("_train").count()
-    sse = test.groupBy("symbol").agg(F.sum((F.col("label") - F.col("prediction")) ** 2).alias("sse"),
-                                     F.var_pop("label").alias("v"), F.count(F.lit(1)).alias("n"))
-    out = m.drop("n").join(a, "symbol").join(pts, "symbol", "left").join(gains, "symbol").join(sse, "symbol")
-    return out.select(
-        "symbol", F.lit(n_train_rows).cast("long").alias("n_train"), F.col("n").cast("long").alias("n_test"),
-        "accuracy", "auc", F.lit(model.getNumTrees).cast("int").alias("best_round"), "precision", "recall", "f1",
-        F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-        F.when(F.col("v") > 0, 1 - F.col("sse") / (F.col("v") * F.col("n"))).alias("r2"), "p_value",
-        F.array(F.array(F.lit(0), F.lit(0), F.col("tn")), F.array(F.lit(0), F.lit(1), F.col("fn")),
-                F.array(F.lit(1), F.lit(0), F.col("fp")), F.array(F.lit(1), F.lit(1), F.col("tp"))).alias("confusion"),
-        "gains", "roc",
-    )
+    given = "split" in rows.columns
+    late = F.col("split") != "train" if given else F.lit(False)
+    rows = rows.select("symbol", "x", F.col("label").cast("int").alias("label"), "_order", late.alias("_late"))
+    rows = number_rows(rows, [F.col(c) for c in ("symbol", "_late", "_order", "x", "label")], "_row")
+    n = F.count(F.lit(1))
+    n_train = F.count_if(~F.col("_late")) if given else F.ceil(F.lit(TRAIN_SHARE) * n)
+    sizes = rows.groupBy("symbol").agg(F.min("_row").alias("_first"), n.alias("_n"), n_train.cast("long").alias("n_train"))
+    sizes = sizes.where(F.col("_n") >= min_rows).withColumn("n_test", F.col("_n") - F.col("n_train"))
+    place = F.col("_row") - F.col("_first")
+    train = place < F.col("n_train")
+    placed = rows.join(sizes, "symbol").select(
+        "symbol", "x", "label", train.alias("_train"),
+        F.when(train, place).otherwise(place - F.col("n_train")).alias("_place"))
+
+    fits = cut_lineage(placed.where(F.col("_place") < fit_rows).groupBy("symbol").applyInPandas(
+        _fit_symbol(rounds, depth, eta, patience), _MODEL_SCHEMA))
+    models = fits.join(sizes.select("symbol", "n_train", "n_test"), "symbol")
+
+    part = F.expr(f"_place div {int(score_rows)}")
+    last_part = F.expr(f"(n_test - 1) div {int(score_rows)}")
+    copies = models.where(F.col("n_test") > 0).select(
+        "symbol", "model", F.explode(F.sequence(F.lit(0).cast("long"), last_part)).alias("_part"))
+    test = placed.where(~F.col("_train")).select("symbol", "x", "label", part.alias("_part"))
+    scored = cut_lineage(test.groupBy("symbol", "_part").cogroup(copies.groupBy("symbol", "_part")).applyInPandas(
+        _score_rows, _SCORE_SCHEMA))
+    return Classifiers(models.drop("model"), scored.withColumn("prediction", (F.col("prob") > 0.5).cast("int")))
 
 
 def _hash_order(*cols: str) -> Column:
     return F.xxhash64(F.lit(SPLIT_SEED), *[F.col(c) for c in cols])
 
 
-def _enough_rows(rows: DataFrame, minimum: int) -> DataFrame:
-    counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= minimum)
-    return rows.join(counts.select("symbol"), "symbol", "left_semi")
-
-
 class DirectionStudy:
     """4-hour direction classifier: up-move of the high from text dimensions."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, features: list[str] | None = None):
         self.features = features or OLS_FEATURES
         rows = high_study_rows(spark, tables_dir, self.features).where(F.col("up").isNotNull())
-        rows = rows.select("symbol", "x", F.col("up").alias("label"),
-                           _hash_order("block_start", "article_number").alias("_order"))
-        rows = _enough_rows(rows, MIN_CLASSIFIER_ROWS)
-        self.fits = classify_per_symbol(rows, {"rounds": 100, "depth": 4, "eta": 0.1, "patience": 10,
-                                               "random_split": True})
+        self._classify(rows.select("symbol", "x", F.col("up").alias("label"),
+                                   _hash_order("block_start", "article_number").alias("_order")))
+
+    def _classify(self, rows: DataFrame) -> None:
+        self.fits = classify_per_symbol(rows, rounds=100, depth=4, eta=0.1, patience=10, min_rows=MIN_CLASSIFIER_ROWS)
 
     def metrics(self) -> DataFrame:
-        return self.fits.select("symbol", "n_train", "n_test", "accuracy", "auc", "best_round")
+        return self.fits.metrics().select("symbol", "n_train", "n_test", "accuracy", "auc", "best_round")
 
     def gains(self) -> DataFrame:
+        """Per symbol and feature used, its shares of gain, cover and splits."""
         names = F.array(*[F.lit(n) for n in self.features])
-        ex = self.fits.select("symbol", F.explode("gains").alias("g"))
-        return ex.select("symbol", F.element_at(names, F.col("g.feature") + 1).alias("feature"), F.col("g.gain").alias("gain"))
+        ex = self.fits.models.select("symbol", F.explode("importances").alias("g"))
+        return ex.select("symbol", F.element_at(names, F.col("g.feature") + 1).alias("feature"),
+                         "g.gain", "g.cover", "g.frequency")
 
     def confusion(self) -> DataFrame:
-        ex = self.fits.select("symbol", F.explode("confusion").alias("c"))
-        return ex.select("symbol", F.col("c")[0].cast("int").alias("prediction"),
-                         F.col("c")[1].cast("int").alias("reference"), F.col("c")[2].alias("freq"))
+        """Test rows per symbol, prediction and true label, empty cells included."""
+        cells = confusion_metrics(self.fits.scored, ["symbol"], "prediction", "label")
+        return cells.select("symbol", F.expr("stack(4, 0, 0, tn, 0, 1, fn, 1, 0, fp, 1, 1, tp)"
+                                             " AS (prediction, reference, freq)"))
 
     def roc(self) -> DataFrame:
-        ex = self.fits.select("symbol", F.posexplode("roc").alias("point", "r"))
-        return ex.select("symbol", F.col("point").cast("int"), F.col("r")[0].alias("threshold"),
-                         F.col("r")[1].alias("fpr"), F.col("r")[2].alias("tpr"))
+        """ROC points of the symbols whose test rows hold both classes."""
+        return roc_points(self.fits.scored, ["symbol"], "label", "prob")
 
     def metrics_long(self) -> DataFrame:
         """Accuracy and AUC as (symbol, Metric, Value) rows."""
@@ -421,12 +377,9 @@ class MinuteDirectionStudy(DirectionStudy):
             parts = name.split("_")
             return F.element_at(F.col("vec_lag5" if len(parts) == 3 else "vec"), int(parts[1]))
 
-        rows = minute_rows(spark, tables_dir).select(
+        self._classify(minute_rows(spark, tables_dir).select(
             "symbol", F.array(*[col_for(f) for f in self.features]).alias("x"),
-            (F.col("ret") > 0).cast("int").alias("label"), _hash_order("symbol", "scrape_id").alias("_order"))
-        rows = _enough_rows(rows, MIN_CLASSIFIER_ROWS)
-        self.fits = classify_per_symbol(rows, {"rounds": 100, "depth": 4, "eta": 0.1, "patience": 10,
-                                               "random_split": True})
+            (F.col("ret") > 0).cast("int").alias("label"), _hash_order("symbol", "scrape_id").alias("_order")))
 
     def write(self, base: str, run_id: str | None = None) -> None:
         """ROC points and gains per symbol (overwritten), and this run's confusion
@@ -452,7 +405,7 @@ def etf_direction_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     evaluated on the later 30% of days with a coin-flip significance test."""
     rows = market.etf_split_scale(spark, tables_dir).select(
         "symbol", "split", F.col("features").alias("x"), F.col("direction").alias("label"),
-        F.unix_date("date").alias("_order"))
-    fits = classify_per_symbol(rows, {"rounds": 50, "depth": 3, "eta": 0.1, "random_split": False})
-    return fits.select("symbol", "n_train", "n_test", "accuracy", "precision", "recall", "f1", "auc",
-                       "rmse", "r2", "p_value")
+        _hash_order("date").alias("_order"))
+    fits = classify_per_symbol(rows, rounds=50, depth=3, eta=0.1)
+    return fits.metrics().select("symbol", "n_train", "n_test", "accuracy", "precision", "recall", "f1", "auc",
+                                 "rmse", "r2", "p_value")

@@ -8,7 +8,7 @@ coverage, high-to-high returns) are computed from the block tables directly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from marketlens.operators.bars import latest_bars, resample_4h
 from marketlens.operators.dedupe import dedupe_articles
 from marketlens.operators.grid import article_grid, block_calendar
 from marketlens.functions.text import length_share_vector
+from marketlens.functions.timefns import floor_hours
 from marketlens.session import cut_lineage
 from marketlens.tables import read_table
 
@@ -24,14 +25,54 @@ PANEL_INTERVAL = "60min"
 VEC_WIDTH = 16
 
 
-@dataclass
 class PanelParts:
-    """Shared pieces of the 4-hour study: articles, calendar, grid and block prices."""
+    """Shared pieces of the 4-hour study; each is built when a job first uses it.
 
-    articles: DataFrame
-    calendar: DataFrame
-    grid: DataFrame            # with grid_pos
-    block_prices: DataFrame    # symbol x calendar block, prices null where no bars
+    ``columns`` are the article columns the job needs beside the time.  With ``vectors``
+    every grid row also carries ``vec``, the stand-in text vector, computed once per text
+    (placeholder rows get zeros).  Article texts are written to the checkpoint folder only
+    if ``columns`` holds them.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("sentiment",),
+                 vectors: bool = False):
+        self.spark, self.tables_dir = spark, tables_dir
+        self.columns, self.vectors = list(columns), vectors
+
+    @property
+    def _raw(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "scraped_articles")
+
+    @cached_property
+    def articles(self) -> DataFrame:
+        """Deduplicated, numbered articles."""
+        extra = {"vec": length_share_vector("text", VEC_WIDTH)} if self.vectors else None
+        return dedupe_articles(self._raw, extra=extra, columns=["ts", *self.columns])
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """Days x 6 rows, read by the grid (twice) and the price frame: materialised once."""
+        return cut_lineage(block_calendar(self.articles))
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        """Grid rows with ``grid_pos``."""
+        zeros = {"vec": F.array_repeat(F.lit(0.0), VEC_WIDTH)} if self.vectors else None
+        return article_grid(self.articles, self.calendar, with_position=True, extra=zeros)
+
+    @cached_property
+    def block_prices(self) -> DataFrame:
+        """Symbols x calendar blocks, prices null where there are no bars."""
+        return symbol_block_prices(self.calendar, read_table(self.spark, self.tables_dir, "price_bars"))
+
+
+class BlockParts(PanelParts):
+    """The pieces of jobs that stay at the block level: articles are neither numbered
+    nor carry text, so only times, scores and digests move."""
+
+    @cached_property
+    def articles(self) -> DataFrame:
+        return cut_lineage(dedupe_articles(self._raw, numbered=False, columns=["ts", *self.columns]))
 
 
 def symbol_block_prices(calendar: DataFrame, bars: DataFrame, interval: str = PANEL_INTERVAL) -> DataFrame:
@@ -40,30 +81,15 @@ def symbol_block_prices(calendar: DataFrame, bars: DataFrame, interval: str = PA
     Both sides of the product are dimensions (symbols, calendar blocks), so the
     cross join is bounded by symbols x days x 6, never by article or bar count.
     """
-    current = latest_bars(bars.where(F.col("bar_interval") == interval), ("symbol", "ts"))
-    blocks4h = resample_4h(current, by=("symbol",))
-    symbols = current.select("symbol").distinct()
+    bars = bars.where(F.col("bar_interval") == interval)
+    blocks4h = resample_4h(latest_bars(bars, ("symbol", "ts")), by=("symbol",))
+    symbols = bars.select("symbol").distinct()
     frame = calendar.select("block_start").crossJoin(symbols)
     return frame.join(blocks4h, ["symbol", "block_start"], "left").select(
         "symbol", "block_start", "open", "high", "low", "close", "volume", "ret",
     )
 
 
-def panel_parts(spark: SparkSession, tables_dir: str, with_vectors: bool = False) -> PanelParts:
-    """Articles, calendar, grid and block prices.  With ``with_vectors`` every grid
-    row also carries ``vec``, the stand-in text vector, computed once per text
-    inside the materialised article table (placeholder rows get zeros)."""
-    raw = read_table(spark, tables_dir, "scraped_articles")
-    extra = {"vec": length_share_vector("text", VEC_WIDTH)} if with_vectors else None
-    articles = dedupe_articles(raw, extra=extra)
-    # days x 6 rows, read by the grid (twice) and the price frame: materialise once
-    calendar = cut_lineage(block_calendar(articles))
-    zeros = {"vec": F.array_repeat(F.lit(0.0), VEC_WIDTH)} if with_vectors else None
-    grid = article_grid(articles, calendar, with_position=True, extra=zeros)
-    bars = read_table(spark, tables_dir, "price_bars")
-    return PanelParts(articles, calendar, grid, symbol_block_prices(calendar, bars))
-
-
 def build_panel(parts: PanelParts) -> DataFrame:
     """Grid rows times symbols with each block's prices."""
     grid = parts.grid.select(
@@ -79,7 +105,7 @@ def build_panel(parts: PanelParts) -> DataFrame:
 
 def news_price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: the gap-filled article grid with each symbol's 4-hour prices and return."""
-    return build_panel(panel_parts(spark, tables_dir))
+    return build_panel(PanelParts(spark, tables_dir))
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
@@ -88,11 +114,9 @@ def write_panel(panel: DataFrame, path: str) -> None:
 
 def block_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and calendar block: article count, mean sentiment and the block return."""
-    parts = panel_parts(spark, tables_dir)
-    per_block = parts.grid.groupBy("block_start").agg(
-        F.count("ts").alias("article_count"),
-        F.avg("sentiment").alias("mean_sentiment"),
-    )
+    parts = BlockParts(spark, tables_dir)
+    scores = parts.articles.groupBy(floor_hours("ts").alias("block_start")).agg(F.avg("sentiment").alias("mean_sentiment"))
+    per_block = parts.calendar.select("block_start", "article_count").join(scores, "block_start", "left")
     return parts.block_prices.join(per_block, "block_start").select(
         "symbol", "block_start", "article_count", "mean_sentiment", "open", "close", "volume", "ret",
     )
@@ -100,7 +124,7 @@ def block_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def return_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: panel rows and how many carry a usable block return."""
-    parts = panel_parts(spark, tables_dir)
+    parts = BlockParts(spark, tables_dir, columns=())
     rows_per_block = parts.calendar.select(
         "block_start", F.greatest(F.col("article_count"), F.lit(1)).alias("grid_rows")
     )
@@ -122,24 +146,26 @@ def block_high_changes(parts: PanelParts) -> DataFrame:
     )
 
 
-def high_to_high_frame(parts: PanelParts) -> DataFrame:
+def high_to_high_frame(grid: DataFrame, changes: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Panel rows: the first row of a block changes from the previous block,
-    later rows of the same block see the same high and change by 0."""
-    changes = block_high_changes(parts)
-    first_pos = parts.grid.groupBy("block_start").agg(F.min("article_number").alias("_first"))
-    rows = parts.grid.select("block_start", "article_number", "grid_pos", "time_block_count").join(first_pos, "block_start")
+    later rows of the same block see the same high and change by 0.  ``changes`` are
+    the :func:`block_high_changes`; ``carry`` names further grid columns to keep."""
+    carry = carry or []
+    first_pos = grid.groupBy("block_start").agg(F.min("article_number").alias("_first"))
+    rows = grid.select("block_start", "article_number", "grid_pos", "time_block_count", *carry).join(first_pos, "block_start")
     joined = rows.join(changes, "block_start")
     same_block = F.when(F.col("high") != 0, F.lit(0.0))
     high_ret = F.when(F.col("article_number") == F.col("_first"), F.col("first_change")).otherwise(same_block)
     return joined.select(
         "symbol", "block_start", "article_number", "grid_pos", "time_block_count", "high",
-        high_ret.alias("high_ret"),
+        high_ret.alias("high_ret"), *carry,
     ).withColumn("up", F.when(F.col("high_ret").isNotNull(), (F.col("high_ret") > 0).cast("int")))
 
 
 def high_to_high_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the percent change of the block high from the previous panel row."""
-    frame = high_to_high_frame(panel_parts(spark, tables_dir))
+    parts = PanelParts(spark, tables_dir, columns=())
+    frame = high_to_high_frame(parts.grid, block_high_changes(parts))
     return frame.select("symbol", "block_start", "article_number", "high", "high_ret", "up")
 
 
@@ -150,7 +176,7 @@ def dedupe_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def article_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gap-filled 4-hour article grid."""
-    return panel_parts(spark, tables_dir).grid.drop("grid_pos")
+    return PanelParts(spark, tables_dir, ("title", "text", "sources", "sentiment")).grid.drop("grid_pos")
 
 
 def write_table(df: DataFrame, path: str) -> None:

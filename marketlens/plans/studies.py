@@ -9,6 +9,8 @@ return; only the per-symbol solve runs in Python, on p x p moments.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,11 +19,10 @@ from pyspark.sql import types as T
 
 from marketlens.functions.finance import sentiment_category
 from marketlens.functions.snowball import SNOWBALL_ENGLISH_STOPWORDS
-from marketlens.functions.text import length_share_vector
 from marketlens.models.lasso import cross_validated_path
 from marketlens.models.moments import Moments, cross_moments, lift_block_moments, moment_sums
 from marketlens.operators.numbering import number_rows
-from marketlens.plans.panel import PanelParts, high_to_high_frame, panel_parts
+from marketlens.plans.panel import PanelParts
 from marketlens.session import cut_lineage
 
 VEC_WIDTH = 16
@@ -35,13 +36,6 @@ TOP_ROWS = 5
 
 # ---------------------------------------------------------------- vectors and lags
 
-def grid_vectors(parts: PanelParts) -> DataFrame:
-    """Grid rows with their stand-in text vector ``vec`` and position ``grid_pos``."""
-    if "vec" in parts.grid.columns:
-        return parts.grid
-    return parts.grid.withColumn("vec", length_share_vector("text", VEC_WIDTH))
-
-
 def with_lag(df: DataFrame, pos: str, col: str, lag: int, name: str, zeros: bool,
              by: list[str] | None = None) -> DataFrame:
     """Add ``name`` = ``col`` of the row ``lag`` positions earlier (an equi-join on
@@ -56,7 +50,7 @@ def with_lag(df: DataFrame, pos: str, col: str, lag: int, name: str, zeros: bool
 
 def store_lag_features(spark: SparkSession, tables_dir: str, lag: int = LAG_STORED) -> DataFrame:
     """Each grid row's stand-in vector next to the vector ``lag`` rows earlier."""
-    g = grid_vectors(panel_parts(spark, tables_dir, with_vectors=True))
+    g = PanelParts(spark, tables_dir, columns=(), vectors=True).grid
     out = with_lag(g, "grid_pos", "vec", lag, "vec_lag", zeros=False)
     return out.select("block_start", "article_number", "vec", "vec_lag")
 
@@ -73,7 +67,7 @@ def fold_of(*cols: str) -> Column:
 
 def lasso_grid_rows(parts: PanelParts) -> DataFrame:
     """Grid rows with the 32 LASSO features (current vector and previous row's vector)."""
-    g = with_lag(grid_vectors(parts), "grid_pos", "vec", 1, "vec_lag1", zeros=True)
+    g = with_lag(parts.grid, "grid_pos", "vec", 1, "vec_lag1", zeros=True)
     return g.select("block_start", "article_number", "grid_pos", "time_block_count",
                     F.concat("vec", "vec_lag1").alias("x"), fold_of("block_start", "article_number").alias("fold"))
 
@@ -130,14 +124,21 @@ def block_fold_moments(rows: DataFrame, block_prices: DataFrame) -> DataFrame:
 class LassoStudy:
     """The 4-hour LASSO study, shared by its summary, curve, path and trace jobs."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.parts = panel_parts(spark, tables_dir, with_vectors=True)
-        # grid-level rows (one per grid row, not per symbol): materialised once and
-        # shared by the moments, the predictions and the trigger trace
-        self.rows = cut_lineage(lasso_grid_rows(self.parts))
-        # one small row per symbol; materialised once so the summary, curve, path and
-        # predictions never repeat the solve
-        self.fits = cut_lineage(solve_lasso(block_fold_moments(self.rows, self.parts.block_prices)))
+    def __init__(self, spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ()):
+        """``columns`` are the article columns that the study's grid keeps."""
+        self.parts = PanelParts(spark, tables_dir, columns, vectors=True)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Grid-level rows (one per grid row, not per symbol), materialised once and
+        shared by the moments, the predictions and the trigger trace."""
+        return cut_lineage(lasso_grid_rows(self.parts))
+
+    @cached_property
+    def fits(self) -> DataFrame:
+        """One small row per symbol, materialised once so that the summary, curve, path
+        and predictions never repeat the solve."""
+        return cut_lineage(solve_lasso(block_fold_moments(self.rows, self.parts.block_prices)))
 
     def predictions(self) -> DataFrame:
         coef = self.fits.select("symbol", F.element_at("coefs", F.col("best") + 1).alias("c"))
@@ -278,7 +279,7 @@ def trigger_rows(parts: PanelParts, rows: DataFrame, top: DataFrame, k: int = TO
 def explain_triggers(spark: SparkSession, tables_dir: str, top_features: DataFrame | None = None) -> DataFrame:
     """Trigger articles of each symbol's top feature.  ``top_features`` is an
     optional (symbol, top_feature) table; by default the LASSO study's choice."""
-    study = LassoStudy(spark, tables_dir)
+    study = LassoStudy(spark, tables_dir, ("title", "text", "sentiment"))
     top = top_features if top_features is not None else study.top_features()
     return trigger_rows(study.parts, study.rows, top)
 

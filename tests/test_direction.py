@@ -80,24 +80,68 @@ def test_approx_robust_scale_within_rank_bound(spark, sf_dir):
     assert (exact.loc[approx.index, "direction"] == approx.direction).all()
 
 
-def test_large_symbols_train_across_the_cluster(spark):
-    """A symbol above the in-task bound is fitted by MLlib; both paths report alike."""
+def test_every_test_row_counts_whatever_the_fit_bound(spark):
+    """A symbol above the bound is fitted on a part of its rows by the same learner, and
+    all of its test rows are scored, in several groups."""
     from pyspark.sql import functions as F
 
     rng = np.random.default_rng(4)
     rows = []
-    for sym, n in (("SMALL", 40), ("LARGE", 90)):
+    for sym, n in (("SMALL", 40), ("LARGE", 400), ("TINY", 9)):
         for i in range(n):
             a, b = float(rng.random()), (None if i % 9 == 0 else float(rng.random()))
             rows.append((sym, [a, b], int(a > 0.5), i))
     df = spark.createDataFrame(rows, "symbol string, x array<double>, label int, _order long")
     df = df.withColumn("_order", F.xxhash64(F.lit(1), "_order"))
-    params = {"rounds": 20, "depth": 2, "eta": 0.3, "patience": 5, "random_split": True}
-    out = {r.symbol: r for r in direction.classify_per_symbol(df, params, local_max_rows=50).collect()}
-    for sym, n in (("SMALL", 40), ("LARGE", 90)):
-        r = out[sym]
+    fits = direction.classify_per_symbol(df, rounds=20, depth=2, eta=0.3, patience=5, min_rows=30,
+                                         fit_rows=100, score_rows=50)
+    metrics = {r.symbol: r for r in fits.metrics().collect()}
+    scored = fits.scored.toPandas()
+    assert set(metrics) == {"SMALL", "LARGE"}
+    for sym, n in (("SMALL", 40), ("LARGE", 400)):
+        r, own = metrics[sym], scored[scored.symbol == sym]
         assert r.n_train == math.ceil(0.7 * n) and r.n_train + r.n_test == n
-        assert r.accuracy > 0.8
-        assert sum(c[2] for c in r.confusion) == r.n_test
-        assert r.roc[0][1:] == [0.0, 0.0] and r.roc[-1][1:] == [1.0, 1.0]
-        assert 0 < sum(g.gain for g in r.gains) <= 1 + 1e-9
+        assert len(own) == r.n_test == r.tp + r.fp + r.tn + r.fn
+        assert r.accuracy == (own.label == own.prediction).mean() > 0.8
+        assert math.isclose(r.auc, boosting.auc(own.label.to_numpy(), own.prob.to_numpy()), rel_tol=1e-9)
+        for share in ("gain", "cover", "frequency"):
+            assert math.isclose(sum(g[share] for g in r.importances), 1.0, rel_tol=1e-9)
+
+
+def test_given_split_is_kept(spark):
+    rows = [("F", [float(i)], int(i % 2), i, "train" if i < 7 else "test") for i in range(10)]
+    df = spark.createDataFrame(rows, "symbol string, x array<double>, label int, _order long, split string")
+    fits = direction.classify_per_symbol(df, rounds=3, depth=2, eta=0.1)
+    r = fits.models.first()
+    assert (r.n_train, r.n_test, r.best_round) == (7, 3, 3)
+    assert sorted(x.label for x in fits.scored.collect()) == [0, 1, 1]
+
+
+def test_ols_matches_direct_least_squares(spark, sf_dir):
+    rows = direction.high_study_rows(spark, sf_dir, direction.OLS_FEATURES).toPandas()
+    got = direction.ols_study(spark, sf_dir).toPandas()
+    complete = np.array([not np.isnan(np.array(list(x), dtype=float)).any() for x in rows.x])
+    rows = rows[rows.high_ret.notna() & complete]
+    assert len(got) == len(rows)
+    for sym, own in rows.groupby("symbol"):
+        X = np.column_stack([np.ones(len(own)), np.array([list(x) for x in own.x], dtype=float)])
+        y = own.high_ret.to_numpy()
+        own = own.assign(fitted=X @ np.linalg.lstsq(X, y, rcond=None)[0])
+        both = own.merge(got[got.symbol == sym], on=["block_start", "article_number"])
+        assert len(both) == len(own)
+        assert np.allclose(both.fitted, both.predicted, atol=1e-6 * max(1.0, np.abs(y).max()))
+        r2 = both.r_squared.iloc[0]
+        if np.std(y) > 1e-9 and np.std(own.fitted) > 1e-6:
+            assert math.isclose(r2, np.corrcoef(y, own.fitted)[0, 1] ** 2, abs_tol=1e-6)
+
+
+def test_minute_direction_counts(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    got = direction.minute_direction_study(spark, sf_dir).toPandas().set_index("symbol")
+    rows = market.minute_panel(spark, sf_dir).where(F.col("ret").isNotNull()).groupBy("symbol").count().collect()
+    assert set(got.index) == {r.symbol for r in rows if r["count"] >= 30}
+    for r in rows:
+        if r["count"] >= 30:
+            assert got.loc[r.symbol, "n_train"] == math.ceil(0.7 * r["count"])
+            assert got.loc[r.symbol, "n_test"] == r["count"] - math.ceil(0.7 * r["count"])

@@ -27,3 +27,16 @@ def test_block_summary_matches_sql(spark, sf_dir, duck):
 def test_panel_matches_sql(spark, sf_dir, duck):
     got = panel.news_price_panel(spark, sf_dir)
     assert_same_rows(got, duck.sql(reference_sql("news_price_panel")).df(), ["symbol", "block_start", "article_number"])
+
+
+def test_block_jobs_write_no_article_text(spark, small_dir):
+    parts = panel.BlockParts(spark, small_dir)
+    assert set(parts.articles.columns) == {"ts", "sentiment"}
+    narrow = dedupe_articles(read_table(spark, small_dir, "scraped_articles"), numbered=False, columns=["ts", "sentiment"])
+    exchanges = [line for line in narrow._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("article_text" in line or "body_partial" in line for line in exchanges)
+
+
+def test_article_grid_needs_articles_only(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "scraped_articles").write.parquet(str(tmp_path / "scraped_articles.parquet"))
+    assert panel.article_grid_job(spark, str(tmp_path)).count() == panel.article_grid_job(spark, small_dir).count()
