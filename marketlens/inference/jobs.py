@@ -1,8 +1,8 @@
 """Embedding and sentiment-scoring jobs.
 
 Inference runs once per distinct text (copies of an article are scored once) in
-``mapInPandas``; each Python worker builds its model once from a factory and
-feeds it batches of ``batch_size`` texts.
+``mapInPandas``; each task builds its model once from a factory and feeds it
+batches of ``batch_size`` texts.
 """
 
 from __future__ import annotations
@@ -17,18 +17,10 @@ from pyspark.sql import types as T
 
 from marketlens.inference.models import HashingEncoder, LexiconClassifier
 from marketlens.operators.dedupe import dedupe_articles
-from marketlens.sources.articles import ingest_scraped_articles
+from marketlens.sources.articles import clean_articles, distinct_scrapes, with_reject_reason
 from marketlens.tables import read_table
 
 BATCH_SIZE = 16
-_MODELS: dict = {}
-
-
-def _model(factory: Callable):
-    key = id(factory)
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
 
 
 def apply_model(df: DataFrame, text_col: str, factory: Callable, out_col: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -36,7 +28,7 @@ def apply_model(df: DataFrame, text_col: str, factory: Callable, out_col: str, b
     schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.ArrayType(T.FloatType()))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model(factory)
+        model = factory()
         for b in batches:
             texts = b[text_col].tolist()
             parts = [model(texts[i:i + batch_size]) for i in range(0, len(texts), batch_size)]
@@ -78,9 +70,11 @@ def prepare_articles(spark: SparkSession, tables_dir: str, factory: Callable = H
 def score_sentiment(spark: SparkSession, tables_dir: str, factory: Callable = LexiconClassifier) -> DataFrame:
     """Three-class probabilities and a signed score for every landed article.
 
-    Each distinct text is scored once and joined back to its scrapes by a digest.
+    Each distinct text is scored once and joined back to its scrapes by a digest.  An
+    article without text gets four zeros; rows without any content are left out.
     """
-    rows = ingest_scraped_articles(read_table(spark, tables_dir, "scraped_articles"))
+    checked = with_reject_reason(distinct_scrapes(read_table(spark, tables_dir, "scraped_articles")))
+    rows = clean_articles(checked.where(~F.col("reject_reason").eqNullSafe("blank row")))
     rows = rows.withColumn("_k", F.sha2(F.coalesce("text", F.lit("")), 256))
     texts = rows.where(F.col("text").isNotNull()).select("_k", "text").dropDuplicates(["_k"])
     scored = apply_model(texts, "text", factory, "logits").select("_k", *softmax_scores(F.col("logits")))

@@ -21,14 +21,13 @@ _WORD = re.compile(r"\w+", re.UNICODE)
 class HashingEncoder:
     """Stand-in encoder: signed feature hashing of lower-cased words, L2-normalised."""
 
-    def __init__(self, dim: int = EMBED_DIM, max_tokens: int = 512):
+    def __init__(self, dim: int = EMBED_DIM):
         self.dim = dim
-        self.max_tokens = max_tokens
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         out = np.zeros((len(texts), self.dim), dtype=np.float32)
         for i, t in enumerate(texts):
-            for w in _WORD.findall((t or "").lower())[: self.max_tokens]:
+            for w in _WORD.findall((t or "").lower()):
                 h = xxhash.xxh64_intdigest(w)
                 out[i, h % self.dim] += 1.0 if (h >> 63) & 1 else -1.0
             n = np.linalg.norm(out[i])
@@ -56,9 +55,14 @@ class LexiconClassifier:
 
 
 class OnnxEncoder:
-    """First-token vector of the last hidden layer of an exported transformer."""
+    """First-token vector of the last hidden layer of an exported transformer.
 
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512):
+    A text longer than ``max_length`` tokens is read in consecutive windows of that
+    length; its vector is the mean over windows, weighted by their token counts.  At most
+    ``max_windows`` windows are in memory at once.
+    """
+
+    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512, max_windows: int = 16):
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
@@ -66,18 +70,28 @@ class OnnxEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.enable_truncation(max_length)
         self.tokenizer.enable_padding()
-
-    def _run(self, texts: Sequence[str]):
-        enc = self.tokenizer.encode_batch([t or "" for t in texts])
-        feeds = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                 "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
+        self.max_windows = max_windows
+
+    def _run(self, windows: list) -> np.ndarray:
+        feeds = {"input_ids": np.array([e.ids for e in windows], dtype=np.int64),
+                 "attention_mask": np.array([e.attention_mask for e in windows], dtype=np.int64),
+                 "token_type_ids": np.array([e.type_ids for e in windows], dtype=np.int64)}
+        if not feeds["input_ids"].shape[1]:  # texts without any token are read as one padding token
+            feeds = {name: np.zeros((len(windows), 1), dtype=np.int64) for name in feeds}
         names = {i.name for i in self.session.get_inputs()}
-        if "token_type_ids" in names:
-            feeds["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
-        return self.session.run(None, {k: v for k, v in feeds.items() if k in names})
+        return self._vectors(self.session.run(None, {k: v for k, v in feeds.items() if k in names})[0])
+
+    def _vectors(self, output: np.ndarray) -> np.ndarray:
+        return output[:, 0, :]
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        return self._run(texts)[0][:, 0, :].astype(np.float32)
+        out = []
+        for text in self.tokenizer.encode_batch([t or "" for t in texts]):
+            windows = [text, *text.overflowing]
+            parts = [self._run(windows[i:i + self.max_windows]) for i in range(0, len(windows), self.max_windows)]
+            weights = [max(sum(w.attention_mask), 1) for w in windows]
+            out.append(np.average(np.vstack(parts), axis=0, weights=weights))
+        return np.array(out, dtype=np.float32)
 
 
 class OnnxClassifier(OnnxEncoder):
@@ -88,5 +102,5 @@ class OnnxClassifier(OnnxEncoder):
         super().__init__(model_path, tokenizer_path, max_length)
         self.order = list(label_order)
 
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        return self._run(texts)[0][:, self.order].astype(np.float32)
+    def _vectors(self, output: np.ndarray) -> np.ndarray:
+        return output[:, self.order]

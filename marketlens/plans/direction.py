@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.finance import sentiment_category
-from marketlens.functions.timefns import floor_hours
+from marketlens.functions.timefns import floor_hours, floor_minute
 from marketlens.models import boosting
 from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points
 from marketlens.models.moments import Moments, moment_sums
 from marketlens.operators.numbering import number_rows
 from marketlens.plans import market, panel
+from marketlens.plans.corpus import timed_articles
 from marketlens.plans.studies import (
     LASSO_FEATURES, OLS_FEATURES, VEC_WIDTH, fold_of, solve_lasso, with_lag,
 )
@@ -331,8 +332,10 @@ def pooled_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute-panel rows with a usable return, numbered per symbol in (minute, scrape)
     order, with the stand-in vector of the text and of the row ``MINUTE_LAG`` earlier."""
-    frame = market.minute_frame(spark, tables_dir).where(F.col("ret").isNotNull())
-    frame = frame.withColumn("vec", length_share_vector("text", VEC_WIDTH)).drop("text")
+    arts = timed_articles(spark, tables_dir).select(
+        "scrape_id", floor_minute("ts").alias("minute_ts"), length_share_vector("text", VEC_WIDTH).alias("vec"))
+    bars = market.minute_bars(spark, tables_dir).where(F.col("ret").isNotNull()).select("symbol", "minute_ts", "ret")
+    frame = arts.join(bars, "minute_ts")
     numbered = number_rows(frame, [F.col("symbol"), F.col("minute_ts"), F.col("scrape_id")], "row_id")
     return with_lag(numbered, "row_id", "vec", MINUTE_LAG, "vec_lag5", zeros=False, by=["symbol"])
 

@@ -4,6 +4,7 @@ daily study's features and the minute panel."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from marketlens.operators.grid import block_calendar
 from marketlens.operators.reshape import bars_to_long as wide_to_long
 from marketlens.operators.reshape import bars_to_wide as long_to_wide
 from marketlens.plans.corpus import daily_sentiment_frame, timed_articles
+from marketlens.session import delete_folder, finished_folders
 from marketlens.tables import read_table
 
 ETF_FEATURES = [
@@ -93,23 +95,33 @@ def upsert_price_bars(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
     return merge_bars(stored, batch)
 
 
+def _replace_partitions(rows: DataFrame, path: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bar_interval", "date").parquet(path))
+
+
 def upsert_into(stored_path: str, batch: DataFrame) -> None:
     """Merge ``batch`` into the bar table at ``stored_path`` (written by
     ``write_price_bars``), rewriting only the (interval, date) partitions it touches.
 
-    The merged partitions are checkpointed before the dynamic overwrite, so the job
-    never reads files it is replacing; a run stopped midway is simply run again.
+    The merged partitions are first written whole to a ``_merge-*`` folder inside the
+    table, which readers skip.  A run that stops while partitions are being replaced
+    leaves that folder behind, and the next run merges it again, so no stored bar is
+    lost.  A run deletes its own folder at the end; one left by a stopped run may be
+    deleted by hand after any later run has succeeded.
     """
-    from marketlens.session import cut_lineage
-
     spark = batch.sparkSession
+    columns = ["symbol", "bar_interval", "ts", *BAR_VALUES, "ingested_at"]
+    batch = batch.select(*columns)
+    for left in finished_folders(spark, f"{stored_path}/_merge-*"):
+        batch = batch.unionByName(spark.read.parquet(left).select(*columns))
     batch = batch.withColumn("date", F.to_date("ts"))
     touched = batch.select("bar_interval", "date").distinct()
     stored = spark.read.parquet(stored_path).join(touched, ["bar_interval", "date"], "left_semi")
-    merged = merge_bars(stored, batch).withColumn("date", F.to_date("ts"))
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bar_interval", "date").parquet(stored_path))
+    merge_folder = f"{stored_path}/_merge-{uuid.uuid4().hex}"
+    merge_bars(stored, batch).withColumn("date", F.to_date("ts")).write.parquet(merge_folder)
+    _replace_partitions(spark.read.parquet(merge_folder), stored_path)
+    delete_folder(spark, merge_folder)
 
 
 # ---------------------------------------------------------------- validation
@@ -359,27 +371,21 @@ def write_sector_panel(panel: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- minute panel
 
-def minute_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every timed scrape against each minute symbol's bar of its minute, with text."""
-    arts = timed_articles(spark, tables_dir).select(
-        "scrape_id", "sentiment", "text", floor_minute("ts").alias("minute_ts"),
-        floor_hours("ts").alias("block_start"),
-    )
-    bars = _bars(spark, tables_dir).where(F.col("bar_interval") == "1min")
-    current = latest_bars(bars, ("symbol", "ts"))
-    symbols = current.select("symbol").distinct()
-    calendar = block_calendar(dedupe_articles(read_table(spark, tables_dir, "scraped_articles"), numbered=False))
-    arts = arts.join(calendar.select("block_start", "time_block_count"), "block_start", "left")
-    # articles x minute symbols: the symbol side is a small dimension
-    pairs = arts.crossJoin(symbols)
-    prices = current.select("symbol", F.col("ts").alias("minute_ts"), "open", "close")
-    out = pairs.join(prices, ["symbol", "minute_ts"], "left")
-    return out.select(
-        "scrape_id", "symbol", "minute_ts", "time_block_count", "sentiment", "open", "close",
-        bar_return("open", "close").alias("ret"), "text",
-    )
+def minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current one-minute bars with their return, keyed by ``symbol, minute_ts``."""
+    bars = latest_bars(_bars(spark, tables_dir).where(F.col("bar_interval") == "1min"), ("symbol", "ts"))
+    return bars.select("symbol", F.col("ts").alias("minute_ts"), "open", "close", bar_return("open", "close").alias("ret"))
 
 
 def minute_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every timed scrape matched to each minute symbol's bar of its minute."""
-    return minute_frame(spark, tables_dir).drop("text")
+    arts = timed_articles(spark, tables_dir).select(
+        "scrape_id", "sentiment", floor_minute("ts").alias("minute_ts"), floor_hours("ts").alias("block_start"))
+    calendar = block_calendar(dedupe_articles(
+        read_table(spark, tables_dir, "scraped_articles"), numbered=False, columns=["ts"]))
+    arts = arts.join(calendar.select("block_start", "time_block_count"), "block_start", "left")
+    prices = minute_bars(spark, tables_dir)
+    # every pair of scrape and minute symbol is a row of the panel; symbols are a small dimension
+    pairs = arts.crossJoin(prices.select("symbol").distinct())
+    return pairs.join(prices, ["symbol", "minute_ts"], "left").select(
+        "scrape_id", "symbol", "minute_ts", "time_block_count", "sentiment", "open", "close", "ret")

@@ -72,9 +72,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop knows (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system: local, HDFS or an object store."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished."""
+    hpath, fs = _hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return [str(status.getPath().getParent()) for status in fs.globStatus(hpath) or []]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)

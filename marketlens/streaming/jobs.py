@@ -1,16 +1,15 @@
 """Incremental jobs over landing folders, with checkpointed progress.
 
-Each micro-batch is merged into a keyed row store (one current row per key) and
-only the result partitions the batch touches are recomputed from the store and
-overwritten (dynamic partition overwrite).  Merging is idempotent, so a batch that
-is replayed after a failure leaves store and result unchanged: no loss, no double
-count, and late rows land in their own partitions whenever they arrive.
+Each micro-batch writes its rows and the results it changes to folders of its own,
+named by the batch id; nothing that an earlier batch wrote is touched.  Readers take
+each key's result from the latest batch that has it.  A batch that is replayed after a
+stop replaces only its own folders, so no row is lost or counted twice, and late rows
+update their own results whenever they arrive.  An output folder belongs to one
+checkpoint folder: start a new one for a new checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +19,14 @@ from marketlens.functions.timefns import floor_hours
 from marketlens.operators.bars import latest_bars, resample_4h
 from marketlens.operators.dedupe import dedupe_articles
 from marketlens.plans.corpus import daily_sentiment_frame
-from marketlens.session import cut_lineage, path_exists
 from marketlens.sources import articles as art_src
 from marketlens.sources import news as news_src
 from marketlens.tables import NEWS_RESPONSES, PRICE_BARS, SCRAPED_ARTICLES
 
-TEXT_BUCKETS = 64
-
-
 def landing_stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 def touched_filter(batch: DataFrame, partition_cols: list[str]) -> Column:
     """Predicate selecting the store partitions a batch touches.
 
@@ -54,29 +44,28 @@ def touched_filter(batch: DataFrame, partition_cols: list[str]) -> Column:
     return cond
 
 
-def merge_into_store(batch: DataFrame, store: str, partition_cols: list[str],
-                     reduce: Callable[[DataFrame], DataFrame]) -> Column:
-    """Merge ``batch`` into the row store at ``store``; returns the touched-partition filter.
+def keep_rows(rows: DataFrame, store: str, batch_id: int, by: list[str]) -> DataFrame | None:
+    """Write a batch's rows and return the rows of all batches in the partitions it
+    touches, re-delivered ones included; ``None`` if the batch has no rows."""
+    spark = rows.sparkSession
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = touched_filter(rows, by)
+    empty = rows.isEmpty()
+    if not empty:
+        rows.write.mode("overwrite").partitionBy(*by).parquet(f"{store}/batch={batch_id}")
+    rows.unpersist()
+    return None if empty else spark.read.parquet(store).where(touched).drop("batch")
 
-    Only the partitions the batch touches are read, reduced with the batch to one
-    current row per key, materialised (so the overwrite never reads its own
-    output), and overwritten.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    touched = touched_filter(batch, partition_cols)
-    merged = batch
-    if path_exists(spark, store):
-        old = spark.read.parquet(store).where(touched)
-        merged = old.unionByName(batch.select(*old.columns))
-    merged = cut_lineage(reduce(merged))
-    _overwrite_partitions(merged, store, partition_cols)
-    batch.unpersist()
-    return touched
 
+def keep_result(result: DataFrame, path: str, batch_id: int) -> None:
+    result.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def _store_rows(spark: SparkSession, store: str, touched: Column, partition_cols: list[str]) -> DataFrame:
-    return spark.read.parquet(store).where(touched)
+
+def current_result(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Each key's row from the latest batch that wrote it."""
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return rows.join(latest, [*keys, "batch"], "left_semi")
 
 
 def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -96,18 +85,19 @@ def run_block_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         rows = art_src.ingest_scraped_articles(batch).where(F.col("ts").isNotNull()).select(
             "scrape_id", F.sha2("text", 256).alias("text_key"), "sentiment",
             floor_hours("ts").alias("block_start"), F.to_date("ts").alias("date"))
-        touched = merge_into_store(rows, store, ["date"], lambda d: d.dropDuplicates(["scrape_id"]))
-        current = _store_rows(spark, store, touched, ["date"])
-        agg = current.groupBy("date", "block_start").agg(
+        current = keep_rows(rows, store, batch_id, ["date"])
+        if current is None:
+            return
+        keep_result(current.dropDuplicates(["scrape_id"]).groupBy("block_start").agg(
             F.count(F.lit(1)).alias("n_rows"), F.count_distinct("text_key").alias("n_texts"),
-            F.avg("sentiment").alias("mean_sentiment"))
-        _overwrite_partitions(agg, result, ["date"])
+            F.avg("sentiment").alias("mean_sentiment")), result, batch_id)
 
     return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_block_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/result").select("block_start", "n_rows", "n_texts", "mean_sentiment")
+    return current_result(spark, f"{out_dir}/result", ["block_start"]).select(
+        "block_start", "n_rows", "n_texts", "mean_sentiment")
 
 
 # ---------------------------------------------------------------- bar blocks
@@ -119,20 +109,15 @@ def run_bar_blocks(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         bars = batch.where(F.col("bar_interval").isin("60min", "1min")).withColumn("date", F.to_date("ts"))
-
-        def reduce(d: DataFrame) -> DataFrame:
-            return latest_bars(d).withColumn("date", F.to_date("ts"))
-
-        touched = merge_into_store(bars, store, ["bar_interval", "date"], reduce)
-        current = _store_rows(spark, store, touched, ["bar_interval", "date"])
-        blocks = resample_4h(current).withColumn("date", F.to_date("block_start"))
-        _overwrite_partitions(blocks, result, ["bar_interval", "date"])
+        current = keep_rows(bars, store, batch_id, ["bar_interval", "date"])
+        if current is not None:
+            keep_result(resample_4h(latest_bars(current)), result, batch_id)
 
     return _start(landing_stream(spark, source_dir, PRICE_BARS, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_bar_blocks(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/result").select(
+    return current_result(spark, f"{out_dir}/result", ["symbol", "bar_interval", "block_start"]).select(
         "symbol", "bar_interval", "block_start", "open", "high", "low", "close", "volume", "n_bars", "ret")
 
 
@@ -144,45 +129,47 @@ def run_daily_sentiment(spark: SparkSession, source_dir: str, out_dir: str, chec
     store, result = f"{out_dir}/rows", f"{out_dir}/result"
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("publish_date").isNotNull())
-        touched = merge_into_store(rows, store, ["publish_date"], lambda d: d.dropDuplicates(["scrape_id"]))
-        current = _store_rows(spark, store, touched, ["publish_date"])
-        _overwrite_partitions(daily_sentiment_frame(current), result, ["date"])
+        rows = batch.where(F.col("publish_date").isNotNull()).select("scrape_id", "publish_date", "sentiment")
+        current = keep_rows(rows, store, batch_id, ["publish_date"])
+        if current is not None:
+            keep_result(daily_sentiment_frame(current), result, batch_id)
 
     return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_daily_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/result").select("date", "sentiment_mean", "sentiment_std", "sentiment_count")
+    return current_result(spark, f"{out_dir}/result", ["date"]).select("date", "sentiment_mean", "sentiment_std", "sentiment_count")
 
 
 # ---------------------------------------------------------------- deduplicated articles
 
 def run_dedupe_articles(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, buckets: int = TEXT_BUCKETS,
-                        files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """One row per exact text, upserted by text as copies keep arriving.
 
-    Texts are hashed into ``buckets`` partitions; a batch rewrites only the
-    buckets of the texts it carries.
+    Stored rows hold a digest in place of the text.  A batch rebuilds only the articles
+    whose texts it carries, and takes those texts from its own rows.
     """
     store, result = f"{out_dir}/rows", f"{out_dir}/result"
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        text = F.coalesce("article_text", "body_partial")
-        rows = batch.where(text.isNotNull()).withColumn(
-            "bucket", F.pmod(F.xxhash64(text), F.lit(buckets)).cast("int"))
-        touched = merge_into_store(rows, store, ["bucket"], lambda d: d.dropDuplicates(["scrape_id"]))
-        current = _store_rows(spark, store, touched, ["bucket"])
-        arts = dedupe_articles(current, numbered=False)
-        arts = arts.withColumn("bucket", F.pmod(F.xxhash64("text"), F.lit(buckets)).cast("int"))
-        _overwrite_partitions(arts, result, ["bucket"])
+        batch = batch.withColumn("text", F.coalesce("article_text", "body_partial")).where(F.col("text").isNotNull())
+        batch = batch.withColumn("text_key", F.sha2("text", 256)).persist(StorageLevel.MEMORY_AND_DISK)
+        batch.select("text_key", "scrape_id", "scraped_at", "publish_date", "publish_time", "article_title",
+                     "source_title", "sentiment").write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        texts = batch.select("text_key", "text").dropDuplicates(["text_key"])
+        rows = spark.read.parquet(store).join(texts.select("text_key"), "text_key", "left_semi")
+        # articles are told apart by digest here; the text itself is joined back after
+        rows = rows.withColumn("article_text", F.col("text_key")).withColumn("body_partial", F.lit(None).cast("string"))
+        articles = dedupe_articles(rows, numbered=False).withColumnRenamed("text", "text_key")
+        keep_result(articles.join(texts, "text_key"), result, batch_id)
+        batch.unpersist()
 
     return _start(landing_stream(spark, source_dir, SCRAPED_ARTICLES, files_per_trigger), batch_fn, checkpoint_dir, available_now)
 
 
 def read_dedupe_articles(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/result").select(
+    return current_result(spark, f"{out_dir}/result", ["text_key"]).select(
         "text", "ts", "publish_date", "publish_time", "title", "sources", "sentiment")
 
 
@@ -215,5 +202,3 @@ def run_to_completion(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-

@@ -78,6 +78,19 @@ def test_approx_robust_scale_within_rank_bound(spark, sf_dir):
     assert set(exact.index) == set(approx.index)
     assert (exact.loc[approx.index, "split"] == approx.split).all()
     assert (exact.loc[approx.index, "direction"] == approx.direction).all()
+    train = approx[approx.split == "train"]
+    for _, own in train.groupby(level="symbol"):
+        for values in np.array([list(f) for f in own.features], dtype=float).T:
+            v = np.sort(values[~np.isnan(values)])
+            slack = 0.01 * len(v) + 1
+
+            def near(q):
+                return v[max(0, math.floor(q * (len(v) - 1) - slack)):math.ceil(q * (len(v) - 1) + slack) + 1]
+
+            # the centre is a training value near the median's rank; the quartiles are one apart
+            assert np.isclose(near(0.5), 0, atol=1e-9).any()
+            apart = near(0.75)[None, :] - near(0.25)[:, None]
+            assert np.isclose(apart, 1, atol=1e-6).any() or np.isclose(apart, 0, atol=1e-9).any()
 
 
 def test_every_test_row_counts_whatever_the_fit_bound(spark):

@@ -22,7 +22,8 @@ def test_prepare_articles_vectors(spark, small_dir):
 def test_score_sentiment_probabilities(spark, small_dir):
     df = jobs.score_sentiment(spark, small_dir).toPandas()
     s = df.positive_prob + df.negative_prob + df.neutral_prob
-    assert np.allclose(s, 1.0)
+    assert np.allclose(s[df.text.notna()], 1.0)
+    assert df.text.isna().any() and np.allclose(s[df.text.isna()], 0.0)
     assert np.allclose(df.sentiment_score, df.positive_prob - df.negative_prob)
 
 

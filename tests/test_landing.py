@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from marketlens.plans import market
 from marketlens.plans.market import merge_bars, upsert_into, write_price_bars
 from marketlens.sources.articles import ingest_scraped_articles, quarantined_articles, write_ingested
 from marketlens.tables import PRICE_BARS, SCRAPED_ARTICLES
@@ -70,3 +71,31 @@ def test_upsert_is_idempotent_and_restartable(spark, tmp_path):
     assert {(r.symbol, r.close) for r in first} == {("AAA", 10.6), ("AAA", 10.7), ("BBB", 5.0)}
     untouched = spark.read.parquet(path).where(F.col("ts") == F.lit(t2)).collect()
     assert untouched[0].close == 10.7
+
+
+def test_stopped_upsert_loses_no_bar(spark, tmp_path, monkeypatch):
+    """Stop after the touched partition's old files are gone and before new ones arrive."""
+    import shutil
+
+    import pytest
+
+    t1 = dt.datetime(2025, 3, 3, 10)
+    stored = spark.createDataFrame([bar("AAA", t1, 10.5, t1), bar("CCC", t1, 7.0, t1)], PRICE_BARS)
+    batch = spark.createDataFrame([bar("AAA", t1, 10.6, t1 + dt.timedelta(days=2))], PRICE_BARS)
+    path = tmp_path / "bars"
+    write_price_bars(stored, str(path))
+
+    def stop(rows, target):
+        for folder in path.glob("bar_interval=*/date=*"):
+            shutil.rmtree(folder)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(market, "_replace_partitions", stop)
+        with pytest.raises(RuntimeError):
+            upsert_into(str(path), batch)
+    # the table keeps a partition of another day, as a real one would
+    other = spark.createDataFrame([bar("AAA", t1 - dt.timedelta(days=9), 1.0, t1)], PRICE_BARS)
+    market._replace_partitions(other.withColumn("date", F.to_date("ts")), str(path))
+    upsert_into(str(path), batch)
+    assert {(r.symbol, r.close) for r in spark.read.parquet(str(path)).collect()} == {("AAA", 10.6), ("CCC", 7.0), ("AAA", 1.0)}

@@ -10,7 +10,8 @@ from marketlens.plans.corpus import daily_sentiment_frame
 from marketlens.sources.news import parse_news
 from marketlens.streaming import jobs
 from marketlens.tables import read_table
-from tests.conftest import assert_same_rows
+from marketlens.sqlref import reference_sql
+from tests.conftest import assert_same_rows, duck_for
 
 
 def _land(spark, df, folder: Path, parts: int, by: str):
@@ -58,3 +59,26 @@ def test_parse_news_stream_replay_adds_no_duplicates(spark, sf_dir, work):
     # replaying every batch from a fresh checkpoint rewrites the same batch folders
     jobs.run_to_completion(jobs.run_parse_news(spark, str(src), out, str(work / "ck2")))
     assert_same_rows(jobs.read_parsed_news(spark, out), parse_news(resp).toPandas(), ["response_id", "pos"])
+
+
+@pytest.mark.parametrize("job", ["block_counts", "dedupe_articles"])
+def test_stopped_stream_goes_on_without_loss(spark, small_dir, work, monkeypatch, job):
+    """Stop in the second batch after its rows are stored and before its result is."""
+    run, read = getattr(jobs, f"run_{job}"), getattr(jobs, f"read_{job}")
+    raw = read_table(spark, small_dir, "scraped_articles")
+    src, out, ck = work / "src", str(work / "out"), str(work / "ck")
+    _land(spark, raw, src, 3, "scraped_at")
+    keep = jobs.keep_result
+
+    def stop(result, path, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+        keep(result, path, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "keep_result", stop)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.run_to_completion(run(spark, str(src), out, ck))
+    jobs.run_to_completion(run(spark, str(src), out, ck))
+    expected = duck_for(small_dir).sql(reference_sql(f"stream_{job}")).df()
+    assert_same_rows(read(spark, out), expected, ["block_start"] if job == "block_counts" else ["text"])

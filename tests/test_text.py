@@ -139,3 +139,19 @@ def test_snowball_stems(word, expected):
 def test_stop_list_keeps_us_and_now():
     assert "us" not in STOP and "now" not in STOP and "will" not in STOP
     assert len(SNOWBALL_ENGLISH_STOPWORDS) == 174
+
+
+def test_document_term_matrix_holds_every_count(spark, small_dir):
+    terms = text.headline_terms(spark, small_dir).toPandas()
+    wide = text.document_term_matrix(spark, small_dir).toPandas().set_index("document_id")
+    assert set(wide.columns) == set(terms.word) and set(wide.index) == set(terms.document_id)
+    assert all(wide.at[r.document_id, r.word] == r.n for r in terms.itertuples())
+    assert wide.to_numpy().sum() == terms.n.sum()
+
+
+def test_extract_documents_joins_pages_of_pdfs_only(spark):
+    from marketlens.sources.transcripts import extract_documents
+
+    files = spark.createDataFrame([("a.pdf", bytearray(b"one|two")), ("b.csv", bytearray(b"x"))], "path string, content binary")
+    got = extract_documents(files, lambda data: data.decode().split("|")).collect()
+    assert [(r.path, r.content) for r in got] == [("a.pdf", "one\ntwo")]

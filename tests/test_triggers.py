@@ -32,3 +32,16 @@ def test_explain_triggers_brute_force(spark, small_dir):
                 expected.add((sym, str(grid.block_start[i]), int(grid.article_number[i]), cat))
     got_set = {(r.symbol, str(r.block_start), int(r.article_number), r.sentiment_category) for r in got.itertuples()}
     assert got_set == expected and len(got) == len(got_set)
+
+
+def test_words_and_sentiment_of_triggers(spark):
+    rows = [("A", 1, "Gold, gold 2024 and the rally!", 0.31, "Positive"),
+            ("A", 1, "Gold, gold 2024 and the rally!", 0.31, "Positive"),  # its block was hit twice
+            ("A", 2, "Rally in oil", -0.25, "Negative"),
+            ("B", 1, None, None, "Neutral")]
+    df = spark.createDataFrame(rows, "symbol string, article_number long, text string, sentiment double, sentiment_category string")
+    words = [(r.symbol, r.word, r.n, r["rank"]) for r in studies.top_words(df).orderBy("rank").collect()]
+    assert words == [("A", "gold", 2, 1), ("A", "rally", 2, 2)]
+    mix = {(r.symbol, r.kind, r.bucket): r.n for r in studies.sentiment_mix(df).collect()}
+    assert mix == {("A", "category", "Positive"): 2, ("A", "category", "Negative"): 1, ("B", "category", "Neutral"): 1,
+                   ("A", "bin", "0.3"): 2, ("A", "bin", "-0.3"): 1}
