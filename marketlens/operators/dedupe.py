@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ ARTICLE_COLUMNS = ["ts", "publish_date", "publish_time", "title", "text", "sourc
 
 
 def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None = None,
-                    columns: list[str] | None = None) -> DataFrame:
+                    columns: list[str] | None = None,
+                    from_text: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per exact article text, numbered by time then text.
 
     Copies are ordered by ``scraped_at`` then ``scrape_id``; date, time and title
@@ -33,10 +36,12 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
     code-point order joined by ``"; "``.  ``extra`` maps names to expressions over
     these columns (such as a text vector) computed once, before numbering.
     ``columns`` keeps only some columns; when neither the text nor anything made from it
-    is asked for, copies meet by a SHA-256 digest and no text is shuffled.
+    is asked for, copies meet by a SHA-256 digest (column ``digest``) and no text is
+    shuffled.  ``from_text`` names short values to take from each text before that.
     """
     columns = list(columns or ARTICLE_COLUMNS)
     text = F.coalesce("article_text", "body_partial")
+    tags = {name: take(text) for name, take in (from_text or {}).items()}
     if not numbered and not extra and "text" not in columns:
         text = F.sha2(text, 256)
     # copies of a scrape are identical: project first, so that only used columns move
@@ -44,7 +49,7 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
         "scrape_id", "scraped_at", "publish_date", "publish_time",
         F.col("article_title").alias("title"), "source_title",
         nan_to_null("sentiment").alias("sentiment"),
-        text.alias("text"),
+        text.alias("text"), *[value.alias(name) for name, value in tags.items()],
     ).where(F.col("text").isNotNull()))
     order = F.struct("scraped_at", "scrape_id")
     grouped = rows.groupBy("text").agg(
@@ -53,13 +58,14 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
         first_non_null("title", order).alias("title"),
         F.avg("sentiment").alias("sentiment"),
         F.array_join(F.array_sort(F.collect_set("source_title")), "; ").alias("sources"),
+        *[F.any_value(name).alias(name) for name in tags],
     )
     out = grouped.withColumn("ts", combine_timestamp("publish_date", "publish_time"))
     for name, expr in (extra or {}).items():
         out = out.withColumn(name, expr)
         columns.append(name)
     if not numbered:
-        return out.select(*columns)
+        return out.withColumn("digest", F.col("text")).select(*columns)
     # the text only breaks ties of the order; it is dropped before the checkpoint if unused
     out = out.select(*dict.fromkeys([*columns, "ts", "text"]))
     out = number_rows(out, [F.col("ts").asc_nulls_last(), F.col("text").asc()], "article_number", keep=columns)

@@ -70,6 +70,7 @@ TRANSCRIPT_FILES = T.StructType([
 SCHEMAS = {
     "scraped_articles": SCRAPED_ARTICLES,
     "price_bars": PRICE_BARS,
+    "minute_bars": PRICE_BARS,
     "listings": LISTINGS,
     "sectors": SECTORS,
     "news_responses": NEWS_RESPONSES,
