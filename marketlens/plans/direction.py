@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pickle
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,15 +17,17 @@ from pyspark.sql import types as T
 from marketlens.functions.finance import sentiment_category
 from marketlens.functions.timefns import floor_hours, floor_minute
 from marketlens.models import boosting
-from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points
+from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points, score_counts
 from marketlens.models.moments import Moments, moment_sums
 from marketlens.operators.numbering import number_rows
 from marketlens.plans import market, panel
 from marketlens.plans.corpus import timed_articles
 from marketlens.plans.studies import (
-    LASSO_FEATURES, OLS_FEATURES, VEC_WIDTH, fold_of, solve_lasso, with_lag,
+    OLS_FEATURES, VEC_WIDTH, LassoStudy, fold_of, linear_prediction, solve_lasso, with_lag,
 )
 from marketlens.session import cut_lineage
+from marketlens.sources.articles import clean_articles, distinct_scrapes
+from marketlens.tables import read_table
 from marketlens.functions.text import length_share_vector
 
 SPLIT_SEED = 123
@@ -132,21 +135,29 @@ def ols_fit(rows: DataFrame) -> DataFrame:
     return cut_lineage(m.groupBy("symbol").applyInPandas(_ols_solve, _OLS_SCHEMA))
 
 
+def _complete_rows(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
+    rows = high_study_rows(spark, tables_dir, features).withColumnRenamed("high_ret", "y")
+    return rows.where(F.col("y").isNotNull() & F.forall("x", lambda v: v.isNotNull()))
+
+
+def r2_label() -> Column:
+    """``symbol (R²=0.1)``: two places without trailing zeros, ``NA`` without a value."""
+    places = F.regexp_replace(F.format_string("%.2f", F.bround("r_squared", 2)), r"\.?0+$", "")
+    return F.concat(F.col("symbol"), F.lit(" (R²="), F.when(F.col("r_squared").isNull(), "NA").otherwise(places), F.lit(")"))
+
+
 def ols_study(spark: SparkSession, tables_dir: str, features: list[str] | None = None) -> DataFrame:
     """Per symbol, fitted high-to-high returns from text dimensions and the block ordinal."""
-    features = features or OLS_FEATURES
-    rows = high_study_rows(spark, tables_dir, features).withColumnRenamed("high_ret", "y")
-    complete = F.col("y").isNotNull() & F.forall("x", lambda v: v.isNotNull())
-    rows = rows.where(complete)
-    coefs = ols_fit(rows)
-    fitted = rows.join(coefs, "symbol").select(
+    rows = _complete_rows(spark, tables_dir, features or OLS_FEATURES)
+    return rows.join(ols_fit(rows), "symbol").select(
         "symbol", "block_start", "article_number", F.col("y").alias("actual"),
-        (F.element_at("coef", 1) + F.aggregate(F.zip_with("x", F.slice("coef", 2, len(features)), lambda a, b: a * b),
-                                                F.lit(0.0), lambda s, v: s + v)).alias("predicted"))
-    out = fitted.join(coefs.select("symbol", "r_squared"), "symbol")
-    label = F.concat(F.col("symbol"), F.lit(" (R²="),
-                     F.coalesce(F.bround("r_squared", 2).cast("string"), F.lit("NA")), F.lit(")"))
-    return out.select("symbol", "block_start", "article_number", "actual", "predicted", "r_squared", label.alias("label"))
+        linear_prediction("coef", "x").alias("predicted"), "r_squared", r2_label().alias("label"))
+
+
+def ols_r2_table(spark: SparkSession, tables_dir: str, features: list[str] | None = None) -> DataFrame:
+    """One row per symbol: R² of its least-squares fit and the label its plot carries."""
+    fits = ols_fit(_complete_rows(spark, tables_dir, features or OLS_FEATURES))
+    return fits.select("symbol", "r_squared", r2_label().alias("label"))
 
 
 def write_ols(result: DataFrame, predictions_path: str, r2_path: str) -> None:
@@ -286,12 +297,16 @@ class DirectionStudy:
         """ROC points of the symbols whose test rows hold both classes."""
         return roc_points(self.fits.scored, ["symbol"], "label", "prob")
 
+    def directed_roc(self) -> DataFrame:
+        """ROC points whose direction follows the class medians; see :func:`directed_roc`."""
+        return directed_roc(self.fits.scored)
+
     def metrics_long(self) -> DataFrame:
         """Accuracy and AUC as (symbol, Metric, Value) rows."""
         return self.metrics().select("symbol", F.expr("stack(2, 'Accuracy', accuracy, 'AUC', auc) AS (Metric, Value)"))
 
     def write(self, base: str) -> None:
-        self.roc().write.mode("overwrite").parquet(f"{base}/roc")
+        self.directed_roc().write.mode("overwrite").parquet(f"{base}/roc")
         self.gains().write.mode("overwrite").parquet(f"{base}/gains")
         self.confusion().write.mode("overwrite").parquet(f"{base}/confusion")
         self.metrics_long().write.mode("overwrite").parquet(f"{base}/metrics")
@@ -301,6 +316,36 @@ def direction_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DirectionStudy(spark, tables_dir).metrics()
 
 
+def directed_roc(scored: DataFrame) -> DataFrame:
+    """ROC points per symbol of ``prob`` for ``label``; symbols need rows of both labels.
+
+    If the median probability of label 1 is below that of label 0, low probabilities call
+    a row up (``higher_is_up`` false) and thresholds rise from -infinity.
+    """
+    counts = score_counts(scored, ["symbol"], "label", "prob")
+    medians = counts.groupBy("symbol").agg(
+        F.percentile("score", 0.5, F.col("pos")).alias("_up"), F.percentile("score", 0.5, F.col("neg")).alias("_down"))
+    ways = medians.select("symbol", (F.col("_up") >= F.col("_down")).alias("higher_is_up"))
+
+    def turned(x: str) -> Column:
+        return F.when(F.col("higher_is_up"), F.col(x)).otherwise(-F.col(x))
+
+    points = roc_points(scored.join(ways, "symbol").withColumn("_score", turned("prob")), ["symbol"], "label", "_score")
+    return points.join(ways, "symbol").select(
+        "symbol", "point", turned("threshold").alias("threshold"), "fpr", "tpr", "higher_is_up")
+
+
+def direction_roc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, the ROC points of the 4-hour direction model on its test rows."""
+    return DirectionStudy(spark, tables_dir).directed_roc()
+
+
+def direction_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and feature that its direction model splits on: shares of gain, cover
+    and splits."""
+    return DirectionStudy(spark, tables_dir).gains()
+
+
 def importance_summary(gains: DataFrame, k: int = 5) -> DataFrame:
     """Each symbol's top ``k`` features by gain (ties kept) with the
     feature's mean gain over the symbols whose model uses it."""
@@ -329,45 +374,56 @@ def pooled_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- minute study
 
-def minute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute-panel rows with a usable return, numbered per symbol in (minute, scrape)
-    order, with the stand-in vector of the text and of the row ``MINUTE_LAG`` earlier."""
-    arts = timed_articles(spark, tables_dir).select(
-        "scrape_id", floor_minute("ts").alias("minute_ts"), length_share_vector("text", VEC_WIDTH).alias("vec"))
-    bars = market.minute_bars(spark, tables_dir).where(F.col("ret").isNotNull()).select("symbol", "minute_ts", "ret")
-    frame = arts.join(bars, "minute_ts")
+def match_minutes(articles: DataFrame, bars: DataFrame) -> DataFrame:
+    """Articles (``scrape_id, ts, text``) with each symbol's return of their minute, numbered
+    per symbol in (minute, scrape) order, with the stand-in vector of the text (zeros
+    without one) and that of the row ``MINUTE_LAG`` earlier."""
+    vec = F.coalesce(length_share_vector("text", VEC_WIDTH), F.array_repeat(F.lit(0.0), VEC_WIDTH))
+    arts = articles.select("scrape_id", floor_minute("ts").alias("minute_ts"), vec.alias("vec"))
+    moves = bars.where(F.col("ret").isNotNull()).select("symbol", "minute_ts", "ret")
+    frame = arts.join(moves, "minute_ts")
     numbered = number_rows(frame, [F.col("symbol"), F.col("minute_ts"), F.col("scrape_id")], "row_id")
     return with_lag(numbered, "row_id", "vec", MINUTE_LAG, "vec_lag5", zeros=False, by=["symbol"])
 
 
-def minute_lasso_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute-panel rows with a usable return and their text vectors."""
+    return match_minutes(timed_articles(spark, tables_dir), market.minute_bars(spark, tables_dir))
+
+
+class MinuteLassoStudy(LassoStudy):
     """The minute study's LASSO: minute return on current and lagged text vectors."""
-    from marketlens.plans.studies import LassoStudy as _LS  # same summary logic over other rows
-
-    rows = minute_rows(spark, tables_dir).withColumn(
-        "vec_lag5", F.coalesce("vec_lag5", F.array_repeat(F.lit(0.0), VEC_WIDTH)))
-    rows = rows.select("symbol", "scrape_id", "ret", F.concat("vec", "vec_lag5").alias("x"),
-                       fold_of("symbol", "scrape_id").alias("fold"))
-    fits = cut_lineage(solve_lasso(moment_sums(rows, ["symbol", "fold"], F.col("x"), F.col("ret"))))
-    study = _LS.__new__(_LS)
-    study.fits = fits
-    coefs = study.coefficients()
-    top = coefs.groupBy("symbol").agg(
-        F.max_by(F.struct("feature", "coefficient"), F.struct(F.abs("coefficient"), -F.col("position"))).alias("_t"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "feature"))), lambda s: s["feature"]),
-                     ", ").alias("nonzero_features"))
-    best = fits.select("symbol", F.element_at("coefs", F.col("best") + 1).alias("c"))
-    pred = rows.join(best, "symbol").select(
-        "symbol", F.abs(F.col("ret") - (F.element_at("c", 1) + F.aggregate(
-            F.zip_with("x", F.slice("c", 2, len(LASSO_FEATURES)), lambda a, b: a * b), F.lit(0.0),
-            lambda s, v: s + v))).alias("_ae"))
-    mae = pred.groupBy("symbol").agg(F.avg("_ae").alias("mae"))
-    out = fits.join(top, "symbol", "left").join(mae, "symbol", "left")
-    return out.select(
-        "symbol", F.element_at("lambdas", F.col("best") + 1).alias("lambda_min"),
-        F.col("_t.feature").alias("top_feature"), F.col("_t.coefficient").alias("top_coefficient"),
-        F.coalesce("nonzero_features", F.lit("")).alias("nonzero_features"),
-        "total_rows", "mse", F.sqrt("mse").alias("rmse"), "mae", "r2")
+
+    row_key = ("scrape_id",)
+
+    def __init__(self, matched: DataFrame):
+        """``matched`` are the rows of :func:`match_minutes`."""
+        lagged = F.coalesce("vec_lag5", F.array_repeat(F.lit(0.0), VEC_WIDTH))
+        self.matched = matched.select("symbol", "scrape_id", "ret", F.concat("vec", lagged).alias("x"),
+                                      fold_of("symbol", "scrape_id").alias("fold"))
+
+    def targets(self) -> DataFrame:
+        return self.matched
+
+    @cached_property
+    def fits(self) -> DataFrame:
+        return cut_lineage(solve_lasso(moment_sums(self.matched, ["symbol", "fold"], F.col("x"), F.col("ret"))))
+
+
+def minute_lasso_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute symbol, the summary of its cross-validated LASSO."""
+    return MinuteLassoStudy(minute_rows(spark, tables_dir)).summary()
+
+
+def lasso_path_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute symbol, its LASSO coefficients at every penalty of the grid.
+
+    Bars come from ``price_bars`` and ``minute_bars`` together; articles without text take
+    part with zero vectors.
+    """
+    scrapes = clean_articles(distinct_scrapes(read_table(spark, tables_dir, "scraped_articles")))
+    bars = market.minute_bars(spark, tables_dir, ("price_bars", "minute_bars"))
+    return MinuteLassoStudy(match_minutes(scrapes.where(F.col("ts").isNotNull()), bars)).path()
 
 
 class MinuteDirectionStudy(DirectionStudy):

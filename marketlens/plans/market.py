@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -371,9 +372,11 @@ def write_sector_panel(panel: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- minute panel
 
-def minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current one-minute bars with their return, keyed by ``symbol, minute_ts``."""
-    bars = latest_bars(_bars(spark, tables_dir).where(F.col("bar_interval") == "1min"), ("symbol", "ts"))
+def minute_bars(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = ("price_bars",)) -> DataFrame:
+    """Current one-minute bars of all ``tables`` together with their return, keyed by
+    ``symbol, minute_ts``."""
+    bars = reduce(DataFrame.unionByName, [read_table(spark, tables_dir, name) for name in tables])
+    bars = latest_bars(bars.where(F.col("bar_interval") == "1min"), ("symbol", "ts"))
     return bars.select("symbol", F.col("ts").alias("minute_ts"), "open", "close", bar_return("open", "close").alias("ret"))
 
 

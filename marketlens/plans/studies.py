@@ -111,14 +111,21 @@ def solve_lasso(fold_moments: DataFrame) -> DataFrame:
     return fold_moments.groupBy("symbol").applyInPandas(_solve_symbol, _FIT_SCHEMA)
 
 
-def block_fold_moments(rows: DataFrame, block_prices: DataFrame) -> DataFrame:
+def block_fold_moments(rows: DataFrame, block_prices: DataFrame, daily: bool = False) -> DataFrame:
     """Moments per (symbol, fold) for targets constant within a block: grid rows are
-    reduced per (block, fold) once, then lifted to each symbol with its block return."""
+    reduced per (block, fold) once, then lifted to each symbol with its block return.
+    With ``daily`` they are kept apart per ``date`` too."""
     z = F.concat(F.array(F.lit(1.0)), F.col("x"))
     per_block = cross_moments(rows, ["block_start", "fold"], z).withColumnRenamed("m", "bm")
     targets = block_prices.where(F.col("ret").isNotNull()).select("symbol", "block_start", "ret")
-    lifted = per_block.join(targets, "block_start")
-    return lift_block_moments(lifted, ["symbol", "fold"], "bm", "ret")
+    lifted = per_block.join(targets, "block_start").withColumn("date", F.to_date("block_start"))
+    return lift_block_moments(lifted, ["symbol", "date", "fold"] if daily else ["symbol", "fold"], "bm", "ret")
+
+
+def linear_prediction(coef: str, x: str) -> Column:
+    """Intercept plus the products of ``x`` with the other elements of ``coef``."""
+    return F.element_at(coef, 1) + F.aggregate(
+        F.zip_with(x, F.slice(coef, 2, F.size(x)), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
 
 
 class LassoStudy:
@@ -140,13 +147,17 @@ class LassoStudy:
         and predictions never repeat the solve."""
         return cut_lineage(solve_lasso(block_fold_moments(self.rows, self.parts.block_prices)))
 
+    row_key = ("block_start", "article_number")
+
+    def targets(self) -> DataFrame:
+        """Every row of the fits: ``symbol``, its key, ``ret`` and the features ``x``."""
+        prices = self.parts.block_prices.where(F.col("ret").isNotNull()).select("symbol", "block_start", "ret")
+        return self.rows.join(prices, "block_start").select("symbol", *self.row_key, "ret", "x")
+
     def predictions(self) -> DataFrame:
         coef = self.fits.select("symbol", F.element_at("coefs", F.col("best") + 1).alias("c"))
-        rows = self.rows.join(self.parts.block_prices.where(F.col("ret").isNotNull()), "block_start")
-        rows = rows.join(coef, "symbol")
-        pred = F.element_at("c", 1) + F.aggregate(
-            F.zip_with("x", F.slice("c", 2, len(LASSO_FEATURES)), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-        return rows.select("symbol", "block_start", "article_number", F.col("ret").alias("actual"), pred.alias("predicted"))
+        return self.targets().join(coef, "symbol").select(
+            "symbol", *self.row_key, F.col("ret").alias("actual"), linear_prediction("c", "x").alias("predicted"))
 
     def coefficients(self) -> DataFrame:
         best = self.fits.select("symbol", F.slice(F.element_at("coefs", F.col("best") + 1), 2, len(LASSO_FEATURES)).alias("c"))
