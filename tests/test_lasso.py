@@ -122,3 +122,13 @@ def test_cv_curve_laws(study):
         ratios = np.log(c["lambda"].to_numpy())
         assert np.allclose(np.diff(ratios), np.diff(ratios)[0])
         assert np.isclose(c.loc[c.cv_mean.idxmin(), "lambda"], summary.loc[sym, "lambda_min"])
+
+
+def test_features_tied_at_the_start_enter_together():
+    # two orthogonal features with the same correlation to y, and a copy of the first
+    a, b = np.array([1.0, 1, -1, -1] * 3), np.array([1.0, -1, 1, -1] * 3)
+    s = L.Standardised(moments_of(np.column_stack([a, b, a]), a + b))
+    lambdas = L.lambda_grid(s.lambda_max(), s.n, s.c.size)
+    for lam, coef in zip(lambdas, L.homotopy_path(s, lambdas)):
+        primal, gap = L.duality_gap(s, float(lam), coef)
+        assert gap <= 1e-9 * primal
