@@ -100,14 +100,15 @@ def _links(keys: np.ndarray, at: np.ndarray, max_bits: int) -> Iterator[np.ndarr
             yield from _links(keys, outer, max_bits)
             return
     for low in range(0, len(at), _LEAF):
-        mine = keys[at[low : low + _LEAF]]
+        mine = at[low : low + _LEAF]
         for other in range(low, len(at), _LEAF):
-            near = np.bitwise_count(mine[:, None] ^ keys[at[other : other + _LEAF]][None, :]) <= max_bits
-            left, right = np.nonzero(near)
-            left, right = left + low, right + other
-            root = connect(len(at), left, right) if len(left) > len(mine) else np.arange(len(at))
-            moved = np.flatnonzero(root != np.arange(len(at)))
-            yield np.stack([at[moved], at[root[moved]]])
+            theirs = at[other : other + _LEAF]
+            left, right = np.nonzero(np.bitwise_count(keys[mine][:, None] ^ keys[theirs][None, :]) <= max_bits)
+            if len(left) > (len(mine) if other == low else 0):  # a block meets itself in its own keys
+                both = np.concatenate([mine, theirs])
+                root = connect(len(both), left, right + len(mine))
+                moved = np.flatnonzero(root != np.arange(len(both)))
+                yield np.stack([both[moved], both[root[moved]]])
 
 
 def link_fingerprints(keys: DataFrame, max_bits: int = 2, shard_size: int = 20_000, sample_size: int = 65_536) -> DataFrame:

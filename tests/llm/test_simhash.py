@@ -49,6 +49,16 @@ def test_tree_finds_every_link(spark):
     assert [root.get(k, k) for k in signed] == plain_groups(keys, signed, 2)
 
 
+def test_dense_groups_that_no_point_splits_keep_their_links(spark):
+    rng = random.Random(3)
+    centre = rng.getrandbits(64)
+    keys = sorted({centre ^ sum(1 << b for b in rng.sample(range(64), 4)) for _ in range(4000)})
+    signed = [int(np.uint64(k).view(np.int64)) for k in keys]
+    linked = components(link_fingerprints(spark.createDataFrame([(k,) for k in signed], "key long"))).collect()
+    root = {r.node: r.root for r in linked}
+    assert [root.get(k, k) for k in signed] == plain_groups(keys, signed, 2)
+
+
 def test_long_chains_are_one_component(spark):
     nodes = list(range(200))
     random.Random(4).shuffle(nodes)
