@@ -1,10 +1,11 @@
 """Drop lines whose template recurs across documents.
 
 Lines are parsed like logs, through a tree of fixed depth: first by their number of
-tokens, then by their leading tokens, where tokens with digits count as variable. Within
-such a leaf a token that few lines have at its place is a variable field too. What is
-left is the line's template. Counts are summed before they are shuffled, so a line that a
-third of all documents share costs one row per task.
+tokens, then by their leading tokens. Tokens with digits are variable fields. So is a
+word that far fewer lines of the leaf have at its place than the rest of its line: being
+a ratio, this holds for a corpus of any size. What is left is the line's template. Counts
+are summed before they are shuffled, so a line that a third of all documents share costs
+one row per task.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ class Lines(NamedTuple):
 
 
 def parse_lines(column: pa.Array, depth: int) -> tuple[Lines, np.ndarray]:
-    """The lines of a batch of texts, and the hashes of their tokens."""
+    """The lines of a batch of texts, and the hashes of their tokens: zero for tokens with
+    digits, unless the whole line has no others."""
     data, offsets = text_bytes(column)
     words = find_words(data, offsets, letters(SPACES))
     if not len(words.row):
@@ -47,12 +49,14 @@ def parse_lines(column: pa.Array, depth: int) -> tuple[Lines, np.ndarray]:
     first = np.flatnonzero(opens)
     size = np.diff(np.append(first, len(opens)))
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-    fixed = np.where(digits[words.end] > digits[words.start], np.uint64(0), words.key)
+    variable = digits[words.end] > digits[words.start]
+    fixed = np.where(variable, np.uint64(0), words.key)
     leaf = size.astype(np.uint64)
     for k in range(depth):
         leaf = mix(leaf + np.where(k < size, fixed[np.minimum(first + k, len(fixed) - 1)], np.uint64(0)))
-    key = leaf ^ span_keys(words.key, first, first + size)
-    return Lines(words.row[first], number[first], first, size, leaf, key), words.key
+    tokens = np.where(np.repeat(np.logical_and.reduceat(variable, first), size), words.key, fixed)
+    key = leaf ^ span_keys(tokens, first, first + size)
+    return Lines(words.row[first], number[first], first, size, leaf, key), tokens
 
 
 def _recurring_leaves(docs: DataFrame, min_docs: int, depth: int) -> np.ndarray:
@@ -91,8 +95,9 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, constant
             size = lines.size[one]
             ends = np.cumsum(size)
             place = np.arange(size.sum()) - np.repeat(ends - size, size)
-            placed = mix(tokens[np.repeat(lines.first[one], size) + place] + place.astype(np.uint64)) ^ np.repeat(lines.leaf[one], size)
-            bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
+            own = tokens[np.repeat(lines.first[one], size) + place]
+            placed = (mix(own + place.astype(np.uint64)) ^ np.repeat(lines.leaf[one], size))[own != 0]
+            bounds = pa.array(np.concatenate([[0], np.cumsum(own != 0)])[np.append(0, ends)], pa.int32())
             yield pa.record_batch({"key": key.view(np.int64), "copies": copies,
                                    "tokens": pa.ListArray.from_arrays(bounds, pa.array(placed.view(np.int64)))})
 
@@ -107,10 +112,13 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, constant
     distinct = docs.select("text").mapInArrow(contents, "key long, copies long, tokens array<bigint>")
     distinct = distinct.groupBy("key").agg(F.sum("copies").alias("copies"), F.first("tokens").alias("tokens"))
     tokens = distinct.select("key", "copies", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_docs).select("token")
-    constants = tokens.join(common, "token").groupBy("key", "size").agg(
-        F.count("*").alias("n"), F.sum(F.col("token").cast("decimal(38,0)")).alias("template"))
-    constants = constants.where(F.col("n") >= constant * F.col("size")).select("key", "template")
+    common = tokens.groupBy("token").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_docs)
+    # The share ``constant`` of a line's tokens is at least as frequent as its ``usual`` one.
+    found = tokens.join(common, "token").groupBy("key", "size").agg(F.collect_list(F.struct("n", "token")).alias("found"))
+    found = found.where(F.size("found") >= constant * F.col("size")).withColumn("found", F.sort_array("found", asc=False))
+    usual = F.col("found")[F.ceil(constant * F.col("size")).cast("int") - 1]["n"]
+    constants = found.withColumn("usual", usual).select(
+        "key", F.xxhash64(F.filter("found", lambda t: 2 * t.n >= F.col("usual"))["token"]).alias("template"))
     lines = docs.mapInArrow(places, "row long, id long, line int, leaf long, key long")
     parsed = cut_lineage(lines.join(constants, "key").drop("key"))
     holders = parsed.groupBy("leaf", "template", "row").agg(F.min("id").alias("id"))
@@ -124,8 +132,10 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, con
     """Remove lines whose template occurs in ``min_docs`` or more different documents.
 
     The document with the smallest id keeps its lines, so nothing vanishes from the
-    corpus. A line has a template if at least the share ``constant`` of its tokens recurs
-    at the same place in lines of its leaf; others always stay. Returns all rows and
+    corpus. A line has a template if at least the share ``constant`` of its tokens without
+    digits recurs at the same place in lines of its leaf; others always stay. Of these
+    tokens, those less than half as frequent as that share are variable. Lines in which
+    every token has digits are compared by their tokens. Returns all rows and
     columns with the new text and ``lines_dropped``. Blank lines stay. Null texts stay
     null. Equal rows count as one document, and rows without an id come last. An empty
     table gives an empty result.

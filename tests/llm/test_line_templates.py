@@ -18,6 +18,20 @@ def test_templates(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_fields_whose_values_recur_stay_variable(spark):
+    months = ["January", "March", "April", "May", "June", "July", "August", "October"]
+    posted = "Posted on {} {} by user {} in the local news section today"
+    weekdays = ["Monday", "Tuesday", "Wednesday", "Thursday"]
+    rare = "Posted on {} {} by {} staff at our small harbour office downtown"
+    lines = [posted.format(i % 28, months[i % 8], i % 97) for i in range(2000)]
+    lines += [rare.format(i, weekdays[i % 4], i % 3) for i in range(8)]
+    docs = spark.createDataFrame([(i, f"{line}\n{i} {i + 1}") for i, line in enumerate(lines)], "doc_id long, text string")
+    for rows in (docs, docs.where("doc_id < 20 or doc_id >= 2000")):
+        kept = {r.doc_id: r.text for r in drop_recurring_lines(rows).collect()}
+        assert {i for i, text in kept.items() if "Posted" in text} == {0, 2000}
+        assert all(text.endswith(f"{i} {i + 1}") for i, text in kept.items())
+
+
 def test_sample_tables_lose_only_recurring_lines(spark, sf_dir):
     before = {r.doc_id: r.text.split("\n") for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     rows = documents_without_recurring_lines(spark, sf_dir).collect()
