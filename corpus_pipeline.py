@@ -31,18 +31,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Documents with a hash of id and text, since ids can be missing or repeated."""
+    return docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; one row of it if
-    the id is repeated. Documents without an id stay if their whole group has none."""
-    groups = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("kept_id"))).select(COLUMNS).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each near-duplicate group. Documents without
+    an id come last; different texts that share an id are documents of their own."""
+    docs = _with_row_key(docs)
+    groups = near_duplicates(docs, id_col="row_key").select("row_key", "component_id").distinct()
+    members = docs.select("row_key", "doc_id").distinct().join(groups, "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return docs.join(kept, "row_key").dropDuplicates(["row_key"]).select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti").select(COLUMNS)
+    docs = _with_row_key(docs)
+    found = find_contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="row_key")
+    return docs.join(found.where("n_hit > 0").select("row_key").distinct(), "row_key", "left_anti").select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
