@@ -5,7 +5,7 @@ can be read without what precedes it. :func:`normalise` inflates each whole-file
 once, compresses every record by itself and writes an index of their offsets beside the
 archive. :func:`read_records` uses the index to read records in parallel.
 
-Files are written through ``pyarrow.fs``, which knows local, HDFS and object-store URIs.
+Files are read and written through ``pyarrow.fs``, which knows local, HDFS and object-store URIs.
 A file appears under its final name only when it is complete, so a repeated task leaves
 the same result.
 """
@@ -13,9 +13,12 @@ the same result.
 from __future__ import annotations
 
 import gzip
+import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -59,41 +62,51 @@ def records(stream: Iterator[bytes]) -> Iterator[bytes]:
         raise ValueError("the archive ends inside a record")
 
 
-def inflate(content: bytes) -> Iterator[bytes]:
+def inflate(content: bytes | pa.NativeFile) -> Iterator[bytes]:
     """The content of a gzip file of one or more members, a piece at a time."""
-    data = memoryview(content)
-    while len(data):
+    file = content if isinstance(content, pa.NativeFile) else pa.BufferReader(content)
+    piece = file.read(_READ)
+    while piece:
         stream = zlib.decompressobj(31)
-        rest = data
         while not stream.eof:
-            if not len(rest) and not stream.unconsumed_tail:
+            if not piece:
                 raise EOFError("the gzip stream is cut off")
-            piece = stream.unconsumed_tail or rest[:_READ]
-            if not stream.unconsumed_tail:
-                rest = rest[_READ:]
             yield stream.decompress(piece, 8 * _READ)
-        data = data[len(data) - len(rest) - len(stream.unused_data) :]
+            piece = stream.unconsumed_tail or stream.unused_data or file.read(_READ)
+
+
+def _open_archive(path: str) -> pa.NativeFile:
+    """Open a file by the path that Spark lists, in which nothing is escaped."""
+    local = path.startswith("file:")
+    store, name = file_system("/" + path[5:].lstrip("/") if local else quote(path, safe=":/@[]"))
+    return store.open_input_stream(name, compression=None)
+
+
+def _output_name(path: str) -> str:
+    """The file name without its ending, and a hash that tells equal names of folders apart."""
+    name = re.sub(r"(\.warc)?\.gz$", "", path.rpartition("/")[2])
+    return f"{re.sub(r'[^A-Za-z0-9._-]', '_', name)}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
 
 def normalise(spark: SparkSession, archives: str, output: str, pattern: str = "*.gz") -> DataFrame:
     """Rewrite every archive in a folder with one gzip member per record.
 
-    Each archive becomes ``<name>.warc.gz`` with a sidecar ``<name>.cdx`` of ``offset
-    length record-id`` lines in the folder ``output``. Returns the index: ``archive,
-    offset, length`` per record. One archive is held in memory at a time, compressed; its
-    records are rewritten as they are inflated. An empty archive gives no records.
+    Each archive becomes ``<name>-<hash of its path>.warc.gz`` with a sidecar ``.cdx`` of
+    ``offset length record-id`` lines in the folder ``output``. Returns the index:
+    ``archive, offset, length`` per record. Archives of any size are read as streams, and
+    their records are rewritten as they are inflated. An empty archive gives no records.
     """
     target = output.rstrip("/")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                name = path.rpartition("/")[2].split(".")[0]
+            for path in batch.column("path").to_pylist():
+                name = _output_name(path)
                 store, folder = file_system(target)
                 attempt = f"{folder}/.{name}-{uuid.uuid4().hex}"
                 found, at = [], 0
-                with store.open_output_stream(attempt, compression=None) as out:
-                    for record in records(inflate(content.as_buffer())):
+                with _open_archive(path) as source, store.open_output_stream(attempt, compression=None) as out:
+                    for record in records(inflate(source)):
                         member = gzip.compress(record, 6, mtime=0)
                         out.write(member)
                         found.append((at, len(member), headers(record).get("warc-record-id", "")))
@@ -109,7 +122,7 @@ def normalise(spark: SparkSession, archives: str, output: str, pattern: str = "*
     store, folder = file_system(target)
     store.create_dir(folder, recursive=True)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(archives)
-    return files.select("path", "content").mapInArrow(rewrite, INDEX)
+    return files.select("path").mapInArrow(rewrite, INDEX)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

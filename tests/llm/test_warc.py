@@ -31,6 +31,17 @@ def test_round_trip(spark, tmp_path):
                    5: (*describe(""), "response", None), None: (*describe("x" * 99), "response", None)}
 
 
+def test_archives_of_similar_names_stay_apart(spark, tmp_path):
+    paths = ["a/www.example.org-00000.warc.gz", "a/www.example.org-00001.warc.gz", "b/www.example.org-00000.warc.gz", "b/50% off.gz"]
+    for i, path in enumerate(paths):
+        file = tmp_path / "in" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 1\r\n\r\n%d\r\n\r\n" % i))
+    out = str(tmp_path / "out")
+    assert normalise(spark, str(tmp_path / "in" / "*"), out).count() == 4
+    assert sorted(bytes(r.payload) for r in read_records(read_index(spark, out)).collect()) == [b"0", b"1", b"2", b"3"]
+
+
 def test_cut_archives_are_errors():
     whole = gzip.compress(b"WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n")
     assert len(list(records(inflate(whole)))) == 1
