@@ -3,8 +3,8 @@
 Raising the token shares of the sources to a power between 1 (as they are) and 0 (all
 alike) flattens the mix. The power is found by bisection, as flat as a target entropy
 asks for and no flatter than a limit on repetition allows. Each source then delivers its
-tokens in passes. A pass is a permutation of blocks of documents, and the last one stops
-where the budget ends.
+tokens in passes. Each pass is a permutation of its documents, and the last one stops
+where the budget ends; blocks of documents serve to find that place.
 """
 
 from __future__ import annotations
