@@ -83,6 +83,14 @@ def chunks(offsets: np.ndarray, size: int = _CHUNK_BYTES) -> Iterator[tuple[int,
         row = stop
 
 
+def pieces(batch: pa.RecordBatch, text_col: str = "text", size: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes of text each, so that what a task holds
+    for its texts does not grow with their number or length; a longer text stands alone."""
+    _, offsets = text_bytes(batch.column(text_col))
+    for first, stop in chunks(offsets, size):
+        yield batch.slice(first, stop - first)
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Words:
     """Maximal runs of bytes that ``letters`` (one symbol per byte value, zero between
     words) marks as parts of words. Runs end where their row ends."""

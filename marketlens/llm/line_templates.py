@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import SPACES, find_words, letters, mix, span_keys, text_bytes
+from marketlens.llm.arrays import SPACES, find_words, letters, mix, pieces, span_keys, text_bytes
 from marketlens.session import cut_lineage
 
 #: Size of the bitmap of recurring leaves, in bits.
@@ -59,12 +59,16 @@ def parse_lines(column: pa.Array, depth: int) -> tuple[Lines, np.ndarray]:
     return Lines(words.row[first], number[first], first, size, leaf, key), tokens
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (piece for batch in batches for piece in pieces(batch))
+
+
 def _recurring_leaves(docs: DataFrame, min_docs: int, depth: int) -> np.ndarray:
     """A bitmap of fixed size that has the bit of every leaf met in ``min_docs`` documents.
     Others can share a bit; their lines are parsed further in vain."""
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             lines, _ = parse_lines(batch.column("text"), depth)
             rows = batch.column("row").to_numpy()[lines.row]
             yield pa.record_batch({"row": rows, "leaf": lines.leaf.view(np.int64)})
@@ -89,7 +93,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, constant
         return Lines(*(values[chosen] for values in lines)), tokens
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             lines, tokens = candidates(batch.column("text"))
             key, one, copies = np.unique(lines.key, return_index=True, return_counts=True)
             size = lines.size[one]
@@ -102,7 +106,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, constant
                                    "tokens": pa.ListArray.from_arrays(bounds, pa.array(placed.view(np.int64)))})
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             lines, _ = candidates(batch.column("text"))
             row, id_ = (batch.column(c).to_numpy()[lines.row] for c in ("row", "id"))
             yield pa.record_batch({"row": row, "id": id_, "line": lines.number.astype(np.int32),

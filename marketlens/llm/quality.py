@@ -8,7 +8,7 @@ scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import SPACES, find_words, letters, text_bytes
+from marketlens.llm.arrays import SPACES, find_words, letters, pieces, text_bytes
 
 FEATURES = 1 << 20
 RUNS = 8
@@ -30,10 +30,10 @@ class Model(NamedTuple):
     slope: float
     shift: float
 
-    def margins(self, texts: list[np.ndarray]) -> np.ndarray:
+    def margins(self, texts: Iterable[np.ndarray]) -> np.ndarray:
         return np.array([self.weights[t].sum() / np.sqrt(max(1, len(t))) for t in texts]) + self.bias
 
-    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
+    def scores(self, texts: Iterable[np.ndarray]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -500, 500)))
 
 
@@ -130,7 +130,9 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", name: str = "sc
 
     @F.pandas_udf("double")
     def of(texts):
-        return texts.__class__(broadcast.value.scores(list(ngrams(pa.array(texts, pa.string())))))
+        column = pa.record_batch({"text": pa.array(texts, pa.string())})
+        grams = (text for piece in pieces(column) for text in ngrams(piece.column("text")))
+        return texts.__class__(broadcast.value.scores(grams))
 
     return docs.withColumn(name, of(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
 
