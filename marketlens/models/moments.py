@@ -101,7 +101,7 @@ class Moments:
     """Unpacked moments of ``[1, x, y]`` (numpy side of a per-symbol solve)."""
 
     def __init__(self, flat: np.ndarray):
-        k = int(round(np.sqrt(len(flat))))
+        k = int(round(np.sqrt(np.size(flat))))
         m = np.asarray(flat, dtype=float).reshape(k, k)
         self.n = m[0, 0]
         self.sx = m[0, 1:-1]

@@ -27,7 +27,8 @@ ARTICLE_COLUMNS = ["ts", "publish_date", "publish_time", "title", "text", "sourc
 
 def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None = None,
                     columns: list[str] | None = None,
-                    from_text: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+                    from_text: dict[str, Callable[[Column], Column]] | None = None,
+                    carried: list[str] | None = None) -> DataFrame:
     """One row per exact article text, numbered by time then text.
 
     Copies are ordered by ``scraped_at`` then ``scrape_id``; date, time and title
@@ -38,8 +39,10 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
     ``columns`` keeps only some columns; when neither the text nor anything made from it
     is asked for, copies meet by a SHA-256 digest (column ``digest``) and no text is
     shuffled.  ``from_text`` names short values to take from each text before that.
+    ``carried`` names further columns of ``raw``; an article has their first non-null value.
     """
-    columns = list(columns or ARTICLE_COLUMNS)
+    carried = carried or []
+    columns = [*(columns or ARTICLE_COLUMNS), *carried]
     text = F.coalesce("article_text", "body_partial")
     tags = {name: take(text) for name, take in (from_text or {}).items()}
     if not numbered and not extra and "text" not in columns:
@@ -49,7 +52,7 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
         "scrape_id", "scraped_at", "publish_date", "publish_time",
         F.col("article_title").alias("title"), "source_title",
         nan_to_null("sentiment").alias("sentiment"),
-        text.alias("text"), *[value.alias(name) for name, value in tags.items()],
+        text.alias("text"), *[value.alias(name) for name, value in tags.items()], *carried,
     ).where(F.col("text").isNotNull()))
     order = F.struct("scraped_at", "scrape_id")
     grouped = rows.groupBy("text").agg(
@@ -59,6 +62,7 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
         F.avg("sentiment").alias("sentiment"),
         F.array_join(F.array_sort(F.collect_set("source_title")), "; ").alias("sources"),
         *[F.any_value(name).alias(name) for name in tags],
+        *[first_non_null(name, order).alias(name) for name in carried],
     )
     out = grouped.withColumn("ts", combine_timestamp("publish_date", "publish_time"))
     for name, expr in (extra or {}).items():

@@ -9,6 +9,7 @@ return; only the per-symbol solve runs in Python, on p x p moments.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -21,7 +22,7 @@ from marketlens.functions.finance import sentiment_category
 from marketlens.functions.snowball import SNOWBALL_ENGLISH_STOPWORDS
 from marketlens.models.lasso import cross_validated_path
 from marketlens.models.moments import Moments, cross_moments, lift_block_moments, moment_sums
-from marketlens.operators.numbering import number_rows
+from marketlens.operators.lags import with_earlier
 from marketlens.plans.panel import PanelParts
 from marketlens.session import cut_lineage
 
@@ -37,14 +38,13 @@ TOP_ROWS = 5
 # ---------------------------------------------------------------- vectors and lags
 
 def with_lag(df: DataFrame, pos: str, col: str, lag: int, name: str, zeros: bool,
-             by: list[str] | None = None) -> DataFrame:
-    """Add ``name`` = ``col`` of the row ``lag`` positions earlier (an equi-join on
-    position, so no window has to hold a whole series)."""
-    by = by or []
-    prev = df.select(*by, (F.col(pos) + lag).alias(pos), F.col(col).alias(name))
-    out = df.join(prev, by + [pos], "left")
+             by: list[str] | None = None, width: int = VEC_WIDTH) -> DataFrame:
+    """Add ``name`` = vector ``col`` of the row ``lag`` positions earlier; with ``zeros``,
+    rows without one get zeros instead of null."""
+    out = with_earlier(df, pos, col, lag, name, by)
     if zeros:
-        out = out.withColumn(name, F.coalesce(F.col(name), F.array_repeat(F.lit(0.0), VEC_WIDTH)))
+        none = F.array_repeat(F.lit(0.0), width).cast(df.schema[col].dataType)
+        out = out.withColumn(name, F.coalesce(F.col(name), none))
     return out
 
 
@@ -74,7 +74,7 @@ def lasso_grid_rows(parts: PanelParts) -> DataFrame:
 
 # ---------------------------------------------------------------- LASSO
 
-_FIT_SCHEMA = T.StructType([
+FIT_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("lambdas", T.ArrayType(T.DoubleType())),
     T.StructField("coefs", T.ArrayType(T.ArrayType(T.DoubleType()))),
@@ -88,11 +88,11 @@ _FIT_SCHEMA = T.StructType([
 ])
 
 
-def _solve_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-    folds = [Moments(np.asarray(m)) for m in pdf["m"]]
-    fit = cross_validated_path(folds)
+def fit_row(symbol: str, folds: list[np.ndarray], solve: Callable[[list[Moments]], dict] = cross_validated_path) -> pd.DataFrame:
+    """Cross-validate one symbol's path from the moments of its folds."""
+    fit = solve([Moments(np.asarray(m)) for m in folds])
     return pd.DataFrame([{
-        "symbol": pdf["symbol"].iloc[0],
+        "symbol": symbol,
         "lambdas": fit["lambdas"].tolist(),
         "coefs": fit["coefs"].tolist(),
         "cv_mean": fit["cv_mean"].tolist(),
@@ -105,10 +105,14 @@ def _solve_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
     }])
 
 
+def _solve_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
+    return fit_row(pdf["symbol"].iloc[0], list(pdf["m"]))
+
+
 def solve_lasso(fold_moments: DataFrame) -> DataFrame:
     """One fitted path per symbol from its (symbol, fold, m) moments: 5 small rows in,
     one row out, so each Python group holds O(p^2) numbers."""
-    return fold_moments.groupBy("symbol").applyInPandas(_solve_symbol, _FIT_SCHEMA)
+    return fold_moments.groupBy("symbol").applyInPandas(_solve_symbol, FIT_SCHEMA)
 
 
 def block_fold_moments(rows: DataFrame, block_prices: DataFrame, daily: bool = False) -> DataFrame:
@@ -131,6 +135,9 @@ def linear_prediction(coef: str, x: str) -> Column:
 class LassoStudy:
     """The 4-hour LASSO study, shared by its summary, curve, path and trace jobs."""
 
+    #: Names of the features, in the order of the rows' ``x``.
+    features = LASSO_FEATURES
+
     def __init__(self, spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ()):
         """``columns`` are the article columns that the study's grid keeps."""
         self.parts = PanelParts(spark, tables_dir, columns, vectors=True)
@@ -160,8 +167,8 @@ class LassoStudy:
             "symbol", *self.row_key, F.col("ret").alias("actual"), linear_prediction("c", "x").alias("predicted"))
 
     def coefficients(self) -> DataFrame:
-        best = self.fits.select("symbol", F.slice(F.element_at("coefs", F.col("best") + 1), 2, len(LASSO_FEATURES)).alias("c"))
-        names = F.array(*[F.lit(n) for n in LASSO_FEATURES])
+        best = self.fits.select("symbol", F.slice(F.element_at("coefs", F.col("best") + 1), 2, len(self.features)).alias("c"))
+        names = F.array(*[F.lit(n) for n in self.features])
         ex = best.select("symbol", F.posexplode("c").alias("i", "coefficient")).where(F.col("coefficient") != 0)
         return ex.select("symbol", F.element_at(names, F.col("i") + 1).alias("feature"),
                          (F.col("i") + 1).cast("int").alias("position"), "coefficient")
@@ -199,7 +206,7 @@ class LassoStudy:
                          F.col("v.nonzero").cast("long").alias("nonzero"))
 
     def path(self) -> DataFrame:
-        names = F.array(F.lit("(Intercept)"), *[F.lit(n) for n in LASSO_FEATURES])
+        names = F.array(F.lit("(Intercept)"), *[F.lit(n) for n in self.features])
         ex = self.fits.select("symbol", F.posexplode(F.arrays_zip("lambdas", "coefs")).alias("i", "v"))
         ex = ex.select("symbol", (F.col("i") + 1).cast("int").alias("step"), F.col("v.lambdas").alias("lambda"),
                        F.posexplode("v.coefs").alias("j", "coefficient"))

@@ -34,6 +34,11 @@ PRICE_BARS = T.StructType([
     T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
+ARTICLE_VECTORS = T.StructType([
+    T.StructField("scrape_id", T.LongType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
 LISTINGS = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("security_name", T.StringType()),
@@ -71,6 +76,7 @@ SCHEMAS = {
     "scraped_articles": SCRAPED_ARTICLES,
     "price_bars": PRICE_BARS,
     "minute_bars": PRICE_BARS,
+    "article_vectors": ARTICLE_VECTORS,
     "listings": LISTINGS,
     "sectors": SECTORS,
     "news_responses": NEWS_RESPONSES,
