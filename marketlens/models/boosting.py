@@ -1,186 +1,284 @@
-"""Second-order gradient-boosted trees for binary labels (logistic loss).
+"""Gradient-boosted trees for binary labels, fitted per symbol from Spark histograms.
 
-Used per symbol inside ``applyInPandas`` on a bounded number of rows.  Splits are
-exact greedy on pre-sorted features; a missing value goes to the side that gains
-more (the learnt default direction).
+Rows are coded once: each feature's value becomes the number of its quantile bin. A level
+of all symbols' trees is then one Spark job. Tasks sum the gradients of the logistic loss
+per symbol, node, feature and bin, these sums meet by node, and the best split of a node
+follows from them alone. However many rows a symbol has, no task holds more than a few
+blocks of them, and a job depends only on the coded rows and the trees so far, so a lost
+executor costs a retry.
 """
 
 from __future__ import annotations
 
-import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketlens.session import cut_lineage
 
 REG_LAMBDA = 1.0
 MIN_CHILD_WEIGHT = 1.0
+#: Bins of a feature; the last is for missing values.
+BINS = 256
+MISSING = BINS - 1
+QUANTILE_ACCURACY = 100_000
+#: Rows that a task codes or holds in one piece.
+BLOCK_ROWS = 65_536
+BLOCKS_PER_TASK = 4
 
 
 @dataclass
-class Node:
-    feature: int = -1
-    threshold: float = 0.0
-    missing_left: bool = True
-    left: "Node | None" = None
-    right: "Node | None" = None
-    value: float = 0.0
+class Trees:
+    """A symbol's trees, as complete binary trees of one depth. A node without a split
+    sends all rows to the left."""
 
+    depth: int
+    feature: list[np.ndarray] = field(default_factory=list)  # per tree and inner node, -1 without a split
+    cut: list[np.ndarray] = field(default_factory=list)  # highest bin that goes left
+    missing_left: list[np.ndarray] = field(default_factory=list)
+    value: list[np.ndarray] = field(default_factory=list)  # per leaf, learning rate included
+    uses: list[np.ndarray] = field(default_factory=list)  # per tree: feature, gain, cover of every split
 
-@dataclass
-class Booster:
-    trees: list = field(default_factory=list)
-    eta: float = 0.1
-    uses: list = field(default_factory=list)  # per tree: {feature: [gain, cover, splits]}
+    def grow(self) -> None:
+        """Start a tree that has no splits yet."""
+        inner = (1 << self.depth) - 1
+        self.feature.append(np.full(inner, -1))
+        self.cut.append(np.zeros(inner, int))
+        self.missing_left.append(np.ones(inner, bool))
+        self.value.append(np.zeros(inner + 1))
+        self.uses.append(np.zeros((0, 3)))
+
+    def nodes(self, codes: np.ndarray, tree: int, levels: int) -> np.ndarray:
+        """Node of each row, numbered within its level, ``levels`` below the root."""
+        node, rows = np.zeros(codes.shape[1], int), np.arange(codes.shape[1])
+        for level in range(levels):
+            at = (1 << level) - 1 + node
+            feature = self.feature[tree][at]
+            code = codes[feature, rows]
+            right = np.where(code == MISSING, ~self.missing_left[tree][at], code > self.cut[tree][at])
+            node = 2 * node + (right & (feature >= 0))
+        return node
 
-    def margin(self, X: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        out = np.zeros(len(X))
-        for t in self.trees[: n_trees if n_trees is not None else len(self.trees)]:
-            out += self.eta * _predict(t, X)
-        return out
+    def probabilities(self, codes: np.ndarray, n_trees: int) -> np.ndarray:
+        margin = np.zeros(codes.shape[1])
+        for tree in range(n_trees):
+            margin += self.value[tree][self.nodes(codes, tree, self.depth)]
+        return 1 / (1 + np.exp(-margin))
 
-    def proba(self, X: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        return 1.0 / (1.0 + np.exp(-self.margin(X, n_trees)))
+    def split(self, level: int, node: int, found: Split, eta: float) -> None:
+        """Apply the best split of a node, or make the node a leaf if there is none."""
+        at, below = (1 << level) - 1 + node, self.depth - level
+        if found.feature < 0:
+            self.value[-1][node << below] = eta * found.left
+            return
+        self.feature[-1][at], self.cut[-1][at], self.missing_left[-1][at] = found.feature, found.cut, found.missing_left
+        self.uses[-1] = np.vstack([self.uses[-1], [found.feature, found.gain, found.cover]])
+        if below == 1:
+            self.value[-1][2 * node : 2 * node + 2] = eta * found.left, eta * found.right
 
-    def importances(self, n_trees: int) -> dict:
+    def importances(self, n_trees: int) -> list[dict]:
         """Per feature used, its shares of all gain, of all cover (summed second
         derivatives of the rows it splits) and of all splits."""
-        total: dict[int, np.ndarray] = {}
-        for tree in self.uses[:n_trees]:
-            for f, v in tree.items():
-                total[f] = total.get(f, 0.0) + v
-        whole = sum(total.values())
-        return {f: tuple((v / whole).tolist()) for f, v in total.items()}
-
-    def gain_shares(self, n_trees: int) -> dict:
-        return {f: shares[0] for f, shares in self.importances(n_trees).items()}
-
-
-def _predict(node: Node, X: np.ndarray) -> np.ndarray:
-    out = np.empty(len(X))
-    stack = [(node, np.arange(len(X)))]
-    while stack:
-        nd, idx = stack.pop()
-        if nd.left is None:
-            out[idx] = nd.value
-            continue
-        x = X[idx, nd.feature]
-        miss = np.isnan(x)
-        go_left = np.where(miss, nd.missing_left, x < nd.threshold)
-        stack.append((nd.left, idx[go_left]))
-        stack.append((nd.right, idx[~go_left]))
-    return out
-
-
-def _score(g: float, h: float) -> float:
-    return g * g / (h + REG_LAMBDA)
-
-
-def _best_split(X: np.ndarray, g: np.ndarray, h: np.ndarray, idx: np.ndarray):
-    G, H = g[idx].sum(), h[idx].sum()
-    parent = _score(G, H)
-    best = (0.0, None)
-    for f in range(X.shape[1]):
-        x = X[idx, f]
-        ok = ~np.isnan(x)
-        xs_idx = idx[ok]
-        if len(xs_idx) < 2:
+        uses = pd.DataFrame(np.vstack([np.zeros((0, 3)), *self.uses[:n_trees]]), columns=["feature", "gain", "cover"])
+        sums = uses.assign(frequency=1.0).groupby("feature").sum()
+        return [{"feature": int(f), **row} for f, row in (sums / sums.sum()).to_dict("index").items()]
+
+
+@dataclass
+class Split:
+    """Best split of a node; without one, ``feature`` is -1 and ``left`` the leaf's value."""
+
+    feature: int
+    cut: int
+    missing_left: bool
+    gain: float
+    cover: float
+    left: float
+    right: float
+
+
+def best_split(sums: np.ndarray) -> Split:
+    """Best split from gradient sums by (first or second derivative, feature, bin)."""
+    g, h = sums
+    G, H = g[0].sum(), h[0].sum()
+    best = Split(-1, 0, True, 0.0, H, -G / (H + REG_LAMBDA), 0.0)
+    below_g, below_h = np.cumsum(g[:, :MISSING], axis=1), np.cumsum(h[:, :MISSING], axis=1)
+    occupied = h[:, :MISSING] > 0
+    best_gain = 1e-12
+    for missing_left in (True, False):
+        left_g, left_h = (below + missing_left * s[:, MISSING:] for below, s in ((below_g, g), (below_h, h)))
+        right_g, right_h = G - left_g, H - left_h
+        gain = left_g**2 / (left_h + REG_LAMBDA) + right_g**2 / (right_h + REG_LAMBDA) - G * G / (H + REG_LAMBDA)
+        # a cut must part rows that have a value
+        allowed = occupied & (below_h < below_h[:, -1:] * (1 - 1e-12)) & (left_h >= MIN_CHILD_WEIGHT) & (right_h >= MIN_CHILD_WEIGHT)
+        gain = np.where(allowed, gain, -np.inf)
+        feature, cut = np.unravel_index(np.argmax(gain), gain.shape)
+        if gain[feature, cut] > best_gain + 1e-12:
+            best_gain = gain[feature, cut]
+            left, right = (-a[feature, cut] / (b[feature, cut] + REG_LAMBDA) for a, b in ((left_g, left_h), (right_g, right_h)))
+            best = Split(int(feature), int(cut), missing_left, best_gain / 2, H, left, right)
+    return best
+
+
+def _pack(rows: pd.DataFrame) -> pd.DataFrame:
+    x = np.array([list(v) for v in rows["x"]], float).T
+    return pd.DataFrame([(rows["symbol"].iloc[0], rows["train"].iloc[0], x.tobytes(), rows["label"].to_numpy(np.uint8).tobytes())])
+
+
+def _code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace values by the number of their bin; bins meet halfway between edges."""
+    for batch in batches:
+        coded = []
+        for x, label, edges in zip(batch["x"], batch["label"], batch["edges"]):
+            columns = np.frombuffer(x).reshape(-1, len(label))
+            edges = [np.unique(e if e is not None else []) for e in edges]
+            bins = [np.searchsorted((e[1:] + e[:-1]) / 2, c, "right") for c, e in zip(columns, edges)]
+            coded.append(np.where(np.isnan(columns), MISSING, bins).astype(np.uint8).tobytes())
+        yield pd.DataFrame({"symbol": batch["symbol"], "train": batch["train"], "codes": coded, "label": batch["label"]})
+
+
+def code_rows(rows: DataFrame, n_rows: int, width: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``n_rows`` rows ``symbol, train, place, x, label`` in blocks of coded features.
+
+    Bins are quantiles of the training rows, and exact where a feature has fewer than 255
+    different values. ``place`` numbers the rows of a symbol's training and test part.
+    """
+    inner = [k / (MISSING - 1) for k in range(MISSING)]
+    # nulls and NaN are missing values
+    value = lambda f: F.when(~F.isnan(F.col("x")[f]), F.col("x")[f])
+    edges = rows.where("train").groupBy("symbol").agg(
+        F.array(*[F.percentile_approx(value(f), inner, QUANTILE_ACCURACY) for f in range(width)]).alias("edges"))
+    blocks = rows.withColumn("block", F.expr(f"place div {block_rows}")).groupBy("symbol", "train", "block").applyInPandas(
+        _pack, "symbol string, train boolean, x binary, label binary")
+    coded = blocks.join(edges, "symbol").mapInPandas(_code, "symbol string, train boolean, codes binary, label binary")
+    return cut_lineage(coded.repartition(1 + n_rows // (BLOCKS_PER_TASK * block_rows)))
+
+
+def _each(batch: pd.DataFrame) -> Iterator[tuple[str, bool, np.ndarray, np.ndarray]]:
+    for symbol, train, codes, label in zip(batch["symbol"], batch["train"], batch["codes"], batch["label"]):
+        label = np.frombuffer(label, np.uint8)
+        yield symbol, train, np.frombuffer(codes, np.uint8).reshape(-1, len(label)), label
+
+
+def gradient_sums(blocks: Iterable[pd.DataFrame], models: dict[str, Trees], level: int) -> dict[tuple[str, int], np.ndarray]:
+    """Sums by (first or second derivative, feature, bin) for each symbol and node of one
+    level of the newest trees. At the root, node -1 counts the errors that the trees
+    before make on test rows, and these rows."""
+    found: dict[tuple[str, int], np.ndarray] = {}
+    for symbol, train, codes, label in (block for batch in blocks for block in _each(batch)):
+        if symbol not in models or not (train or level == 0):
             continue
-        order = np.argsort(X[xs_idx, f], kind="mergesort")
-        xv = X[xs_idx, f][order]
-        gc = np.cumsum(g[xs_idx][order])
-        hc = np.cumsum(h[xs_idx][order])
-        gm, hm = G - gc[-1], H - hc[-1]  # missing rows
-        cut = np.flatnonzero(xv[1:] > xv[:-1])  # split after position cut
-        if len(cut) == 0:
+        trees = models[symbol]
+        p = trees.probabilities(codes, len(trees.value) - 1)
+        if not train:
+            found[symbol, -1] = found.get((symbol, -1), 0) + np.array([np.sum((p > 0.5) != label), len(label)], float)
             continue
-        gl, hl = gc[cut], hc[cut]
-        for miss_left in (True, False):
-            GL = gl + (gm if miss_left else 0.0)
-            HL = hl + (hm if miss_left else 0.0)
-            GR, HR = G - GL, H - HL
-            valid = (HL >= MIN_CHILD_WEIGHT) & (HR >= MIN_CHILD_WEIGHT)
-            if not valid.any():
-                continue
-            gain = GL * GL / (HL + REG_LAMBDA) + GR * GR / (HR + REG_LAMBDA) - parent
-            gain = np.where(valid, gain, -np.inf)
-            k = int(np.argmax(gain))
-            if gain[k] > best[0] + 1e-12:
-                thr = 0.5 * (xv[cut[k]] + xv[cut[k] + 1])
-                best = (float(gain[k]), (f, thr, miss_left))
-    return best
+        size = BINS << level
+        place = trees.nodes(codes, -1, level) * BINS + codes
+        sums = np.array([[np.bincount(c, weights, size) for c in place] for weights in (p - label, p * (1 - p))])
+        for node, part in enumerate(np.split(sums, 1 << level, axis=2)):
+            if part[1].any():
+                found[symbol, node] = found.get((symbol, node), 0) + part
+    return found
+
+
+def _level_in_spark(blocks: DataFrame, width: int) -> Callable:
+    """One level of many symbols' trees as a Spark job. A group holds the sums of one node,
+    at most one from each task."""
+
+    def grow(models: dict[str, Trees], level: int) -> list[tuple[str, int, Split]]:
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            found = gradient_sums(batches, models, level)
+            yield pd.DataFrame([(*key, sums.ravel()) for key, sums in found.items()], columns=["symbol", "node", "sums"])
+
+        def decide(parts: pd.DataFrame) -> pd.DataFrame:
+            symbol, node = parts["symbol"].iloc[0], parts["node"].iloc[0]
+            return pd.DataFrame([(symbol, node, *vars(_decide(node, parts["sums"].sum(), width)).values())])
+
+        sums = blocks.mapInPandas(partial, "symbol string, node int, sums array<double>")
+        return [(r[0], r[1], Split(*r[2:])) for r in sums.groupBy("symbol", "node").applyInPandas(decide, _SPLITS).collect()]
+
+    return grow
+
+
+_SPLITS = "symbol string, node int, feature int, cut int, missing_left boolean, gain double, cover double, left double, right double"
+
+
+def _decide(node: int, sums: np.ndarray, width: int) -> Split:
+    """Best split of a node, or for node -1 the share of errors as ``gain``."""
+    if node < 0:
+        return Split(-1, 0, True, float(sums[0] / sums[1]), 0.0, 0.0, 0.0)
+    return best_split(sums.reshape(2, width, BINS))
+
+
+def _level_in_memory(blocks: pd.DataFrame, width: int) -> Callable:
+    return lambda models, level: [(s, node, _decide(node, sums, width))
+                                  for (s, node), sums in gradient_sums([blocks], models, level).items()]
+
+
+def boost(symbols: list[str], grow_level: Callable, rounds: int, depth: int, eta: float,
+          patience: int | None) -> dict[str, tuple[Trees, int]]:
+    """Grow the trees of all symbols together, level by level; ``grow_level`` finds splits."""
+    models = {s: Trees(depth) for s in symbols}
+    best = {s: (np.inf, 0) for s in symbols}
+    growing = dict(models)
+    for done in range(rounds + (patience is not None)):
+        for trees in growing.values():
+            trees.grow()
+        for level in range(depth):
+            splits = grow_level(growing, level)
+            if level == 0 and done and patience is not None:
+                errors = {s: 0.0 for s in growing} | {s: found.gain for s, node, found in splits if node < 0}
+                for s, error in errors.items():
+                    if error < best[s][0]:
+                        best[s] = error, done
+                growing = {s: t for s, t in growing.items() if done - best[s][1] < patience and done < rounds}
+                if not growing:
+                    return {s: (models[s], best[s][1]) for s in symbols}
+            for s, node, found in splits:
+                if s in growing and node >= 0:
+                    growing[s].split(level, node, found, eta)
+    return {s: (models[s], rounds) for s in symbols}
+
+
+def fit(blocks: DataFrame, sizes: dict[str, int], width: int, rounds: int, depth: int, eta: float,
+        patience: int | None = None, block_rows: int = BLOCK_ROWS) -> dict[str, tuple[Trees, int]]:
+    """Boost up to ``rounds`` trees for every symbol; returns each one's trees and best round.
+
+    With ``patience``, a symbol stops once the error on its test rows has not improved for
+    that many rounds. ``sizes`` are the symbols' numbers of rows. Symbols of more than
+    ``block_rows`` rows grow in Spark jobs; for one that fits a block these jobs would have
+    nothing to add up, so one task takes the same steps for it in memory.
+    """
+    how = (rounds, depth, eta, patience)
+    blocks = blocks if patience is not None else blocks.where("train")
+
+    def in_memory(own: pd.DataFrame) -> pd.DataFrame:
+        symbol = own["symbol"].iloc[0]
+        return pd.DataFrame({"symbol": [symbol], "fit": [pickle.dumps(boost([symbol], _level_in_memory(own, width), *how)[symbol])]})
+
+    large = sorted(s for s, n in sizes.items() if n > block_rows)
+    spread = F.col("symbol").isin(large)
+    # a stated number of partitions keeps these short but slow groups apart
+    small = blocks.where(~spread).repartition(1 + len(sizes), "symbol").groupBy("symbol").applyInPandas(
+        in_memory, "symbol string, fit binary").collect()
+    found = {r.symbol: pickle.loads(r.fit) for r in small}
+    return found | (boost(large, _level_in_spark(blocks.where(spread), width), *how) if large else {})
+
+
+def score(blocks: DataFrame, models: dict[str, tuple[Trees, int]]) -> DataFrame:
+    """``symbol, label, prob`` of every test row."""
+    shared = blocks.sparkSession.sparkContext.broadcast(models)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for symbol, _, codes, label in _each(batch):
+                trees, n_trees = shared.value[symbol]
+                yield pd.DataFrame({"symbol": symbol, "label": label.astype(np.int32), "prob": trees.probabilities(codes, n_trees)})
 
-def _grow(X, g, h, idx, depth, max_depth, uses) -> Node:
-    G, H = g[idx].sum(), h[idx].sum()
-    leaf = Node(value=-G / (H + REG_LAMBDA))
-    if depth >= max_depth or len(idx) < 2:
-        return leaf
-    gain, split = _best_split(X, g, h, idx)
-    if split is None:
-        return leaf
-    f, thr, miss_left = split
-    x = X[idx, f]
-    go_left = np.where(np.isnan(x), miss_left, x < thr)
-    uses[f] = uses.get(f, 0.0) + np.array([0.5 * gain, H, 1.0])
-    return Node(f, thr, miss_left,
-                _grow(X, g, h, idx[go_left], depth + 1, max_depth, uses),
-                _grow(X, g, h, idx[~go_left], depth + 1, max_depth, uses))
-
-
-def fit(X: np.ndarray, y: np.ndarray, rounds: int, depth: int, eta: float,
-        X_eval: np.ndarray | None = None, y_eval: np.ndarray | None = None,
-        patience: int | None = None) -> tuple[Booster, int]:
-    """Boost ``rounds`` trees; with ``patience``, stop once the evaluation error has
-    not improved for that many rounds.  Returns the model and the best round."""
-    booster = Booster(eta=eta)
-    margin = np.zeros(len(y))
-    eval_margin = np.zeros(len(y_eval)) if y_eval is not None else None
-    best_round, best_err, since = 0, math.inf, 0
-    for r in range(1, rounds + 1):
-        p = 1.0 / (1.0 + np.exp(-margin))
-        g, h = p - y, p * (1 - p)
-        uses: dict[int, np.ndarray] = {}
-        tree = _grow(X, g, h, np.arange(len(y)), 0, depth, uses)
-        booster.trees.append(tree)
-        booster.uses.append(uses)
-        margin += eta * _predict(tree, X)
-        if eval_margin is not None:
-            eval_margin += eta * _predict(tree, X_eval)
-            err = float(np.mean((eval_margin > 0).astype(int) != y_eval)) if len(y_eval) else 0.0
-            if err < best_err:
-                best_err, best_round, since = err, r, 0
-            else:
-                since += 1
-                if patience is not None and since >= patience:
-                    break
-    if patience is None:
-        best_round = len(booster.trees)
-    return booster, best_round
-
-
-def auc(y: np.ndarray, p: np.ndarray) -> float | None:
-    pos, neg = p[y == 1], p[y == 0]
-    if len(pos) == 0 or len(neg) == 0:
-        return None
-    allv = np.concatenate([pos, neg])
-    order = np.argsort(allv, kind="mergesort")
-    ranks = np.empty(len(allv))
-    sv = allv[order]
-    i = 0
-    while i < len(sv):
-        j = i
-        while j + 1 < len(sv) and sv[j + 1] == sv[i]:
-            j += 1
-        ranks[order[i:j + 1]] = 0.5 * (i + j) + 1
-        i = j + 1
-    return float((ranks[: len(pos)].sum() - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg)))
-
-
-def binomial_tail(k: int, n: int) -> float:
-    if k <= 0:
-        return 1.0
-    if k > n:
-        return 0.0
-    terms = [math.lgamma(n + 1) - math.lgamma(j + 1) - math.lgamma(n - j + 1) - n * math.log(2) for j in range(k, n + 1)]
-    m = max(terms)
-    return min(1.0, math.exp(m) * sum(math.exp(t - m) for t in terms))
+    return blocks.where("NOT train").mapInPandas(run, "symbol string, label int, prob double")

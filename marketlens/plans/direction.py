@@ -4,7 +4,6 @@ daily fund studies)."""
 
 from __future__ import annotations
 
-import pickle
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -167,41 +166,8 @@ def write_ols(result: DataFrame, predictions_path: str, r2_path: str) -> None:
 
 # ---------------------------------------------------------------- boosted trees
 
-# A symbol's trees are fitted on at most this many training rows and stopped early on
-# at most as many test rows, both taken in the order of a seeded hash.  Every test row
-# is scored and evaluated, however many there are.
-FIT_ROWS = 200_000
-# Test rows scored in one Python group; a symbol with more is scored in several.
-SCORE_ROWS = 200_000
-
-_MODEL_SCHEMA = ("symbol string, model binary, best_round int, "
+_MODEL_SCHEMA = ("symbol string, best_round int, "
                  "importances array<struct<feature:int,gain:double,cover:double,frequency:double>>")
-_SCORE_SCHEMA = "symbol string, label int, prob double"
-
-
-def _matrix(x: pd.Series) -> np.ndarray:
-    return np.array([list(row) for row in x], dtype=float)
-
-
-def _fit_symbol(rounds: int, depth: int, eta: float, patience: int | None):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_place")
-        train = pdf["_train"].to_numpy(dtype=bool)
-        X, y = _matrix(pdf["x"]), pdf["label"].to_numpy(dtype=float)
-        model, best = boosting.fit(X[train], y[train], rounds, depth, eta, X[~train], y[~train], patience)
-        model.trees = model.trees[:best]
-        shares = [{"feature": int(f), "gain": g, "cover": c, "frequency": n}
-                  for f, (g, c, n) in sorted(model.importances(best).items())]
-        return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "model": pickle.dumps(model),
-                              "best_round": int(best), "importances": shares}])
-    return run
-
-
-def _score_rows(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-    if rows.empty:
-        return pd.DataFrame({"symbol": [], "label": [], "prob": []})
-    model = pickle.loads(models["model"].iloc[0])
-    return pd.DataFrame({"symbol": rows["symbol"], "label": rows["label"], "prob": model.proba(_matrix(rows["x"]))})
 
 
 @dataclass
@@ -224,41 +190,38 @@ class Classifiers:
 
 
 def classify_per_symbol(rows: DataFrame, rounds: int, depth: int, eta: float, patience: int | None = None,
-                        min_rows: int = 1, fit_rows: int = FIT_ROWS, score_rows: int = SCORE_ROWS) -> Classifiers:
+                        min_rows: int = 1, block_rows: int = boosting.BLOCK_ROWS) -> Classifiers:
     """Fit one boosted-tree classifier per symbol and score all of its test rows.
 
     Rows carry ``symbol, x, label, _order`` and may carry ``split`` (``train`` or
     ``test``).  Without it, the first ``ceil(0.7 n)`` rows of a symbol by ``_order``, a
     seeded hash, train, so the split is the same on any partitioning.  Symbols with fewer
-    than ``min_rows`` rows are skipped.  No group holds more than ``2 * fit_rows`` or
-    ``score_rows`` rows, so one symbol may carry most of the data.
+    than ``min_rows`` rows are skipped.  All rows take part, in blocks of ``block_rows``
+    spread over tasks, so one symbol may carry most of the data.
     """
+    spark = rows.sparkSession
     given = "split" in rows.columns
     late = F.col("split") != "train" if given else F.lit(False)
     rows = rows.select("symbol", "x", F.col("label").cast("int").alias("label"), "_order", late.alias("_late"))
     rows = number_rows(rows, [F.col(c) for c in ("symbol", "_late", "_order", "x", "label")], "_row")
     n = F.count(F.lit(1))
     n_train = F.count_if(~F.col("_late")) if given else F.ceil(F.lit(TRAIN_SHARE) * n)
-    sizes = rows.groupBy("symbol").agg(F.min("_row").alias("_first"), n.alias("_n"), n_train.cast("long").alias("n_train"))
-    sizes = sizes.where(F.col("_n") >= min_rows).withColumn("n_test", F.col("_n") - F.col("n_train"))
+    sizes = rows.groupBy("symbol").agg(F.min("_row").alias("_first"), n.alias("_n"), n_train.cast("long").alias("n_train"),
+                                       F.max(F.size("x")).alias("_width"))
+    sizes = cut_lineage(sizes.where(F.col("_n") >= min_rows).withColumn("n_test", F.col("_n") - F.col("n_train")))
     place = F.col("_row") - F.col("_first")
-    train = place < F.col("n_train")
     placed = rows.join(sizes, "symbol").select(
-        "symbol", "x", "label", train.alias("_train"),
-        F.when(train, place).otherwise(place - F.col("n_train")).alias("_place"))
-
-    fits = cut_lineage(placed.where(F.col("_place") < fit_rows).groupBy("symbol").applyInPandas(
-        _fit_symbol(rounds, depth, eta, patience), _MODEL_SCHEMA))
-    models = fits.join(sizes.select("symbol", "n_train", "n_test"), "symbol")
-
-    part = F.expr(f"_place div {int(score_rows)}")
-    last_part = F.expr(f"(n_test - 1) div {int(score_rows)}")
-    copies = models.where(F.col("n_test") > 0).select(
-        "symbol", "model", F.explode(F.sequence(F.lit(0).cast("long"), last_part)).alias("_part"))
-    test = placed.where(~F.col("_train")).select("symbol", "x", "label", part.alias("_part"))
-    scored = cut_lineage(test.groupBy("symbol", "_part").cogroup(copies.groupBy("symbol", "_part")).applyInPandas(
-        _score_rows, _SCORE_SCHEMA))
-    return Classifiers(models.drop("model"), scored.withColumn("prediction", (F.col("prob") > 0.5).cast("int")))
+        "symbol", "x", "label", (place < F.col("n_train")).alias("train"),
+        F.when(place < F.col("n_train"), place).otherwise(place - F.col("n_train")).alias("place"))
+
+    known = sizes.select("symbol", "_n", "_width").collect()  # one row per symbol
+    width = max((r["_width"] for r in known), default=1)
+    blocks = boosting.code_rows(placed, sum(r["_n"] for r in known), width, block_rows)
+    fits = boosting.fit(blocks, {r.symbol: r["_n"] for r in known}, width, rounds, depth, eta, patience, block_rows)
+    models = spark.createDataFrame([(s, best, trees.importances(best)) for s, (trees, best) in fits.items()], _MODEL_SCHEMA)
+    scored = cut_lineage(boosting.score(blocks, fits))
+    return Classifiers(models.join(sizes.select("symbol", "n_train", "n_test"), "symbol"),
+                       scored.withColumn("prediction", (F.col("prob") > 0.5).cast("int")))
 
 
 def _hash_order(*cols: str) -> Column:

@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from marketlens.models import boosting
 from marketlens.plans import direction, market, panel
 from marketlens.sqlref import reference_sql
+from tests import exact_trees
 from tests.conftest import assert_same_rows
 
 EXACT = [
@@ -41,8 +41,8 @@ def test_booster_auc_matches_pair_counting():
     p = np.round(rng.random(200), 1)  # many ties
     pos, neg = p[y == 1], p[y == 0]
     pairs = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
-    assert math.isclose(boosting.auc(y, p), pairs, rel_tol=1e-12)
-    assert boosting.auc(np.ones(5), np.arange(5.0)) is None
+    assert math.isclose(exact_trees.auc(y, p), pairs, rel_tol=1e-12)
+    assert exact_trees.auc(np.ones(5), np.arange(5.0)) is None
 
 
 def test_booster_learns_a_threshold_and_stops_early():
@@ -50,7 +50,7 @@ def test_booster_learns_a_threshold_and_stops_early():
     X = rng.random((300, 3))
     X[rng.random(300) < 0.1, 1] = np.nan  # missing values are allowed
     y = (X[:, 0] > 0.6).astype(float)
-    model, best = boosting.fit(X[:200], y[:200], 100, 4, 0.1, X[200:], y[200:], patience=10)
+    model, best = exact_trees.fit(X[:200], y[:200], 100, 4, 0.1, X[200:], y[200:], patience=10)
     assert best < 100 and len(model.trees) <= best + 10
     assert np.mean((model.proba(X[200:], best) > 0.5) == y[200:]) > 0.95
     shares = model.gain_shares(best)
@@ -58,7 +58,7 @@ def test_booster_learns_a_threshold_and_stops_early():
 
 
 def test_binomial_tail_example():
-    assert math.isclose(boosting.binomial_tail(8, 10), 0.0546875, rel_tol=1e-12)
+    assert math.isclose(exact_trees.binomial_tail(8, 10), 0.0546875, rel_tol=1e-12)
 
 
 def test_etf_direction_laws(spark, sf_dir):
@@ -68,7 +68,7 @@ def test_etf_direction_laws(spark, sf_dir):
         rows = split[split.symbol == r.symbol]
         assert r.n_train == (rows.split == "train").sum() and r.n_test == (rows.split == "test").sum()
         correct = round(r.accuracy * r.n_test)
-        assert math.isclose(r.p_value, boosting.binomial_tail(correct, r.n_test), rel_tol=1e-9)
+        assert math.isclose(r.p_value, exact_trees.binomial_tail(correct, r.n_test), rel_tol=1e-9)
         assert math.isclose(r.rmse ** 2, 1 - r.accuracy, abs_tol=1e-9)
 
 
@@ -93,9 +93,8 @@ def test_approx_robust_scale_within_rank_bound(spark, sf_dir):
             assert np.isclose(apart, 1, atol=1e-6).any() or np.isclose(apart, 0, atol=1e-9).any()
 
 
-def test_every_test_row_counts_whatever_the_fit_bound(spark):
-    """A symbol above the bound is fitted on a part of its rows by the same learner, and
-    all of its test rows are scored, in several groups."""
+def test_every_row_counts_however_a_symbol_is_spread(spark):
+    """A large symbol is fitted and scored in many blocks; all of its test rows count."""
     from pyspark.sql import functions as F
 
     rng = np.random.default_rng(4)
@@ -106,8 +105,7 @@ def test_every_test_row_counts_whatever_the_fit_bound(spark):
             rows.append((sym, [a, b], int(a > 0.5), i))
     df = spark.createDataFrame(rows, "symbol string, x array<double>, label int, _order long")
     df = df.withColumn("_order", F.xxhash64(F.lit(1), "_order"))
-    fits = direction.classify_per_symbol(df, rounds=20, depth=2, eta=0.3, patience=5, min_rows=30,
-                                         fit_rows=100, score_rows=50)
+    fits = direction.classify_per_symbol(df, rounds=20, depth=2, eta=0.3, patience=5, min_rows=30, block_rows=50)
     metrics = {r.symbol: r for r in fits.metrics().collect()}
     scored = fits.scored.toPandas()
     assert set(metrics) == {"SMALL", "LARGE"}
@@ -116,11 +114,39 @@ def test_every_test_row_counts_whatever_the_fit_bound(spark):
         assert r.n_train == math.ceil(0.7 * n) and r.n_train + r.n_test == n
         assert len(own) == r.n_test == r.tp + r.fp + r.tn + r.fn
         assert r.accuracy == (own.label == own.prediction).mean() > 0.8
-        assert math.isclose(r.auc, boosting.auc(own.label.to_numpy(), own.prob.to_numpy()), rel_tol=1e-9)
+        assert math.isclose(r.auc, exact_trees.auc(own.label.to_numpy(), own.prob.to_numpy()), rel_tol=1e-9)
         for share in ("gain", "cover", "frequency"):
             assert math.isclose(sum(g[share] for g in r.importances), 1.0, rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("patience,block_rows", [(None, 1000), (4, 1000), (None, 100), (4, 40)])
+def test_histogram_trees_equal_exact_greedy_trees(spark, patience, block_rows):
+    """With fewer different values than bins, both learners must find the same trees. Test
+    rows repeat values of training rows: between two of them, either side of a cut is right."""
+    rng = np.random.default_rng(8)
+    rows, plain = [], {}
+    for sym, n in (("A", 230), ("B", 90)):
+        x = np.round(rng.normal(size=(n, 3)), 1)
+        x[rng.random((n, 3)) < 0.1] = np.nan
+        y = (np.nan_to_num(x[:, 0]) * np.nan_to_num(x[:, 1]) + rng.normal(size=n) / 2 > 0).astype(int)
+        late = np.arange(n) >= 0.6 * n
+        x[late] = x[rng.integers(0, (~late).sum(), late.sum())]
+        rows += [(sym, [None if np.isnan(v) and i % 2 else float(v) for v in row], int(label), i, "test" if t else "train")
+                 for i, (row, label, t) in enumerate(zip(x, y, late))]
+        model, best = exact_trees.fit(x[~late], y[~late], 12, 3, 0.3, x[late], y[late], patience)
+        plain[sym] = best, sorted(zip(y[late].tolist(), np.round(model.proba(x[late], best), 9))), model.importances(best)
+    df = spark.createDataFrame(rows, "symbol string, x array<double>, label int, _order long, split string")
+    fits = direction.classify_per_symbol(df, rounds=12, depth=3, eta=0.3, patience=patience, block_rows=block_rows)
+    scored = fits.scored.toPandas()
+    for r in fits.models.collect():
+        best, probabilities, importances = plain[r.symbol]
+        own = scored[scored.symbol == r.symbol]
+        assert r.best_round == best
+        assert np.allclose(sorted(zip(own.label, own.prob)), probabilities, atol=1e-6)
+        assert np.allclose([[g.feature, g.gain, g.cover, g.frequency] for g in r.importances],
+                           [[f, *shares] for f, shares in sorted(importances.items())])
+
+
 def test_given_split_is_kept(spark):
     rows = [("F", [float(i)], int(i % 2), i, "train" if i < 7 else "test") for i in range(10)]
     df = spark.createDataFrame(rows, "symbol string, x array<double>, label int, _order long, split string")
