@@ -1,16 +1,17 @@
 """Classifier evaluation as DataFrame operations keyed by ``by`` columns.
 
 Scores are first reduced to one row per (key, distinct score) with positive and
-negative counts; ranks and cumulative counts then run over those rows, so the
-work per key grows with its distinct scores, not with its rows.
+negative counts; cumulative counts then run over those rows by ranges of scores,
+so a key that holds most of the data is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.stats import binomial_upper_tail
+from marketlens.operators.running import with_sums_before
 
 
 def score_counts(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
@@ -21,12 +22,10 @@ def score_counts(df: DataFrame, by: list[str], label: str, score: str) -> DataFr
 def roc_auc(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
     """Share of (positive, negative) pairs ranked correctly, ties counting half;
     null when a class is empty.  Higher scores mean positive; never flipped."""
-    c = score_counts(df, by, label, score)
-    w = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    c = with_sums_before(score_counts(df, by, label, score), by, F.col("score"), ["neg"])
     out = c.groupBy(*by).agg(
         F.sum("pos").cast("long").alias("n_pos"), F.sum("neg").cast("long").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
+        F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("_wins"),
     )
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos") * F.col("n_neg")))
     return out.select(*by, "n_pos", "n_neg", auc.alias("auc"))
@@ -35,18 +34,15 @@ def roc_auc(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
 def roc_points(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
     """(fpr, tpr) at +infinity and at every distinct score, all points kept;
     only keys with both classes."""
-    c = score_counts(df, by, label, score)
-    tot = Window.partitionBy(*by)
-    w = Window.partitionBy(*by).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    c = c.select(*by, "score",
-                 F.sum("pos").over(w).alias("cp"), F.sum("neg").over(w).alias("cn"),
-                 F.sum("pos").over(tot).alias("np"), F.sum("neg").over(tot).alias("nn"),
-                 F.row_number().over(Window.partitionBy(*by).orderBy(F.col("score").desc())).alias("point"))
-    c = c.where((F.col("np") > 0) & (F.col("nn") > 0))
-    pts = c.select(*by, F.col("point").cast("int"), F.col("score").alias("threshold"),
-                   (F.col("cn") / F.col("nn")).alias("fpr"), (F.col("cp") / F.col("np")).alias("tpr"))
-    start = c.select(*by).distinct().select(*by, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
-                                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    counts = score_counts(df, by, label, score).withColumn("one", F.lit(1))
+    c = with_sums_before(counts, by, F.col("score").desc(), ["pos", "neg", "one"])
+    totals = c.groupBy(*by).agg(F.sum("pos").alias("np"), F.sum("neg").alias("nn")).where("np > 0 AND nn > 0")
+    pts = c.join(totals, by).select(
+        *by, (F.col("one_before") + 1).cast("int").alias("point"), F.col("score").alias("threshold"),
+        ((F.col("neg_before") + F.col("neg")) / F.col("nn")).alias("fpr"),
+        ((F.col("pos_before") + F.col("pos")) / F.col("np")).alias("tpr"))
+    start = totals.select(*by, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
+                          F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return start.unionByName(pts)
 
 

@@ -38,10 +38,11 @@ def lead_lag(blocks: DataFrame) -> DataFrame:
     Windows run over a symbol's calendar blocks (six a day), never over articles.
     """
     w = Window.partitionBy("symbol").orderBy("block_start")
-    later = w.rowsBetween(1, Window.unboundedFollowing)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    # looking back in reversed order keeps the frame growing; one that looks ahead is built anew for each row
+    later = Window.partitionBy("symbol").orderBy(F.col("block_start").desc()).rowsBetween(Window.unboundedPreceding, -1)
     rows = blocks.select("symbol", "mean_sentiment", "ret",
-                         F.first("ret", ignorenulls=True).over(later).alias("_next"),
+                         F.last("ret", ignorenulls=True).over(later).alias("_next"),
                          F.last("ret", ignorenulls=True).over(earlier).alias("_prev"))
     pairs = rows.select("symbol", "mean_sentiment", F.expr("stack(3, -1, _prev, 0, ret, 1, _next) AS (block_offset, r)"))
     both = F.col("mean_sentiment").isNotNull() & F.col("r").isNotNull()
