@@ -21,6 +21,8 @@ from marketlens.sources.articles import clean_articles, distinct_scrapes, with_r
 from marketlens.tables import read_table
 
 BATCH_SIZE = 16
+#: Tokens that the transformer behind the stored vectors reads at once.
+WINDOW_TOKENS = 512
 
 
 def apply_model(df: DataFrame, text_col: str, factory: Callable, out_col: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -67,6 +69,29 @@ def prepare_articles(spark: SparkSession, tables_dir: str, factory: Callable = H
     return embed_texts(arts, "text", factory)
 
 
+def one_window_encoder() -> HashingEncoder:
+    """The stand-in encoder, reading as much of a text as one transformer window holds."""
+    return HashingEncoder(max_length=WINDOW_TOKENS)
+
+
+def embed_all_articles(spark: SparkSession, tables_dir: str, factory: Callable = one_window_encoder,
+                       batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Every scraped article with its text vector; none is merged or dropped.
+
+    Articles without a text have the vector of the empty string.  Each distinct text is
+    encoded once, up to ``WINDOW_TOKENS`` tokens, and joined back by a digest.
+    """
+    rows = clean_articles(distinct_scrapes(read_table(spark, tables_dir, "scraped_articles")))
+    rows = rows.withColumn("_k", F.sha2(F.coalesce("text", F.lit("")), 256))
+    texts = rows.select("_k", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["_k"])
+    vectors = embed_texts(texts, "text", factory, batch_size).select("_k", "embedding")
+    return rows.join(vectors, "_k").select("scrape_id", "ts", "title", "text", "source_title", "sentiment", "embedding")
+
+
+def write_embedded_articles(articles: DataFrame, path: str) -> None:
+    articles.write.mode("overwrite").parquet(path)
+
+
 def score_sentiment(spark: SparkSession, tables_dir: str, factory: Callable = LexiconClassifier) -> DataFrame:
     """Three-class probabilities and a signed score for every landed article.
 

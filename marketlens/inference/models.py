@@ -19,15 +19,19 @@ _WORD = re.compile(r"\w+", re.UNICODE)
 
 
 class HashingEncoder:
-    """Stand-in encoder: signed feature hashing of lower-cased words, L2-normalised."""
+    """Stand-in encoder: signed feature hashing of lower-cased words, L2-normalised.
 
-    def __init__(self, dim: int = EMBED_DIM):
-        self.dim = dim
+    With ``max_length``, only that many words are read, as a transformer that is given one
+    window would.
+    """
+
+    def __init__(self, dim: int = EMBED_DIM, max_length: int | None = None):
+        self.dim, self.max_length = dim, max_length
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         out = np.zeros((len(texts), self.dim), dtype=np.float32)
         for i, t in enumerate(texts):
-            for w in _WORD.findall((t or "").lower()):
+            for w in _WORD.findall((t or "").lower())[: self.max_length]:
                 h = xxhash.xxh64_intdigest(w)
                 out[i, h % self.dim] += 1.0 if (h >> 63) & 1 else -1.0
             n = np.linalg.norm(out[i])
@@ -58,26 +62,29 @@ class OnnxEncoder:
     """First-token vector of the last hidden layer of an exported transformer.
 
     A text longer than ``max_length`` tokens is read in consecutive windows of that
-    length; its vector is the mean over windows, weighted by their token counts.  At most
-    ``max_windows`` windows are in memory at once.
+    length; its vector is the mean over windows, weighted by their token counts.  With
+    ``whole=False`` only its first window is read.  Windows of all texts of a call are run
+    together, ``max_windows`` at a time and sorted by length, so that little is padded.
     """
 
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512, max_windows: int = 16):
+    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512, max_windows: int = 16, whole: bool = True):
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
         self.session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.padding = (self.tokenizer.padding or {}).get("pad_id", 0)
+        self.tokenizer.no_padding()
         self.tokenizer.enable_truncation(max_length)
-        self.tokenizer.enable_padding()
-        self.max_windows = max_windows
+        self.max_windows, self.whole = max_windows, whole
 
     def _run(self, windows: list) -> np.ndarray:
-        feeds = {"input_ids": np.array([e.ids for e in windows], dtype=np.int64),
-                 "attention_mask": np.array([e.attention_mask for e in windows], dtype=np.int64),
-                 "token_type_ids": np.array([e.type_ids for e in windows], dtype=np.int64)}
-        if not feeds["input_ids"].shape[1]:  # texts without any token are read as one padding token
-            feeds = {name: np.zeros((len(windows), 1), dtype=np.int64) for name in feeds}
+        # texts without any token are read as one padding token
+        shape = len(windows), max(1, *(len(w.ids) for w in windows))
+        feeds = {"input_ids": np.full(shape, self.padding), "attention_mask": np.zeros(shape, int), "token_type_ids": np.zeros(shape, int)}
+        for row, w in enumerate(windows):
+            for name, values in zip(feeds, (w.ids, w.attention_mask, w.type_ids)):
+                feeds[name][row, : len(values)] = values
         names = {i.name for i in self.session.get_inputs()}
         return self._vectors(self.session.run(None, {k: v for k, v in feeds.items() if k in names})[0])
 
@@ -85,13 +92,17 @@ class OnnxEncoder:
         return output[:, 0, :]
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        out = []
-        for text in self.tokenizer.encode_batch([t or "" for t in texts]):
-            windows = [text, *text.overflowing]
-            parts = [self._run(windows[i:i + self.max_windows]) for i in range(0, len(windows), self.max_windows)]
-            weights = [max(sum(w.attention_mask), 1) for w in windows]
-            out.append(np.average(np.vstack(parts), axis=0, weights=weights))
-        return np.array(out, dtype=np.float32)
+        read = self.tokenizer.encode_batch([t or "" for t in texts])
+        windows = [(i, w) for i, text in enumerate(read) for w in (text, *(text.overflowing if self.whole else ()))]
+        windows.sort(key=lambda pair: len(pair[1].ids))
+        total, weight = 0.0, np.zeros(len(texts))
+        for low in range(0, len(windows), self.max_windows):
+            of, batch = zip(*windows[low : low + self.max_windows])
+            share = np.zeros((len(texts), len(batch)))
+            share[of, range(len(batch))] = [max(len(w.ids), 1) for w in batch]
+            total = total + share @ self._run(batch)
+            weight += share.sum(axis=1)
+        return (total / weight[:, None]).astype(np.float32)
 
 
 class OnnxClassifier(OnnxEncoder):

@@ -20,12 +20,11 @@ from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points,
 from marketlens.models.moments import Moments, moment_sums
 from marketlens.operators.numbering import number_rows
 from marketlens.plans import market, panel
-from marketlens.plans.corpus import timed_articles
 from marketlens.plans.studies import (
     OLS_FEATURES, VEC_WIDTH, LassoStudy, fold_of, linear_prediction, solve_lasso, with_lag,
 )
 from marketlens.session import cut_lineage
-from marketlens.sources.articles import clean_articles, distinct_scrapes
+from marketlens.sources.articles import timed_scrapes
 from marketlens.tables import read_table
 from marketlens.functions.text import length_share_vector
 
@@ -351,7 +350,8 @@ def match_minutes(articles: DataFrame, bars: DataFrame) -> DataFrame:
 
 def minute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute-panel rows with a usable return and their text vectors."""
-    return match_minutes(timed_articles(spark, tables_dir), market.minute_bars(spark, tables_dir))
+    scrapes = timed_scrapes(read_table(spark, tables_dir, "scraped_articles"))
+    return match_minutes(scrapes, market.minute_bars(spark, tables_dir))
 
 
 class MinuteLassoStudy(LassoStudy):
@@ -384,9 +384,9 @@ def lasso_path_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     Bars come from ``price_bars`` and ``minute_bars`` together; articles without text take
     part with zero vectors.
     """
-    scrapes = clean_articles(distinct_scrapes(read_table(spark, tables_dir, "scraped_articles")))
+    scrapes = timed_scrapes(read_table(spark, tables_dir, "scraped_articles"))
     bars = market.minute_bars(spark, tables_dir, ("price_bars", "minute_bars"))
-    return MinuteLassoStudy(match_minutes(scrapes.where(F.col("ts").isNotNull()), bars)).path()
+    return MinuteLassoStudy(match_minutes(scrapes, bars)).path()
 
 
 class MinuteDirectionStudy(DirectionStudy):

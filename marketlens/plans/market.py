@@ -18,8 +18,9 @@ from marketlens.operators.dedupe import dedupe_articles
 from marketlens.operators.grid import block_calendar
 from marketlens.operators.reshape import bars_to_long as wide_to_long
 from marketlens.operators.reshape import bars_to_wide as long_to_wide
-from marketlens.plans.corpus import daily_sentiment_frame, timed_articles
+from marketlens.plans.corpus import daily_sentiment_frame
 from marketlens.session import delete_folder, finished_folders
+from marketlens.sources.articles import timed_scrapes
 from marketlens.tables import read_table
 
 ETF_FEATURES = [
@@ -381,11 +382,11 @@ def minute_bars(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] =
 
 
 def minute_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every timed scrape matched to each minute symbol's bar of its minute."""
-    arts = timed_articles(spark, tables_dir).select(
+    """Every timed scrape, with or without text, matched to each minute symbol's bar of its minute."""
+    raw = read_table(spark, tables_dir, "scraped_articles")
+    arts = timed_scrapes(raw).select(
         "scrape_id", "sentiment", floor_minute("ts").alias("minute_ts"), floor_hours("ts").alias("block_start"))
-    calendar = block_calendar(dedupe_articles(
-        read_table(spark, tables_dir, "scraped_articles"), numbered=False, columns=["ts"]))
+    calendar = block_calendar(dedupe_articles(raw, numbered=False, columns=["ts"]))
     arts = arts.join(calendar.select("block_start", "time_block_count"), "block_start", "left")
     prices = minute_bars(spark, tables_dir)
     # every pair of scrape and minute symbol is a row of the panel; symbols are a small dimension

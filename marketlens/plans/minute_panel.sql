@@ -1,5 +1,5 @@
 -- Every timed scrape against each minute symbol's bar of its minute.
-WITH a AS (SELECT * FROM (${ingest_scraped_articles}) WHERE ts IS NOT NULL),
+WITH a AS (SELECT * FROM (${clean_scrapes}) WHERE ts IS NOT NULL),
 g AS (SELECT DISTINCT block_start, time_block_count FROM (${article_grid})),
 b AS (SELECT * FROM (${current_bars}) WHERE bar_interval = '1min'),
 s AS (SELECT DISTINCT symbol FROM b)

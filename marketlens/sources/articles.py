@@ -54,6 +54,11 @@ def clean_articles(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def timed_scrapes(raw: DataFrame) -> DataFrame:
+    """Clean rows of all scrapes with a timestamp, those without any text included."""
+    return clean_articles(distinct_scrapes(raw)).where(F.col("ts").isNotNull())
+
+
 def ingest_scraped_articles(raw: DataFrame) -> DataFrame:
     """Clean rows of the scraper export, one per kept ``scrape_id``."""
     checked = with_reject_reason(distinct_scrapes(raw))

@@ -6,8 +6,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketlens.inference import jobs
+from marketlens.inference.models import HashingEncoder
 from marketlens.operators.heavy_hitters import frequent_items
 from marketlens.plans import text
+from marketlens.sqlref import reference_sql
+from tests.conftest import assert_same_rows, duck_for
 
 
 def test_prepare_articles_vectors(spark, small_dir):
@@ -62,3 +65,17 @@ def test_approx_top_terms_bounds(spark, sf_dir):
             assert math.isnan(r.approx_n)
         if not math.isnan(r.approx_n):
             assert abs(r.approx_n - r.count) <= 0.001 * T and r.total_tokens == T
+
+
+def test_every_article_is_embedded(spark, small_dir, tmp_path):
+    got = jobs.embed_all_articles(spark, small_dir)
+    expected = duck_for(small_dir).sql(reference_sql("clean_scrapes")).df().drop(columns=["publish_date", "lang", "scraped_at"])
+    assert_same_rows(got, expected, ["scrape_id"])
+    rows = got.toPandas()
+    encoder = HashingEncoder(max_length=512)
+    for text, own in rows.groupby(rows["text"].fillna("")):
+        assert np.allclose(np.stack(own["embedding"]), encoder([text]))
+    other = jobs.embed_all_articles(spark, small_dir, batch_size=3).toPandas().set_index("scrape_id")["embedding"]
+    assert np.allclose(np.stack(other[rows["scrape_id"]]), np.stack(rows["embedding"]))
+    jobs.write_embedded_articles(got, f"{tmp_path}/articles")
+    assert spark.read.parquet(f"{tmp_path}/articles").count() == len(rows)

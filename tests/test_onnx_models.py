@@ -68,6 +68,21 @@ def test_encoder_reads_whole_texts(files):
     assert encoder([""]).shape == (1, 3)
 
 
+def test_texts_share_model_calls(files, monkeypatch):
+    paths = str(files / "encoder.onnx"), str(files / "tokenizer.json")
+    encoder, calls = OnnxEncoder(*paths, max_length=4), []
+    run = encoder._run
+    monkeypatch.setattr(encoder, "_run", lambda windows: calls.append(len(windows)) or run(windows))
+    texts = [["gain", "loss flat", "", "flat flat loss"][i % 4] for i in range(16)]
+    packed = encoder(texts)
+    assert calls == [16]
+    mixed = texts + ["loss " * 9 + "gain", None]
+    assert np.allclose(encoder(mixed), np.vstack([OnnxEncoder(*paths, max_length=4)([t]) for t in mixed]))
+    assert np.allclose(encoder(mixed)[:16], packed)
+    first = OnnxEncoder(*paths, max_length=4, whole=False)(["flat " * 4 + "gain " * 4])
+    assert np.allclose(first, TABLE[3])
+
+
 def test_classifier_runs_on_executors(spark, files):
     model, tokenizer = str(files / "classifier.onnx"), str(files / "tokenizer.json")
     df = spark.createDataFrame([("gain loss",), ("flat",), ("loss",)], "text string")
