@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,40 +23,37 @@ def first_non_null(value: str, order: Column) -> Column:
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
 
 
+#: Characters of a text that take part in the order of articles at first.
+HEAD = 64
 ARTICLE_COLUMNS = ["ts", "publish_date", "publish_time", "title", "text", "sources", "sentiment"]
 
 
-def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None = None,
-                    columns: list[str] | None = None,
-                    from_text: dict[str, Callable[[Column], Column]] | None = None,
-                    carried: list[str] | None = None) -> DataFrame:
-    """One row per exact article text, numbered by time then text.
+def _text() -> Column:
+    return F.coalesce("article_text", "body_partial")
 
-    Copies are ordered by ``scraped_at`` then ``scrape_id``; date, time and title
-    are each the first non-null value in that order; ``sentiment`` is the mean of
-    the non-null, non-NaN scores; ``sources`` are the distinct outlet names in
-    code-point order joined by ``"; "``.  ``extra`` maps names to expressions over
-    these columns (such as a text vector) computed once, before numbering.
-    ``columns`` keeps only some columns; when neither the text nor anything made from it
-    is asked for, copies meet by a SHA-256 digest (column ``digest``) and no text is
-    shuffled.  ``from_text`` names short values to take from each text before that.
-    ``carried`` names further columns of ``raw``; an article has their first non-null value.
+
+def _digest() -> Column:
+    return F.sha2(_text(), 256)
+
+
+def merge_copies(raw: DataFrame, columns: list[str], from_text: dict[str, Callable[[Column], Column]] | None = None,
+                 carried: list[str] | None = None) -> DataFrame:
+    """One row per exact article text, not numbered and without the text itself.
+
+    Copies meet by the text's SHA-256 digest (column ``digest``), so no text is shuffled.
+    ``from_text`` names short values to take from each text before that.  ``carried`` names
+    further columns of ``raw``; an article has their first non-null value.
     """
-    carried = carried or []
-    columns = [*(columns or ARTICLE_COLUMNS), *carried]
-    text = F.coalesce("article_text", "body_partial")
-    tags = {name: take(text) for name, take in (from_text or {}).items()}
-    if not numbered and not extra and "text" not in columns:
-        text = F.sha2(text, 256)
+    tags, carried = from_text or {}, carried or []
     # copies of a scrape are identical: project first, so that only used columns move
     rows = distinct_scrapes(raw.select(
         "scrape_id", "scraped_at", "publish_date", "publish_time",
         F.col("article_title").alias("title"), "source_title",
         nan_to_null("sentiment").alias("sentiment"),
-        text.alias("text"), *[value.alias(name) for name, value in tags.items()], *carried,
-    ).where(F.col("text").isNotNull()))
+        _digest().alias("digest"), *[take(_text()).alias(name) for name, take in tags.items()], *carried,
+    ).where(F.col("digest").isNotNull()))
     order = F.struct("scraped_at", "scrape_id")
-    grouped = rows.groupBy("text").agg(
+    grouped = rows.groupBy("digest").agg(
         first_non_null("publish_date", order).alias("publish_date"),
         first_non_null("publish_time", order).alias("publish_time"),
         first_non_null("title", order).alias("title"),
@@ -64,13 +62,54 @@ def dedupe_articles(raw: DataFrame, numbered: bool = True, extra: dict | None =
         *[F.any_value(name).alias(name) for name in tags],
         *[first_non_null(name, order).alias(name) for name in carried],
     )
-    out = grouped.withColumn("ts", combine_timestamp("publish_date", "publish_time"))
-    for name, expr in (extra or {}).items():
-        out = out.withColumn(name, expr)
-        columns.append(name)
-    if not numbered:
-        return out.withColumn("digest", F.col("text")).select(*columns)
-    # the text only breaks ties of the order; it is dropped before the checkpoint if unused
-    out = out.select(*dict.fromkeys([*columns, "ts", "text"]))
-    out = number_rows(out, [F.col("ts").asc_nulls_last(), F.col("text").asc()], "article_number", keep=columns)
-    return out.select("article_number", *columns)
+    return grouped.withColumn("ts", combine_timestamp("publish_date", "publish_time")).select(*dict.fromkeys([*columns, *carried]))
+
+
+def texts_by_digest(raw: DataFrame) -> DataFrame:
+    """``digest, text`` of every distinct article text."""
+    return raw.select(_digest().alias("digest"), _text().alias("text")).where(F.col("text").isNotNull()).dropDuplicates(["digest"])
+
+
+def number_articles(raw: DataFrame, columns: list[str], carried: list[str] | None = None) -> DataFrame:
+    """Articles of :func:`merge_copies` with ``digest`` and ``article_number``, which follows
+    time, then text.
+
+    Only the first ``HEAD`` characters of the texts take part, unless articles of the same
+    time agree in them: whole texts are fetched and compared for those alone.
+    """
+    columns = list(dict.fromkeys(["digest", *columns, *(carried or [])]))
+    keys = merge_copies(raw, [*columns, *({"ts"} - set(columns)), "_head"], {"_head": lambda text: F.substring(text, 1, HEAD)}, carried)
+    small = keys.persist(StorageLevel.MEMORY_AND_DISK)  # read by the search for ties and by the numbering
+    when = F.coalesce(F.col("ts").cast("string"), F.lit("")).alias("_when")
+    alike = keys.groupBy(when, "_head").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    order = [F.col("ts").asc_nulls_last(), F.col("_head")]
+    if not alike.isEmpty():
+        tied = keys.select("digest", when, "_head").join(alike, ["_when", "_head"], "left_semi").select("digest")
+        keys = keys.join(texts_by_digest(raw).join(tied, "digest", "left_semi"), "digest", "left")
+        order.append(F.col("text"))
+    numbered = number_rows(keys, order, "article_number", keep=columns)
+    small.unpersist()
+    return numbered
+
+
+def with_texts(numbered: DataFrame, raw: DataFrame, columns: list[str], extra: dict | None = None) -> DataFrame:
+    """Join what ``columns`` (``text``) and ``extra`` (expressions over ``text``, computed
+    once per text) need of the texts to articles of :func:`number_articles`."""
+    extra = extra or {}
+    if extra or "text" in columns:
+        held = ["text"] if "text" in columns else []
+        numbered = numbered.join(texts_by_digest(raw).select("digest", *held, *[e.alias(n) for n, e in extra.items()]), "digest")
+    return numbered.select("article_number", *columns, *extra)
+
+
+def dedupe_articles(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per exact article text, numbered by time then text.
+
+    Copies are ordered by ``scraped_at`` then ``scrape_id``; date, time and title
+    are each the first non-null value in that order; ``sentiment`` is the mean of
+    the non-null, non-NaN scores; ``sources`` are the distinct outlet names in
+    code-point order joined by ``"; "``.  ``columns`` keeps only some columns.  Articles
+    are numbered without their texts, which join them afterwards.
+    """
+    columns = columns or ARTICLE_COLUMNS
+    return with_texts(number_articles(raw, [c for c in columns if c != "text"]), raw, columns)

@@ -14,7 +14,7 @@ from marketlens.functions.finance import bar_return, safe_ratio
 from marketlens.functions.timefns import floor_hours, floor_minute
 from marketlens.operators.asof import asof_join_days
 from marketlens.operators.bars import BAR_VALUES, daily_rollup, latest_bars, resample_4h
-from marketlens.operators.dedupe import dedupe_articles
+from marketlens.operators.dedupe import merge_copies
 from marketlens.operators.grid import block_calendar
 from marketlens.operators.reshape import bars_to_long as wide_to_long
 from marketlens.operators.reshape import bars_to_wide as long_to_wide
@@ -386,7 +386,7 @@ def minute_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "scraped_articles")
     arts = timed_scrapes(raw).select(
         "scrape_id", "sentiment", floor_minute("ts").alias("minute_ts"), floor_hours("ts").alias("block_start"))
-    calendar = block_calendar(dedupe_articles(raw, numbered=False, columns=["ts"]))
+    calendar = block_calendar(merge_copies(raw, ["ts"]))
     arts = arts.join(calendar.select("block_start", "time_block_count"), "block_start", "left")
     prices = minute_bars(spark, tables_dir)
     # every pair of scrape and minute symbol is a row of the panel; symbols are a small dimension

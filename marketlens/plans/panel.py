@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.bars import latest_bars, resample_4h
-from marketlens.operators.dedupe import dedupe_articles
+from marketlens.operators.dedupe import dedupe_articles, merge_copies, number_articles, with_texts
 from marketlens.operators.grid import article_grid, block_calendar
 from marketlens.functions.text import length_share_vector
 from marketlens.functions.timefns import floor_hours
@@ -30,8 +30,7 @@ class PanelParts:
 
     ``columns`` are the article columns the job needs beside the time.  With ``vectors``
     every grid row also carries ``vec``, the stand-in text vector, computed once per text
-    (placeholder rows get zeros).  Article texts are written to the checkpoint folder only
-    if ``columns`` holds them.
+    (placeholder rows get zeros).  Article texts are never written to the checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("sentiment",),
@@ -43,16 +42,21 @@ class PanelParts:
     def _raw(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "scraped_articles")
 
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """Deduplicated, numbered articles without their texts."""
+        return number_articles(self._raw, ["ts", *[c for c in self.columns if c != "text"]])
+
     @cached_property
     def articles(self) -> DataFrame:
-        """Deduplicated, numbered articles."""
+        """Numbered articles with all that the job needs of their texts."""
         extra = {"vec": length_share_vector("text", VEC_WIDTH)} if self.vectors else None
-        return dedupe_articles(self._raw, extra=extra, columns=["ts", *self.columns])
+        return with_texts(self.numbered, self._raw, ["ts", *self.columns], extra)
 
     @cached_property
     def calendar(self) -> DataFrame:
         """Days x 6 rows, read by the grid (twice) and the price frame: materialised once."""
-        return cut_lineage(block_calendar(self.articles))
+        return cut_lineage(block_calendar(self.numbered))
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -70,9 +74,13 @@ class BlockParts(PanelParts):
     """The pieces of jobs that stay at the block level: articles are neither numbered
     nor carry text, so only times, scores and digests move."""
 
+    @cached_property
+    def numbered(self) -> DataFrame:
+        return cut_lineage(merge_copies(self._raw, ["ts", *self.columns]))
+
     @cached_property
     def articles(self) -> DataFrame:
-        return cut_lineage(dedupe_articles(self._raw, numbered=False, columns=["ts", *self.columns]))
+        return self.numbered
 
 
 def symbol_block_prices(calendar: DataFrame, bars: DataFrame, interval: str = PANEL_INTERVAL) -> DataFrame:

@@ -10,7 +10,7 @@ from marketlens.functions.finance import nan_to_null, safe_ratio
 from marketlens.functions.timefns import combine_timestamp, floor_hours
 from marketlens.operators.asof import asof_join_days
 from marketlens.operators.bars import latest_bars, resample_4h
-from marketlens.operators.dedupe import dedupe_articles
+from marketlens.operators.dedupe import merge_copies
 from marketlens.plans import panel
 from marketlens.plans.corpus import daily_sentiment_frame
 from marketlens.sources.articles import distinct_scrapes
@@ -116,8 +116,7 @@ def company_news_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per equity, returns of the 4-hour blocks with news that names it (``$`` and its
     symbol) against its other blocks; equities without any return are left out."""
     raw = read_table(spark, tables_dir, "scraped_articles")
-    arts = dedupe_articles(raw, numbered=False, columns=["digest", "ts", "title", "sentiment", "text_tags"],
-                           from_text={"text_tags": cashtags})
+    arts = merge_copies(raw, ["digest", "ts", "title", "sentiment", "text_tags"], {"text_tags": cashtags})
     arts = arts.where(F.col("ts").isNotNull()).select(
         F.col("digest").alias("article"), floor_hours("ts").alias("block_start"), "sentiment",
         F.array_union("text_tags", cashtags(F.col("title"))).alias("tags"))

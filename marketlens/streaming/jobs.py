@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.timefns import floor_hours
 from marketlens.operators.bars import latest_bars, resample_4h
-from marketlens.operators.dedupe import dedupe_articles
+from marketlens.operators.dedupe import ARTICLE_COLUMNS, merge_copies
 from marketlens.plans.corpus import daily_sentiment_frame
 from marketlens.sources import articles as art_src
 from marketlens.sources import news as news_src
@@ -161,7 +161,8 @@ def run_dedupe_articles(spark: SparkSession, source_dir: str, out_dir: str, chec
         rows = spark.read.parquet(store).join(texts.select("text_key"), "text_key", "left_semi")
         # articles are told apart by digest here; the text itself is joined back after
         rows = rows.withColumn("article_text", F.col("text_key")).withColumn("body_partial", F.lit(None).cast("string"))
-        articles = dedupe_articles(rows, numbered=False).withColumnRenamed("text", "text_key")
+        columns = [c for c in ARTICLE_COLUMNS if c != "text"]
+        articles = merge_copies(rows, ["text_key", *columns], {"text_key": lambda key: key})
         keep_result(articles.join(texts, "text_key"), result, batch_id)
         batch.unpersist()
 

@@ -1,6 +1,6 @@
 """The 4-hour panel and its roll-ups against the shipped reference SQL."""
 
-from marketlens.operators.dedupe import dedupe_articles
+from marketlens.operators.dedupe import dedupe_articles, merge_copies, number_articles
 from marketlens.operators.grid import article_grid
 from marketlens.plans import panel
 from marketlens.sqlref import reference_sql
@@ -32,7 +32,7 @@ def test_panel_matches_sql(spark, sf_dir, duck):
 def test_block_jobs_write_no_article_text(spark, small_dir):
     parts = panel.BlockParts(spark, small_dir)
     assert set(parts.articles.columns) == {"ts", "sentiment"}
-    narrow = dedupe_articles(read_table(spark, small_dir, "scraped_articles"), numbered=False, columns=["ts", "sentiment"])
+    narrow = merge_copies(read_table(spark, small_dir, "scraped_articles"), ["ts", "sentiment"])
     exchanges = [line for line in narrow._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
     assert exchanges and not any("article_text" in line or "body_partial" in line for line in exchanges)
 
@@ -40,3 +40,23 @@ def test_block_jobs_write_no_article_text(spark, small_dir):
 def test_article_grid_needs_articles_only(spark, small_dir, tmp_path):
     read_table(spark, small_dir, "scraped_articles").write.parquet(str(tmp_path / "scraped_articles.parquet"))
     assert panel.article_grid_job(spark, str(tmp_path)).count() == panel.article_grid_job(spark, small_dir).count()
+
+
+def test_equal_beginnings_are_ordered_by_whole_texts(spark):
+    """Made-up articles of one minute and of no time whose texts differ late, or not at all."""
+    begin = "The same long introduction of a press release that all outlets copy. " * 2
+    texts = [begin + end for end in ("c", "a", "B", "\u00e9", "")] + ["short", "Short"]
+    rows = [(i, t, day, "10:00") for i, (t, day) in enumerate((t, day) for t in texts for day in ("2025-03-04", None))]
+    raw = spark.createDataFrame([(i, t + (day or "-")) + (day, time) for i, t, day, time in rows] * 2,
+                                "scrape_id long, article_text string, day string, publish_time string")
+    raw = raw.selectExpr("*", "cast(day as date) publish_date", "cast(null as string) body_partial", "timestamp_ntz'2025-03-05' scraped_at",
+                         "'t' article_title", "'o' source_title", "0.5D sentiment")
+    got = [r.text for r in dedupe_articles(raw).orderBy("article_number").collect()]
+    dated, undated = (sorted((t + (day or "-") for _, t, day, _ in rows if (day is None) == none), key=str.encode) for none in (False, True))
+    assert got == dated + undated
+
+
+def test_numbering_moves_no_texts(spark, small_dir):
+    numbered = number_articles(read_table(spark, small_dir, "scraped_articles"), ["ts"])
+    assert numbered.columns == ["digest", "ts", "article_number"]
+    assert numbered.count() == panel.dedupe_articles_job(spark, small_dir).count()
