@@ -128,11 +128,11 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", name: str = "sc
     All rows and columns stay; a column of the new name is replaced."""
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def of(texts):
-        column = pa.record_batch({"text": pa.array(texts, pa.string())})
+    @F.arrow_udf("double")
+    def of(texts: pa.Array) -> pa.Array:
+        column = pa.record_batch({"text": texts})
         grams = (text for piece in pieces(column) for text in ngrams(piece.column("text")))
-        return texts.__class__(broadcast.value.scores(grams))
+        return pa.array(broadcast.value.scores(grams), pa.float64())
 
     return docs.withColumn(name, of(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
 
