@@ -36,9 +36,10 @@ class Lines(NamedTuple):
     key: np.ndarray
 
 
-def parse_lines(column: pa.Array, depth: int) -> tuple[Lines, np.ndarray]:
+def parse_lines(column: pa.Array, depth: int, contents: bool = True) -> tuple[Lines, np.ndarray]:
     """The lines of a batch of texts, and the hashes of their tokens: zero for tokens with
-    digits, unless the whole line has no others."""
+    digits, unless the whole line has no others. Without ``contents``, lines are only told
+    apart by leaf."""
     data, offsets = text_bytes(column)
     words = find_words(data, offsets, letters(SPACES))
     if not len(words.row):
@@ -54,6 +55,8 @@ def parse_lines(column: pa.Array, depth: int) -> tuple[Lines, np.ndarray]:
     leaf = size.astype(np.uint64)
     for k in range(depth):
         leaf = mix(leaf + np.where(k < size, fixed[np.minimum(first + k, len(fixed) - 1)], np.uint64(0)))
+    if not contents:
+        return Lines(words.row[first], number[first], first, size, leaf, leaf), fixed
     tokens = np.where(np.repeat(np.logical_and.reduceat(variable, first), size), words.key, fixed)
     key = leaf ^ span_keys(tokens, first, first + size)
     return Lines(words.row[first], number[first], first, size, leaf, key), tokens
@@ -69,7 +72,7 @@ def _recurring_leaves(docs: DataFrame, min_docs: int, depth: int) -> np.ndarray:
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
-            lines, _ = parse_lines(batch.column("text"), depth)
+            lines, _ = parse_lines(batch.column("text"), depth, contents=False)
             rows = batch.column("row").to_numpy()[lines.row]
             yield pa.record_batch({"row": rows, "leaf": lines.leaf.view(np.int64)})
 
@@ -115,6 +118,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, constant
     # Equal lines are parsed once, and count as often as they occur.
     distinct = docs.select("text").mapInArrow(contents, "key long, copies long, tokens array<bigint>")
     distinct = distinct.groupBy("key").agg(F.sum("copies").alias("copies"), F.first("tokens").alias("tokens"))
+    distinct = cut_lineage(distinct)
     tokens = distinct.select("key", "copies", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_docs)
     # The share ``constant`` of a line's tokens is at least as frequent as its ``usual`` one.
