@@ -23,7 +23,7 @@ from marketlens.session import cut_lineage
 #: Everything but digits, letters and bytes beyond ASCII separates words.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 SEGMENT = "ids array<bigint>, n_words binary, terms binary, postings binary, positions binary"
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 2 << 20
 BLOCK_BYTES = 16 << 20
 _CANDIDATES = 2_000_000
 
