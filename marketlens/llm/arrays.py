@@ -3,12 +3,14 @@
 All helpers work on the UTF-8 bytes of a whole batch at once, so a task never makes
 a Python object per word. Hashes are polynomials over the ring of 64-bit integers
 with randomised symbol values: any span of a sequence is hashed in constant time from
-one running sum, and equal spans hash equally wherever they stand.
+one running sum, and equal spans hash equally wherever they stand. Long spans of few
+symbols can be made to clash under any such polynomial, so long words get another hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ _BASE = 0xD6E8FEB86659FD93
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SYMBOLS = np.random.default_rng(20250301).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _CHUNK_BYTES = 1 << 20
+_LONG_WORD = 64
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -106,7 +109,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Wo
         closes[edges] = inside[edges]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes)
         row = np.searchsorted(edges, start, "right") - 1 + first
-        found.append(np.stack([row, start + low, end + low, span_keys(symbols, start, end).view(np.int64)]))
+        key = span_keys(symbols, start, end)
+        for word in np.flatnonzero(end - start > _LONG_WORD).tolist():
+            digest = blake2b(symbols[start[word] : end[word]], digest_size=8).digest()
+            key[word] = int.from_bytes(digest, "little")
+        found.append(np.stack([row, start + low, end + low, key.view(np.int64)]))
     row, start, end, key = np.concatenate(found, axis=1)
     return Words(row, start, end, key.view(np.uint64))
 
