@@ -5,11 +5,17 @@ earlier slice, or an earlier row of the same slice. Each slice sends every key o
 packed with its neighbours into one binary value per key range (*bucket*), and gets
 packed answers back. A key that a third of all documents share is therefore one entry
 per slice, never a row per occurrence, and no task holds more than a slice or a bucket.
-Both counts follow ``spark.sql.shuffle.partitions``, which should grow with the data.
+
+There are as many buckets as slices, so messages number at most the square of the slices.
+Slices therefore grow with the root of the corpus once it is large (see :func:`slice_size`),
+which holds the messages in proportion to the text: at most one per ``MESSAGE_BYTES`` of it.
 """
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,28 +25,49 @@ from pyspark.sql import functions as F
 MESSAGE = "bucket int, slice int, keys binary"
 MESSAGE_SCHEMA = pa.schema([("bucket", pa.int32()), ("slice", pa.int32()), ("keys", pa.binary())])
 LAST_ID = (1 << 63) - 1
+SLICE_BYTES = 8 << 20
+MESSAGE_BYTES = 600
 _INDEXED, _TWICE = np.uint32(1), np.uint32(2)
 
 
-def n_buckets(spark) -> int:
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+class Slices(NamedTuple):
+    """``slice, id, text`` partitioned by slice, the number of buckets for their keys, and
+    the first of the slices that hold rows without an id, none of which is earlier than
+    another."""
+
+    rows: DataFrame
+    buckets: int
+    last: int
+
 
+def slice_size(total: int) -> int:
+    """Bytes of text in a slice of a corpus of ``total`` bytes: 8 MB up to about 100 GB of
+    text, 245 MB at 100 TB."""
+    return max(SLICE_BYTES, math.isqrt(MESSAGE_BYTES * total))
 
-def slice_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``slice, id, text`` partitioned by slice; documents without an id come last."""
-    spark = docs.sparkSession
-    n = n_buckets(spark)
-    ids = docs.select(F.col(id_col).cast("long").alias("id"))
-    cuts = ids.approxQuantile("id", [i / n for i in range(1, n)], 0.25 / n) if n > 1 else []
+
+def slice_by_id(docs: DataFrame, id_col: str, text_col: str) -> Slices:
+    """Cut documents by ascending id into slices with about equally much text. Documents
+    without an id come last, dealt by their text to as many slices as they need."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    total, unnamed = rows.agg(F.sum(size), F.sum(F.when(F.col("id").isNull(), size))).first()
+    per_slice = slice_size(total or 0)
+    n, n_last = -(-((total or 0) - (unnamed or 0)) // per_slice), max(1, -(-(unnamed or 0) // per_slice))
+    # One entry per 4 KB, so that quantiles of ids share out text, not rows.
+    weighted = rows.where("id is not null").select(F.explode(F.array_repeat("id", (size / 4096).cast("int") + 1)).alias("id"))
+    cuts = weighted.approxQuantile("id", [i / n for i in range(1, n)], 0.25 / n) if n > 1 else []
     bounds = np.unique(np.array(cuts, np.float64)).astype(np.int64)
+    last = len(bounds) + 1
 
     @F.pandas_udf("int")
     def slice_of(values: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, values.to_numpy(np.int64), "right").astype(np.int32))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.withColumn("slice", slice_of(F.coalesce("id", F.lit(LAST_ID))))
-    return rows.repartition(n // 2, "slice")
+    of_text = F.lit(last) + F.pmod(F.xxhash64("text"), F.lit(n_last)).cast("int")
+    of = F.when(F.col("id").isNull(), of_text).otherwise(slice_of(F.coalesce("id", F.lit(LAST_ID))))
+    slices = last + n_last
+    return Slices(rows.withColumn("slice", of).repartition(slices, "slice"), slices, last)
 
 
 def in_id_order(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -97,6 +124,13 @@ def send_anchors(slice_id: int, short: np.ndarray, indexed: np.ndarray) -> pa.Ta
     return messages(bucket.astype(np.int32), np.full(len(bucket), slice_id, np.int32), parts)
 
 
+def anchors_in_slice(short: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+    """Short keys that stand twice in a slice, at least once indexed."""
+    order = np.argsort(short)
+    found, at, count = np.unique(short[order], return_index=True, return_counts=True)
+    return found[(count > 1) & np.logical_or.reduceat(indexed[order], at)] if len(found) else found
+
+
 def match_anchors(sent: DataFrame) -> DataFrame:
     """Answer each slice with its short keys that occur twice, at least once indexed.
 
@@ -124,17 +158,20 @@ def anchor_hits(answers: pa.Table) -> np.ndarray:
     return answers["bucket"].to_numpy().astype(np.uint64)[message] << np.uint64(30) | keys
 
 
-def seen_earlier(sent: DataFrame) -> DataFrame:
-    """Answer each slice with those of its (64-bit) keys that an earlier slice sent too."""
+def seen_earlier(sent: DataFrame, last: int) -> DataFrame:
+    """Answer each slice with those of its (64-bit) keys that an earlier slice sent too.
+    Slices from ``last`` on are not earlier than each other."""
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("slice")
         keys, message = unpack(table, np.uint64)
+        slices, buckets = table["slice"].to_numpy(), table["bucket"].to_numpy()
         order = np.argsort(keys, kind="stable")
+        turn = np.minimum(slices, last)[message[order]]
+        _, first, count = np.unique(keys[order], return_index=True, return_counts=True)
         again = np.zeros(len(keys), bool)
-        again[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+        again[order] = turn > np.repeat(turn[first], count)
         hit, start = np.unique(message[again], return_index=True)
-        slices, buckets = table["slice"].to_numpy(), table["bucket"].to_numpy()
         return messages(buckets[hit], slices[hit], np.split(keys[again], start[1:]) if len(hit) else [])
 
     return sent.groupBy("bucket").applyInArrow(answer, MESSAGE)

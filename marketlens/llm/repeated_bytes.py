@@ -139,7 +139,7 @@ def _send_segments(table: pa.Table, hits: pa.Table, width: int, buckets: int) ->
     return exchange.messages(to.astype(np.int32), np.full(len(to), table["slice"][0].as_py(), np.int32), packed)
 
 
-def _answer_segments(table: pa.Table, width: int) -> pa.Table:
+def _answer_segments(table: pa.Table, width: int, last: int) -> pa.Table:
     """Per window of each message, in order: does an earlier slice hold the same bytes?
     The answer repeats the number of segments and their seeds before those bits."""
     slices = table["slice"].to_numpy()
@@ -162,7 +162,7 @@ def _answer_segments(table: pa.Table, width: int) -> pa.Table:
         text = np.concatenate([t[c[low] : c[high]] for t, c in zip(texts, text_cuts)])
         size = np.concatenate([w[c[low] : c[high]] for w, c in zip(windows, segment_cuts)])
         owned = [int(c[high] - c[low]) for c in window_cuts]
-        owner = np.repeat(slices, owned)
+        owner = np.repeat(np.minimum(slices, last), owned)
         length = size + width - 1
         later = first_owners(text, _ranges(np.cumsum(length) - length, size), owner, width) < owner
         for own, cut, found in zip(earlier, window_cuts, np.split(later, np.cumsum(owned)[:-1])):
@@ -249,13 +249,13 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, id_col: str = "doc_i
     """
     if width < 16:
         raise ValueError("strings of fewer than 16 bytes are no sign of copying")
-    buckets = exchange.n_buckets(docs.sparkSession)
-    slices = exchange.slice_by_id(docs, id_col, text_col).groupBy("slice")
+    slices, buckets, last = exchange.slice_by_id(docs, id_col, text_col)
+    slices = slices.groupBy("slice")
     seeds = slices.applyInArrow(lambda t: _send_seeds(t, width, buckets), exchange.MESSAGE)
     hits = exchange.match_anchors(seeds)
     sent = slices.cogroup(hits.groupBy("slice")).applyInArrow(
         lambda t, h: _send_segments(t, h, width, buckets), exchange.MESSAGE)
-    answers = sent.groupBy("bucket").applyInArrow(lambda t: _answer_segments(t, width), exchange.MESSAGE)
+    answers = sent.groupBy("bucket").applyInArrow(lambda t: _answer_segments(t, width, last), exchange.MESSAGE)
     kept = slices.cogroup(answers.groupBy("slice")).applyInArrow(
         lambda t, a: _remove(t, a, width, buckets),
         "id long, kept binary, n_bytes long, n_removed long, n_spans long")

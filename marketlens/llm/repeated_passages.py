@@ -27,17 +27,28 @@ def _words(table: pa.Table):
     return table, rank, find_words(data, offsets, letters(SPACES))
 
 
-def _anchor_keys(words, block: int, buckets: int):
-    """Start and short key of every rolling window."""
+def _anchors(words, block: int, buckets: int):
+    """Start and short key of every rolling window, and whether it is a reference block."""
     start = row_windows(words.row, block)
-    return start, exchange.short_keys(span_keys(words.key, start, start + block), buckets)
+    first_word = np.searchsorted(words.row, words.row[start])
+    short = exchange.short_keys(span_keys(words.key, start, start + block), buckets)
+    return start, short, (start - first_word) % block == 0
 
 
 def _send_anchors(table: pa.Table, block: int, buckets: int) -> pa.Table:
     _, _, words = _words(table)
-    start, short = _anchor_keys(words, block, buckets)
-    first_word = np.searchsorted(words.row, words.row[start])
-    return exchange.send_anchors(table["slice"][0].as_py(), short, (start - first_word) % block == 0)
+    _, short, indexed = _anchors(words, block, buckets)
+    return exchange.send_anchors(table["slice"][0].as_py(), short, indexed)
+
+
+def _sequences(words, anchor: np.ndarray, window: int, block: int):
+    """Start and key of the ``window``-word sequences that hold one of the anchors."""
+    before = np.zeros(len(words.key) + 1, np.int64)
+    before[anchor + 1] = 1
+    before = np.cumsum(before)
+    start = row_windows(words.row, window)
+    start = start[before[start + window - block + 1] > before[start]]
+    return start, span_keys(words.key, start, start + window)
 
 
 def _extend(table: pa.Table, hits: pa.Table, window: int, block: int, buckets: int) -> pa.Table:
@@ -45,23 +56,23 @@ def _extend(table: pa.Table, hits: pa.Table, window: int, block: int, buckets: i
     if not len(table) or not len(hits):
         return exchange.MESSAGE_SCHEMA.empty_table()
     _, _, words = _words(table)
-    anchor, short = _anchor_keys(words, block, buckets)
-    before = np.zeros(len(words.key) + 1, np.int64)
-    before[anchor[exchange.is_in(short, exchange.anchor_hits(hits))] + 1] = 1
-    before = np.cumsum(before)
-    start = row_windows(words.row, window)
-    start = start[before[start + window - block + 1] > before[start]]
-    keys = np.unique(span_keys(words.key, start, start + window))
+    anchor, short, _ = _anchors(words, block, buckets)
+    _, keys = _sequences(words, anchor[exchange.is_in(short, exchange.anchor_hits(hits))], window, block)
+    keys = np.unique(keys)
     return exchange.pack(table["slice"][0].as_py(), keys, keys, buckets)
 
 
-def _remove(table: pa.Table, seen: pa.Table, window: int) -> pa.Table:
+def _remove(table: pa.Table, seen: pa.Table, window: int, block: int, buckets: int) -> pa.Table:
     table, rank, words = _words(table)
     start = row_windows(words.row, window)
     keys = span_keys(words.key, start, start + window)
-    repeated = exchange.is_in(keys, exchange.unpack(seen, np.uint64)[0])
-    repeated |= exchange.repeated_in_slice(keys, words.row[start], rank, same_row=True)
-    keep = ~covered(start[repeated], window, len(words.row))
+    start = start[exchange.is_in(keys, exchange.unpack(seen, np.uint64)[0])]
+    anchor, short, indexed = _anchors(words, block, buckets)
+    own = exchange.is_in(short, exchange.anchors_in_slice(short, indexed))
+    inner, keys = _sequences(words, anchor[own], window, block)
+    again = exchange.repeated_in_slice(keys, words.row[inner], rank, same_row=True)
+    start = np.concatenate([start, inner[again]])
+    keep = ~covered(start, window, len(words.row))
     bounds = np.searchsorted(words.row, np.arange(len(table) + 1))
     kept = []
     for text, low, high in zip(table["text"].cast(pa.large_binary()).to_pylist(), bounds[:-1], bounds[1:]):
@@ -89,16 +100,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block: int = 10,
     """
     if 2 * block > window + 1:
         raise ValueError("a window must hold a whole reference block wherever it starts")
-    buckets = exchange.n_buckets(docs.sparkSession)
-    slices = exchange.slice_by_id(docs, id_col, text_col)
+    slices, buckets, last = exchange.slice_by_id(docs, id_col, text_col)
     by_slice = slices.groupBy("slice")
     anchors = by_slice.applyInArrow(lambda t: _send_anchors(t, block, buckets), exchange.MESSAGE)
     hits = exchange.match_anchors(anchors)
     sent = by_slice.cogroup(hits.groupBy("slice")).applyInArrow(
         lambda t, h: _extend(t, h, window, block, buckets), exchange.MESSAGE)
-    seen = exchange.seen_earlier(sent)
+    seen = exchange.seen_earlier(sent, last)
     kept = by_slice.cogroup(seen.groupBy("slice")).applyInArrow(
-        lambda t, s: _remove(t, s, window), "id long, kept_text string, n_words long, n_removed long")
+        lambda t, s: _remove(t, s, window, block, buckets), "id long, kept_text string, n_words long, n_removed long")
     return kept.withColumnRenamed("id", id_col)
 
 

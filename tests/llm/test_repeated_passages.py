@@ -1,7 +1,14 @@
 """Passage removal against a direct search over all windows of small made-up texts."""
 
+import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from marketlens.llm import exchange
+from marketlens.llm.arrays import SPACES, find_words, letters, text_bytes
 from marketlens.llm.repeated_passages import passage_digests, remove_repeated_passages
 
 SCHEMA = "text string, doc_id long, slice string"
@@ -31,7 +38,14 @@ def made_up_texts(seed):
     return [*texts, None, "", texts[3], "same " * 300, "same " * 5]
 
 
-def test_equals_direct_search(spark):
+@pytest.fixture(params=["one slice", "many slices"])
+def slices(request, monkeypatch):
+    if request.param == "many slices":
+        monkeypatch.setattr(exchange, "SLICE_BYTES", 1500)
+        monkeypatch.setattr(exchange, "MESSAGE_BYTES", 1)
+
+
+def test_equals_direct_search(spark, slices):
     for window, block in ((20, 10), (7, 4)):
         rows = list(enumerate(made_up_texts(window)))
         docs = spark.createDataFrame([(t, i, "clash") for i, t in rows], SCHEMA)
@@ -47,8 +61,32 @@ def test_repeated_ids_missing_ids_and_empty_tables(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_digests_of_the_sample_tables(spark, small_dir):
+def test_rows_without_an_id_spread_over_slices(spark, slices):
+    rng = random.Random(3)
+    named = " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))
+    rows = [(named, 1, "")] + [(f"{i} {named if i % 2 else named[::-1]}", None, "") for i in range(40)]
+    got = [(r.doc_id, r.n_removed) for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got, key=str) == sorted([(1, 0)] + [(None, 60)] * 20 + [(None, 0)] * 20, key=str)
+
+
+def test_messages_stay_in_proportion_to_the_text():
+    for total in (10**6, 10**9, 10**12, 10**14):
+        slices = -(-total // exchange.slice_size(total))
+        assert slices == 1 or slices**2 <= 1.1 * total / exchange.MESSAGE_BYTES
+
+
+def test_long_words_made_to_clash():
+    def word(n, a, b):
+        return "".join(a if bin(i).count("1") % 2 else b for i in range(n))
+
+    data, offsets = text_bytes(pa.array([word(4096, "a", "b"), word(4096, "b", "a"), word(4096, "a", "b")]))
+    key = find_words(data, offsets, letters(SPACES)).key
+    assert len(np.unique(key)) == 2 and key[0] == key[2]
+
+
+def test_digests_of_the_sample_tables(spark, small_dir, slices):
     rows = passage_digests(spark, small_dir).collect()
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    expected = {i: (n, gone) for i, _, n, gone in brute_force([(r.doc_id, r.text) for r in docs.collect()], 20)}
-    assert {r.doc_id: (r.n_words, r.n_removed) for r in rows} == expected
+    expected = {i: (n, gone, hashlib.sha256(kept.encode()).hexdigest())
+                for i, kept, n, gone in brute_force([(r.doc_id, r.text) for r in docs.collect()], 20)}
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == expected
