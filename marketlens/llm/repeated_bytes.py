@@ -10,8 +10,8 @@ tasks:
 2. Windows in a row that share a seed form a segment. Each slice of documents sends
    every distinct segment with a repeated seed to the shard of that seed, where all
    copies of its windows meet.
-3. A shard sorts the suffixes of its segments by induction (see
-   :mod:`marketlens.llm.suffixes`). Neighbours with a common prefix of ``width`` bytes
+3. A shard merges segments of equal bytes and sorts the suffixes of what remains by
+   induction (see :mod:`marketlens.llm.suffixes`). Neighbours with a common prefix of ``width`` bytes
    are one string, which belongs to the earliest slice. The shard answers with a bit per
    window. Repeats between the documents of one slice are found in the same way there.
 """
@@ -33,6 +33,8 @@ from marketlens.llm.suffixes import first_owners
 #: Parts of a shard by seed, so that a shard can be sorted a few parts at a time.
 PARTS = 32
 PART_BYTES = 2 << 20
+#: Texts are searched for seeds in pieces whose arrays fit a processor's cache.
+SEED_CHUNK = 1 << 17
 
 
 class Segments(NamedTuple):
@@ -48,7 +50,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, width: int) -> Segments:
     gram = width // 2
     span = width - gram + 1  # grams in a window
     found = [np.zeros((4, 0), np.int64)]
-    for first, stop in chunks(offsets):
+    for first, stop in chunks(offsets, SEED_CHUNK):
         low, high = offsets[first], offsets[stop]
         n = high - low - gram + 1
         if n < span:
@@ -82,6 +84,36 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - skip, length) + np.arange(length.sum())
 
 
+def _merge_equal(text: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """For each segment of ``text``, the first one with the same bytes. Hashes propose
+    pairs, the bytes decide."""
+    key = span_keys(byte_symbols(text), start, start + length)
+    _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
+    same = first[inverse]
+    copies = np.flatnonzero((same != np.arange(len(start))) & (length[same] == length))
+    same_bytes = text[_ranges(start[copies], length[copies])] == text[_ranges(start[same[copies]], length[copies])]
+    equal = np.logical_and.reduceat(same_bytes, np.cumsum(length[copies]) - length[copies]) if len(copies) else copies
+    result = np.arange(len(start))
+    result[copies[equal.astype(bool)]] = same[copies[equal.astype(bool)]]
+    return result
+
+
+def _held_earlier(text: np.ndarray, windows: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
+    """Per window of the segments that ``text`` joins: does a smaller owner hold it too?"""
+    length = windows + width - 1
+    start = np.cumsum(length) - length
+    same = _merge_equal(text, start, length)
+    kept = np.flatnonzero(same == np.arange(len(same)))
+    least = owner.copy()
+    np.minimum.at(least, same, owner)
+    size, span = windows[kept], length[kept]
+    first = first_owners(text[_ranges(start[kept], span)], _ranges(np.cumsum(span) - span, size),
+                         np.repeat(least[kept], size), width)
+    opens = np.zeros(len(same), np.int64)
+    opens[kept] = np.cumsum(size) - size
+    return first[_ranges(opens[same], windows)] < np.repeat(owner, windows)
+
+
 def _read(table: pa.Table, width: int):
     table, rank = exchange.in_id_order(table)
     data, offsets = text_bytes(table["text"])
@@ -162,9 +194,8 @@ def _answer_segments(table: pa.Table, width: int, last: int) -> pa.Table:
         text = np.concatenate([t[c[low] : c[high]] for t, c in zip(texts, text_cuts)])
         size = np.concatenate([w[c[low] : c[high]] for w, c in zip(windows, segment_cuts)])
         owned = [int(c[high] - c[low]) for c in window_cuts]
-        owner = np.repeat(np.minimum(slices, last), owned)
-        length = size + width - 1
-        later = first_owners(text, _ranges(np.cumsum(length) - length, size), owner, width) < owner
+        owner = np.repeat(np.minimum(slices, last), [int(c[high] - c[low]) for c in segment_cuts])
+        later = _held_earlier(text, size, owner, width)
         for own, cut, found in zip(earlier, window_cuts, np.split(later, np.cumsum(owned)[:-1])):
             own[cut[low] : cut[high]] = found
         low = high
@@ -208,9 +239,7 @@ def _repeated_windows(table: pa.Table, answers: pa.Table, width: int, buckets: i
     group = group[np.maximum.accumulate(np.where(opens, np.arange(len(seed)), 0))]
     for part in np.split(np.arange(len(local)), np.flatnonzero(np.diff(group)) + 1) if len(local) else []:
         text = data[_ranges(segments.start[chosen[local[part]]], length[part])]
-        inner = _ranges(np.cumsum(length[part]) - length[part], windows[local[part]])
-        owners = np.repeat(owner[local[part]], windows[local[part]])
-        later = first_owners(text, inner, owners, width) < owners
+        later = _held_earlier(text, windows[local[part]], owner[local[part]], width)
         repeated[_ranges(offset[local[part]], windows[local[part]])] |= later
     return table, data, offsets, start[repeated]
 

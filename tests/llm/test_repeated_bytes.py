@@ -1,10 +1,12 @@
 """Suffix sorting against Python's sort, byte removal against a direct search."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
+from marketlens.llm import exchange, repeated_bytes
 from marketlens.llm.repeated_bytes import byte_digests, remove_repeated_bytes
 from marketlens.llm.suffixes import first_owners, sorted_suffixes
 
@@ -24,6 +26,14 @@ def test_first_owner_is_the_smallest():
     assert first_owners(text, start, np.array([7, 3, 1]), 16).tolist() == [3, 3, 1]
 
 
+def test_merged_segments_have_equal_bytes(monkeypatch):
+    text = np.frombuffer(b"aaabbbaaacccaaa", np.uint8)
+    start, length = np.arange(0, 15, 3), np.full(5, 3)
+    assert repeated_bytes._merge_equal(text, start, length).tolist() == [0, 1, 0, 3, 0]
+    monkeypatch.setattr(repeated_bytes, "span_keys", lambda symbols, start, end: np.zeros(len(start), np.uint64))
+    assert repeated_bytes._merge_equal(text, start, length).tolist() == [0, 1, 0, 3, 0]
+
+
 def brute_force(rows, width):
     seen, result = {}, []
     for i, text in sorted(rows):
@@ -43,7 +53,14 @@ def made_up_texts():
     return [*texts, None, "", texts[3], "x" * 3000, "x" * 49, "x" * 50, "ab" * 700, "ba" * 60]
 
 
-def test_equals_direct_search(spark):
+@pytest.fixture(params=["one slice", "many slices"])
+def slices(request, monkeypatch):
+    if request.param == "many slices":
+        monkeypatch.setattr(exchange, "SLICE_BYTES", 2500)
+        monkeypatch.setattr(exchange, "MESSAGE_BYTES", 1)
+
+
+def test_equals_direct_search(spark, slices):
     for width in (50, 17):
         rows = list(enumerate(made_up_texts()))
         docs = spark.createDataFrame([(t, i, 1) for i, t in rows], "text string, doc_id long, bucket int")
@@ -51,7 +68,7 @@ def test_equals_direct_search(spark):
         assert got == brute_force(rows, width)
 
 
-def test_odd_rows_and_empty_tables(spark):
+def test_odd_rows_and_empty_tables(spark, slices):
     text = "".join(chr(97 + i * i % 26) for i in range(90))
     docs = spark.createDataFrame([(5, text), (5, text), (None, text)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_bytes(docs).collect())
@@ -59,8 +76,8 @@ def test_odd_rows_and_empty_tables(spark):
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
 
 
-def test_digests_of_the_sample_tables(spark, small_dir):
+def test_digests_of_the_sample_tables(spark, small_dir, slices):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
-    expected = {r[0]: r[2:] for r in brute_force([(r.doc_id, r.text) for r in docs], 50)}
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in byte_digests(spark, small_dir).collect()}
+    expected = {r[0]: (*r[2:], hashlib.sha256(r[1]).hexdigest()) for r in brute_force([(r.doc_id, r.text) for r in docs], 50)}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in byte_digests(spark, small_dir).collect()}
     assert got == expected
