@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from marketlens.llm import mixing
 from marketlens.llm.mixing import find_mix, mix_sources
 
 
@@ -30,6 +31,25 @@ def test_drawn_tokens(spark):
     assert (counts["max"] - counts["min"] <= 1).all() and not drawn.duplicated(["doc_id", "mix_pass"]).any()
 
 
+def test_passes_permute_blocks_of_one_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 1600)
+    rows = [(i, "word " * 5, "ab"[i % 2]) for i in range(2000)]
+    drawn = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), budget=2.0).toPandas()
+    drawn["run"] = drawn.mix_order // 2**32
+    orders = []
+    for _, one in drawn.groupby("mix_pass"):
+        runs = one.sort_values("mix_order").groupby("run", sort=True)
+        assert (runs.source.nunique() == 1).all()
+        orders.append([frozenset(ids) for _, ids in runs.doc_id])
+    assert len(orders) == 2 and 50 < len(orders[0]) < 200
+    assert set(orders[0]) == set(orders[1]) and orders[0] != orders[1]
+
+
+def test_columns_of_maps(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", {"k": 1}), (2, "c", "x", None)], "doc_id long, text string, source string, tags map<string,int>")
+    assert sorted(r.doc_id for r in mix_sources(docs).collect()) == [1, 2]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id long, text string, source string")
     assert sorted(r.doc_id for r in mix_sources(docs).collect()) == [1, 2]
