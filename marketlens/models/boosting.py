@@ -27,9 +27,11 @@ MIN_CHILD_WEIGHT = 1.0
 BINS = 256
 MISSING = BINS - 1
 QUANTILE_ACCURACY = 100_000
-#: Rows that a task codes or holds in one piece.
+#: Rows that a task codes or adds up in one piece.
 BLOCK_ROWS = 65_536
 BLOCKS_PER_TASK = 4
+#: Rows of a symbol whose trees one task may grow: about 20 bytes each.
+HELD_ROWS = 4_194_304
 
 
 @dataclass
@@ -55,15 +57,19 @@ class Trees:
 
     def nodes(self, codes: np.ndarray, tree: int, levels: int) -> np.ndarray:
         """Node of each row, numbered within its level, ``levels`` below the root."""
-        node, rows = np.zeros(codes.shape[1], int), np.arange(codes.shape[1])
+        node = np.zeros(codes.shape[1], int)
         for level in range(levels):
-            at = (1 << level) - 1 + node
-            feature = self.feature[tree][at]
-            code = codes[feature, rows]
-            right = np.where(code == MISSING, ~self.missing_left[tree][at], code > self.cut[tree][at])
-            node = 2 * node + (right & (feature >= 0))
+            node = self.descend(codes, tree, level, node)
         return node
 
+    def descend(self, codes: np.ndarray, tree: int, level: int, node: np.ndarray) -> np.ndarray:
+        """Node of each row one level below ``level``, where it is in ``node``."""
+        at = (1 << level) - 1 + node
+        feature = self.feature[tree][at]
+        code = codes[feature, np.arange(codes.shape[1])]
+        right = np.where(code == MISSING, ~self.missing_left[tree][at], code > self.cut[tree][at])
+        return 2 * node + (right & (feature >= 0))
+
     def probabilities(self, codes: np.ndarray, n_trees: int) -> np.ndarray:
         margin = np.zeros(codes.shape[1])
         for tree in range(n_trees):
@@ -216,9 +222,47 @@ def _decide(node: int, sums: np.ndarray, width: int) -> Split:
     return best_split(sums.reshape(2, width, BINS))
 
 
-def _level_in_memory(blocks: pd.DataFrame, width: int) -> Callable:
-    return lambda models, level: [(s, node, _decide(node, sums, width))
-                                  for (s, node), sums in gradient_sums([blocks], models, level).items()]
+class HeldRows:
+    """Grows the trees of one symbol whose coded rows fit one task. Each row keeps its node
+    and the margin of the finished trees, so a level costs the same in every round."""
+
+    def __init__(self, symbol: str, blocks: list[tuple[bool, np.ndarray, np.ndarray]]):
+        """``blocks`` are training or test rows, as codes and labels."""
+        self.symbol, self.blocks = symbol, blocks
+        self.width = len(blocks[0][1])
+        self.margins = [np.zeros(len(label)) for _, _, label in blocks]
+        self.places = [np.zeros(len(label), np.uint16) for _, _, label in blocks]
+
+    def __call__(self, models: dict[str, Trees], level: int) -> list[tuple[str, int, Split]]:
+        trees = models[self.symbol]
+        sums, errors = np.zeros((2, self.width, BINS << level)), np.zeros(2)
+        for (train, codes, label), margin, place in zip(self.blocks, self.margins, self.places):
+            if level == 0:
+                self._finish(trees, train, codes, margin, place)
+            elif train:
+                place[:] = trees.descend(codes, -1, level - 1, place.astype(int))
+            if not train and level:
+                continue
+            p = 1 / (1 + np.exp(-margin))
+            if train:
+                bins = place.astype(int) * BINS + codes
+                for total, weights in zip(sums, (p - label, p * (1 - p))):
+                    for feature, own in enumerate(bins):
+                        total[feature] += np.bincount(own, weights, BINS << level)
+            else:
+                errors += np.sum((p > 0.5) != label), len(label)
+        nodes = [(n, part) for n, part in enumerate(np.split(sums, 1 << level, axis=2)) if part[1].any()]
+        tested = [(-1, errors)] if errors[1] else []
+        return [(self.symbol, n, _decide(n, part, self.width)) for n, part in tested + nodes]
+
+    def _finish(self, trees: Trees, train: bool, codes: np.ndarray, margin: np.ndarray, place: np.ndarray) -> None:
+        """Add the tree before the newest to the margin."""
+        last = len(trees.value) - 2
+        if last >= 0:
+            leaf = (trees.descend(codes, last, trees.depth - 1, place.astype(int)) if train
+                    else trees.nodes(codes, last, trees.depth))
+            margin += trees.value[last][leaf]
+        place[:] = 0
 
 
 def boost(symbols: list[str], grow_level: Callable, rounds: int, depth: int, eta: float,
@@ -247,22 +291,23 @@ def boost(symbols: list[str], grow_level: Callable, rounds: int, depth: int, eta
 
 
 def fit(blocks: DataFrame, sizes: dict[str, int], width: int, rounds: int, depth: int, eta: float,
-        patience: int | None = None, block_rows: int = BLOCK_ROWS) -> dict[str, tuple[Trees, int]]:
+        patience: int | None = None, held_rows: int = HELD_ROWS) -> dict[str, tuple[Trees, int]]:
     """Boost up to ``rounds`` trees for every symbol; returns each one's trees and best round.
 
     With ``patience``, a symbol stops once the error on its test rows has not improved for
     that many rounds. ``sizes`` are the symbols' numbers of rows. Symbols of more than
-    ``block_rows`` rows grow in Spark jobs; for one that fits a block these jobs would have
-    nothing to add up, so one task takes the same steps for it in memory.
+    ``held_rows`` rows grow in Spark jobs, one a level; for a smaller one a task takes the
+    same steps in memory.
     """
     how = (rounds, depth, eta, patience)
     blocks = blocks if patience is not None else blocks.where("train")
 
     def in_memory(own: pd.DataFrame) -> pd.DataFrame:
         symbol = own["symbol"].iloc[0]
-        return pd.DataFrame({"symbol": [symbol], "fit": [pickle.dumps(boost([symbol], _level_in_memory(own, width), *how)[symbol])]})
+        held = HeldRows(symbol, [block[1:] for block in _each(own)])
+        return pd.DataFrame({"symbol": [symbol], "fit": [pickle.dumps(boost([symbol], held, *how)[symbol])]})
 
-    large = sorted(s for s, n in sizes.items() if n > block_rows)
+    large = sorted(s for s, n in sizes.items() if n > held_rows)
     spread = F.col("symbol").isin(large)
     # a stated number of partitions keeps these short but slow groups apart
     small = blocks.where(~spread).repartition(1 + len(sizes), "symbol").groupBy("symbol").applyInPandas(

@@ -7,16 +7,21 @@ so a key that holds most of the data is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.stats import binomial_upper_tail
 from marketlens.operators.running import with_sums_before
 
 
+def _cases(df: DataFrame, condition: Column) -> Column:
+    """Number of rows that meet ``condition``; a column ``n`` says how many a row stands for."""
+    return F.sum(F.when(condition, F.col("n")).otherwise(0)) if "n" in df.columns else F.count_if(condition)
+
+
 def score_counts(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
     return df.groupBy(*by, F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        _cases(df, F.col(label) == 1).alias("pos"), _cases(df, F.col(label) == 0).alias("neg"))
 
 
 def roc_auc(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
@@ -51,8 +56,8 @@ def confusion_metrics(df: DataFrame, by: list[str], prediction: str, label: str)
     denominators give 0) and the one-sided coin-flip p-value of the hits."""
     p, y = F.col(prediction), F.col(label)
     out = df.groupBy(*by).agg(
-        F.count_if((p == 1) & (y == 1)).alias("tp"), F.count_if((p == 1) & (y == 0)).alias("fp"),
-        F.count_if((p == 0) & (y == 0)).alias("tn"), F.count_if((p == 0) & (y == 1)).alias("fn"),
+        _cases(df, (p == 1) & (y == 1)).alias("tp"), _cases(df, (p == 1) & (y == 0)).alias("fp"),
+        _cases(df, (p == 0) & (y == 0)).alias("tn"), _cases(df, (p == 0) & (y == 1)).alias("fn"),
     ).withColumn("n", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))
 
     def ratio(num, den):

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.finance import sentiment_category
 from marketlens.functions.timefns import floor_hours, floor_minute
-from marketlens.models import boosting
+from marketlens.models import boosting, shared_rows
 from marketlens.models.evaluation import confusion_metrics, roc_auc, roc_points, score_counts
 from marketlens.models.moments import Moments, moment_sums
 from marketlens.operators.numbering import number_rows
@@ -85,8 +85,9 @@ def feature_column(name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def high_study_rows(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
-    """Panel rows with high-to-high return, ``up`` and the chosen features (nulls kept).
+def high_study_parts(spark: SparkSession, tables_dir: str, features: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Grid rows with the chosen features ``x`` (nulls kept), and each symbol's
+    :func:`panel.block_high_changes`.
 
     The features belong to grid rows, so they are computed and materialised there, once
     for all symbols; callers may read the result several times.
@@ -95,7 +96,12 @@ def high_study_rows(spark: SparkSession, tables_dir: str, features: list[str]) -
     grid = with_lag(parts.grid, "grid_pos", "vec", 1, "vec_lag1", zeros=False)
     grid = cut_lineage(grid.select("block_start", "article_number", "grid_pos", "time_block_count",
                                    F.array(*[feature_column(f) for f in features]).alias("x")))
-    changes = cut_lineage(panel.block_high_changes(parts))
+    return grid, cut_lineage(panel.block_high_changes(parts))
+
+
+def high_study_rows(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
+    """Panel rows with high-to-high return, ``up`` and the chosen features."""
+    grid, changes = high_study_parts(spark, tables_dir, features)
     return panel.high_to_high_frame(grid, changes, ["x"]).select(
         "symbol", "block_start", "article_number", "high_ret", "up", "x")
 
@@ -174,30 +180,31 @@ class Classifiers:
     """One fitted model per symbol and every test row with its predicted probability."""
 
     models: DataFrame    # symbol, n_train, n_test, best_round, importances
-    scored: DataFrame    # symbol, label, prob, prediction
+    scored: DataFrame    # symbol, label, prob, prediction; with n, a row stands for n test rows
 
     def metrics(self) -> DataFrame:
         """Test-row metrics per symbol; AUC is null when a class is absent."""
         by = ["symbol"]
-        hits = confusion_metrics(self.scored, by, "prediction", "label").drop("n")
+        hits = confusion_metrics(self.scored, by, "prediction", "label")
         auc = roc_auc(self.scored, by, "label", "prob").select("symbol", "auc")
-        miss = F.col("label") - F.col("prediction")
-        errors = self.scored.groupBy("symbol").agg(F.avg(miss * miss).alias("_mse"), F.var_pop("label").alias("_var"))
-        out = self.models.join(hits, "symbol", "left").join(auc, "symbol", "left").join(errors, "symbol", "left")
-        return out.withColumn("rmse", F.sqrt("_mse")).withColumn(
-            "r2", F.when(F.col("_var") > 0, 1 - F.col("_mse") / F.col("_var")))
+        misses = (F.col("fp") + F.col("fn")) / F.col("n")
+        up = (F.col("tp") + F.col("fn")) / F.col("n")
+        hits = hits.withColumn("rmse", F.sqrt(misses)).withColumn("r2", F.when((up > 0) & (up < 1), 1 - misses / (up * (1 - up))))
+        return self.models.join(hits.drop("n"), "symbol", "left").join(auc, "symbol", "left")
 
 
 def classify_per_symbol(rows: DataFrame, rounds: int, depth: int, eta: float, patience: int | None = None,
-                        min_rows: int = 1, block_rows: int = boosting.BLOCK_ROWS) -> Classifiers:
+                        min_rows: int = 1, block_rows: int | None = None) -> Classifiers:
     """Fit one boosted-tree classifier per symbol and score all of its test rows.
 
     Rows carry ``symbol, x, label, _order`` and may carry ``split`` (``train`` or
     ``test``).  Without it, the first ``ceil(0.7 n)`` rows of a symbol by ``_order``, a
     seeded hash, train, so the split is the same on any partitioning.  Symbols with fewer
-    than ``min_rows`` rows are skipped.  All rows take part, in blocks of ``block_rows``
-    spread over tasks, so one symbol may carry most of the data.
+    than ``min_rows`` rows are skipped.  All rows take part, in blocks spread over tasks,
+    so one symbol may carry most of the data.  ``block_rows``, if given, bounds both these
+    blocks and the rows of a symbol whose trees one task grows.
     """
+    held_rows, block_rows = block_rows or boosting.HELD_ROWS, block_rows or boosting.BLOCK_ROWS
     spark = rows.sparkSession
     given = "split" in rows.columns
     late = F.col("split") != "train" if given else F.lit(False)
@@ -216,7 +223,7 @@ def classify_per_symbol(rows: DataFrame, rounds: int, depth: int, eta: float, pa
     known = sizes.select("symbol", "_n", "_width").collect()  # one row per symbol
     width = max((r["_width"] for r in known), default=1)
     blocks = boosting.code_rows(placed, sum(r["_n"] for r in known), width, block_rows)
-    fits = boosting.fit(blocks, {r.symbol: r["_n"] for r in known}, width, rounds, depth, eta, patience, block_rows)
+    fits = boosting.fit(blocks, {r.symbol: r["_n"] for r in known}, width, rounds, depth, eta, patience, held_rows)
     models = spark.createDataFrame([(s, best, trees.importances(best)) for s, (trees, best) in fits.items()], _MODEL_SCHEMA)
     scored = cut_lineage(boosting.score(blocks, fits))
     return Classifiers(models.join(sizes.select("symbol", "n_train", "n_test"), "symbol"),
@@ -232,9 +239,29 @@ class DirectionStudy:
 
     def __init__(self, spark: SparkSession, tables_dir: str, features: list[str] | None = None):
         self.features = features or OLS_FEATURES
-        rows = high_study_rows(spark, tables_dir, self.features).where(F.col("up").isNotNull())
-        self._classify(rows.select("symbol", "x", F.col("up").alias("label"),
-                                   _hash_order("block_start", "article_number").alias("_order")))
+        grid, changes = high_study_parts(spark, tables_dir, self.features)
+        if grid.count() > shared_rows.MOST_ROWS:
+            rows = panel.high_to_high_frame(grid, changes, ["x"]).where(F.col("up").isNotNull())
+            self._classify(rows.select("symbol", "x", F.col("up").alias("label"),
+                                       _hash_order("block_start", "article_number").alias("_order")))
+        else:
+            self.fits = self._classify_shared(grid, changes)
+
+    @staticmethod
+    def _classify_shared(grid: DataFrame, changes: DataFrame) -> Classifiers:
+        """Like :func:`classify_per_symbol`, without a row for every symbol and article."""
+        block = F.col("time_block_count").alias("block")
+        firsts = grid.groupBy("block_start", "time_block_count").agg(F.min("article_number").alias("_first"))
+        rows = grid.join(firsts.select("block_start", "_first"), "block_start").select(
+            block, (F.col("article_number") == F.col("_first")).alias("first"), "article_number", "x",
+            _hash_order("block_start", "article_number").alias("_order"))
+        up = lambda change: (change > 0).cast("int")
+        labels = changes.join(firsts, "block_start").select(
+            "symbol", block, up(F.col("first_change")).alias("first_label"), up(panel.later_change()).alias("later_label"))
+        fits = shared_rows.fit_shared(rows, labels, rounds=100, depth=4, eta=0.1, patience=10,
+                                      min_rows=MIN_CLASSIFIER_ROWS, train_share=TRAIN_SHARE)
+        scored = fits.select("symbol", F.inline("tested")).withColumn("prediction", (F.col("prob") > 0.5).cast("int"))
+        return Classifiers(fits.drop("tested"), scored)
 
     def _classify(self, rows: DataFrame) -> None:
         self.fits = classify_per_symbol(rows, rounds=100, depth=4, eta=0.1, patience=10, min_rows=MIN_CLASSIFIER_ROWS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.bars import latest_bars, resample_4h
@@ -154,6 +154,11 @@ def block_high_changes(parts: PanelParts) -> DataFrame:
     )
 
 
+def later_change() -> Column:
+    """Change of the high at rows of a block after its first: they see the same high."""
+    return F.when(F.col("high") != 0, F.lit(0.0))
+
+
 def high_to_high_frame(grid: DataFrame, changes: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Panel rows: the first row of a block changes from the previous block,
     later rows of the same block see the same high and change by 0.  ``changes`` are
@@ -162,8 +167,7 @@ def high_to_high_frame(grid: DataFrame, changes: DataFrame, carry: list[str] | N
     first_pos = grid.groupBy("block_start").agg(F.min("article_number").alias("_first"))
     rows = grid.select("block_start", "article_number", "grid_pos", "time_block_count", *carry).join(first_pos, "block_start")
     joined = rows.join(changes, "block_start")
-    same_block = F.when(F.col("high") != 0, F.lit(0.0))
-    high_ret = F.when(F.col("article_number") == F.col("_first"), F.col("first_change")).otherwise(same_block)
+    high_ret = F.when(F.col("article_number") == F.col("_first"), F.col("first_change")).otherwise(later_change())
     return joined.select(
         "symbol", "block_start", "article_number", "grid_pos", "time_block_count", "high",
         high_ret.alias("high_ret"), *carry,
