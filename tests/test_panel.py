@@ -60,3 +60,13 @@ def test_numbering_moves_no_texts(spark, small_dir):
     numbered = number_articles(read_table(spark, small_dir, "scraped_articles"), ["ts"])
     assert numbered.columns == ["digest", "ts", "article_number"]
     assert numbered.count() == panel.dedupe_articles_job(spark, small_dir).count()
+
+
+def test_panel_rows_are_dealt_by_the_size_of_the_result(spark, monkeypatch):
+    """Rows of one block that meet many symbols must not end in one task."""
+    monkeypatch.setattr(panel, "PAIRS_PER_TASK", 100)
+    rows = spark.range(200).selectExpr("'b' AS block_start", "id AS article_number")
+    values = spark.range(10).selectExpr("'b' AS block_start", "concat('S', id) AS symbol")
+    pairs = panel.per_symbol(rows, values).selectExpr("symbol", "article_number", "spark_partition_id() AS task").toPandas()
+    assert len(pairs.drop_duplicates(["symbol", "article_number"])) == len(pairs) == 2000
+    assert pairs.groupby("task").size().max() <= 200
