@@ -132,3 +132,12 @@ def test_features_tied_at_the_start_enter_together():
     for lam, coef in zip(lambdas, L.homotopy_path(s, lambdas)):
         primal, gap = L.duality_gap(s, float(lam), coef)
         assert gap <= 1e-9 * primal
+
+
+def test_predictions_are_dealt_by_their_number(spark, small_dir, monkeypatch):
+    """Each grid row is predicted for every symbol, so no task may get too many of them."""
+    from marketlens.plans import panel, studies
+
+    monkeypatch.setattr(panel, "PAIRS_PER_TASK", 50)
+    rows = studies.LassoStudy(spark, small_dir).targets().selectExpr("spark_partition_id() AS task").toPandas()
+    assert rows["task"].nunique() >= len(rows) // 100 > 1
