@@ -184,3 +184,17 @@ def test_minute_direction_counts(spark, sf_dir):
         if r["count"] >= 30:
             assert got.loc[r.symbol, "n_train"] == math.ceil(0.7 * r["count"])
             assert got.loc[r.symbol, "n_test"] == r["count"] - math.ceil(0.7 * r["count"])
+
+
+def test_least_squares_from_sums_of_shared_rows(spark):
+    """Rows are summed by block, not for each symbol: a block's later rows have no change."""
+    x = [0.5, 2.0, 1.0, 4.0, 3.5]
+    grid = spark.createDataFrame([(1, 1, [x[0]]), (1, 2, [x[1]]), (2, 3, [x[2]]), (2, 4, [x[3]]), (3, 5, [x[4]])],
+                                 "block_start int, article_number long, x array<double>")
+    changes = spark.createDataFrame([("A", 1, 9.0, None), ("A", 2, 9.5, 5.0), ("A", 3, 9.0, -4.0)],
+                                    "symbol string, block_start int, high double, first_change double")
+    fit = direction.ols_fit(grid, changes).first()
+    y, used = np.array([0.0, 5.0, 0.0, -4.0]), np.array(x[1:])
+    want = np.linalg.lstsq(np.column_stack([np.ones(4), used]), y, rcond=None)[0]
+    assert np.allclose(fit.coef, want)
+    assert math.isclose(fit.r_squared, np.corrcoef(used, y)[0, 1] ** 2)
