@@ -1,8 +1,10 @@
 """The 4-hour direction models, fitted without a row for every symbol and article."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from marketlens.models import shared_rows
 from marketlens.plans import direction
 
 
@@ -35,3 +37,10 @@ def test_test_rows_are_kept_as_counts(study):
     assert not scored.duplicated(["symbol", "label", "prob"]).any()
     sizes = study.fits.models.toPandas().set_index("symbol")["n_test"]
     assert scored.groupby("symbol")["n"].sum().to_dict() == sizes.to_dict()
+
+
+def test_roc_points_equal_those_of_separate_rows(study, plain):
+    got, want = (points.toPandas().sort_values(["symbol", "point"]).reset_index(drop=True)
+                 for points in (study.directed_roc(), direction.directed_roc(plain.scored)))
+    assert len(got)
+    pd.testing.assert_frame_equal(got, want)
