@@ -44,3 +44,22 @@ def test_roc_points_equal_those_of_separate_rows(study, plain):
                  for points in (study.directed_roc(), direction.directed_roc(plain.scored)))
     assert len(got)
     pd.testing.assert_frame_equal(got, want)
+
+
+def test_importances_equal_those_of_separate_rows(spark):
+    """Made-up labels that follow from the features, missing for some rows of a symbol."""
+    rng = np.random.default_rng(3)
+    rows = [(b, i == 0, 10 * b + i, [float(b % 7), None if i == 3 else float(np.round(rng.random(), 2))], int(rng.integers(1 << 40)))
+            for b in range(1, 31) for i in range(10)]
+    labels = [(s, b, None if b % 5 == 0 else int(b % 7 > k), None if b % 11 == 0 else int(b % 7 > k))
+              for k, s in ((2, "A"), (4, "B")) for b in range(1, 31)] + [("FEW", 1, 1, 0), ("FEW", 2, 0, 1)]
+    rows = spark.createDataFrame(rows, "block int, first boolean, article_number long, x array<double>, _order long")
+    labels = spark.createDataFrame(labels, "symbol string, block int, first_label int, later_label int")
+    how = dict(rounds=10, depth=3, eta=0.3, patience=5, min_rows=30)
+    got = {r.symbol: r for r in shared_rows.fit_shared(rows, labels, train_share=0.7, **how).collect()}
+    pairs = rows.join(labels, "block").selectExpr("symbol", "x", "_order", "if(first, first_label, later_label) AS label")
+    want = {r.symbol: r for r in direction.classify_per_symbol(pairs.where("label IS NOT NULL"), **how).models.collect()}
+    assert set(got) == set(want) == {"A", "B"}
+    for s in ("A", "B"):
+        assert all(got[s][name] == want[s][name] for name in ("n_train", "n_test", "best_round"))
+        assert got[s].importances and np.allclose(got[s].importances, want[s].importances)
