@@ -63,3 +63,11 @@ def test_importances_equal_those_of_separate_rows(spark):
     for s in ("A", "B"):
         assert all(got[s][name] == want[s][name] for name in ("n_train", "n_test", "best_round"))
         assert got[s].importances and np.allclose(got[s].importances, want[s].importances)
+
+
+def test_pooled_confusion_counts_every_test_row(study, plain):
+    cells = direction.pooled(study.confusion()).toPandas().set_index(["prediction", "reference"])["freq"]
+    scored = plain.scored.toPandas()
+    assert len(cells) == 4 and cells.sum() == len(scored)
+    for (prediction, label), freq in cells.items():
+        assert freq == ((scored.prediction == prediction) & (scored.label == label)).sum()
