@@ -141,3 +141,33 @@ def test_predictions_are_dealt_by_their_number(spark, small_dir, monkeypatch):
     monkeypatch.setattr(panel, "PAIRS_PER_TASK", 50)
     rows = studies.LassoStudy(spark, small_dir).targets().selectExpr("spark_partition_id() AS task").toPandas()
     assert rows["task"].nunique() >= len(rows) // 100 > 1
+
+
+@pytest.mark.parametrize("daily", [False, True])
+def test_lifted_moments_are_those_of_the_rows(spark, monkeypatch, daily):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from marketlens.models import moments
+
+    monkeypatch.setattr(moments, "LIFT_SYMBOLS", 2)
+    monkeypatch.setattr(moments, "LIFT_BLOCKS", 3)
+    rng = np.random.default_rng(2)
+    blocks = [dt.datetime(2025, 1, 1 + i // 2, 4 * (i % 2)) for i in range(10)]
+    rows = [(blocks[i % 10], i % 3, rng.random(2).tolist()) for i in range(60)]
+    targets = [(s, b, None if rng.random() < 0.3 else float(rng.random())) for s in "ABCDE" for b in blocks]
+    df = spark.createDataFrame(rows, "block_start timestamp_ntz, fold int, x array<double>")
+    returns = spark.createDataFrame(targets, "symbol string, block_start timestamp_ntz, y double")
+    sums = moments.cross_moments(df, ["block_start", "fold"], F.concat(F.array(F.lit(1.0)), F.col("x")))
+    lifted = moments.lift_block_moments(sums, returns, ["block_start"], ["fold"], daily).collect()
+    expected = {}
+    for symbol, start, y in targets:
+        for block, fold, x in rows:
+            if block == start and y is not None:
+                z = np.array([1.0, *x, y])
+                key = (symbol, start.date(), fold) if daily else (symbol, fold)
+                expected[key] = expected.get(key, 0.0) + np.outer(z, z).ravel()
+    got = {tuple(r)[:-1]: r.m for r in lifted}
+    assert len(got) == len(lifted) and got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(expected[k]) for k in expected)
