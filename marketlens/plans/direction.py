@@ -406,6 +406,10 @@ class MinuteLassoStudy(LassoStudy):
     def targets(self) -> DataFrame:
         return self.matched
 
+    def mean_errors(self) -> DataFrame:
+        error = F.abs(F.col("actual") - F.col("predicted"))
+        return self.predictions().groupBy("symbol").agg(F.avg(error).alias("mae"))
+
     @cached_property
     def fits(self) -> DataFrame:
         return cut_lineage(solve_lasso(moment_sums(self.matched, ["symbol", "fold"], F.col("x"), F.col("ret"))))

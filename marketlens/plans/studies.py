@@ -130,6 +130,23 @@ def linear_prediction(coef: str, x: str) -> Column:
         F.zip_with(x, F.slice(coef, 2, F.size(x)), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
 
 
+#: Rows of a block, and symbols, that are predicted together at most.
+ROWS_TOGETHER = 8192
+SYMBOLS_TOGETHER = 256
+
+
+def _absolute_errors(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+    """Per symbol of one block, the sum of absolute errors of its model over the ``rows``."""
+    found = []
+    x = np.stack(rows["x"].to_numpy()) if len(rows) and len(models) else None
+    for start in range(0, len(models) if x is not None else 0, SYMBOLS_TOGETHER):
+        own = models.iloc[start : start + SYMBOLS_TOGETHER]
+        c = np.stack(own["c"].to_numpy())
+        errors = np.abs(x @ c[:, 1:].T + (c[:, 0] - own["ret"].to_numpy())).sum(axis=0)
+        found.append(pd.DataFrame({"symbol": own["symbol"], "error": errors, "n": len(x)}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["symbol", "error", "n"])
+
+
 class LassoStudy:
     """The 4-hour LASSO study, shared by its summary, curve, path and trace jobs."""
 
@@ -164,6 +181,21 @@ class LassoStudy:
         return self.targets().join(F.broadcast(coef), "symbol").select(
             "symbol", *self.row_key, F.col("ret").alias("actual"), linear_prediction("c", "x").alias("predicted"))
 
+    def mean_errors(self) -> DataFrame:
+        """``symbol, mae``: the mean absolute error of :meth:`predictions`.
+
+        All symbols of a block are predicted from its rows by one matrix product, without a
+        row for each symbol and article.
+        """
+        coef = self.fits.select("symbol", F.element_at("coefs", F.col("best") + 1).alias("c"))
+        returns = self.parts.block_prices.where(F.col("ret").isNotNull()).select("symbol", "block_start", "ret")
+        rows = self.rows.select("block_start", F.expr(f"article_number div {ROWS_TOGETHER}").alias("piece"), "x")
+        pieces = rows.select("block_start", "piece").distinct().toDF("block_start", "piece")
+        models = returns.join(coef, "symbol").join(pieces, "block_start")
+        keys = ["block_start", "piece"]
+        sums = rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(_absolute_errors, "symbol string, error double, n long")
+        return sums.groupBy("symbol").agg((F.sum("error") / F.sum("n")).alias("mae"))
+
     def coefficients(self) -> DataFrame:
         best = self.fits.select("symbol", F.slice(F.element_at("coefs", F.col("best") + 1), 2, len(self.features)).alias("c"))
         names = F.array(*[F.lit(n) for n in self.features])
@@ -185,8 +217,7 @@ class LassoStudy:
             F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "feature"))), lambda s: s["feature"]),
                          ", ").alias("nonzero_features"),
         )
-        mae = self.predictions().groupBy("symbol").agg(F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"))
-        out = self.fits.join(top, "symbol", "left").join(mae, "symbol", "left")
+        out = self.fits.join(top, "symbol", "left").join(self.mean_errors(), "symbol", "left")
         return out.select(
             "symbol",
             F.element_at("lambdas", F.col("best") + 1).alias("lambda_min"),

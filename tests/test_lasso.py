@@ -143,6 +143,15 @@ def test_predictions_are_dealt_by_their_number(spark, small_dir, monkeypatch):
     assert rows["task"].nunique() >= len(rows) // 100 > 1
 
 
+def test_mean_errors_are_those_of_the_predictions(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    study = LassoStudy(spark, small_dir)
+    error = F.abs(F.col("actual") - F.col("predicted"))
+    expected = {r.symbol: r.mae for r in study.predictions().groupBy("symbol").agg(F.avg(error).alias("mae")).collect()}
+    assert expected and {r.symbol: r.mae for r in study.mean_errors().collect()} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("daily", [False, True])
 def test_lifted_moments_are_those_of_the_rows(spark, monkeypatch, daily):
     import datetime as dt
