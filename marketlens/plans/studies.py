@@ -300,35 +300,52 @@ def frequent_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- explanation
 
-def trigger_rows(parts: PanelParts, rows: DataFrame, top: DataFrame, k: int = TOP_ROWS) -> DataFrame:
-    """Per symbol, the articles of the blocks of the ``k`` grid rows scoring
-    highest on the symbol's own top feature.
+class Triggers:
+    """The articles of the blocks of the ``k`` grid rows scoring highest on a feature.
 
-    The panel's rows for a symbol are the grid rows, so the top rows of each
-    feature are found once on the grid (a group-limited window per feature) and
-    then matched to the symbols that chose that feature.
+    The panel's rows for a symbol are the grid rows, so a feature has the same trigger
+    articles for every symbol that chose it: they are found, and summarised, once a feature.
     """
-    names = F.array(*[F.lit(n) for n in LASSO_FEATURES])
-    long = rows.select("block_start", "article_number", F.posexplode("x").alias("_i", "value"))
-    long = long.select("block_start", "article_number", "value",
-                       F.element_at(names, F.col("_i") + 1).alias("feature")).where(F.col("value").isNotNull())
-    w = Window.partitionBy("feature").orderBy(F.col("value").desc(), "block_start", "article_number")
-    best = long.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    chosen = top.select("symbol", F.col("top_feature").alias("feature")).where(F.col("feature").isNotNull())
-    chosen = chosen.join(parts.block_prices.select("symbol").distinct(), "symbol", "left_semi")
-    blocks = best.join(chosen, "feature").select("symbol", "block_start").distinct()
-    arts = parts.grid.where(F.col("article_number") > 0)
-    out = blocks.join(arts, "block_start")
-    return out.select("symbol", "block_start", "article_number", "title", "text", "sentiment",
-                      sentiment_category("sentiment").alias("sentiment_category"))
+
+    def __init__(self, study: LassoStudy, top: DataFrame, k: int = TOP_ROWS):
+        """``top`` holds each symbol's ``top_feature``, which may be null."""
+        chosen = top.select("symbol", F.col("top_feature").alias("feature")).where(F.col("feature").isNotNull())
+        #: ``symbol, feature``
+        self.chosen = cut_lineage(chosen.join(study.parts.block_prices.select("symbol").distinct(), "symbol", "left_semi"))
+        names = F.array(*[F.lit(n) for n in LASSO_FEATURES])
+        long = study.rows.select("block_start", "article_number", F.posexplode("x").alias("_i", "value"))
+        long = long.select("block_start", "article_number", "value",
+                           F.element_at(names, F.col("_i") + 1).alias("feature")).where(F.col("value").isNotNull())
+        w = Window.partitionBy("feature").orderBy(F.col("value").desc(), "block_start", "article_number")
+        best = long.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+        blocks = best.join(self.chosen.select("feature").distinct(), "feature").select("feature", "block_start").distinct()
+        arts = study.parts.grid.where(F.col("article_number") > 0)
+        #: A row per feature and article.
+        self.articles = arts.join(F.broadcast(blocks), "block_start").select(
+            "feature", "block_start", "article_number", "title", "text", "sentiment",
+            sentiment_category("sentiment").alias("sentiment_category"))
+
+    def per_symbol(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of features for each symbol that chose the feature."""
+        return rows.join(F.broadcast(self.chosen), "feature").select("symbol", *[c for c in rows.columns if c != "feature"])
+
+    def summarised(self, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summary`` of each symbol's trigger articles, computed once a feature."""
+        found = summary(self.articles.withColumnRenamed("feature", "symbol"))
+        return self.per_symbol(found.withColumnRenamed("symbol", "feature"))
+
+
+def find_triggers(spark: SparkSession, tables_dir: str, top_features: DataFrame | None = None) -> Triggers:
+    """``top_features`` is an optional (symbol, top_feature) table; by default the LASSO
+    study's choice."""
+    study = LassoStudy(spark, tables_dir, ("title", "text", "sentiment"))
+    return Triggers(study, top_features if top_features is not None else study.top_features())
 
 
 def explain_triggers(spark: SparkSession, tables_dir: str, top_features: DataFrame | None = None) -> DataFrame:
-    """Trigger articles of each symbol's top feature.  ``top_features`` is an
-    optional (symbol, top_feature) table; by default the LASSO study's choice."""
-    study = LassoStudy(spark, tables_dir, ("title", "text", "sentiment"))
-    top = top_features if top_features is not None else study.top_features()
-    return trigger_rows(study.parts, study.rows, top)
+    """Trigger articles of each symbol's top feature; see :func:`find_triggers`."""
+    triggers = find_triggers(spark, tables_dir, top_features)
+    return triggers.per_symbol(triggers.articles)
 
 
 _STOP_ALTERNATION = "|".join(SNOWBALL_ENGLISH_STOPWORDS)
@@ -355,7 +372,7 @@ def top_words(triggers: DataFrame, min_n: int = 2, k: int = 100) -> DataFrame:
 
 
 def trigger_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_words(explain_triggers(spark, tables_dir))
+    return find_triggers(spark, tables_dir).summarised(top_words)
 
 
 def sentiment_mix(triggers: DataFrame) -> DataFrame:
@@ -370,4 +387,4 @@ def sentiment_mix(triggers: DataFrame) -> DataFrame:
 
 
 def trigger_sentiment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentiment_mix(explain_triggers(spark, tables_dir))
+    return find_triggers(spark, tables_dir).summarised(sentiment_mix)

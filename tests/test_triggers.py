@@ -45,3 +45,13 @@ def test_words_and_sentiment_of_triggers(spark):
     mix = {(r.symbol, r.kind, r.bucket): r.n for r in studies.sentiment_mix(df).collect()}
     assert mix == {("A", "category", "Positive"): 2, ("A", "category", "Negative"): 1, ("B", "category", "Neutral"): 1,
                    ("A", "bin", "0.3"): 2, ("A", "bin", "-0.3"): 1}
+
+
+def test_summaries_of_a_feature_serve_all_its_symbols(spark, small_dir):
+    top = spark.createDataFrame([("IVE", "vec_3"), ("ZCA", "vec_3"), ("none", None)], "symbol string, top_feature string")
+    triggers = studies.find_triggers(spark, small_dir, top)
+    assert triggers.articles.select("feature").distinct().count() == 1  # one copy for both symbols
+    rows = triggers.per_symbol(triggers.articles)
+    for summary in (studies.top_words, studies.sentiment_mix):
+        got = sorted(map(tuple, triggers.summarised(summary).collect()), key=str)
+        assert got == sorted(map(tuple, summary(rows).collect()), key=str) and {r[0] for r in got} == {"IVE", "ZCA"}
