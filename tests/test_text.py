@@ -155,3 +155,13 @@ def test_extract_documents_joins_pages_of_pdfs_only(spark):
     files = spark.createDataFrame([("a.pdf", bytearray(b"one|two")), ("b.csv", bytearray(b"x"))], "path string, content binary")
     got = extract_documents(files, lambda data: data.decode().split("|")).collect()
     assert [(r.path, r.content) for r in got] == [("a.pdf", "one\ntwo")]
+
+
+def test_matrix_adds_zeros_after_documents_have_moved(spark, monkeypatch):
+    from marketlens.operators import terms
+
+    monkeypatch.setattr(terms, "CELLS", 4)  # two documents at once
+    counts = [(1, "a", 2), (1, "a", 1), (2, "b", 5), (3, "other", 1), (4, "a", 1), (4, "b", 2)]
+    wide = terms.wide_matrix(spark.createDataFrame(counts, "doc long, word string, n long"), "doc", ["a", "b"])
+    assert sorted(map(tuple, wide.collect())) == [(1, 3, 0), (2, 0, 5), (3, 0, 0), (4, 1, 2)]
+    assert "pivotfirst" not in wide._jdf.queryExecution().toString().lower()
