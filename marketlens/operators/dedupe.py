@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.finance import nan_to_null
 from marketlens.functions.timefns import combine_timestamp
 from marketlens.operators.numbering import number_rows
+from marketlens.session import cut_lineage
 from marketlens.sources.articles import distinct_scrapes
 
 
@@ -25,6 +26,8 @@ def first_non_null(value: str, order: Column) -> Column:
 
 #: Characters of a text that take part in the order of articles at first.
 HEAD = 64
+#: Articles, of about 100 bytes each without their texts, that every task may look up.
+FEW_TIED = 200_000
 ARTICLE_COLUMNS = ["ts", "publish_date", "publish_time", "title", "text", "sources", "sentiment"]
 
 
@@ -65,9 +68,18 @@ def merge_copies(raw: DataFrame, columns: list[str], from_text: dict[str, Callab
     return grouped.withColumn("ts", combine_timestamp("publish_date", "publish_time")).select(*dict.fromkeys([*columns, *carried]))
 
 
-def texts_by_digest(raw: DataFrame) -> DataFrame:
-    """``digest, text`` of every distinct article text."""
-    return raw.select(_digest().alias("digest"), _text().alias("text")).where(F.col("text").isNotNull()).dropDuplicates(["digest"])
+def texts_by_digest(raw: DataFrame, among: DataFrame | None = None, values: dict[str, Column] | None = None) -> DataFrame:
+    """``digest`` and ``text`` of every distinct article text, or of those ``among`` some digests.
+
+    ``values`` are expressions over ``text`` to return instead. They are computed for every
+    copy, so that texts themselves need not move.
+    """
+    texts = raw.select(_digest().alias("digest"), _text().alias("text")).where(F.col("text").isNotNull())
+    if among is not None:
+        texts = texts.join(among, "digest", "left_semi")
+    if values:
+        texts = texts.select("digest", *[value.alias(name) for name, value in values.items()])
+    return texts.dropDuplicates(["digest"])
 
 
 def number_articles(raw: DataFrame, columns: list[str], carried: list[str] | None = None) -> DataFrame:
@@ -84,8 +96,9 @@ def number_articles(raw: DataFrame, columns: list[str], carried: list[str] | Non
     alike = keys.groupBy(when, "_head").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     order = [F.col("ts").asc_nulls_last(), F.col("_head")]
     if not alike.isEmpty():
-        tied = keys.select("digest", when, "_head").join(alike, ["_when", "_head"], "left_semi").select("digest")
-        keys = keys.join(texts_by_digest(raw).join(tied, "digest", "left_semi"), "digest", "left")
+        tied = cut_lineage(keys.select("digest", when, "_head").join(alike, ["_when", "_head"], "left_semi").select("digest"))
+        few = F.broadcast(tied) if tied.count() <= FEW_TIED else tied
+        keys = keys.join(texts_by_digest(raw, few), "digest", "left")
         order.append(F.col("text"))
     numbered = number_rows(keys, order, "article_number", keep=columns)
     small.unpersist()
@@ -96,9 +109,11 @@ def with_texts(numbered: DataFrame, raw: DataFrame, columns: list[str], extra: d
     """Join what ``columns`` (``text``) and ``extra`` (expressions over ``text``, computed
     once per text) need of the texts to articles of :func:`number_articles`."""
     extra = extra or {}
-    if extra or "text" in columns:
-        held = ["text"] if "text" in columns else []
-        numbered = numbered.join(texts_by_digest(raw).select("digest", *held, *[e.alias(n) for n, e in extra.items()]), "digest")
+    if "text" in columns:
+        texts = texts_by_digest(raw).select("digest", "text", *[e.alias(n) for n, e in extra.items()])
+        numbered = numbered.join(texts, "digest")
+    elif extra:
+        numbered = numbered.join(texts_by_digest(raw, values=extra), "digest")
     return numbered.select("article_number", *columns, *extra)
 
 

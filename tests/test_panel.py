@@ -70,3 +70,15 @@ def test_panel_rows_are_dealt_by_the_size_of_the_result(spark, monkeypatch):
     pairs = panel.per_symbol(rows, values).selectExpr("symbol", "article_number", "spark_partition_id() AS task").toPandas()
     assert len(pairs.drop_duplicates(["symbol", "article_number"])) == len(pairs) == 2000
     assert pairs.groupby("task").size().max() <= 200
+
+
+def test_text_vectors_are_taken_before_texts_would_move(spark, small_dir):
+    from marketlens.functions.text import length_share_vector
+    from marketlens.operators.dedupe import with_texts
+
+    raw = read_table(spark, small_dir, "scraped_articles")
+    numbered = number_articles(raw, ["ts"])
+    found = with_texts(numbered, raw, ["ts"], {"vec": length_share_vector("text", 16)})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "first(vec" in plan and "first(text" not in plan
+    assert found.count() == numbered.count()
