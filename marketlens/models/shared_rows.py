@@ -9,9 +9,11 @@ a feature, with the labels by block of the symbols that it fits.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +23,54 @@ from marketlens.session import cut_lineage
 
 #: Rows that a task may hold, at two bytes a feature and four more.
 MOST_ROWS = 16_777_216
-#: Tasks that fit symbols at most, each with its own copy of the coded rows.
-TASKS = 48
+#: Tasks that fit symbols at most; each reads all coded rows.
+TASKS = 192
 #: Values of a feature that are told apart; the last code is for missing ones.
 VALUES = 65_535
-ACCURACY = 1_000_000
+#: Different values of a feature that a task tells apart while it counts them.
+TASK_VALUES = 4 * VALUES
 NO_LABEL = 2
 
 FIT_SCHEMA = ("symbol string, n_train long, n_test long, best_round int, "
               "importances array<struct<feature:int,gain:double,cover:double,frequency:double>>, "
               "tested array<struct<label:int,prob:double,n:long>>")
+_IMPORTANCE = pa.struct([("feature", pa.int32()), ("gain", pa.float64()), ("cover", pa.float64()), ("frequency", pa.float64())])
+_TESTED = pa.struct([("label", pa.int32()), ("prob", pa.float64()), ("n", pa.int64())])
+_FIT_ARROW = pa.schema([("symbol", pa.string()), ("n_train", pa.int64()), ("n_test", pa.int64()), ("best_round", pa.int32()),
+                        ("importances", pa.list_(_IMPORTANCE)), ("tested", pa.list_(_TESTED))])
+
+
+def _thinned(values: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different ``values`` in order with their counts; quantiles stand for all if there are more than ``most``."""
+    values, at = np.unique(values, return_inverse=True)
+    counts = np.bincount(at, counts, len(values)).astype(np.int64)
+    if len(values) <= most:
+        return values, counts
+    seen = np.cumsum(counts)
+    kept = np.unique(np.searchsorted(seen, np.linspace(1, seen[-1], most)))
+    return values[kept], np.diff(seen[kept], prepend=0)
 
 
 def _value_edges(rows: DataFrame, width: int) -> list[np.ndarray]:
     """Per feature, its different values, or so many quantiles if there are more."""
-    ranks = F.split(F.lit(",".join(repr(k / (VALUES - 1)) for k in range(VALUES))), ",").cast("array<double>")
-    value = lambda f: F.when(~F.isnan(F.col("x")[f]), F.col("x")[f])
-    found = rows.agg(*[F.array_distinct(F.percentile_approx(value(f), ranks, F.lit(ACCURACY))).alias(f"_{f}") for f in range(width)]).first()
-    return [np.unique(np.array(values if values is not None else [], float)) for values in found]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [(np.zeros(0), np.zeros(0, np.int64))] * width
+        for batch in batches:
+            x = np.array([list(v) for v in batch["x"]], float).reshape(-1, width).T
+            for f, column in enumerate(x):
+                own = column[~np.isnan(column)]
+                values, counts = found[f]
+                found[f] = _thinned(np.append(values, own), np.append(counts, np.ones(len(own), np.int64)), TASK_VALUES)
+        yield pd.DataFrame([(f, v.tobytes(), n.tobytes()) for f, (v, n) in enumerate(found)], columns=["feature", "values", "counts"])
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        values, counts = (np.concatenate([np.frombuffer(b, kind) for b in parts[c]]) for c, kind in (("values", float), ("counts", np.int64)))
+        return pd.DataFrame([(parts["feature"].iloc[0], _thinned(values, counts, VALUES)[0].tobytes())])
+
+    parts = rows.select("x").mapInPandas(count, "feature int, values binary, counts binary")
+    found = {r.feature: np.frombuffer(r.edges) for r in parts.groupBy("feature").applyInPandas(merge, "feature int, edges binary").collect()}
+    return [found.get(f, np.zeros(0)) for f in range(width)]
 
 
 def _pack_rows(rows: DataFrame, values: list[np.ndarray]) -> DataFrame:
@@ -119,22 +151,29 @@ def fit_shared(rows: DataFrame, labels: DataFrame, rounds: int, depth: int, eta:
     label = lambda c: F.coalesce(F.col(c), F.lit(NO_LABEL)).cast("int")
     own = labels.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(
         "block", label("later_label").alias("later"), label("first_label").alias("first")))).alias("labels"))
-    own = number_rows(own, [F.col("symbol")], "_n").withColumn("task", F.pmod(F.col("_n") - 1, F.lit(TASKS))).drop("_n")
-    tasks = rows.sparkSession.range(min(own.count(), TASKS)).withColumnRenamed("id", "task")
-    spread = pieces.crossJoin(F.broadcast(tasks)).repartition(4 * TASKS, "task")
+    own = number_rows(own, [F.col("symbol")], "_n").withColumn("id", F.pmod(F.col("_n") - 1, F.lit(TASKS)))
+    n_tasks = max(min(own.count(), TASKS), 1)
+    own = own.groupBy("id").agg(F.collect_list(F.struct("symbol", "labels")).alias("symbols"))
+    # a range has one row a partition, so that each task has symbols of its own
+    tasks = rows.sparkSession.range(0, n_tasks, 1, n_tasks).join(F.broadcast(own), "id")
+    # replicated rows are read from the checkpoint by every task and never written again
+    spread = pieces.coalesce(1).hint("shuffle_replicate_nl").crossJoin(tasks)
     how = (rounds, depth, eta, patience)
 
-    def fit(held: pd.DataFrame, symbols: pd.DataFrame) -> pd.DataFrame:
-        held = held.sort_values("piece")
-        parts = [(np.frombuffer(c, np.uint16).reshape(width, -1), np.frombuffer(p, np.int32)) for c, p in zip(held["codes"], held["place"])]
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, symbols = [], []
+        for batch in batches:
+            held += zip(*(batch[c].to_pylist() for c in ("piece", "codes", "place")))
+            symbols = symbols or batch["symbols"][:1].to_pylist()
+        parts = [(np.frombuffer(c, np.uint16).reshape(width, -1), np.frombuffer(p, np.int32)) for _, c, p in sorted(held)]
         last = max((int(place.max()) for _, place in parts), default=0)
-        found = []
-        for symbol, given in zip(symbols["symbol"], symbols["labels"]):
+        for own in (own for task in symbols for own in task):
             at = np.full(last + 2, NO_LABEL, np.uint8)
-            for v in given:
+            for v in own["labels"]:
                 if 2 * v["block"] <= last:
                     at[2 * v["block"]], at[2 * v["block"] + 1] = v["later"], v["first"]
-            found.append(_fit_symbol(symbol, at, parts, values, train_share, min_rows, how))
-        return pd.DataFrame([f for f in found if f], columns=["symbol", "n_train", "n_test", "best_round", "importances", "tested"])
+            found = _fit_symbol(own["symbol"], at, parts, values, train_share, min_rows, how)
+            if found:
+                yield pa.RecordBatch.from_pylist([dict(zip(_FIT_ARROW.names, found))], _FIT_ARROW)
 
-    return cut_lineage(spread.groupBy("task").cogroup(own.repartition(4 * TASKS, "task").groupBy("task")).applyInPandas(fit, FIT_SCHEMA))
+    return cut_lineage(spread.mapInArrow(fit, FIT_SCHEMA))

@@ -71,3 +71,10 @@ def test_pooled_confusion_counts_every_test_row(study, plain):
     assert len(cells) == 4 and cells.sum() == len(scored)
     for (prediction, label), freq in cells.items():
         assert freq == ((scored.prediction == prediction) & (scored.label == label)).sum()
+
+
+def test_rare_values_are_told_apart(spark):
+    """Made-up rows: one value is common, and a thousand others occur once each."""
+    x = "array(if(id < 1000, id + 0.5D, 0D), if(id = 7, double('NaN'), CAST(NULL AS double)))"
+    common, missing = shared_rows._value_edges(spark.range(200_000).selectExpr(f"{x} AS x"), 2)
+    assert common.tolist() == [0.0] + [i + 0.5 for i in range(1000)] and not len(missing)
