@@ -23,6 +23,10 @@ from marketlens.sources import articles as art_src
 from marketlens.sources import news as news_src
 from marketlens.tables import NEWS_RESPONSES, PRICE_BARS, SCRAPED_ARTICLES
 
+#: Rows, with their texts, that a task takes of a large table at a time.
+ROWS_PER_TASK = 100_000
+
+
 def landing_stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
@@ -57,6 +61,14 @@ def keep_rows(rows: DataFrame, store: str, batch_id: int, by: list[str]) -> Data
     return None if empty else spark.read.parquet(store).where(touched).drop("batch")
 
 
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many tasks as their number asks for, if those are
+    more than the session's shuffle partitions."""
+    parts = 1 + rows.count() // ROWS_PER_TASK
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *keys) if parts > usual else rows
+
+
 def keep_result(result: DataFrame, path: str, batch_id: int) -> None:
     result.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -65,7 +77,7 @@ def current_result(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     """Each key's row from the latest batch that wrote it."""
     rows = spark.read.parquet(path)
     latest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return rows.join(latest, [*keys, "batch"], "left_semi")
+    return spread(rows, [*keys, "batch"]).join(latest, [*keys, "batch"], "left_semi")
 
 
 def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -157,7 +169,7 @@ def run_dedupe_articles(spark: SparkSession, source_dir: str, out_dir: str, chec
         batch = batch.withColumn("text_key", F.sha2("text", 256)).persist(StorageLevel.MEMORY_AND_DISK)
         batch.select("text_key", "scrape_id", "scraped_at", "publish_date", "publish_time", "article_title",
                      "source_title", "sentiment").write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        texts = batch.select("text_key", "text").dropDuplicates(["text_key"])
+        texts = spread(batch.select("text_key", "text"), ["text_key"]).dropDuplicates(["text_key"])
         rows = spark.read.parquet(store).join(texts.select("text_key"), "text_key", "left_semi")
         # articles are told apart by digest here; the text itself is joined back after
         rows = rows.withColumn("article_text", F.col("text_key")).withColumn("body_partial", F.lit(None).cast("string"))

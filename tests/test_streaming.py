@@ -82,3 +82,15 @@ def test_stopped_stream_goes_on_without_loss(spark, small_dir, work, monkeypatch
     jobs.run_to_completion(run(spark, str(src), out, ck))
     expected = duck_for(small_dir).sql(reference_sql(f"stream_{job}")).df()
     assert_same_rows(read(spark, out), expected, ["block_start"] if job == "block_counts" else ["text"])
+
+
+def test_large_article_tables_are_dealt_to_more_tasks(spark, small_dir, work, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 20)
+    src, out = work / "src", str(work / "out")
+    _land(spark, read_table(spark, small_dir, "scraped_articles"), src, 3, "scraped_at")
+    jobs.run_to_completion(jobs.run_dedupe_articles(spark, str(src), out, str(work / "ck"), files_per_trigger=3))
+    found = jobs.read_dedupe_articles(spark, out)
+    assert_same_rows(found, duck_for(small_dir).sql(reference_sql("stream_dedupe_articles")).df(), ["text"])
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
