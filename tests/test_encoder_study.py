@@ -8,6 +8,7 @@ from marketlens.models import lasso, screening, wide
 from marketlens.models.moments import Moments
 from marketlens.operators.lags import with_earlier
 from marketlens.plans.encoder_study import EncoderLassoStudy
+from marketlens.session import cut_lineage
 from marketlens.sqlref import reference_sql
 from marketlens.tables import read_table
 from tests.conftest import duck_for
@@ -70,6 +71,25 @@ def test_wide_moments_equal_direct_sums(spark):
             assert np.allclose(got, z.T @ z)
 
 
+def test_products_are_written_once_for_all_symbols(spark, monkeypatch):
+    written = []
+
+    def count_rows(df):
+        done = cut_lineage(df)
+        written.append(done.where("i >= 0").count() if "i" in df.columns else 0)
+        return done
+
+    monkeypatch.setattr(wide, "cut_lineage", count_rows)
+    rows = spark.range(40).selectExpr("int(id div 10) AS block_start", "id AS grid_pos", "int(id % 2) AS fold", "array(double(id), id * id % 7D) AS x")
+    sizes = []
+    for n in (1, 6):
+        written.clear()
+        prices = spark.range(4 * n).selectExpr("concat('S', id div 4) AS symbol", "int(id % 4) AS block_start", "double(id) AS ret")
+        assert wide.wide_moments(rows, prices).select("symbol").distinct().count() == n
+        sizes.append(sum(written))
+    assert sizes[0] == sizes[1] > 0
+
+
 @pytest.fixture(scope="module")
 def narrow(spark, small_dir):
     """Stored vectors cut to four values, with odd ones put in for the test."""
