@@ -9,7 +9,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -349,8 +349,6 @@ def direction_feature_importance(spark: SparkSession, tables_dir: str) -> DataFr
 def importance_summary(gains: DataFrame, k: int = 5) -> DataFrame:
     """Each symbol's top ``k`` features by gain (ties kept) with the
     feature's mean gain over the symbols whose model uses it."""
-    from pyspark.sql import Window
-
     mean = gains.groupBy("feature").agg(F.avg("gain").alias("mean_gain"))
     ranked = gains.withColumn("rank", F.rank().over(Window.partitionBy("symbol").orderBy(F.col("gain").desc())).cast("int"))
     return ranked.where(F.col("rank") <= k).join(mean, "feature").select("symbol", "feature", "gain", "rank", "mean_gain")
@@ -375,15 +373,29 @@ def pooled_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- minute study
 
 def match_minutes(articles: DataFrame, bars: DataFrame) -> DataFrame:
-    """Articles (``scrape_id, ts, text``) with each symbol's return of their minute, numbered
-    per symbol in (minute, scrape) order, with the stand-in vector of the text (zeros
-    without one) and that of the row ``MINUTE_LAG`` earlier."""
+    """Articles (``scrape_id, ts, text``) with each symbol's return of their minute, the
+    stand-in vector of the text (zeros without one) and that of the row ``MINUTE_LAG``
+    earlier, where a symbol's rows are in (minute, scrape) order.
+
+    Articles are numbered and meet their earlier ones once for all symbols. Only the first
+    ``MINUTE_LAG`` of a minute depend on the minutes that a symbol has, whose last vectors
+    come with the symbol's return. So pairs of article and symbol are never shuffled.
+    """
     vec = F.coalesce(length_share_vector("text", VEC_WIDTH), F.array_repeat(F.lit(0.0), VEC_WIDTH))
-    arts = articles.select("scrape_id", floor_minute("ts").alias("minute_ts"), vec.alias("vec"))
     moves = bars.where(F.col("ret").isNotNull()).select("symbol", "minute_ts", "ret")
-    frame = arts.join(moves, "minute_ts")
-    numbered = number_rows(frame, [F.col("symbol"), F.col("minute_ts"), F.col("scrape_id")], "row_id")
-    return with_lag(numbered, "row_id", "vec", MINUTE_LAG, "vec_lag5", zeros=False, by=["symbol"])
+    arts = articles.select("scrape_id", floor_minute("ts").alias("minute_ts"), vec.alias("vec"))
+    arts = number_rows(arts.join(moves.select("minute_ts").distinct(), "minute_ts", "left_semi"),
+                       [F.col("minute_ts"), F.col("scrape_id")], "_at")
+    minutes = arts.groupBy("minute_ts").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    last = arts.join(minutes, "minute_ts").where(F.col("_at") > F.col("_last") - MINUTE_LAG).groupBy("minute_ts", "_first").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_at", "vec"))), lambda row: row["vec"]).alias("_ends"))
+    earlier = Window.partitionBy("symbol").orderBy("minute_ts").rowsBetween(-MINUTE_LAG, -1)
+    before = F.reverse(F.flatten(F.collect_list("_ends").over(earlier)))
+    moves = moves.join(last, "minute_ts").select("symbol", "minute_ts", "ret", "_first", F.slice(before, 1, MINUTE_LAG).alias("_before"))
+    place = F.col("_at") - F.col("_first")
+    lagged = F.when(place >= MINUTE_LAG, F.col("_near")).otherwise(F.get("_before", (MINUTE_LAG - 1 - place).cast("int")))
+    return with_lag(arts, "_at", "vec", MINUTE_LAG, "_near", zeros=False).join(moves, "minute_ts").select(
+        "symbol", "minute_ts", "scrape_id", "ret", "vec", lagged.alias("vec_lag5"))
 
 
 def minute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

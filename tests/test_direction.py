@@ -198,3 +198,28 @@ def test_least_squares_from_sums_of_shared_rows(spark):
     want = np.linalg.lstsq(np.column_stack([np.ones(4), used]), y, rcond=None)[0]
     assert np.allclose(fit.coef, want)
     assert math.isclose(fit.r_squared, np.corrcoef(used, y)[0, 1] ** 2)
+
+
+def test_minute_rows_without_numbering_pairs(spark, monkeypatch):
+    """Made-up articles and bars: symbols miss minutes, and one minute has many articles."""
+    from marketlens.plans import direction
+
+    numbered = []
+    number_rows = direction.number_rows
+    monkeypatch.setattr(direction, "number_rows", lambda df, *args: numbered.append(df.count()) or number_rows(df, *args))
+    minute = [0] * 2 + [1] * 9 + [2] + [3] * 3 + [5] * 12 + [6] * 4
+    arts = spark.createDataFrame([(i, m, "x" * (i % 14 + 1) + " yy" * (i % 5)) for i, m in enumerate(minute)], "scrape_id long, m int, text string")
+    arts = arts.selectExpr("scrape_id", "text", "timestampadd(SECOND, 60 * m + 7, timestamp_ntz'2025-04-14 09:30:00') AS ts")
+    moves = [(s, m, None if (s, m) == ("B", 2) else m / 8 + 1) for s, missing in (("A", {9}), ("B", {1}), ("C", {0, 2, 3})) for m in range(8) if m not in missing]
+    bars = spark.createDataFrame(moves, "symbol string, m int, ret double").selectExpr(
+        "symbol", "ret", "timestampadd(MINUTE, m, timestamp_ntz'2025-04-14 09:30:00') AS minute_ts")
+    found = {(r.symbol, r.scrape_id): r for r in direction.match_minutes(arts, bars).collect()}
+    vectors = {r.scrape_id: r.vec for r in found.values()}
+    n = 0
+    for symbol in "ABC":
+        returns = {m: ret for s, m, ret in moves if s == symbol and ret is not None}
+        own = [i for i, m in enumerate(minute) if m in returns]
+        for at, i in enumerate(own):
+            row, n = found[symbol, i], n + 1
+            assert row.ret == returns[minute[i]] and row.vec_lag5 == (vectors[own[at - 5]] if at >= 5 else None)
+    assert n == len(found) > len(minute) and numbered == [len(minute)]
